@@ -32,7 +32,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed and the table it loads.
+    """A feed, the table it loads, and the input table in which its typed rows arrive.
 
     ``key`` names the columns that identify a figure, and ``keyed`` tells whether the stored table
     holds each key only once. ``energy`` is the column with the amount of energy. ``essential``
@@ -41,6 +41,7 @@ class Feed:
 
     name: str
     table: str
+    arrivals: str
     schema: StructType
     key: tuple[str, ...]
     keyed: bool
@@ -66,6 +67,7 @@ class Feed:
 GENERATION = Feed(
     name="generation",
     table="fuel_generation",
+    arrivals="generation_arrivals",
     schema=schemas.GENERATION,
     key=schemas.GENERATION_KEY,
     keyed=True,
@@ -85,6 +87,7 @@ GENERATION = Feed(
 SALES = Feed(
     name="sales",
     table="retail_sales",
+    arrivals="retail_arrivals",
     schema=schemas.SALES,
     key=schemas.SALES_KEY,
     keyed=False,

@@ -44,6 +44,12 @@ def lag_days() -> Column:
     return F.datediff(F.col("received_at").cast("date"), "period")
 
 
+def in_range(day: str, start: date | None, end: date | None) -> Column:
+    """Whether a date lies from ``start`` to ``end``, both included; ``None`` leaves a side open."""
+    from_start = F.lit(True) if start is None else F.col(day) >= start
+    return from_start if end is None else from_start & (F.col(day) <= end)
+
+
 def days_between(start: date, end: date) -> Column:
     """An array of the days from ``start`` to ``end``, both included; empty if they are reversed."""
     if start > end:

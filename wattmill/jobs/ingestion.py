@@ -17,17 +17,19 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, TimestampType
 
 from wattmill.feeds import FEEDS, Feed, by_feed, is_feed
 from wattmill.jobs.loads import not_yet_stored
 from wattmill.operators.keys import first_per_key
+from wattmill.operators.ordered import numbered
 from wattmill.quality import audit
 from wattmill.quality.gate import ACCEPTED, USUAL_VOLUME, Volume, file_ruling
 from wattmill.schemas import LONG, TEXT, schema
 from wattmill.session import run_together
 from wattmill.sources.envelopes import record_count, with_records
 from wattmill.sources.folders import materialized
+from wattmill.sources.landing import read_documents
 from wattmill.sources.warehouse import ORIGIN, Layout, Warehouse, months_in
 
 _VERDICTS = schema(file_id=LONG, feed=TEXT, records=LONG, verdict=TEXT, failed_field=TEXT)
@@ -36,6 +38,7 @@ INTAKE = Layout(
     "intake", schema(_VERDICTS, **{feed.table: ArrayType(feed.schema) for feed in FEEDS})
 )
 FILE_LEDGER = Layout("file_ledger", schema(_VERDICTS, status=TEXT, attempted=LONG, inserted=LONG))
+LANDING_INDEX = Layout("landing_index", schema(file_id=LONG, name=TEXT, landed_at=TimestampType()))
 RUN_REPORT = Layout(
     "run_report",
     schema(load=TEXT, section=TEXT, table_name=TEXT, item=TEXT, status=TEXT, actual=LONG),
@@ -152,6 +155,33 @@ class Ingestion:
         self.warehouse.table(FILE_LEDGER).append(entries, label)
 
 
+def waiting_files(warehouse: Warehouse) -> DataFrame:
+    """The documents in the warehouse's landing folder that are not in the ledger, as landed files.
+
+    ``landing_index`` gives each document a ``file_id`` above all earlier ones, oldest day first. A
+    document that is landed again in the same place is a new file.
+    """
+    index, ledger = warehouse.table(LANDING_INDEX), warehouse.table(FILE_LEDGER).read()
+    documents, place = read_documents(warehouse.spark, warehouse.landing), ["name", "landed_at"]
+    known_ids = index.read().select("file_id").union(ledger.select("file_id"))
+    (next_id,) = known_ids.agg(F.coalesce(F.max("file_id") + 1, F.lit(0))).first()
+    unseen = documents.select(place).join(index.read(), place, "left_anti")
+    in_order = numbered(unseen, [F.substring_index("name", "/", -1), "name"])
+    index.append(in_order.withColumn("file_id", F.col("row_no") + next_id))
+
+    waiting = materialized(index.read().join(ledger, "file_id", "left_anti"))
+    (since,) = waiting.agg(F.min(F.unix_micros("landed_at"))).first()
+    return (
+        documents.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since).cast("bigint")))
+        .join(waiting, place)
+        .select(
+            "file_id",
+            F.substring_index("name", "/", 1).alias("feed"),
+            F.col("content").cast("string").alias("body"),
+        )
+    )
+
+
 def _report(warehouse: Warehouse, labels: Sequence[str]) -> DataFrame:
     """Sum the lines that each ledger entry and each table's audit contribute to the report."""
 

@@ -65,6 +65,13 @@ def running_totals(
     return result.unionByName(blocks.join(offsets, "block").withColumns(carried).drop("block"))
 
 
+def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``row_no``, each row's place from 0 in an order without ties."""
+    counted = rows.withColumns({"everything": F.lit(0), "rows": F.lit(1)})
+    places = running_totals(counted, ["everything"], order, "rows")
+    return places.select(*rows.columns, F.col("rows_before").alias("row_no"))
+
+
 def versions(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, moment: str
 ) -> DataFrame:
@@ -149,10 +156,8 @@ def page(rows: DataFrame, order: Sequence[Column | str], offset: int, length: in
     if offset + length <= _SHALLOW_PAGE_ROWS:
         best = rows.coalesce(_PAGE_TASKS).orderBy(*order).limit(offset + length)
         place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)) - 1
-        numbered = best.withColumn("row_no", place.cast("bigint"))
+        placed = best.withColumn("row_no", place.cast("bigint"))
     else:
-        counted = rows.withColumns({"everything": F.lit(0), "rows": F.lit(1)})
-        numbered = running_totals(counted, ["everything"], order, "rows")
-        numbered = numbered.withColumnRenamed("rows_before", "row_no")
+        placed = numbered(rows, order)
     on_page = F.col("row_no").between(offset, offset + length - 1)
-    return numbered.where(on_page).select("row_no", *rows.columns)
+    return placed.where(on_page).select("row_no", *rows.columns)

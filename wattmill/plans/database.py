@@ -1,15 +1,15 @@
 """Keeping an outside relational database in step with the arriving rows."""
 
-import uuid
+import tempfile
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.feeds import GENERATION, SALES, Feed
-from wattmill.session import run_together
-from wattmill.sources.database import Database
+from wattmill.feeds import FEEDS
+from wattmill.sources.database import Database, embedded_database
+from wattmill.sources.folders import is_single_process
 from wattmill.sources.inputs import read_input
 
 URL_SETTING = "spark.wattmill.database.url"
@@ -22,18 +22,28 @@ def sync_external_database(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """Load both feeds' arrivals into a database, then read it back and total it by period."""
-    database = database or Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-
-    def sync(feed: Feed, arrivals_table: str) -> DataFrame:
-        arrivals = read_input(spark, data_dir, arrivals_table)
-        database.load(feed, arrivals)
-        first, last = arrivals.agg(F.min("period"), F.max("period")).first()
-        return (
-            database.read(feed, start or first or date.min, end or last or date.max)
+    """Load both feeds' arrivals into a database, then read a range back and total it by period.
+
+    The database is the given one, or else the one whose JDBC URL is in the session setting
+    ``spark.wattmill.database.url``. A session in a single process may go without either, and then
+    rehearses the load on an embedded Derby database that only this process sees.
+    """
+    database = database or _default_database(spark)
+    totals = []
+    for feed in FEEDS:
+        database.load(feed, read_input(spark, data_dir, feed.arrivals))
+        totals.append(
+            database.read(feed, start, end)
             .groupBy(F.lit(feed.table).alias("table_name"), "period")
             .agg(F.count("*").alias("row_count"), F.sum(feed.energy).alias("total"))
         )
+    return reduce(DataFrame.union, totals)
 
-    steps = partial(sync, GENERATION, "generation_arrivals"), partial(sync, SALES, "retail_arrivals")
-    return reduce(DataFrame.union, run_together(spark, *steps))
+
+def _default_database(spark: SparkSession) -> Database:
+    url = spark.conf.get(URL_SETTING, None)
+    if url:
+        return Database(spark, url)
+    if not is_single_process(spark):
+        raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
+    return embedded_database(spark, tempfile.mkdtemp(prefix="wattmill-"))

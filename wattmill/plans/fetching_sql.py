@@ -1,10 +1,11 @@
 """The results of the fetching queries, stated in DuckDB's SQL."""
 
 from wattmill.plans.files_sql import CHECKS, GENERATION_COLUMNS, SALES_COLUMNS, documents_of
-from wattmill.plans.ingestion_sql import NEW_ROWS
+from wattmill.plans.ingestion_sql import NEW_ROWS, RUN_REPORT
 from wattmill.plans.runs_sql import MISSING_RUN_DATES
 
-_FETCHED = f"""
+# Common table expressions for the complete requests in feed_pages, and their records.
+FETCHED = f"""
 answers AS (
     SELECT *, coalesce(http_status = 200 AND data IS NOT NULL, false) AS sound
     FROM {documents_of("feed_pages")} WHERE page_no >= 0
@@ -24,16 +25,24 @@ fetched AS (
     FROM complete)"""
 
 FETCH_GENERATION_FEED = f"""
-WITH {_FETCHED}
+WITH {FETCHED}
 SELECT workflow, data_date, pos, {GENERATION_COLUMNS} FROM fetched WHERE feed = 'generation'
 """
 
 FETCH_SALES_FEED = f"""
-WITH {_FETCHED}
+WITH {FETCHED}
 SELECT workflow, data_date, pos, {SALES_COLUMNS}
 FROM fetched WHERE feed = 'sales' AND data_date >= DATE '2025-01-01'
 """
 
+FETCH_AND_INGEST_FEEDS = f"""
+WITH {FETCHED},
+files AS (
+    SELECT row_number() OVER (ORDER BY data_date, feed, workflow) AS file_id, * FROM complete
+    WHERE feed = 'generation' OR (feed = 'sales' AND data_date >= DATE '2025-01-01')),
+{CHECKS}, {NEW_ROWS}, {RUN_REPORT}
+"""
+
 LAND_RAW_FILES = """
 SELECT file_id, workflow, feed, data_date, count(*) OVER place - 1 AS replaced,
        strlen(body) AS body_bytes, sha256(body) AS body_sha256
@@ -44,7 +53,7 @@ QUALIFY file_id = max(file_id) OVER place
 """
 
 BACKFILL_MISSING_DAYS = f"""
-WITH {_FETCHED},
+WITH {FETCHED},
 files AS (
     SELECT row_number() OVER (ORDER BY run_date, workflow) AS file_id, *
     FROM (SELECT *, 'generation' AS feed FROM ({MISSING_RUN_DATES}))

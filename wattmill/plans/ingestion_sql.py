@@ -32,7 +32,8 @@ FROM (SELECT 'fuel_generation', 'Value should be non-negative', count(*)
 """
 
 
-DAILY_INGESTION = f"""{WITH_LOADED_TABLES},
+# A last common table expression and the query that reports on a load.
+RUN_REPORT = f"""
 counts(table_name, item, actual) AS (
     SELECT 'fuel_generation', 'previous', count(*) FROM fuel_generation
     UNION ALL SELECT 'fuel_generation', 'attempted', count(*)
@@ -51,6 +52,8 @@ UNION ALL SELECT 'audit', table_name, check_name, status, actual
 FROM ({_audit_of("loaded_generation", "loaded_sales")})
 """
 
+DAILY_INGESTION = f"{WITH_LOADED_TABLES}, {RUN_REPORT}"
+
 INGEST_GENERATION_FILES = f"{WITH_LOADED_TABLES} SELECT * FROM loaded_generation"
 
 INGEST_SALES_FILES = f"{WITH_LOADED_TABLES} SELECT * FROM loaded_sales"

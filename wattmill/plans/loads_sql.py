@@ -19,9 +19,8 @@ USABLE_GENERATION = _usable("generation_arrivals", GENERATION_KEY)
 USABLE_SALES = _usable("retail_arrivals", SALES_KEY)
 LATEST_GENERATION = _one_per_key(USABLE_GENERATION, GENERATION_KEY, "batch_id DESC, pos DESC")
 LATEST_SALES = _one_per_key(USABLE_SALES, SALES_KEY, "batch_id DESC, pos DESC")
-NEW_GENERATION = f"""(
-    SELECT * FROM {_one_per_key(USABLE_GENERATION, GENERATION_KEY, "batch_id, pos")}
-    ANTI JOIN fuel_generation USING ({GENERATION_KEY}))"""
+FIRST_GENERATION = _one_per_key(USABLE_GENERATION, GENERATION_KEY, "batch_id, pos")
+NEW_GENERATION = f"(FROM {FIRST_GENERATION} ANTI JOIN fuel_generation USING ({GENERATION_KEY}))"
 
 INSERT_GENERATION_IF_ABSENT = f"""
 SELECT * FROM fuel_generation UNION ALL SELECT {_TABLE_COLUMNS} FROM {NEW_GENERATION}

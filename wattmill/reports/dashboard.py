@@ -53,6 +53,12 @@ class Selection:
         if self.start > self.end:
             raise ValueError(f"the start date {self.start} is after the end date {self.end}")
 
+    @property
+    def months(self) -> list[date]:
+        """The first day of each month that the range touches."""
+        first, last = (12 * day.year + day.month - 1 for day in (self.start, self.end))
+        return [date(number // 12, number % 12 + 1, 1) for number in range(first, last + 1)]
+
     def in_range(self, rows: DataFrame) -> DataFrame:
         """The rows dated from start to end, both included. Sales are dated the first of a month."""
         return rows.where(F.col("period").between(self.start, self.end))

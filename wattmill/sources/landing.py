@@ -40,7 +40,7 @@ def write_documents(pieces: DataFrame, folder: str) -> DataFrame:
     columns of each document's last piece, and ``written_bytes``.
     """
     receipt = pieces.drop("text").withColumn("written_bytes", F.lit(0).cast("bigint")).schema
-    write = partial(_write_partition, _arrow_uri(Folder(pieces.sparkSession, folder).uri))
+    write = partial(_write_partition, arrow_uri(pieces.sparkSession, folder))
     return checkpointed(pieces.mapInArrow(write, receipt))
 
 
@@ -55,9 +55,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _arrow_uri(uri: str) -> str:
-    """Spell a Hadoop path the way Arrow expects it."""
-    return quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@")
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """Spell a path of Spark's the way that Arrow's file systems expect it."""
+    return quote(re.sub(r"^s3[an]:", "s3:", Folder(spark, folder).uri), safe=":/@")
 
 
 def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
