@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from tests.builders import add_file, data_folder
+from tests.odd_tables import odd_tables
 from wattmill.operators.skew import HOT_ROWS_SETTING
 from wattmill.session import start_session
 from wattmill.sources.warehouse import Warehouse
@@ -22,9 +24,24 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample data folders."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir():
+    """A data folder of ordinary size and content."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A data folder of odd rows, each table in three files."""
+    folder = tmp_path_factory.mktemp("odd")
+    for table, rows in odd_tables(seed=1).items():
+        for part in range(3):
+            add_file(folder, table, rows[part::3])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

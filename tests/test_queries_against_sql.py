@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state gives that result."""
+"""Every query whose result SQL can state gives that result, on ordinary, odd and empty tables."""
 
 import pytest
 
@@ -6,6 +6,20 @@ from tests.compare import QUERIES, SQL, assert_matches_sql
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_data(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_on_the_sample_data(spark, sample_dir, name):
+    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_odd_rows_with_hot_keys_in_a_foreign_time_zone(spark, odd_dir, crowded, configure, name):
+    configure("spark.sql.session.timeZone", "America/New_York")
+    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in SQL:
+        assert_matches_sql(result, name, empty_dir)
+    else:
+        assert result.collect() == []

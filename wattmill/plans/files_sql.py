@@ -148,7 +148,9 @@ LEFT JOIN latest USING (run_id, feed)
 """
 
 CHECK_REQUIRED_FIELDS = f"""{WITH_LANDED_FILES},
-held AS (SELECT file_id, feed, unnest(list_distinct(json_keys(record))) AS field_name FROM records)
+held AS (
+    SELECT file_id, feed, unnest(list_distinct(json_keys(record))) AS field_name
+    FROM records WHERE feed IN ('generation', 'sales'))
 SELECT file_id, field_name, if(bool_or(present), 'sparse', 'missing') AS finding,
        count(*) FILTER (present) AS records_with_field
 FROM cells GROUP BY file_id, field_name HAVING NOT bool_and(present)
