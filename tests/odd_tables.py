@@ -29,8 +29,9 @@ MONTHS = [None, "2024-01-01", "2024-02-01", "2025-01-01", "2025-01-01", "2025-01
 # The hours that follow include one that clocks in North America skip.
 NIGHT = datetime(2025, 3, 9, 0, 30)
 
-FAULTS = [None, "", "NaN", "1,250", "12d", True, " 7 ", "+1.5e2", "1e12", "12.0", 12.5, "2025-02-30"]
-BODIES = [None, "", "<html>", "[]", "null", '{"response": {"data": null}}', '{"response": {"data": [1]}}']
+FAULTS = [None, "", "NaN", "1,250", "12d", True, " 7 ", "+1.5e2", "1e12", "12.0", 12.5]
+FAULTS += ["2025-02-30"]
+BODIES = [None, "", "<html>", "[]", "null", build.document(None), build.document([1])]
 KEYS = ["api_key=", "api_key=abc&api_key=d\ve", "API_KEY=x", "?x_api_key=é\u00a0y z", "nothing"]
 
 
@@ -65,13 +66,15 @@ def _generation(dice):
 def _sale(dice):
     pick = dice.choice
     row = build.sale(pick(MONTHS), pick(AMOUNTS), pick(STATES), pick(SECTORS), pick(AMOUNTS))
-    return row | {"state_id": pick(STATES), "customers": pick([None, 3]), "sales_units": pick(UNITS)}
+    row["state_id"] = pick(STATES)
+    return row | {"customers": pick([None, 3]), "sales_units": pick(UNITS)}
 
 
 def _arrivals(dice, make_row, nullable):
     """Batches in which a third of the rows have one key, with copies, in no order."""
     figures = ("value", "sales", "revenue")
-    hot_key = {name: cell for name, cell in make_row(random.Random(7)).items() if name not in figures}
+    hot_row = make_row(random.Random(7))
+    hot_key = {name: cell for name, cell in hot_row.items() if name not in figures}
     rows = []
     for batch, pos in itertools.product(range(-2, 10), range(60)):
         row = make_row(dice) | (hot_key if dice.random() < 1 / 3 else {})
@@ -110,7 +113,8 @@ def _files(dice):
         feed = dice.choice(["generation", "generation", "sales", "sales", "other"])
         content = _records(dice, feed, dice.choice([0, 1, 99, 100, 100, 100, 110]))
         if dice.random() < 0.15:
-            content = dice.choice([*BODIES, build.document(content)[:-1], build.document(content) + "x"])
+            whole = build.document(content)
+            content = dice.choice([*BODIES, whole[:-1], whole + "x"])
         place = {
             "run_id": dice.choice([None, 1, 2, 3, 4, 5, 999]),
             "workflow": dice.choice(["north", "North", "../up", "_a b%20/é*", ""]),
@@ -123,8 +127,10 @@ def _files(dice):
 def _pages(dice):
     days = ["2024-12-01", "2024-12-31", *(f"2025-01-{number:02d}" for number in range(1, 12))]
     tries = []
-    for feed, workflow, data_date in itertools.product(["generation", "sales"], ["north", "É"], days):
-        sizes = dice.choice([[0], [5], [50, 50, 0], [50, 50, 7], [50, 50, 7, 50], [50, 50], [60, 49]])
+    shapes = [[0], [5], [50, 50, 0], [50, 50, 7], [50, 50, 7, 50], [50, 50], [60, 49]]
+    requests = itertools.product(["generation", "sales"], ["north", "É"], days)
+    for feed, workflow, data_date in requests:
+        sizes = dice.choice(shapes)
         for page_no, size in enumerate(sizes):
             for _ in range(dice.choice([0, 2, 2, *[1] * 15])):
                 content = _records(dice, feed, size, 60 * page_no)
@@ -141,7 +147,8 @@ def _pages(dice):
 
 def _runs(dice):
     endings = ["T19:00:00+00:00", "T23:59:59-11:00", " 19:00:00", "", "t19:00:00", "0T"]
-    days = [*(f"2025-01-{number:02d}" for number in range(1, 14)), "2025-02-30", "2025-1-5", "2024-06-01"]
+    days = [f"2025-01-{number:02d}" for number in range(1, 14)]
+    days += ["2025-02-30", "2025-1-5", "2024-06-01"]
     return [
         build.run(
             run_id,
@@ -167,7 +174,8 @@ def _attempts(dice):
                 "error_text": dice.choice(errors),
             }
             status = dice.choice(["success", "success", "failed", "running", None])
-            attempts.append(build.attempt(len(attempts), run_id, task, try_number, status, **details))
+            place = len(attempts), run_id, task, try_number
+            attempts.append(build.attempt(*place, status, **details))
     return attempts
 
 

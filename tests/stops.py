@@ -12,7 +12,7 @@ _MESSAGE = "stopped by the test"
 
 @contextmanager
 def stop_while_writing(table):
-    """Fail each write to a table after its data files are on disk and before it is marked finished."""
+    """Fail each write to a table after its files are on disk and before it is marked finished."""
     write = DataFrameWriter.parquet
 
     def interrupted(writer, path):

@@ -41,9 +41,11 @@ def test_a_day_in_the_life_of_a_warehouse(spark, data_dir, tmp_path, capsys):
 
     data, recorded = ("--data", data_dir), ("--recorded", data_dir)
     call("init", *data)
-    assert call("fetch", *recorded, "--workflows", "north", "--run-date", "2025-01-03").count("complete") == 2
+    fetched = call("fetch", *recorded, "--workflows", "north", "--run-date", "2025-01-03")
+    assert fetched.count("complete") == 2
     assert call("ingest").count("accepted") == 2
-    assert call("backfill", *data, *recorded, "--start", "2025-01-03", "--end", "2025-01-04").count("north") == 1
+    caught_up = call("backfill", *data, *recorded, "--start", "2025-01-03", "--end", "2025-01-04")
+    assert caught_up.count("north") == 1
     call("stream", *data)
     call("load", *data, "--merge")
     call("consolidate")
@@ -51,8 +53,9 @@ def test_a_day_in_the_life_of_a_warehouse(spark, data_dir, tmp_path, capsys):
     assert "notify" in call("notices", *data)
     assert "State 7" in call("dashboard", "--states", "State 7")
 
-    call("sql", "SELECT total_generation_mwh FROM generation_mart", "--output", str(tmp_path / "out"))
-    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(3002,)]
+    output = str(tmp_path / "out")
+    call("sql", "SELECT total_generation_mwh FROM generation_mart", "--output", output)
+    assert rows_of(spark.read.parquet(output)) == [(3002,)]
 
 
 def test_a_named_query_is_printed(spark, data_dir, capsys):
@@ -62,5 +65,6 @@ def test_a_named_query_is_printed(spark, data_dir, capsys):
 
 def test_the_live_service_needs_a_key(spark, tmp_path, monkeypatch):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)
+    urls = ["https://feed.invalid/generation", "https://feed.invalid/sales"]
     with pytest.raises(SystemExit, match=KEY_VARIABLE):
-        main(["fetch", str(tmp_path), "--workflows", "north", "--live", "https://a.invalid", "https://b.invalid"])
+        main(["fetch", str(tmp_path), "--workflows", "north", "--live", *urls])

@@ -81,8 +81,9 @@ def test_the_national_trend_by_equal_dates_and_by_whole_months(spark, data_dir):
 
 
 def test_an_empty_choice_shows_nothing_but_the_national_panel(spark, data_dir):
-    panels = dashboard.dashboard_refresh(spark, data_dir, Selection(fuels=[], states=[], sectors=[]))
-    assert rows_of(panels, "panel", "amount") == [("national", n) for n in (90, 205, 500, 10_100_008)]
+    nothing = Selection(fuels=[], states=[], sectors=[])
+    panels = rows_of(dashboard.dashboard_refresh(spark, data_dir, nothing), "panel", "amount")
+    assert panels == [("national", amount) for amount in (90, 205, 500, 10_100_008)]
 
 
 def test_chosen_fuels_and_states(spark, data_dir):
@@ -106,7 +107,8 @@ def test_ranges_include_both_ends_and_may_not_be_reversed(spark, data_dir):
 
 
 def test_charts_have_a_column_for_each_label_however_it_is_spelled(spark, data_dir):
-    chart = state_chart(read_sales(spark, data_dir), Selection(states=["St. Beta", "Alpha", "period"]))
+    selection = Selection(states=["St. Beta", "Alpha", "period"])
+    chart = state_chart(read_sales(spark, data_dir), selection)
     assert chart.columns == ["period", "St. Beta", "Alpha", "period"]
     assert in_order(chart) == [(JAN, 0, 250, None), (FEB, None, 10_000_000, None)]
     slots = in_order(dashboard.pivot_state_sales(spark, data_dir))
@@ -114,7 +116,7 @@ def test_charts_have_a_column_for_each_label_however_it_is_spelled(spark, data_d
 
 
 def test_pages_neither_overlap_nor_skip(spark, data_dir):
-    pages = [dashboard.latest_generation_page(spark, data_dir, offset, 3) for offset in (0, 3, 6, 9)]
+    pages = [dashboard.latest_generation_page(spark, data_dir, 3 * n, 3) for n in range(4)]
     rows = [row for page in pages for row in in_order(page, "row_no", "value")]
     assert rows == list(enumerate([7, 90, 40.5, 120, 100, 110, -5]))
 
@@ -130,6 +132,7 @@ def test_cached_sql_is_reused_until_a_table_changes(spark, warehouse, data_dir):
     assert rows_of(first) == [(2,)]
     assert explore.run_sql(warehouse, *question).storageLevel.useMemory
 
-    warehouse.stored(GENERATION).append(frame(spark, "fuel_generation", [generation(MAR, 3, fuel="SUN")]))
+    more = frame(spark, "fuel_generation", [generation(MAR, 3, fuel="SUN")])
+    warehouse.stored(GENERATION).append(more)
     assert rows_of(explore.run_sql(warehouse, *question)) == [(5,)]
     first.unpersist()

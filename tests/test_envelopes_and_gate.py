@@ -16,7 +16,8 @@ SOUND = '{"response": {"data": [{"period": "p"}]}}'
 
 
 def files(spark, contents, feed="generation"):
-    return frame(spark, "landed_files", [landed(*numbered, feed) for numbered in enumerate(contents)])
+    rows = [landed(file_id, content, feed) for file_id, content in enumerate(contents)]
+    return frame(spark, "landed_files", rows)
 
 
 def changed(records, **fields):
@@ -105,7 +106,7 @@ def test_the_first_failing_check_is_the_verdict(spark, feed):
 
 
 def test_the_volume_bounds_are_parameters(spark):
-    counted = volumes(files(spark, [generation_records(size) for size in (1, 2, 3, 4)]), Volume(2, 3))
+    counted = volumes(files(spark, map(generation_records, (1, 2, 3, 4))), Volume(2, 3))
     assert rows_of(counted, "records", "status") == [
         (1, "too_few"),
         (2, "passed"),
@@ -130,7 +131,10 @@ def test_every_record_is_either_quarantined_or_salvaged_once(spark, warehouse):
 
 
 def test_an_audit_takes_rules_of_its_own(spark):
-    rules = [Rule("numbers", "Two are small", "id < 2", expected=2), Rule("numbers", "None is odd", "id % 2 = 1")]
+    rules = [
+        Rule("numbers", "Two are small", "id < 2", expected=2),
+        Rule("numbers", "None is odd", "id % 2 = 1"),
+    ]
     found = audit({"numbers": spark.range(5), "unruled": spark.range(1)}, rules)
     assert rows_of(found, "check_name", "status", "actual") == [
         ("None is odd", "failed", 2),

@@ -29,8 +29,8 @@ def data_dir(request):
 
 
 def series(values, respondent="R1", fuel="GAS"):
-    start = date(2025, 1, 1)
-    return [generation(start + timedelta(n), value, respondent, fuel) for n, value in enumerate(values)]
+    days = (date(2025, 1, 1) + timedelta(offset) for offset in range(len(values)))
+    return [generation(day, value, respondent, fuel) for day, value in zip(days, values)]
 
 
 def test_distinct_counts_are_close(spark, data_dir):
@@ -59,8 +59,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 def test_heavy_respondents_are_counted_exactly(spark, data_dir):
     exact = duck(data_dir).sql("""
-        SELECT respondent, count(*) AS sent, sum(sent) OVER () AS everything FROM generation_arrivals
-        WHERE respondent IS NOT NULL GROUP BY respondent QUALIFY sent * 1000 >= everything ORDER BY 1""")
+        SELECT respondent, count(*) AS sent, sum(sent) OVER () AS everything
+        FROM generation_arrivals WHERE respondent IS NOT NULL
+        GROUP BY respondent QUALIFY sent * 1000 >= everything ORDER BY 1""")
     assert rows_of(arrivals.approx_heavy_respondents(spark, data_dir)) == exact.fetchall()
 
 
@@ -68,7 +69,8 @@ def clip_slowly(values):
     kept, passes = [Fraction(value) for value in values], 0
     while True:
         centre, variance = statistics.mean(kept), statistics.pvariance(kept)
-        within = [v for v in kept if max(abs(v - centre) - Fraction("1e-6"), 0) ** 2 <= 9 * variance]
+        beyond = [max(abs(value - centre) - Fraction("1e-6"), 0) for value in kept]
+        within = [value for value, far in zip(kept, beyond) if far**2 <= 9 * variance]
         if within == kept:
             return passes, len(kept), len(values) - len(kept), float(centre), min(kept), max(kept)
         kept, passes = within, passes + 1
@@ -108,7 +110,8 @@ def group_slowly(pairs):
 def test_identity_groups_agree_with_merging_sets(spark, data_dir):
     pairs = duck(data_dir).sql("""
         SELECT respondent, respondent_name FROM fuel_generation
-        UNION SELECT respondent, respondent_name FROM generation_arrivals WHERE respondent IS NOT NULL""")
+        UNION
+        SELECT respondent, respondent_name FROM generation_arrivals WHERE respondent IS NOT NULL""")
     found = rows_of(analytics.respondent_identity_groups(spark, data_dir))
     assert found == group_slowly(pairs.fetchall())
 
@@ -122,9 +125,9 @@ def test_identity_groups_follow_a_long_chain_of_renamings(spark):
 
 
 def assert_good_groups(rows, found):
-    """The groups explain over half of the variation, and nearly all sit nearest their own centre."""
-    totals = rows[rows.value > 0].astype({"value": float}).groupby(["respondent", "fuel_type"]).value.sum()
-    totals = totals.unstack(fill_value=0)
+    """The groups explain over half the variation, and nearly all sit nearest their own centre."""
+    positive = rows[rows.value > 0].astype({"value": float})
+    totals = positive.groupby(["respondent", "fuel_type"]).value.sum().unstack(fill_value=0)
     found = found.toPandas().set_index("respondent").sort_index()
     assert list(found.main_fuel.items()) == list(totals.idxmax(axis=1).items())
     assert np.allclose(found.total_generation.astype(float), totals.sum(axis=1))
@@ -149,7 +152,8 @@ def test_peer_groups_are_tight_and_do_not_depend_on_partitioning(spark, data_dir
 def test_peer_groups_where_everyone_has_the_same_main_fuel(spark, respondents):
     fuels = ["SUN", "WND", "HYD", "OIL"]
     rows = [generation(value=100, respondent=str(n)) for n in range(respondents)]
-    rows += [generation(value=30 + n, respondent=str(n), fuel=fuels[n % 4]) for n in range(respondents)]
+    for number in range(respondents):
+        rows.append(generation(value=30 + number, respondent=str(number), fuel=fuels[number % 4]))
     table = frame(spark, "fuel_generation", rows)
     assert_good_groups(table.toPandas(), peer_groups(table))
 
@@ -167,14 +171,16 @@ FORECASTS = {
         "state_id, sector_id",
         "month",
         f"""SELECT state_id, sector_id, {MONTH} AS month, avg(sales) AS figure FROM retail_sales
-            WHERE state_id IS NOT NULL AND sector_id IS NOT NULL AND sales IS NOT NULL GROUP BY ALL""",
+            WHERE state_id IS NOT NULL AND sector_id IS NOT NULL AND sales IS NOT NULL
+            GROUP BY ALL""",
         ("2024-09-01", "2025-02-01", "MONTH", 12),
     ),
 }
 
 
 def mean_error(rows, column):
-    pairs = [(float(row[column]), float(row["actual"])) for row in rows if row["actual"] is not None]
+    known = [row for row in rows if row["actual"] is not None]
+    pairs = [(float(row[column]), float(row["actual"])) for row in known]
     return statistics.mean(abs(a - b) / (abs(a) + abs(b)) if a or b else 0 for a, b in pairs)
 
 
@@ -184,8 +190,8 @@ def test_forecasts_beat_the_last_figure_on_held_out_rows(spark, sample_dir, kind
     expected = duck(sample_dir).sql(f"""
         WITH figures AS ({figures})
         SELECT {key}, {time}, figure AS actual, naive
-        FROM (SELECT *, unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 {step}))::DATE
-                        AS {time}
+        FROM (SELECT *, unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 {step}))
+                        ::DATE AS {time}
               FROM (SELECT {key}, arg_max(figure, {time}) AS naive FROM figures
                     WHERE {time} < '{first}' GROUP BY ALL HAVING count(*) >= {fewest}))
         LEFT JOIN figures USING ({key}, {time})""")
@@ -197,7 +203,12 @@ def test_forecasts_beat_the_last_figure_on_held_out_rows(spark, sample_dir, kind
 
 def test_forecasts_ignore_the_future_and_cope_with_flat_or_spiking_series(spark):
     def forecast(future):
-        pasts = {"zero": [0] * 14, "negative": [-4] * 14, "spike": [5] * 13 + [10**9], "short": [None, *[1] * 13]}
+        pasts = {
+            "zero": [0] * 14,
+            "negative": [-4] * 14,
+            "spike": [5] * 13 + [10**9],
+            "short": [None, *[1] * 13],
+        }
         rows = [row for name, past in pasts.items() for row in series([*past, future], name, name)]
         days = date(2025, 1, 15), date(2025, 1, 15)
         found = DAILY_GENERATION.forecast(frame(spark, "fuel_generation", rows), *days)
@@ -226,7 +237,11 @@ def test_planted_oddities_score_high_and_ordinary_batches_do_not(spark):
     }
     invalid = rows(today, scale=1000) + rows(today)[:1]
     batches = [*planted.values(), invalid, *(rows(today, range(29 + n % 3)) for n in range(40))]
-    delivered = [arrival(row, n, pos) for n, batch in enumerate(batches) for pos, row in enumerate(batch)]
+    delivered = [
+        arrival(row, batch_id, pos)
+        for batch_id, batch in enumerate(batches)
+        for pos, row in enumerate(batch)
+    ]
     scores = score_batches(
         frame(spark, "generation_arrivals", delivered + delivered[-50:]),
         frame(spark, "fuel_generation", stored),

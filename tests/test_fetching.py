@@ -24,13 +24,19 @@ from tests.builders import (
 from tests.stops import stop_while_writing
 from wattmill.feeds import GENERATION, SALES
 from wattmill.jobs.backfill import BACKFILL_LEDGER, backfill
-from wattmill.jobs.fetch import FETCH_LOG, fetch_for_runs, land_answers, land_files, requests_of_runs
+from wattmill.jobs.fetch import (
+    FETCH_LOG,
+    fetch_for_runs,
+    land_answers,
+    land_files,
+    requests_of_runs,
+)
 from wattmill.plans.fetching import backfill_missing_days, fetch_generation_feed
 from wattmill.sources.live import LiveFeed, http_get
 from wattmill.sources.pages import RecordedFeed
 
 KEY = "made-up-key"
-URLS = {"generation": "https://feed.invalid/generation", "sales": "https://feed.invalid/s?a={workflow}"}
+URLS = {"generation": "https://feed.invalid/g", "sales": "https://feed.invalid/s?a={workflow}"}
 RECORDS = generation_records(12)
 
 
@@ -78,7 +84,8 @@ def test_a_complete_request_lands_as_one_document_and_a_failed_one_is_only_logge
 
 def test_the_days_to_fetch_are_a_parameter(spark, tmp_path):
     pages = [page(day, 0, RECORDS, data_date=march(day)) for day in (1, 2, 3, 4)]
-    fetched = fetch_generation_feed(spark, data_folder(tmp_path, feed_pages=pages), march(2), march(3))
+    data_dir = data_folder(tmp_path, feed_pages=pages)
+    fetched = fetch_generation_feed(spark, data_dir, march(2), march(3))
     assert rows_of(fetched.groupBy("data_date").count()) == [(march(2), 12), (march(3), 12)]
 
 
@@ -86,7 +93,10 @@ def test_landing_keeps_the_bytes_and_leaves_other_places_alone(spark, tmp_path):
     folder = tmp_path / "land ing%20"
 
     def land(bodies):
-        files = [landed(day, body, data_date=march(day), workflow="../..") for day, body in bodies.items()]
+        files = [
+            landed(day, body, data_date=march(day), workflow="../..")
+            for day, body in bodies.items()
+        ]
         return rows_of(land_files(frame(spark, "landed_files", files), str(folder)), "body_bytes")
 
     assert land({1: "é\r\n\n", 2: "old", 3: ""}) == [(0,), (3,), (5,)]
@@ -99,7 +109,8 @@ def test_landing_keeps_the_bytes_and_leaves_other_places_alone(spark, tmp_path):
 def test_runs_ask_for_the_day_before_and_for_all_sales_months(spark):
     dates = ["2025-03-01T19:00:00", "2025-03-01T20:00:00", "2024-05-01T00:00:00", "unreadable"]
     runs = frame(spark, "workflow_runs", [run(*numbered) for numbered in enumerate(dates)])
-    days, months = (rows_of(requests_of_runs(runs, feed), "data_date") for feed in (GENERATION, SALES))
+    days = rows_of(requests_of_runs(runs, GENERATION), "data_date")
+    months = rows_of(requests_of_runs(runs, SALES), "data_date")
     assert days == [(date(2024, 4, 30),), (date(2025, 2, 28),)]
     assert months == [(date(2025, 1, 1),), (date(2025, 2, 1),)]
 
@@ -121,9 +132,9 @@ def test_the_live_source_pages_retries_and_gives_up(spark, warehouse):
                 offset = 0
             case "2025-01", "monthly":
                 assert (query["a"], query["data[3]"]) == ("n & w", "sales")
-        return 200, json.dumps({"response": {"data": records[offset : offset + int(query["length"])]}})
+        return 200, json.dumps({"response": {"data": records[offset:][: int(query["length"])]}})
 
-    source = LiveFeed(URLS, KEY, page_length=5, timeout_seconds=7, retries=2, retry_seconds=0, get=get)
+    source = LiveFeed(URLS, KEY, 5, timeout_seconds=7, retries=2, retry_seconds=0, get=get)
     runs = [run(day, f"2025-01-0{day}T19:00:00", workflow="n & w") for day in (2, 3, 4)]
     outcomes = fetch_for_runs(warehouse, source, frame(spark, "workflow_runs", runs))
     assert [row[2:] for row in rows_of(outcomes, "feed", "data_date", "outcome", "records")] == [
@@ -132,7 +143,8 @@ def test_the_live_source_pages_retries_and_gives_up(spark, warehouse):
         ("page_absent", 0),
         ("complete", 12),
     ]
-    assert json.loads(documents_in(f"{warehouse.landing}/sales")["2025-01-01"])["response"]["data"] == RECORDS
+    landed_sales = documents_in(f"{warehouse.landing}/sales")
+    assert json.loads(landed_sales["2025-01-01"]) == {"response": {"data": RECORDS}}
     assert KEY not in repr(source)
 
 
@@ -185,7 +197,8 @@ def catch_up(spark, warehouse):
 
 def test_a_second_backfill_loads_nothing(catch_up, warehouse, tmp_path):
     assert catch_up() == OUTCOMES
-    assert rows_of(warehouse.stored(GENERATION).read().groupBy("value").count()) == [(1, 120), (2, 30)]
+    loaded = warehouse.stored(GENERATION).read()
+    assert rows_of(loaded.groupBy("value").count()) == [(1, 120), (2, 30)]
     before = files_under(tmp_path)
     assert catch_up() == []
     assert files_under(tmp_path) == before

@@ -50,7 +50,8 @@ def test_amounts_are_read_strictly(spark):
         "0e99": "0",
         "1e-999999999": "0",
     }
-    unreadable = ["", " ", "NaN", "Infinity", "1,250", "12d", "true", "1e", "\t1", "1\n", "١٢", None]
+    unreadable = ["", " ", "NaN", "Infinity", "1,250", "12d", "true", "1e", None]
+    unreadable += ["\t1", "1\n", "١٢"]
     too_large = ["1e12", "999999999999.9999995", "1e999999999"]
     cases = {text: Decimal(number) for text, number in readable.items()}
     assert_maps(spark, parse_amount, cases | dict.fromkeys(unreadable + too_large))
@@ -62,7 +63,8 @@ def test_counts_are_digits_that_fit_64_bits(spark):
 
 
 def test_dates_must_be_real_and_exactly_written(spark):
-    bad_days = ["2025-02-29", "2025-1-5", "2025-01-05T00", " 2025-01-05", "2025-01-05\n", "0000-01-01"]
+    bad_days = ["2025-02-29", "0000-01-01", "2025-1-5"]
+    bad_days += ["2025-01-05T00", " 2025-01-05", "2025-01-05\n"]
     assert_maps(spark, parse_day, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(bad_days))
     bad_months = ["2025-13", "2025-1", "2025-01-01", "2025"]
     assert_maps(spark, parse_month, {"2025-02": date(2025, 2, 1)} | dict.fromkeys(bad_months))
@@ -103,7 +105,7 @@ def test_prices_agree_with_exact_fractions(spark, pairs):
 
 
 def test_millionths_keep_every_digit(spark):
-    amounts = [Decimal(text) for text in ("999999999999.999999", "-123456789012.123457", "0.000001")]
+    amounts = list(map(Decimal, ["999999999999.999999", "-123456789012.123457", "0.000001"]))
 
     def there_and_back(amount):
         return from_millionths(to_millionths(amount))

@@ -63,7 +63,8 @@ def test_a_stopped_merge_loses_nothing_and_a_second_one_changes_nothing(warehous
     assert figures(warehouse.stored(GENERATION).read(), "value") == [90, 100]
 
     first = loads.merge_generation(warehouse, arrivals)
-    assert rows_of(first, "value", "change_kind") == [(6, "inserted"), (90, "unchanged"), (999, "updated")]
+    changes = [(6, "inserted"), (90, "unchanged"), (999, "updated")]
+    assert rows_of(first, "value", "change_kind") == changes
     second = loads.merge_generation(warehouse, arrivals)
     assert rows_of(second, "change_kind") == [("unchanged",)] * 3
     assert figures(warehouse.stored(GENERATION).read(), "value") == [6, 90, 999]
@@ -109,7 +110,8 @@ def test_a_rebuild_replaces_the_mart_and_keeps_the_failing_rows(warehouse):
     assert figures(warehouse.table(SALES_MART.layout).read(), "total_sales_mwh") == [3, 4]
     kept = warehouse.table(TEST_FAILURES).read().where("model = 'stg_sales'")
     sales = F.get_json_object("row", "$.sales").cast("double")
-    assert rows_of(kept, "test_name", sales) == [("not_null", 3), ("unique", 1), ("unique", 1), ("unique", 2)]
+    failing = [("not_null", 3), ("unique", 1), ("unique", 1), ("unique", 2)]
+    assert rows_of(kept, "test_name", sales) == failing
 
 
 def test_the_mart_tests_notice_a_damaged_mart(warehouse):

@@ -20,7 +20,8 @@ def table(spark, rows, *names):
 
 def skewed_groups(dice, count):
     """Group names of which a third are one name and a sixth are null."""
-    return [dice.choice(["hot", "hot", None, *[str(dice.randrange(300))] * 3]) for _ in range(count)]
+    names = (str(dice.randrange(300)) for _ in range(count))
+    return [dice.choice(["hot", "hot", None, name, name, name]) for name in names]
 
 
 def test_even_groups_are_not_split(spark):
@@ -43,7 +44,7 @@ def test_group_values_reach_every_row(spark, crowded):
     groups = skewed_groups(random.Random(1), 600)
     rows = table(spark, enumerate(groups), "id", "group")
     found = with_group_value(rows, ["group"], "size", F.lit(1), F.sum)
-    assert rows_of(found, "id", "size") == [(n, groups.count(group)) for n, group in enumerate(groups)]
+    assert rows_of(found, "id", "size") == list(enumerate(map(groups.count, groups)))
 
 
 def test_running_totals_carry_across_blocks(spark, crowded):
@@ -73,13 +74,15 @@ def test_versions_are_joined_across_blocks(spark, crowded, change_rate):
                 history[-1][4] = moment // 2
             history.append([key, len(history) + 1, held[key], moment // 2, None])
     dice.shuffle(rows)
-    found = versions(table(spark, rows, "key", "turn", "value", "at"), ["key"], ["turn"], "value", "at")
+    delivered = table(spark, rows, "key", "turn", "value", "at")
+    found = versions(delivered, ["key"], ["turn"], "value", "at")
     assert rows_of(found) == [tuple(row) for key in sorted(expected) for row in expected[key]]
 
 
 def test_medians_are_exact(spark, crowded):
     dice = random.Random(4)
-    rows = [(group, dice.choice([None, 5, dice.randrange(100)])) for group in skewed_groups(dice, 900)]
+    groups = skewed_groups(dice, 900)
+    rows = [(group, dice.choice([None, 5, dice.randrange(100)])) for group in groups]
     values = {}
     for group, value in rows:
         if value is not None:

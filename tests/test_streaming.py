@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from wattmill.streaming import monitors, revisions
 from wattmill.streaming.files import ingest_stream
 
 TABLES = odd_tables(seed=2)
+COMPACTING_MONITOR = replace(monitors.ARRIVAL_VOLUME, compact_every=2)
 
 
 @pytest.fixture
@@ -29,7 +31,7 @@ def data_dir(tmp_path, warehouse):
 
 
 def deliver_in_thirds(data_dir, table, rows, follow, stop_at, check):
-    """Deliver a third of the rows at a time, stop once in the second delivery, and check after each."""
+    """Deliver the rows in thirds, stop once in the second delivery, and check after each."""
     third = len(rows) // 3 + 1
     for part in range(3):
         add_file(data_dir, table, rows[part * third : (part + 1) * third])
@@ -44,6 +46,7 @@ def deliver_in_thirds(data_dir, table, rows, follow, stop_at, check):
     ("query", "table", "job", "stop_at"),
     [
         ("stream_arrival_volume", "generation_arrivals", monitors.ARRIVAL_VOLUME, ""),
+        ("stream_arrival_volume", "generation_arrivals", COMPACTING_MONITOR, ""),
         ("stream_respondent_freshness", "generation_arrivals", monitors.RESPONDENT_FRESHNESS, ""),
         ("stream_run_completion", "task_attempts", monitors.RUN_COMPLETION, ""),
         ("stream_monthly_generation", "generation_arrivals", revisions.MONTHLY_GENERATION, ""),
@@ -51,7 +54,9 @@ def deliver_in_thirds(data_dir, table, rows, follow, stop_at, check):
         ("stream_sales_summary", "retail_arrivals", revisions.SECTOR_SALES, ""),
     ],
 )
-def test_summaries_are_current_after_every_delivery(spark, warehouse, data_dir, query, table, job, stop_at):
+def test_summaries_are_current_after_every_delivery(
+    spark, warehouse, data_dir, query, table, job, stop_at
+):
     deliver_in_thirds(
         data_dir,
         table,
@@ -69,7 +74,8 @@ def test_the_first_delivery_wins_whatever_order_the_stream_brings(spark, warehou
         rows = kept.read().select(*GENERATION.key, "batch_id", "value")
         assert_matches_sql(rows, "stream_generation_first_write", data_dir)
 
-    follow = partial(revisions.keep_first_deliveries, warehouse, stream_input(spark, data_dir, table))
+    stream = stream_input(spark, data_dir, table)
+    follow = partial(revisions.keep_first_deliveries, warehouse, stream)
     deliver_in_thirds(data_dir, table, TABLES[table], follow, kept.layout.name, check)
 
 
@@ -81,7 +87,8 @@ def test_streamed_files_end_like_the_daily_job(spark, warehouse, data_dir):
         assert_matches_sql(ledger, "resume_ingestion_after_stop", data_dir)
 
     files = sorted(TABLES["landed_files"], key=lambda file: file["file_id"])
-    follow = partial(ingest_stream, Ingestion(warehouse), stream_input(spark, data_dir, "landed_files"))
+    stream = stream_input(spark, data_dir, "landed_files")
+    follow = partial(ingest_stream, Ingestion(warehouse), stream)
     deliver_in_thirds(data_dir, "landed_files", files, follow, "file_ledger", check)
     assert warehouse.table(RUN_REPORT).read().where("section = 'audit'").count() == 9
 

@@ -9,7 +9,7 @@ import pytest
 from tests.builders import data_folder, files_under, frame, rows_of, sale
 from tests.stops import stop_while_writing
 from wattmill.feeds import SALES
-from wattmill.sources.folders import shared_folder
+from wattmill.scratch import shared_folder
 from wattmill.sources.warehouse import Warehouse
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))

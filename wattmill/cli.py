@@ -27,6 +27,7 @@ from wattmill.streaming.files import ingest_stream
 KEY_VARIABLE = "WATTMILL_API_KEY"
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
+Options = Callable[[ArgumentParser], None]
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
@@ -46,7 +47,8 @@ def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Judge, load and audit the new files of the landing folder, or of a data folder."""
     job = _ingestion(spark, args)
-    return job.run(read_landed_files(spark, args.data) if args.data else waiting_files(job.warehouse))
+    files = read_landed_files(spark, args.data) if args.data else waiting_files(job.warehouse)
+    return job.run(files)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -58,7 +60,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a data folder's arriving rows; a key keeps its first figure unless merged."""
     warehouse = Warehouse(spark, args.warehouse)
-    generation, sales = (read_input(spark, args.data, feed.arrivals) for feed in (GENERATION, SALES))
+    generation = read_input(spark, args.data, GENERATION.arrivals)
+    sales = read_input(spark, args.data, SALES.arrivals)
     if args.merge:
         loads.merge_generation(warehouse, generation)
         loads.merge_sales(warehouse, sales)
@@ -137,8 +140,8 @@ def _source(spark: SparkSession, args: Namespace) -> PageSource:
         return RecordedFeed(read_input(spark, args.recorded, "feed_pages"))
     if KEY_VARIABLE not in os.environ:
         raise SystemExit(f"put the service's access key in {KEY_VARIABLE}")
-    generation_url, sales_url = args.live
-    return LiveFeed({GENERATION.name: generation_url, SALES.name: sales_url}, os.environ[KEY_VARIABLE])
+    urls = dict(zip((GENERATION.name, SALES.name), args.live, strict=True))
+    return LiveFeed(urls, os.environ[KEY_VARIABLE])
 
 
 def _warehouse_options(parser: ArgumentParser) -> None:
@@ -180,7 +183,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wattmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Command, *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+    def command(name: str, run: Command, *options: Options) -> ArgumentParser:
         added = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
         added.set_defaults(run=run)
         for add_options in options:
@@ -209,7 +212,7 @@ def build_parser() -> ArgumentParser:
     added.add_argument("--workflows", nargs="+", help="by default, all in the run history")
     added.add_argument("--start", type=date.fromisoformat, required=True)
     added.add_argument("--end", type=date.fromisoformat, required=True)
-    added.add_argument("--retry-failed", action="store_true", help="also take days that only failed")
+    added.add_argument("--retry-failed", action="store_true", help="also take days that failed")
 
     added = command("marts", _marts, *on_warehouse)
     added.add_argument("--refresh", action="store_true", help="redo only the changed months")

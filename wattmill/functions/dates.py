@@ -1,5 +1,6 @@
 """Dates. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -50,6 +51,11 @@ def in_range(day: str, start: date | None, end: date | None) -> Column:
     return from_start if end is None else from_start & (F.col(day) <= end)
 
 
+def is_one_of(day: Column | str, days: Iterable[date]) -> Column:
+    """Whether a date is among ``days``. They reach the JVM as text, which is much quicker."""
+    return (F.col(day) if isinstance(day, str) else day).isin(sorted(map(date.isoformat, days)))
+
+
 def days_between(start: date, end: date) -> Column:
     """An array of the days from ``start`` to ``end``, both included; empty if they are reversed."""
     if start > end:

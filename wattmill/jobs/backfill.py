@@ -13,13 +13,15 @@ from wattmill.operators.keys import first_per_key
 from wattmill.quality.gate import ACCEPTED, USUAL_VOLUME, Volume, judge_deliveries
 from wattmill.reports.runs import days_without_run
 from wattmill.schemas import DATE, LONG, TEXT, schema
-from wattmill.sources.folders import materialized
+from wattmill.scratch import materialized
 from wattmill.sources.pages import COMPLETE, REQUEST, PageSource, assemble
-from wattmill.sources.warehouse import ORIGIN, Layout, Warehouse, months_in
+from wattmill.sources.warehouse import ORIGIN, Layout, Warehouse, periods_in
 
 BACKFILL_LEDGER = Layout(
     "backfill_ledger",
-    schema(workflow=TEXT, run_date=DATE, data_date=DATE, outcome=TEXT, attempted=LONG, inserted=LONG),
+    schema(
+        workflow=TEXT, run_date=DATE, data_date=DATE, outcome=TEXT, attempted=LONG, inserted=LONG
+    ),
 )
 
 
@@ -62,7 +64,7 @@ def backfill(
         )
     )
     first = first_per_key(rows, GENERATION.key, ["data_date", "workflow"])
-    new_rows = not_yet_stored(warehouse, GENERATION, first, months_in(rows))
+    new_rows = not_yet_stored(warehouse, GENERATION, first, periods_in(rows))
     table.append(new_rows.withColumn(ORIGIN, origin), label)
 
     without_records = F.when(F.col("outcome") == COMPLETE, "no_data").otherwise("fetch_failed")

@@ -47,5 +47,6 @@ def run_sql(
 
 def dashboard(warehouse: Warehouse, selection: Selection = DEFAULTS) -> DataFrame:
     """The four panels for a selection, read from the folders of its months alone."""
-    generation, sales = (warehouse.stored(feed).read(selection.months) for feed in (GENERATION, SALES))
+    generation = warehouse.stored(GENERATION).read(selection.months)
+    sales = warehouse.stored(SALES).read(selection.months)
     return all_panels(generation, sales, selection)

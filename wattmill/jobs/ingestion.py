@@ -1,11 +1,11 @@
 """The daily job: judge the landed files, load the accepted ones, audit the tables and report.
 
-A load is a row of writes under one label:
+A load is a sequence of writes under one label:
 
 1. ``intake`` gets each new file's verdict and, if it is accepted, its typed rows. This is the only
    time that the JSON is parsed, and it fixes which files belong to the load.
 2. The generation table gets the first record of each new key; the sales table gets every record.
-3. ``file_ledger`` gets each file's status, its reason if rejected, and the rows that it really added.
+3. ``file_ledger`` gets each file's status, its reason if rejected, and the rows it really added.
 4. ``run_report`` gets the verdict counts, the row counts and the audit.
 
 A restart finds the last label in ``intake`` and makes the writes that are still missing.
@@ -26,11 +26,11 @@ from wattmill.operators.ordered import numbered
 from wattmill.quality import audit
 from wattmill.quality.gate import ACCEPTED, USUAL_VOLUME, Volume, file_ruling
 from wattmill.schemas import LONG, TEXT, schema
+from wattmill.scratch import materialized
 from wattmill.session import run_together
 from wattmill.sources.envelopes import record_count, with_records
-from wattmill.sources.folders import materialized
 from wattmill.sources.landing import read_documents
-from wattmill.sources.warehouse import ORIGIN, Layout, Warehouse, months_in
+from wattmill.sources.warehouse import ORIGIN, Layout, Warehouse, periods_in
 
 _VERDICTS = schema(file_id=LONG, feed=TEXT, records=LONG, verdict=TEXT, failed_field=TEXT)
 
@@ -44,6 +44,9 @@ RUN_REPORT = Layout(
     schema(load=TEXT, section=TEXT, table_name=TEXT, item=TEXT, status=TEXT, actual=LONG),
 )
 
+# Documents from the landing folder are numbered from here, clear of ids that other sources bring.
+_FIRST_LANDED_ID = 2**62
+
 
 @dataclass(frozen=True)
 class Ingestion:
@@ -81,11 +84,10 @@ class Ingestion:
             return None
         ruling = by_feed(partial(file_ruling, volume=self.volume), self.feeds)
         judged = with_records(new_files).withColumn("ruling", ruling)
-        intake = self.warehouse.table(INTAKE)
-        label = f"load-{len(intake.labels()) + 1:06d}"
         rows = [self._accepted_rows(feed).alias(feed.table) for feed in FEEDS]
-        records = record_count().alias("records")
-        intake.append(judged.select("file_id", "feed", records, "ruling.*", *rows), label)
+        intake = judged.select("file_id", "feed", record_count(), "ruling.*", *rows)
+        label = f"load-{self.warehouse.table(FILE_LEDGER).version() + 1:09d}"
+        self.warehouse.table(INTAKE).append(intake, label)
         return label
 
     def write_rows(self, label: str, feed: Feed) -> None:
@@ -93,8 +95,9 @@ class Ingestion:
         intake = self.warehouse.table(INTAKE).written(label)
         rows = intake.select("file_id", F.inline(feed.table))
         if feed.keyed or self.skip_resent_sales:
+            days = periods_in(intake.select(F.explode(f"{feed.table}.period").alias("period")))
             first = first_per_key(rows, feed.key, ["file_id"])
-            rows = not_yet_stored(self.warehouse, feed, first, months_in(rows))
+            rows = not_yet_stored(self.warehouse, feed, first, days)
         self.warehouse.stored(feed).append(rows.withColumnRenamed("file_id", ORIGIN), label)
 
     def report(self) -> DataFrame:
@@ -103,8 +106,8 @@ class Ingestion:
         Without such loads the report is returned but not written, so an idle run changes nothing.
         """
         reports = self.warehouse.table(RUN_REPORT)
-        loads, reported = self.warehouse.table(FILE_LEDGER).labels(), reports.labels()
-        labels = loads[loads.index(reported[-1]) + 1 :] if reported else loads
+        reported = max(reports.labels(), default="")
+        labels = [load for load in self.warehouse.table(FILE_LEDGER).labels() if load > reported]
         report = _report(self.warehouse, labels)
         if not labels:
             return report
@@ -163,13 +166,15 @@ def waiting_files(warehouse: Warehouse) -> DataFrame:
     """
     index, ledger = warehouse.table(LANDING_INDEX), warehouse.table(FILE_LEDGER).read()
     documents, place = read_documents(warehouse.spark, warehouse.landing), ["name", "landed_at"]
-    known_ids = index.read().select("file_id").union(ledger.select("file_id"))
-    (next_id,) = known_ids.agg(F.coalesce(F.max("file_id") + 1, F.lit(0))).first()
-    unseen = documents.select(place).join(index.read(), place, "left_anti")
+    present = materialized(documents.select(place))
+    (last_id,) = index.read().agg(F.max("file_id")).first()
+    unseen = present.join(index.read(), place, "left_anti")
     in_order = numbered(unseen, [F.substring_index("name", "/", -1), "name"])
-    index.append(in_order.withColumn("file_id", F.col("row_no") + next_id))
+    first_id = _FIRST_LANDED_ID if last_id is None else last_id + 1
+    index.append(in_order.withColumn("file_id", F.col("row_no") + first_id))
 
-    waiting = materialized(index.read().join(ledger, "file_id", "left_anti"))
+    unloaded = index.read().join(ledger, "file_id", "left_anti")
+    waiting = materialized(unloaded.join(present, place, "left_semi"))
     (since,) = waiting.agg(F.min(F.unix_micros("landed_at"))).first()
     return (
         documents.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since).cast("bigint")))
@@ -185,7 +190,9 @@ def waiting_files(warehouse: Warehouse) -> DataFrame:
 def _report(warehouse: Warehouse, labels: Sequence[str]) -> DataFrame:
     """Sum the lines that each ledger entry and each table's audit contribute to the report."""
 
-    def line(section: str, item: Column | str, actual: Column, status: Column | None = None):
+    def line(
+        section: str, item: Column | str, actual: Column, status: Column | None = None
+    ) -> Column:
         return F.struct(
             F.lit(section).alias("section"),
             "table_name",

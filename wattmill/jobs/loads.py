@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattmill.feeds import GENERATION, SALES, Feed
-from wattmill.functions.dates import month_of
-from wattmill.operators.keys import first_per_key, has_key, latest_per_key
+from wattmill.operators.keys import absent_from, first_per_key, has_key, latest_per_key
 from wattmill.operators.ordered import versions
 from wattmill.operators.skew import with_group_value
 from wattmill.schemas import AMOUNT, DATE, DELIVERY, DELIVERY_ORDER, INT, LONG, MOMENT, TEXT, schema
+from wattmill.scratch import checkpointed, materialized
 from wattmill.session import run_together
-from wattmill.sources.folders import checkpointed, materialized
-from wattmill.sources.warehouse import ORIGIN, Layout, Table, Warehouse
+from wattmill.sources.warehouse import ORIGIN, Layout, Table, Warehouse, months_of
 
 LOAD_LOG = Layout(
     "load_log", schema(table_name=TEXT, load=TEXT, attempted=LONG, refused=LONG, inserted=LONG)
@@ -44,11 +43,11 @@ def refused_rows(warehouse: Warehouse, feed: Feed) -> Table:
 
 
 def not_yet_stored(
-    warehouse: Warehouse, feed: Feed, rows: DataFrame, months: Collection[date]
+    warehouse: Warehouse, feed: Feed, rows: DataFrame, days: Collection[date]
 ) -> DataFrame:
-    """Those of ``rows``, all dated in ``months``, whose key the feed's table lacks."""
-    stored = warehouse.stored(feed).read(months).select(*feed.key)
-    return rows.join(stored if feed.keyed else stored.distinct(), list(feed.key), "left_anti")
+    """Those of ``rows``, all dated on ``days``, whose key the feed's table lacks."""
+    stored = warehouse.stored(feed).read_days(days).select(*feed.key)
+    return absent_from(stored if feed.keyed else stored.distinct(), rows, feed.key)
 
 
 def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -69,9 +68,9 @@ def insert_if_absent(warehouse: Warehouse, feed: Feed, arrivals: DataFrame) -> N
     """Insert the first arrival of each new key, however old it is; later revisions are dropped."""
     label = _new_label("insert")
 
-    def insert(rows: DataFrame, months: Collection[date]) -> None:
+    def insert(rows: DataFrame, days: Collection[date]) -> None:
         first = first_per_key(rows, feed.key, DELIVERY_ORDER)
-        warehouse.stored(feed).append(not_yet_stored(warehouse, feed, first, months), label)
+        warehouse.stored(feed).append(not_yet_stored(warehouse, feed, first, days), label)
 
     extent = _load_keyed(warehouse, feed, arrivals, insert)
     _log_load(warehouse, feed, label, extent.attempted, extent.refused)
@@ -86,26 +85,28 @@ def merge_generation(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     table, key, label = warehouse.stored(GENERATION), GENERATION.key, _new_label("merge")
     details = F.struct(*[name for name in GENERATION.schema.names if name not in key])
     old, new = F.col("old"), F.col("new")
-    change_kind = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
+    change = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
 
-    def merge(rows: DataFrame, months: Collection[date]) -> None:
+    def merge(rows: DataFrame, days: Collection[date]) -> None:
         latest = latest_per_key(rows, key, DELIVERY_ORDER).select(*key, details.alias("new"))
-        both = table.read(months).select(*key, details.alias("old")).join(latest, list(key), "full")
-        merged = both.select(*key, F.coalesce(new, old).alias("row"), change_kind.alias(ORIGIN))
+        stored = table.read(months_of(days)).select(*key, details.alias("old"))
+        merged = stored.join(latest, list(key), "full").select(
+            *key, F.coalesce(new, old).alias("row"), change.alias(ORIGIN)
+        )
         table.replace_months(merged.select(*key, "row.*", ORIGIN), label)
 
     extent = _load_keyed(warehouse, GENERATION, arrivals, merge)
-    untouched = table.read(skip=extent.months).withColumn(ORIGIN, F.lit("unchanged"))
+    untouched = table.read(skip=months_of(extent.days)).withColumn(ORIGIN, F.lit("unchanged"))
     return table.written(label).unionByName(untouched).withColumnRenamed(ORIGIN, "change_kind")
 
 
 def merge_sales(warehouse: Warehouse, arrivals: DataFrame) -> None:
-    """Let each key's latest arrival replace all stored rows with that key, however many they are."""
+    """Let each key's latest arrival replace all stored rows with that key, however many."""
     table = warehouse.stored(SALES)
 
-    def merge(rows: DataFrame, months: Collection[date]) -> None:
+    def merge(rows: DataFrame, days: Collection[date]) -> None:
         latest = materialized(latest_per_key(rows, SALES.key, DELIVERY_ORDER).to(SALES.schema))
-        kept = table.read(months).join(latest, list(SALES.key), "left_anti")
+        kept = table.read(months_of(days)).join(latest, list(SALES.key), "left_anti")
         table.replace_months(kept.unionByName(latest))
 
     _load_keyed(warehouse, SALES, arrivals, merge)
@@ -118,7 +119,8 @@ def compact_sales(warehouse: Warehouse) -> DataFrame:
     different rows have its key. All versions stay, as the table does not say which is the newest.
     """
     table = warehouse.stored(SALES)
-    counted = checkpointed(table.read().groupBy(SALES.schema.names).agg(F.count("*").alias("copies")))
+    copies = F.count("*").alias("copies")
+    counted = checkpointed(table.read().groupBy(SALES.schema.names).agg(copies))
     table.replace(counted)
     return with_group_value(counted, SALES.key, "versions", F.lit(1), F.sum)
 
@@ -141,9 +143,9 @@ def _load_keyed(
     arrivals: DataFrame,
     load: Callable[[DataFrame, Collection[date]], None],
 ) -> Row:
-    """Set aside the arrivals with a null in their key and pass the rest, with their months, to ``load``.
+    """Set aside the arrivals with a null in their key; pass the rest and their dates to ``load``.
 
-    Returns the ``attempted`` and ``refused`` counts and the ``months``.
+    Returns the ``attempted`` and ``refused`` counts and the ``days``.
     """
     usable = has_key(feed.key)
 
@@ -151,9 +153,9 @@ def _load_keyed(
         extent = arrivals.agg(
             F.count("*").alias("attempted"),
             F.count_if(~usable).alias("refused"),
-            F.collect_set(F.when(usable, month_of())).alias("months"),
+            F.collect_set(F.when(usable, F.col("period"))).alias("days"),
         ).first()
-        load(arrivals.where(usable).select(*DELIVERY_ORDER, *feed.schema.names), extent.months)
+        load(arrivals.where(usable).select(*DELIVERY_ORDER, *feed.schema.names), extent.days)
         return extent
 
     def set_aside() -> None:

@@ -18,7 +18,7 @@ SUCCESS_NOTICES = Layout(
 
 
 def publish_alerts(warehouse: Warehouse, attempts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add an alert for each run and task that finally failed and has none yet; return all alerts."""
+    """Add an alert for each task that finally failed and has none yet; return all alerts."""
     table = warehouse.table(FAILURE_ALERTS)
     append_unseen(table, final_failures(attempts, runs), ["run_id", "task"])
     return table.read()

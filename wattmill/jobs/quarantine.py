@@ -8,8 +8,8 @@ from wattmill.feeds import Feed
 from wattmill.jobs.loads import append_unseen
 from wattmill.quality.record_checks import judge_records
 from wattmill.schemas import INT, LONG, TEXT, schema
+from wattmill.scratch import checkpointed
 from wattmill.session import run_together
-from wattmill.sources.folders import checkpointed
 from wattmill.sources.warehouse import Layout, Table, Warehouse
 
 _PLACE = schema(file_id=LONG, pos=INT)

@@ -13,7 +13,7 @@ from wattmill.functions.numbers import quotient
 from wattmill.operators.keys import has_key
 from wattmill.quality.gate import USUAL_VOLUME, Volume
 from wattmill.schemas import AMOUNT, GENERATION_KEY, SERIES
-from wattmill.sources.folders import checkpointed, materialized
+from wattmill.scratch import checkpointed, materialized
 
 # Each feature's reason, and the least spread assumed for it, so that a trifle among nearly
 # identical batches does not score high.
@@ -34,7 +34,10 @@ _QUARTILES = [0.25, 0.5, 0.75]
 
 
 def score_batches(
-    arrivals: DataFrame, generation: DataFrame, threshold: float = 5.0, volume: Volume = USUAL_VOLUME
+    arrivals: DataFrame,
+    generation: DataFrame,
+    threshold: float = 5.0,
+    volume: Volume = USUAL_VOLUME,
 ) -> DataFrame:
     """One row per batch with its features, its ``score`` in spreads and the ``reason`` for it.
 
@@ -54,19 +57,22 @@ def score_batches(
         if quartiles[name] is not None:
             low, median, high = quartiles[name]
             score = F.abs(F.col(name) - median) / max((high - low) / _QUARTILE_WIDTH, least_spread)
-        return F.when(score.isNotNull(), F.struct(score.alias("score"), F.lit(reason).alias("reason")))
+        finding = F.struct(score.alias("score"), F.lit(reason).alias("reason"))
+        return F.when(score.isNotNull(), finding)
 
+    unusual = F.col("passes_checks") & (F.col("score") > threshold)
     return (
         features.withColumn("worst", F.greatest(*[departure(name) for name in _FEATURES]))
         .select(*features.drop("log_size").columns, "worst.*")
-        .withColumn("is_unusual", (F.col("passes_checks") & (F.col("score") > threshold)).eqNullSafe(True))
+        .withColumn("is_unusual", unusual)
     )
 
 
 def _series_norms(generation: DataFrame) -> DataFrame:
     """Each stored series' row count, median and spread. The calendar bounds a series' length."""
     low, median, high = (F.col("quartiles")[place] for place in range(3))
-    spread = F.greatest((high - low) / _QUARTILE_WIDTH, F.abs(median) * _LEAST_VARIATION, F.lit(1.0))
+    least_spread = F.greatest(F.abs(median) * _LEAST_VARIATION, F.lit(1.0))
+    spread = F.greatest((high - low) / _QUARTILE_WIDTH, least_spread)
     quartiles = F.percentile(F.col("value").cast("double"), _QUARTILES)
     return (
         generation.groupBy(*SERIES)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numbers import middle
 from wattmill.schemas import AMOUNT, SERIES
-from wattmill.sources.folders import checkpointed, materialized
+from wattmill.scratch import checkpointed, materialized
 
 # A figure outside this range of its series' median is an incident and says nothing of the season.
 _ORDINARY = (0.5, 2.0)

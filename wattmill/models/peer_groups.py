@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.numbers import quotient, sum_or_zero
-from wattmill.sources.folders import checkpointed
+from wattmill.scratch import checkpointed
 
-# The commonest fuels get an axis each and any others share one, which bounds a centre's size.
-_OWN_AXES = 255
+# The commonest fuels get an axis each and any others share axis 0, which bounds a mix's size.
+_AXES = 256
 # The groups are final when another pass would move no more than this share of the respondents.
 _SETTLED_SHARE = 0.002
 # Extra axes on which a pass counts a group's members, and those that have just joined it.
@@ -25,108 +25,108 @@ Centre = list[float]
 
 def peer_groups(generation: DataFrame, groups: int = 5) -> DataFrame:
     """Each respondent with positive generation, its total, its main fuel and its ``cluster_id``."""
-    mixes = checkpointed(_mixes(generation))
-    fuels = _commonest_fuels(mixes)
-    axis_of = F.lit(fuels).cast("array<string>")
-
-    def on_axis(part: Column) -> Column:
-        axis = F.array_position(axis_of, part["fuel_type"]).cast("int")
-        return F.struct(axis.alias("axis"), quotient(part["total"], F.col("total_generation")).alias("share"))
-
-    points = mixes.withColumn("mix", F.transform("mix", on_axis))
-    seed = F.array_position(axis_of, F.col("main_fuel")) - 1
-    cluster = F.when(seed.between(0, groups - 1), seed).cast("int")
-    if fuels:
-        centres, _ = _centres(points, cluster, cluster, len(fuels))
-        centres = _filled_up(points, centres, groups, len(fuels))
-        cluster = _settle(points, centres, len(fuels))
+    points = checkpointed(_mixes(generation))
+    centres = _first_centres(points, groups)
+    cluster = _settle(points, centres) if centres else F.lit(None).cast("int")
     return points.select("respondent", "total_generation", "main_fuel", cluster.alias("cluster_id"))
 
 
+def _commonest(rows: DataFrame, column: str, count: int) -> list[str]:
+    ranked = rows.groupBy(column).count().orderBy(F.desc("count"), column)
+    return [row[column] for row in ranked.take(count)]
+
+
+def _place_in(labels: list[str], column: str) -> Column:
+    """A label's place in a list, from 1; 0 if it is not there."""
+    return F.array_position(F.lit(labels).cast("array<string>"), F.col(column)).cast("int")
+
+
 def _mixes(generation: DataFrame) -> DataFrame:
-    return (
+    """One row per respondent, whose ``mix`` lists the ``axis`` and ``share`` of each fuel."""
+    totals = checkpointed(
         generation.where(F.col("value") > 0)
         .groupBy("respondent", "fuel_type")
         .agg(F.sum("value").alias("total"))
+    )
+    axis = _place_in(_commonest(totals, "fuel_type", _AXES - 1), "fuel_type").alias("axis")
+
+    def as_share(part: Column) -> Column:
+        share = quotient(part["total"], F.col("total_generation"))
+        return F.struct(part["axis"].alias("axis"), share.alias("share"))
+
+    return (
+        totals.groupBy("respondent", axis)
+        .agg(
+            F.sum("total").alias("total"),
+            F.min(F.struct(-F.col("total"), "fuel_type")).alias("largest"),
+        )
         .groupBy("respondent")
         .agg(
             sum_or_zero("total").alias("total_generation"),
-            F.min_by("fuel_type", F.struct(-F.col("total"), "fuel_type")).alias("main_fuel"),
-            F.sort_array(F.collect_list(F.struct("fuel_type", "total"))).alias("mix"),
+            F.min("largest")["fuel_type"].alias("main_fuel"),
+            F.sort_array(F.collect_list(F.struct("axis", "total"))).alias("mix"),
         )
+        .withColumn("mix", F.transform("mix", as_share))
     )
 
 
-def _commonest_fuels(mixes: DataFrame) -> list[str]:
-    """Fuels by how many respondents rely on them most, then by how many use them at all."""
-    ranked = (
-        mixes.select("main_fuel", F.explode("mix.fuel_type").alias("fuel"))
-        .groupBy("fuel")
-        .agg(F.count_if(F.col("fuel") == F.col("main_fuel")).alias("main"), F.count("*").alias("used"))
-        .orderBy(F.desc("main"), F.desc("used"), "fuel")
-    )
-    return [row.fuel for row in ranked.take(_OWN_AXES)]
+def _first_centres(points: DataFrame, groups: int) -> list[Centre]:
+    """The mean mixes of the commonest main fuels, and if those are too few, the remotest mixes."""
+    by_main_fuel = F.nullifzero(_place_in(_commonest(points, "main_fuel", groups), "main_fuel"))
+    centres, _ = _centres(points, by_main_fuel)
+    while 0 < len(centres) < groups:
+        remotest = points.orderBy(_nearest(centres)["distance"].desc(), "respondent").limit(1)
+        centres += _centres(remotest, F.lit(0))[0]
+    return centres
+
 
+def _settle(points: DataFrame, centres: list[Centre]) -> Column:
+    """Repeat assigning and averaging, one aggregation per pass, until the groups hold still."""
+    cluster = _nearest(centres)["number"]
+    centres, _ = _centres(points, cluster)
+    while True:
+        next_cluster = _nearest(centres)["number"]
+        centres, moved = _centres(points, next_cluster, before=cluster)
+        if moved <= _SETTLED_SHARE:
+            return cluster
+        cluster = next_cluster
 
-def _distances(centres: list[Centre]) -> Column:
-    """The squared distance from ``mix`` to each centre, visiting only the fuels in the mix."""
 
-    def distance(centre: Column) -> Column:
-        from_origin = F.aggregate(centre, F.lit(0.0), lambda total, share: total + share * share)
-        return F.aggregate(
-            "mix",
-            from_origin,
-            lambda total, part: total + part["share"] * (part["share"] - 2 * centre[part["axis"]]),
-        )
+def _nearest(centres: list[Centre]) -> Column:
+    """The squared ``distance`` from ``mix`` to the nearest centre, and that centre's ``number``."""
 
-    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance)
+    def measure(centre: Column, number: Column) -> Column:
+        def add(total: Column, part: Column) -> Column:
+            return total + part["share"] * (part["share"] - 2 * centre["shares"][part["axis"]])
 
+        distance = F.aggregate("mix", centre["square"], add)
+        return F.struct(distance.alias("distance"), number.alias("number"))
 
-def _nearest(centres: list[Centre]) -> Column:
-    numbered = F.transform(_distances(centres), lambda far, number: F.struct(far, number.alias("number")))
-    return F.array_min(numbered)["number"]
+    # One JSON literal is far quicker to build than a literal for every number.
+    described = json.dumps([{"shares": c, "square": sum(x * x for x in c)} for c in centres])
+    table = F.from_json(F.lit(described), "ARRAY<STRUCT<shares: ARRAY<DOUBLE>, square: DOUBLE>>")
+    return F.array_min(F.transform(table, measure))
 
 
 def _centres(
-    points: DataFrame, cluster: Column, before: Column, fuels: int
+    points: DataFrame, cluster: Column, before: Column | None = None
 ) -> tuple[list[Centre], float]:
     """The mean mix of each group that has members, and the share of points that changed group."""
 
-    def tally(axis: int, amount: Column) -> Column:
-        return F.struct(F.lit(axis).alias("axis"), amount.cast("double").alias("share"))
+    def tally(axis: int, counts: Column | bool) -> Column:
+        return F.struct(F.lit(axis).alias("axis"), F.lit(counts).cast("double").alias("share"))
 
-    counts = F.array(tally(_MEMBERS, F.lit(1)), tally(_MOVED, F.col("cluster") != before))
-    rows = (
+    changed = before is not None and F.col("cluster") != before
+    tallies = F.array(tally(_MEMBERS, True), tally(_MOVED, changed))
+    per_axis = (
         points.withColumn("cluster", cluster)
-        .select("cluster", F.inline(F.concat("mix", counts)))
+        .select("cluster", F.inline(F.concat("mix", tallies)))
         .groupBy("cluster", "axis")
         .agg(F.sum(F.col("share").cast("decimal(13,12)")))
-        .dropna()
-        .collect()
     )
     sums: dict[int, dict[int, float]] = defaultdict(lambda: defaultdict(float))
-    for number, axis, total in sorted(rows):
+    for number, axis, total in sorted(row for row in per_axis.collect() if row.cluster is not None):
         sums[number][axis] = float(total)
-    centres = [[of[axis] / of[_MEMBERS] for axis in range(fuels + 1)] for of in sums.values()]
-    moved, members = (sum(of[axis] for of in sums.values()) for axis in (_MOVED, _MEMBERS))
-    return centres, moved / members
-
-
-def _filled_up(points: DataFrame, centres: list[Centre], groups: int, fuels: int) -> list[Centre]:
-    """If there are too few main fuels, start further groups at the worst-placed respondents."""
-    while len(centres) < groups:
-        farthest = points.orderBy(F.array_min(_distances(centres)).desc(), "respondent").limit(1)
-        centres = centres + _centres(farthest, F.lit(0), F.lit(0), fuels)[0]
-    return centres
-
-
-def _settle(points: DataFrame, centres: list[Centre], fuels: int) -> Column:
-    """Repeat assigning and averaging, one aggregation per pass, until the groups hold still."""
-    cluster = _nearest(centres)
-    centres, _ = _centres(points, cluster, cluster, fuels)
-    while True:
-        next_cluster = _nearest(centres)
-        centres, moved = _centres(points, next_cluster, cluster, fuels)
-        if moved <= _SETTLED_SHARE:
-            return cluster
-        cluster = next_cluster
+    centres = [[group[axis] / group[_MEMBERS] for axis in range(_AXES)] for group in sums.values()]
+    moved, members = (sum(group[axis] for group in sums.values()) for axis in (_MOVED, _MEMBERS))
+    return centres, moved / max(members, 1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.skew import with_group_value
-from wattmill.sources.folders import checkpointed
+from wattmill.scratch import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -23,6 +23,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def absent_from(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose key is not in a table that holds each key once.
+
+    The table is never broadcast. Keys compress so well that the size of its files, which Spark
+    would go by, says little about their size in memory.
+    """
+    return rows.join(table.hint("merge"), list(key), "left_anti")
+
+
 def _one_per_key(
     rows: DataFrame,
     key: Sequence[str],

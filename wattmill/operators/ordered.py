@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattmill.operators.skew import in_blocks, split_hot
-from wattmill.sources.folders import checkpointed
+from wattmill.scratch import checkpointed
 
 # A page that ends within this many rows is merged from the best rows of at most this many tasks.
 _SHALLOW_PAGE_ROWS = 20_000
@@ -152,7 +152,7 @@ def median_per_group(rows: DataFrame, group: Sequence[str], value: str) -> DataF
 
 
 def page(rows: DataFrame, order: Sequence[Column | str], offset: int, length: int) -> DataFrame:
-    """``length`` rows from place ``offset`` of an order without ties, with that place as ``row_no``."""
+    """``length`` rows from place ``offset`` of an order without ties, each with its ``row_no``."""
     if offset + length <= _SHALLOW_PAGE_ROWS:
         best = rows.coalesce(_PAGE_TASKS).orderBy(*order).limit(offset + length)
         place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)) - 1

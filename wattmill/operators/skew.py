@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.sources.folders import checkpointed
+from wattmill.scratch import checkpointed
 
 # The session setting for the most rows of one group that a single task may be given.
 HOT_ROWS_SETTING = "spark.wattmill.hotGroupRows"
@@ -63,7 +63,7 @@ def with_group_value(
     value: Column,
     combine: Callable[[Column], Column],
 ) -> DataFrame:
-    """Add to each of some distinct rows ``combine(value)`` over its group, such as a sum or minimum.
+    """Add ``combine(value)`` over its group, such as a sum or minimum, to each distinct row.
 
     A window or a plain join would send a whole group to one task. Here each group is salted into
     slices, only one value per slice meets the others, and the result returns slice by slice.

@@ -71,7 +71,8 @@ FROM holes LEFT JOIN fuel_generation stored USING (period, {_SERIES})
 
 GENERATION_ROLLING_MEAN = f"""
 SELECT *, count(*) OVER recent AS days_counted, avg(day_total) OVER recent AS rolling_mean
-FROM (SELECT respondent, fuel_type, period, {total("value")} AS day_total FROM {_KNOWN} GROUP BY ALL)
+FROM (SELECT respondent, fuel_type, period, {total("value")} AS day_total
+      FROM {_KNOWN} GROUP BY ALL)
 WINDOW recent AS (PARTITION BY respondent, fuel_type ORDER BY period
                   RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """

@@ -11,7 +11,9 @@ from wattmill.reports.dashboard import DEFAULT_STATE_COUNT, DEFAULTS, PAGE_LENGT
 from wattmill.sources.inputs import read_generation, read_input, read_sales
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
+) -> DataFrame:
     """The fuel, state, sector and national panels in one result."""
     generation, sales = read_generation(spark, data_dir), read_sales(spark, data_dir)
     return dashboard.all_panels(generation, sales, selection)
@@ -31,7 +33,9 @@ def latest_generation_page(
     return dashboard.newest_first(read_generation(spark, data_dir), offset, length)
 
 
-def filter_options(spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS) -> DataFrame:
+def filter_options(
+    spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
+) -> DataFrame:
     """The fuels, states and sectors that the filters offer, and which start out chosen."""
     generation, sales = read_generation(spark, data_dir), read_sales(spark, data_dir)
     return dashboard.choices(generation, sales, selection)
@@ -48,7 +52,7 @@ def daily_generation_by_fuel(
 def pivot_generation_by_fuel(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
 ) -> DataFrame:
-    """Daily generation with one column per fuel, named by its code in lower case, for a line chart."""
+    """Daily generation for a line chart: one column per fuel, named by its code in lower case."""
     chart = dashboard.fuel_chart(read_generation(spark, data_dir), selection)
     return chart.toDF(*[name.lower() for name in chart.columns])
 
@@ -61,8 +65,10 @@ def mean_sales_by_state(
     return means.orderBy("period", "state_desc")
 
 
-def pivot_state_sales(spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS) -> DataFrame:
-    """Mean monthly sales in the fixed columns ``state_1`` onward, which ``state_names`` explains."""
+def pivot_state_sales(
+    spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
+) -> DataFrame:
+    """Mean monthly sales in the columns ``state_1`` onward, which ``state_names`` explains."""
     sales = read_sales(spark, data_dir)
     states = selection.shown_states(sales)
     slots = [f"state_{place + 1}" for place in range(max(len(states), DEFAULT_STATE_COUNT))]
@@ -74,7 +80,9 @@ def pivot_state_sales(spark: SparkSession, data_dir: str, selection: Selection =
     )
 
 
-def sales_by_sector(spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS) -> DataFrame:
+def sales_by_sector(
+    spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
+) -> DataFrame:
     """Sales per month and customer sector."""
     totals = dashboard.sector_sales(read_sales(spark, data_dir), selection)
     return totals.orderBy("period", "sector_name")
@@ -88,7 +96,9 @@ def national_generation(
     return dashboard.total_generation(generation).orderBy("period")
 
 
-def national_sales(spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS) -> DataFrame:
+def national_sales(
+    spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
+) -> DataFrame:
     """Total sales per month, whatever states and sectors are chosen."""
     return dashboard.total_sales(selection.in_range(read_sales(spark, data_dir))).orderBy("period")
 

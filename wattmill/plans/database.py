@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.feeds import FEEDS
+from wattmill.scratch import is_single_process
 from wattmill.sources.database import Database, embedded_database
-from wattmill.sources.folders import is_single_process
 from wattmill.sources.inputs import read_input
 
 URL_SETTING = "spark.wattmill.database.url"

@@ -26,10 +26,11 @@ def _field(name: str) -> str:
 
 
 def documents_of(table: str) -> str:
-    """SQL for a table of bodies with ``data``, its list of records, or null if it has no such list."""
+    """SQL for a table of bodies with ``data``: the list of records, or null if there is none."""
     return f"""(
     SELECT * EXCLUDE (items),
-           if(list_bool_or([json_type(item) IS DISTINCT FROM 'OBJECT' FOR item IN items]), NULL, items) AS data
+           if(list_bool_or([json_type(item) IS DISTINCT FROM 'OBJECT' FOR item IN items]),
+              NULL, items) AS data
     FROM (SELECT * EXCLUDE (document),
                  if(json_type(document, '$.response.data') = 'ARRAY',
                     json_extract(document, '$.response.data[*]'), NULL) AS items

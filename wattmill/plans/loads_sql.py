@@ -12,7 +12,7 @@ def _usable(arrivals: str, key: str) -> str:
 
 
 def _one_per_key(rows: str, key: str, order: str) -> str:
-    return f"(SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
+    return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
 
 
 USABLE_GENERATION = _usable("generation_arrivals", GENERATION_KEY)

@@ -21,7 +21,7 @@ def monthly_generation_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart of sales and prices per month, state and sector, and return it newest first."""
+    """Build the mart of sales and prices per month, state and sector; return it newest first."""
     warehouse = Warehouse.trial(spark).start_from(data_dir, SALES)
     marts.rebuild(warehouse, SALES_MART)
     return marts.read_in_order(warehouse, SALES_MART)

@@ -51,6 +51,7 @@ FROM retail_sales GROUP BY ALL
 ORDER BY period DESC NULLS FIRST, state_desc NULLS LAST, sector_name NULLS LAST
 """
 
+_FUEL_MONTHS = f"SELECT fuel_type, {MONTH} FROM stg_generation"
 _SALES_MART_KEY = "period, state_desc, sector_name"
 
 BUILD_AND_TEST_MARTS = f"""
@@ -61,7 +62,7 @@ results(model, test_name, model_rows, failures) AS (
     UNION ALL
     {_tests_of("stg_sales", SALES_KEY)}
     UNION ALL
-    {_tests_of("generation_mart", "fuel_type, month", f"SELECT fuel_type, {MONTH} FROM stg_generation")}
+    {_tests_of("generation_mart", "fuel_type, month", _FUEL_MONTHS)}
     UNION ALL
     {_tests_of("sales_mart", _SALES_MART_KEY, f"SELECT {_SALES_MART_KEY} FROM stg_sales")})
 SELECT *, if(failures = 0, 'passed', 'failed') AS status FROM results

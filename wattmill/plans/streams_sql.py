@@ -7,7 +7,8 @@ from wattmill.plans.marts_sql import AVERAGE_PRICE, MONTH, total
 STREAM_INGEST_FILES = f"""{WITH_LOADED_TABLES}
 SELECT 'fuel_generation' AS table_name, period, count(*) AS row_count, {total("value")} AS total
 FROM loaded_generation GROUP BY period
-UNION ALL SELECT 'retail_sales', period, count(*), {total("sales")} FROM loaded_sales GROUP BY period
+UNION ALL
+SELECT 'retail_sales', period, count(*), {total("sales")} FROM loaded_sales GROUP BY period
 """
 
 STREAM_GENERATION_FIRST_WRITE = f"SELECT {GENERATION_KEY}, batch_id, value FROM {NEW_GENERATION}"

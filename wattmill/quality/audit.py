@@ -34,7 +34,7 @@ def status(passed: Column) -> Column:
 
 
 def examine(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Per table, from a single scan, its ``table_rows`` and the array of its rules' ``findings``."""
+    """Per table, from one scan, its ``table_rows`` and the array of its rules' ``findings``."""
     unknown = {rule.table for rule in rules} - set(tables)
     if unknown:
         raise ValueError(f"rules name tables that were not given: {sorted(unknown)}")

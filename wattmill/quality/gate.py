@@ -56,7 +56,7 @@ def judge_files(files: DataFrame, feed: Feed, volume: Volume = USUAL_VOLUME) ->
     """Judge each file of a feed. A file is one row, so this needs no shuffle."""
     parsed = with_records(files.where(F.col("feed") == feed.name))
     ruled = parsed.select(
-        "file_id", record_count().alias("records"), file_ruling(feed, volume).alias("ruling")
+        "file_id", record_count(), file_ruling(feed, volume).alias("ruling")
     )
     return ruled.select("file_id", "records", "ruling.*")
 
@@ -82,7 +82,8 @@ def _lacks_value(name: str) -> RecordTest:
 
 
 def _verdict(verdict: str, field: str | None = None) -> Column:
-    return F.struct(F.lit(verdict).alias("verdict"), F.lit(field).cast("string").alias("failed_field"))
+    failed_field = F.lit(field).cast("string").alias("failed_field")
+    return F.struct(F.lit(verdict).alias("verdict"), failed_field)
 
 
 def _ruling(

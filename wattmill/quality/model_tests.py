@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattmill.operators.keys import has_key
 from wattmill.quality.audit import status
 from wattmill.schemas import TEXT, schema
-from wattmill.sources.folders import materialized
+from wattmill.scratch import materialized
 from wattmill.sources.inputs import no_rows
 
 FAILING_ROWS = schema(model=TEXT, test_name=TEXT, key=TEXT, row=TEXT)
@@ -46,7 +46,11 @@ def failing_rows(model: Model) -> DataFrame:
         F.count_if("own").alias("holders"), F.bool_and("own").alias("orphan")
     )
     holders, key = F.col("holders"), F.struct(*model.key).alias("key")
-    fails = {"not_null": ~has_key(model.key), "unique": holders > 1, "relationships": F.col("orphan")}
+    fails = {
+        "not_null": ~has_key(model.key),
+        "unique": holders > 1,
+        "relationships": F.col("orphan"),
+    }
     failed = F.array(*[F.when((holders > 0) & fails[test], test) for test in model.tests])
     failing = materialized(keys.select(key, F.explode(failed).alias("test_name")).dropna())
     if failing.isEmpty():

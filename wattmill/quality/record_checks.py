@@ -38,7 +38,8 @@ def judge_records(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _fault(reason: str, field: str | None = None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("failed_field"))
+    failed_field = F.lit(field).cast("string").alias("failed_field")
+    return F.struct(F.lit(reason).alias("reason"), failed_field)
 
 
 def _own_fault(feed: Feed, record: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattmill.feeds import GENERATION, SALES
 from wattmill.functions.dates import lag_days, month_of
 from wattmill.functions.numbers import sum_or_zero
-from wattmill.operators.keys import has_key, latest_per_key
+from wattmill.operators.keys import absent_from, has_key, latest_per_key
 from wattmill.operators.ordered import running_totals
 from wattmill.schemas import DELIVERY_ORDER, GENERATION_KEY, SALES_KEY, TOTAL
 
@@ -20,25 +20,26 @@ _SKETCH_BITS = 15
 
 
 def batch_counts(
-    generation_arrivals: DataFrame, generation: DataFrame, sales_arrivals: DataFrame, sales: DataFrame
+    generation_arrivals: DataFrame,
+    generation: DataFrame,
+    sales_arrivals: DataFrame,
+    sales: DataFrame,
 ) -> DataFrame:
     """What each batch does to its table's row count, if the batches are loaded in order.
 
     Sales take every row. Generation takes a key from the first batch that brings it.
     """
     key = list(GENERATION_KEY)
-    new_keys = (
-        generation_arrivals.where(has_key(key))
-        .groupBy(key)
-        .agg(F.min("batch_id").alias("batch_id"))
-        .join(generation, key, "left_anti")
-    )
+    usable = generation_arrivals.where(has_key(key))
+    first_batches = usable.groupBy(key).agg(F.min("batch_id").alias("batch_id"))
+    new_keys = absent_from(generation, first_batches, key)
 
     def counts(rows: DataFrame, table: str, attempted: int, inserted: int) -> DataFrame:
         # Stored rows act as a batch without an id, which sorts before all others.
         batch = F.col("batch_id") if "batch_id" in rows.columns else F.lit(None).cast("bigint")
         return rows.groupBy(F.lit(table).alias("table_name"), batch.alias("batch_id")).agg(
-            (F.count("*") * attempted).alias("attempted"), (F.count("*") * inserted).alias("inserted")
+            (F.count("*") * attempted).alias("attempted"),
+            (F.count("*") * inserted).alias("inserted"),
         )
 
     batches = (
@@ -134,7 +135,7 @@ def distinct_estimates(arrivals: DataFrame) -> DataFrame:
 def heavy_respondents(arrivals: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The respondents that sent at least one in ``one_in`` of all rows.
 
-    Tasks shuffle one count per respondent, which is no dearer than a sketch, so the counts are exact.
+    Tasks shuffle one count per respondent, which costs no more than a sketch and is exact.
     """
     counts = arrivals.where(F.col("respondent").isNotNull()).groupBy("respondent").count()
     total = counts.agg(F.sum("count")).scalar()
@@ -146,7 +147,9 @@ def heavy_respondents(arrivals: DataFrame, one_in: int = 1_000) -> DataFrame:
 def subtotal_check(sales_arrivals: DataFrame) -> DataFrame:
     """Per batch, month and state, whether the all-sector figure equals the sum of the sectors."""
     is_subtotal, difference = F.col("sector_id") == ALL_SECTORS, F.col("difference")
-    status = F.when(difference == 0, "matches").when(difference != 0, "differs").otherwise("unknown")
+    status = (
+        F.when(difference == 0, "matches").when(difference != 0, "differs").otherwise("unknown")
+    )
     return (
         sales_arrivals.where(has_key(SALES_KEY))
         .select(*DELIVERY_ORDER, *SALES_KEY, "sales")
@@ -180,7 +183,7 @@ def totals_by_level(sales_arrivals: DataFrame) -> DataFrame:
     return (
         latest_per_key(figures, SALES_KEY, DELIVERY_ORDER)
         .groupingSets([["period", "state_id"], ["period", "sector_id"], ["period"]], *SALES_KEY)
-        .agg(sum_or_zero("sales").alias("total_sales"), sum_or_zero("revenue").alias("total_revenue"))
+        .agg(*[sum_or_zero(name).alias(f"total_{name}") for name in ("sales", "revenue")])
         .withColumn("level", level)
         .select("period", "level", "state_id", "sector_id", "total_sales", "total_revenue")
     )

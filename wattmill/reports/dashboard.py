@@ -36,7 +36,7 @@ def is_chosen(column: str, choice: Choice) -> Column:
 
 @dataclass(frozen=True)
 class Selection:
-    """The dashboard's controls. ``None`` leaves a list at its default, and an empty one is no choice.
+    """The dashboard's controls. ``None`` leaves a list at its default; an empty one shows nothing.
 
     The defaults are all fuels, the first five states and all sectors. ``sector_states`` narrows the
     sector panel and is optional, so there an empty list also means all.
@@ -126,7 +126,7 @@ def total_sales(sales: DataFrame) -> DataFrame:
 def national_trend(
     generation: DataFrame, sales: DataFrame, selection: Selection = DEFAULTS
 ) -> DataFrame:
-    """Both totals on equal dates, which sets a month's first day of generation against its sales."""
+    """Both totals on equal dates, which sets a month's first day against the month's sales."""
     daily = total_generation(selection.in_range(generation))
     return daily.join(total_sales(selection.in_range(sales)), "period")
 
@@ -145,7 +145,9 @@ def monthly_trend(generation: DataFrame, sales: DataFrame) -> DataFrame:
     return generated.join(sold, "month")
 
 
-def all_panels(generation: DataFrame, sales: DataFrame, selection: Selection = DEFAULTS) -> DataFrame:
+def all_panels(
+    generation: DataFrame, sales: DataFrame, selection: Selection = DEFAULTS
+) -> DataFrame:
     """The four panels as rows of ``panel``, ``period``, ``series`` and ``amount``.
 
     Every row is offered to all of its panels at once, so each table is aggregated in one pass.
@@ -164,15 +166,16 @@ def all_panels(generation: DataFrame, sales: DataFrame, selection: Selection = D
         series("fuel", F.col("fuel_type"), is_chosen("fuel_type", selection.fuels)),
         series("national", F.lit("total_generation")),
     )
+    shown_states = selection.shown_states(sales)
     sold = offered(
         sales,
         "sales",
-        series("state", F.col("state_desc"), is_chosen("state_desc", selection.shown_states(sales))),
+        series("state", F.col("state_desc"), is_chosen("state_desc", shown_states)),
         series("sector", F.col("sector_name"), selection.shows_sector_row()),
         series("national", F.lit("total_sales")),
     )
-    panel = F.col("panel")
-    amount = F.when(panel == "state", mean("figure")).otherwise(sum_or_zero("figure").cast("double"))
+    panel, total = F.col("panel"), sum_or_zero("figure").cast("double")
+    amount = F.when(panel == "state", mean("figure")).otherwise(total)
     in_both_tables = F.count("*").over(Window.partitionBy("panel", "period")) == 2
     return (
         generated.union(sold)

@@ -22,7 +22,8 @@ def monthly_totals(generation: DataFrame) -> DataFrame:
 def fuel_mix(generation: DataFrame) -> DataFrame:
     """Each fuel's share of its month, and its change from the calendar month just before."""
     total = F.col("total_generation")
-    month_before = Window.partitionBy("fuel_type").orderBy(month_number("month")).rangeBetween(-1, -1)
+    by_month = Window.partitionBy("fuel_type").orderBy(month_number("month"))
+    month_before = by_month.rangeBetween(-1, -1)
     return (
         generation.groupBy(month_of(), "fuel_type")
         .agg(sum_or_zero("value").alias("total_generation"))
@@ -54,7 +55,8 @@ def top_producers(generation: DataFrame, places: int = 10) -> DataFrame:
 
     Spark keeps only the best ``places`` of each group in every task before the ranking's shuffle.
     """
-    ranking = Window.partitionBy("month", "fuel_type").orderBy(F.desc("total_generation"), "respondent")
+    largest_first = F.desc("total_generation"), "respondent"
+    ranking = Window.partitionBy("month", "fuel_type").orderBy(*largest_first)
     return (
         generation.where(F.col("value").isNotNull())
         .groupBy(month_of(), "fuel_type", "respondent")
@@ -66,7 +68,7 @@ def top_producers(generation: DataFrame, places: int = 10) -> DataFrame:
 
 
 def overcount_by_timezone(generation: DataFrame) -> DataFrame:
-    """The monthly totals beside totals that take each day's energy under its first timezone only."""
+    """The monthly totals beside totals that take each day's energy under one timezone only."""
     days = (
         generation.where(F.col("value").isNotNull())
         .groupBy("period", "respondent", "fuel_type")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from wattmill.functions.text import comparable_name
 from wattmill.operators.components import connected_components
 from wattmill.operators.skew import with_group_value
-from wattmill.sources.folders import checkpointed
+from wattmill.scratch import checkpointed
 
 
 def unit_labels(generation: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every label of every unit column, with its rows and dates, and whether it is the usual one."""
+    """Every label of every unit column, with its rows and dates and whether it is the usual one."""
 
     def labels(rows: DataFrame) -> DataFrame:
         units = [name for name in rows.columns if name.endswith("_units")]

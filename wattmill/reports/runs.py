@@ -71,7 +71,7 @@ def failed_days(runs: DataFrame) -> DataFrame:
 
 
 def final_failures(attempts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The tasks whose last try failed, with the start of the error. Keys go before the text is cut."""
+    """The tasks whose last try failed, with the start of the error after keys are taken out."""
     excerpt = F.substring(redact_keys("error_text"), 1, ERROR_EXCERPT)
     return (
         _last_tries(attempts.withColumn("error_text", excerpt), "error_text")
@@ -103,10 +103,10 @@ def successful_runs(attempts: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def reliability(attempts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Failures, recoveries and running times per workflow and task; unknown runs have no workflow."""
+    """Failures, recoveries and running times per workflow (null for unknown runs) and task."""
     # As a struct, the null workflow of unknown runs joins like any other.
-    step = F.struct("workflow", "task")
-    tries = attempts.join(runs.select("run_id", "workflow"), "run_id", "left").withColumn("step", step)
+    step = F.struct("workflow", "task").alias("step")
+    tries = attempts.join(runs.select("run_id", "workflow"), "run_id", "left").select("*", step)
     failed, last = F.col("status") == "failed", F.col("last")
     recovered = (last["status"] == "success") & (F.col("first_failure") < last["try_number"])
     outcomes = (

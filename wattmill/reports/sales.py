@@ -8,17 +8,17 @@ from wattmill.functions.numbers import average_price, mean, quotient
 from wattmill.operators.keys import has_key
 from wattmill.operators.ordered import running_totals
 from wattmill.schemas import SALES_KEY
-from wattmill.sources.folders import checkpointed
+from wattmill.scratch import checkpointed
 
 
 def with_average_price(totals: DataFrame) -> DataFrame:
-    """Add ``avg_price_per_mwh``: total revenue over total sales, not a mean of the feed's prices."""
+    """Add ``avg_price_per_mwh``: total revenue over total sales, not a mean of listed prices."""
     price = average_price(F.col("total_revenue"), F.col("total_sales_mwh"))
     return totals.withColumn("avg_price_per_mwh", price)
 
 
 def monthly_summary(sales: DataFrame) -> DataFrame:
-    """Customers, revenue, sales and average price per month, state and sector; null is a name too."""
+    """Customers, revenue, sales and average price per month, state and sector, null included."""
     return with_average_price(
         sales.groupBy("period", "state_desc", "sector_name").agg(
             F.sum("customers").alias("total_customers"),
@@ -41,7 +41,7 @@ def price_ranking(sales: DataFrame) -> DataFrame:
 
 
 def monthly_figures(sales: DataFrame) -> DataFrame:
-    """One ``sales`` figure per month, state and sector: the mean, which re-appended rows don't move."""
+    """One ``sales`` figure per month, state and sector: the mean, which re-appends don't move."""
     return (
         sales.where(has_key([*SALES_KEY, "sales"]))
         .groupBy(month_of(), "state_id", "sector_id")

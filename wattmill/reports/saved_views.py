@@ -44,11 +44,12 @@ def state_panels(views: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def sector_panels(views: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each view's monthly sales per chosen sector, over its ``sector_states`` or else all states."""
+    """Each view's monthly sales per chosen sector, over its ``sector_states`` or else all."""
 
     def scope(state: Column | None, narrowed: bool) -> Column:
         # In a struct, a null state equals a null entry.
-        return F.struct(F.lit(narrowed).alias("narrowed"), F.lit(state).cast("string").alias("state"))
+        name = F.lit(state).cast("string").alias("state")
+        return F.struct(F.lit(narrowed).alias("narrowed"), name)
 
     everywhere = scope(None, False)
     totals = (
@@ -69,7 +70,7 @@ def sector_panels(views: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def coverage(views: DataFrame, generation: DataFrame, sales: DataFrame) -> DataFrame:
-    """For each view, how many rows of each table its range holds, and what it can therefore show."""
+    """For each view, how many rows of each table its range holds, and so what it can show."""
 
     def per_day(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("period").agg(F.count("*").alias(name))
@@ -129,4 +130,5 @@ def _match(views: DataFrame, facts: DataFrame, *labels: str) -> DataFrame:
 def _first_states(rows: DataFrame, group: str) -> DataFrame:
     """Keep each group's first states. Spark applies this limit in every task before it shuffles."""
     place = F.dense_rank().over(Window.partitionBy(group).orderBy("state_desc"))
-    return rows.withColumn("place", place).where(F.col("place") <= DEFAULT_STATE_COUNT).drop("place")
+    placed = rows.withColumn("place", place)
+    return placed.where(F.col("place") <= DEFAULT_STATE_COUNT).drop("place")

@@ -7,7 +7,7 @@ and a large respondent or fuel is many series, which spread over the tasks.
 from math import isqrt
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -51,10 +51,14 @@ def interpolate(generation: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.when(known, F.struct("period", "value")))).alias("known"),
         F.collect_list(F.when(~known, F.col("period"))).alias("null_days"),
     )
-    neighbours = F.transform(
-        "known", lambda day, place: F.struct(day.alias("left"), F.get("known", place + 1).alias("right"))
-    )
-    holes = F.filter(neighbours, lambda n: F.datediff(n["right"]["period"], n["left"]["period"]) > 1)
+
+    def with_next(day: Column, place: Column) -> Column:
+        return F.struct(day.alias("left"), F.get("known", place + 1).alias("right"))
+
+    def is_apart(pair: Column) -> Column:
+        return F.datediff(pair["right"]["period"], pair["left"]["period"]) > 1
+
+    holes = F.filter(F.transform("known", with_next), is_apart)
     days = F.sequence(F.date_add("left.period", 1), F.date_sub("right.period", 1))
     # Seven digits hold any count of days, and leave the quotient enough places to be rounded once.
     since = F.datediff("period", "left.period").cast("decimal(7,0)")
@@ -74,7 +78,7 @@ def interpolate(generation: DataFrame) -> DataFrame:
 
 
 def rolling_mean(generation: DataFrame, days: int = 7) -> DataFrame:
-    """Each respondent's daily total per fuel, and its mean over those of the last ``days`` that have one."""
+    """Each respondent's daily total per fuel, and the mean of those in the last ``days`` days."""
     recent = (
         Window.partitionBy("respondent", "fuel_type")
         .orderBy(F.unix_date("period"))
@@ -95,7 +99,7 @@ def outliers(generation: DataFrame, spreads: int = 5) -> DataFrame:
     Both medians are exact decimals, so a value right on the limit is never flagged by rounding.
     """
 
-    def distance(day):
+    def distance(day: Column) -> Column:
         return F.abs(day["value"] - F.col("median_value"))
 
     spread = F.col("spread")
@@ -109,7 +113,8 @@ def outliers(generation: DataFrame, spreads: int = 5) -> DataFrame:
         .withColumn("spread", middle("distances"))
         .withColumn("limit", spread * spreads)
         .select(*SERIES, "median_value", "spread", F.inline(far))
-        .select("period", *SERIES, "value", F.col("median_value").cast("double"), spread.cast("double"))
+        .select("period", *SERIES, "value", "median_value", "spread")
+        .withColumns({name: F.col(name).cast("double") for name in ("median_value", "spread")})
     )
 
 

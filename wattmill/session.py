@@ -15,7 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The feeds compress some forty times, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
-    # Recording the call site of every column expression triples the time to build a plan.
+    # A row can hold a whole document, so fewer rows than usual are read at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Recording the call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

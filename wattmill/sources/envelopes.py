@@ -24,7 +24,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
-_LONG_NUMBER = r"[0-9][0-9.]{15}"
+# Skips text and short numbers in one sweep, and matches if that leaves it in front of a digit.
+_LONG_NUMBER = r"\A(?>\D*)(?:[0-9.]{1,15}+(?>[^0-9.]\D*))*+\d"
 _TEXT_BEFORE_NUMBER = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _BARE_NUMBER = rf"\G({_TEXT_BEFORE_NUMBER})({_NUMBER})(?=\s*[,\]}}])"
@@ -62,8 +63,8 @@ def with_records(documents: DataFrame) -> DataFrame:
 
 
 def record_count() -> Column:
-    """The number of records in ``data``; 0 for a document that has none."""
-    return F.coalesce(F.array_size("data"), F.lit(0)).cast("bigint")
+    """The number of records in ``data``, named ``records``; 0 for a document that has none."""
+    return F.coalesce(F.array_size("data"), F.lit(0)).cast("bigint").alias("records")
 
 
 def explode_records(parsed: DataFrame, *keep: Column | str, outer: bool = False) -> DataFrame:

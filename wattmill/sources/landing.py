@@ -17,7 +17,8 @@ import pyarrow.fs as arrow_files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.sources.folders import Folder, checkpointed
+from wattmill.scratch import checkpointed
+from wattmill.sources.folders import Folder
 
 
 def document_name() -> Column:
@@ -45,9 +46,10 @@ def write_documents(pieces: DataFrame, folder: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``name``, ``content`` and ``landed_at`` of each non-empty document in a landing folder."""
+    """The ``name``, ``content`` and ``landed_at`` of each non-empty document in the folder."""
     root = Folder(spark, folder)
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    reader = spark.read.format("binaryFile")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
     return reader.load([root.uri] if root.exists() else []).select(
         F.substring_index("path", "/", -3).alias("name"),
         "content",

@@ -1,4 +1,4 @@
-"""Fetching from the remote feed service. Executors make the calls, each for its share of requests."""
+"""Fetching from the remote feed service. Executors make the calls, each for its own requests."""
 
 import http.client
 import json
@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
-from itertools import count
+from itertools import count, islice
 from urllib.parse import quote, urlencode
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattmill.feeds import Feed
-from wattmill.sources.folders import materialized
+from wattmill.scratch import materialized
 
 # How the service wants to be asked for each feed: frequency, period format and measures.
 _QUESTIONS = {
@@ -25,6 +25,10 @@ _QUESTIONS = {
     "sales": ("monthly", "%Y-%m", ("customers", "price", "revenue", "sales")),
 }
 
+# HTTP statuses that another try cannot change.
+_FINAL_REFUSALS = (400, 401, 403, 404)
+
+_TRIES_PER_BATCH = 16
 _TRIES = pa.schema(
     {
         "workflow": pa.string(),
@@ -66,7 +70,7 @@ class LiveFeed:
 
     ``urls`` gives each feed's address, in which ``{workflow}`` stands for the workflow's name.
     At most ``connections`` calls are open at a time, however large the cluster is. A page that
-    fails is tried ``retries`` more times, ``retry_seconds`` apart.
+    fails is tried up to ``retries`` more times, ``retry_seconds`` apart.
     """
 
     urls: Mapping[str, str]
@@ -79,7 +83,7 @@ class LiveFeed:
     get: Callable[[str, float], Answer] = http_get
 
     def tries(self, feed: Feed, requests: DataFrame) -> DataFrame:
-        """Ask for every page of the requests now, and keep the answers so that none is asked twice."""
+        """Ask for every page now, and keep the answers so that no later step asks again."""
         key = [raw.name for raw in feed.fields if raw.column in feed.key]
         fetch = partial(self._fetch_partition, feed.name, key)
         shares = requests.select("workflow", "data_date").repartition(
@@ -90,28 +94,26 @@ class LiveFeed:
     def _fetch_partition(
         self, feed: str, key: list[str], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for request in batch.to_pylist():
-                for attempt in self._page_through(partial(self._url, feed, key, **request)):
-                    yield pa.RecordBatch.from_pylist([request | attempt], _TRIES)
+        tries = (
+            request | attempt
+            for batch in batches
+            for request in batch.to_pylist()
+            for attempt in self._page_through(partial(self._url, feed, key, **request))
+        )
+        while some := list(islice(tries, _TRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _TRIES)
 
     def _page_through(self, url_of: Callable[..., str]) -> Iterator[dict]:
         previous = None
         for page_no in count():
-            for attempt in range(1 + self.retries):
-                if attempt:
-                    time.sleep(self.retry_seconds)
+            page = {"page_no": page_no, "page_length": self.page_length}
+            for attempt in count():
                 status, body = self.get(url_of(page_no=page_no), self.timeout_seconds)
-                yield {
-                    "page_no": page_no,
-                    "page_id": attempt,
-                    "page_length": self.page_length,
-                    "http_status": status,
-                    "body": body,
-                }
+                yield page | {"page_id": attempt, "http_status": status, "body": body}
                 records = _records_of(body) if status == 200 else None
-                if records is not None:
+                if records is not None or status in _FINAL_REFUSALS or attempt >= self.retries:
                     break
+                time.sleep(self.retry_seconds)
             # A service that ignores the offset would repeat its first page for ever.
             if records is None or len(records) < self.page_length or records == previous:
                 return

@@ -5,7 +5,7 @@ Every write to a table goes to a new numbered folder, and counts once Spark has
 
     fuel_generation/
         _base                              where the rows lie that the table started from
-        000001.append.load-000001/         adds its rows
+        000001.append.load-000000001/      adds its rows
         000002.months/                     replaces the months it holds
             period_month=2025-02-01/
         000003.replace/                    replaces everything before it
@@ -16,7 +16,7 @@ repeat its steps without repeating their effect. A table has one writer at a tim
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from fnmatch import fnmatchcase
@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmill.feeds import FEEDS, Feed
-from wattmill.functions.dates import month_of
+from wattmill.functions.dates import is_one_of, month_of
 from wattmill.schemas import TEXT, schema
-from wattmill.sources.folders import Folder, scratch_path
+from wattmill.scratch import scratch_path
+from wattmill.sources.folders import Folder
 from wattmill.sources.inputs import input_path, no_rows
 
 # An optional column that says where a row came from. Only Table.written returns it.
@@ -68,9 +69,14 @@ def _month_at(path: str) -> date | None:
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
-def months_in(rows: DataFrame, day: str = "period") -> set[date]:
-    """The months that some rows are dated in, for pruning a read. The calendar bounds their number."""
-    return {row.month for row in rows.select(month_of(day)).distinct().collect()} - {None}
+def periods_in(rows: DataFrame) -> set[date]:
+    """The dates of some rows, for pruning a read. The calendar bounds their number."""
+    return {row.period for row in rows.select("period").distinct().collect()} - {None}
+
+
+def months_of(days: Iterable[date]) -> set[date]:
+    """The first days of the months that some dates lie in."""
+    return {day.replace(day=1) for day in days}
 
 
 class Table:
@@ -92,7 +98,7 @@ class Table:
     def read(
         self, months: Collection[date] | None = None, skip: Collection[date] = ()
     ) -> DataFrame:
-        """The rows of ``months`` (by default all) less those of ``skip``, opening no other folder."""
+        """The rows of ``months`` (by default all) except ``skip``. No other folder is opened."""
         writes = self._finished()
         restart = max((write for write in writes if write.kind == "replace"), default=None)
         parts = self._parts([write for write in writes if restart is None or write >= restart])
@@ -111,6 +117,10 @@ class Table:
             return rows
         return self._read_base(base, months, {*replaced_by, *skip}).unionByName(rows)
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some dates. Files are sorted by date, so the rest of a month is skipped."""
+        return self.read(months_of(days)).where(is_one_of(self.layout.monthly, days))
+
     def written(self, *labels: str) -> DataFrame:
         """The rows written under the given labels, with their origin. ``*`` matches any text."""
         writes = [
@@ -172,12 +182,12 @@ class Table:
         columns, day = self.layout.schema, self.layout.monthly
         rows = self.spark.read.schema(columns).parquet(path).select(columns.names)
         if months is not None:
-            rows = rows.where(month_of(day).isin(sorted(months)))
+            rows = rows.where(is_one_of(month_of(day), months))
         if months:
             # Parquet can skip row groups by a range of days, but not by a computed month.
             rows = rows.where(F.col(day).between(min(months), F.last_day(F.lit(max(months)))))
         if skip:
-            rows = rows.where(F.col(day).isNull() | ~month_of(day).isin(sorted(skip)))
+            rows = rows.where(F.col(day).isNull() | ~is_one_of(month_of(day), skip))
         return rows
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
@@ -191,10 +201,10 @@ class Table:
         rows = rows.to(schema(columns, **{ORIGIN: TEXT}) if ORIGIN in rows.columns else columns)
         writer = rows.write
         if self.layout.monthly:
-            # Rebalancing gathers a small month into one file and splits a large one over tasks.
+            # Rebalancing gathers a day's few late rows in one task and splits a large day up.
             writer = (
                 rows.withColumn(_PARTITION, month_of(self.layout.monthly))
-                .hint("rebalance", _PARTITION)
+                .hint("rebalance", self.layout.monthly)
                 .sortWithinPartitions(_PARTITION, self.layout.monthly)
                 .write.partitionBy(_PARTITION)
             )

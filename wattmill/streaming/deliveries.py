@@ -22,8 +22,8 @@ def deliver(
 ) -> StreamingQuery:
     """Call ``write(rows, label)`` for each delivery of a stream.
 
-    By default this catches up on all that has arrived and returns when that is done. With ``every``,
-    such as ``"5 minutes"``, it returns at once and the query runs until it is stopped.
+    By default this catches up on all that has arrived and returns when that is done. With
+    ``every``, such as ``"5 minutes"``, it returns at once and the query runs until it is stopped.
     """
     writer = (
         stream.writeStream.outputMode("update")

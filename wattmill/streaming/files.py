@@ -8,7 +8,9 @@ from wattmill.operators.skew import spread
 from wattmill.streaming.deliveries import deliver
 
 
-def ingest_stream(ingestion: Ingestion, files: DataFrame, every: str | None = None) -> StreamingQuery:
+def ingest_stream(
+    ingestion: Ingestion, files: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Judge, load and audit each delivery of landed files as the daily job does.
 
     The ledger and the tables are the only state. So no record is too late, and a file that the

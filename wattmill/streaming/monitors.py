@@ -23,25 +23,38 @@ from wattmill.streaming.deliveries import deliver
 
 @dataclass(frozen=True)
 class Monitor:
-    """An aggregate that is kept current in a table. The first column of ``schema`` is its key."""
+    """An aggregate that is kept current in a table. The first column of ``schema`` is its key.
+
+    After ``compact_every`` deliveries the table is rewritten without its superseded rows.
+    """
 
     name: str
     schema: StructType
     aggregate: Callable[[DataFrame], DataFrame]
+    compact_every: int = 50
 
-    def follow(self, warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(
+        self, warehouse: Warehouse, stream: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Run the aggregate over a stream, appending the rows that each delivery changes."""
         table = self._table(warehouse)
 
         def write(changed: DataFrame, label: str) -> None:
-            table.append(changed.withColumn("revision", F.lit(table.version() + 1)), label)
+            revision = table.version() + 1
+            changed = changed.withColumn("revision", F.lit(revision))
+            if revision % self.compact_every:
+                table.append(changed, label)
+            else:
+                table.replace(self._latest(table.read().unionByName(changed)), label)
 
         return deliver(self.aggregate(stream), warehouse, self.name, write, every)
 
     def current(self, warehouse: Warehouse) -> DataFrame:
         """The latest row of each key."""
-        changes = self._table(warehouse).read()
-        return latest_per_key(changes, self.schema.names[:1], ["revision"]).drop("revision")
+        return self._latest(self._table(warehouse).read()).drop("revision")
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.schema.names[:1], ["revision"])
 
     def _table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(Layout(self.name, schema(self.schema, revision=LONG)))

@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wattmill.feeds import GENERATION, SALES, Feed
-from wattmill.functions.dates import month_of
+from wattmill.functions.dates import is_one_of, month_of
 from wattmill.functions.numbers import sum_or_zero
 from wattmill.jobs.loads import not_yet_stored
 from wattmill.operators.keys import first_per_key, has_key, latest_per_key
 from wattmill.reports.sales import with_average_price
 from wattmill.schemas import AMOUNT, DATE, DELIVERY_ORDER, INT, LONG, PRICE, TEXT, TOTAL, schema
-from wattmill.sources.folders import materialized
-from wattmill.sources.warehouse import Layout, Table, Warehouse, months_in
+from wattmill.scratch import materialized
+from wattmill.sources.warehouse import Layout, Table, Warehouse, months_of, periods_in
 from wattmill.streaming.deliveries import deliver
 
 _PLACE = schema(batch_id=LONG, pos=INT)
@@ -40,10 +40,10 @@ def keep_first_deliveries(
 
     def write(delivery: DataFrame, _label: str) -> None:
         first = first_per_key(delivery, key, DELIVERY_ORDER)
-        offered = not_yet_stored(warehouse, GENERATION, first, months_in(delivery))
+        offered = not_yet_stored(warehouse, GENERATION, first, periods_in(delivery))
         winners = _winners(table, offered, key, DELIVERY_ORDER, latest_wins=False)
-        revised = months_in(winners.where(F.col("replaced").isNotNull()))
-        winners, in_revised = winners.drop("replaced"), month_of().isin(sorted(revised))
+        revised = months_of(periods_in(winners.where(F.col("replaced").isNotNull())))
+        winners, in_revised = winners.drop("replaced"), is_one_of(month_of(), revised)
         if revised:
             kept = table.read(revised).join(winners, key, "left_anti")
             table.replace_months(kept.unionByName(winners.where(in_revised)))
@@ -70,7 +70,9 @@ class RevisedSummary:
     derived: StructType = schema()
     derive: Callable[[DataFrame], DataFrame] = lambda summary: summary
 
-    def follow(self, warehouse: Warehouse, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(
+        self, warehouse: Warehouse, arrivals: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Bring the summary up to date after each delivery."""
         key, figures = self.feed.key, self._figures
         keys = StructType([self.feed.schema[name] for name in key])
@@ -152,11 +154,12 @@ def _winners(
     if not table.version():
         return offered.withColumn("replaced", F.lit(None).cast(offered.select(*carried).schema))
     offered = materialized(offered)
-    rivals = table.read(months_in(offered)).join(offered, list(key), "left_semi")
+    rivals = table.read_days(periods_in(offered)).join(offered, list(key), "left_semi")
     best = latest_per_key if latest_wins else first_per_key
     held = best(rivals.select(*key, *carried), key, DELIVERY_ORDER)
     place = F.struct(*DELIVERY_ORDER)
     held_place = F.struct(*[f"replaced.{name}" for name in DELIVERY_ORDER])
     beats = place > held_place if latest_wins else place < held_place
-    contest = offered.join(held.select(*key, F.struct(*carried).alias("replaced")), list(key), "left")
+    holders = held.select(*key, F.struct(*carried).alias("replaced"))
+    contest = offered.join(holders, list(key), "left")
     return materialized(contest.where(F.col("replaced").isNull() | beats))
