@@ -249,3 +249,9 @@ def test_planted_oddities_score_high_and_ordinary_batches_do_not(spark):
     assert scores.count() == len(batches)
     assert rows_of(scores.where("is_unusual"), "batch_id", "reason") == list(enumerate(planted))
     assert rows_of(scores.where(~F.col("passes_checks")), "batch_id") == [(len(planted),)]
+
+
+def test_batches_are_scored_even_if_none_passes_the_fixed_checks(spark, odd_dir):
+    scores = learning.score_unusual_batches(spark, odd_dir).collect()
+    assert len(scores) == 12
+    assert all(row.score >= 0 and not row.passes_checks and not row.is_unusual for row in scores)

@@ -24,6 +24,8 @@ _FEATURES = {
     "odd_value_share": ("values", 0.02),
     "new_series_share": ("series", 0.05),
 }
+# If fewer batches than this pass the fixed checks, all batches show what is normal.
+_FEWEST_EXAMPLES = 20
 # A value is odd beyond this many of its series' spreads, and counts no further in the shift.
 _ODD_SPREADS = 5.0
 # A series is assumed to vary by at least this share of its median.
@@ -44,12 +46,11 @@ def score_batches(
     ``is_unusual`` marks the batches that pass the fixed checks and yet score above ``threshold``.
     """
     features = checkpointed(_features(arrivals, generation, volume))
+    sound = features.where("passes_checks")
+    examples = sound if sound.count() >= _FEWEST_EXAMPLES else features
     # Features lie in a narrow range, so rounding bounds the distinct values that a quartile holds.
-    quartiles = (
-        features.where("passes_checks")
-        .agg(*[F.percentile(F.round(name, 3), _QUARTILES).alias(name) for name in _FEATURES])
-        .first()
-    )
+    spans = [F.percentile(F.round(name, 3), _QUARTILES).alias(name) for name in _FEATURES]
+    quartiles = examples.agg(*spans).first()
 
     def departure(name: str) -> Column:
         reason, least_spread = _FEATURES[name]
