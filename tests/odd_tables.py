@@ -25,6 +25,7 @@ DAYS = [
     *(date(2025, 1, 30) + timedelta(offset) for offset in range(5)),
     date(2025, 2, 20),
 ]
+MISTYPED_DAYS = [date(25, 3, 1), date(9999, 12, 31)]
 MONTHS = [None, "2024-01-01", "2024-02-01", "2025-01-01", "2025-01-01", "2025-01-15", "2025-02-01"]
 # The hours that follow include one that clocks in North America skip.
 NIGHT = datetime(2025, 3, 9, 0, 30)
@@ -78,6 +79,8 @@ def _arrivals(dice, make_row, nullable):
     rows = []
     for batch, pos in itertools.product(range(-2, 10), range(60)):
         row = make_row(dice) | (hot_key if dice.random() < 1 / 3 else {})
+        if dice.random() < 0.02:
+            row["period"] = dice.choice(MISTYPED_DAYS)
         if nullable and dice.random() < 0.1:
             row[dice.choice(nullable)] = None
         rows.append(build.arrival(row, batch * 2**40, pos, NIGHT + timedelta(minutes=30 * batch)))
@@ -90,7 +93,7 @@ def _records(dice, feed, count, first=0):
     if feed == "sales":
         records = build.sales_records(count, dice.choice(["2025-01", "2024-12"]), first)
     else:
-        period = str(dice.choice(DAYS[2:5]))
+        period = str(dice.choice(DAYS[2:5] * 3 + MISTYPED_DAYS))
         records = build.generation_records(count, period, first, dice.randint(-5, 50))
     for _ in range(dice.choice([0, 0, 0, 1, 3]) if records else 0):
         record = dice.choice(records[:3])
@@ -183,7 +186,7 @@ def _views(dice):
     def some(labels):
         return dice.choice([None, None, [], [None], dice.choices([*labels, None, "unknown"], k=5)])
 
-    days = [None, None, date(1900, 1, 1), date(2025, 1, 2), date(2025, 2, 1), date(9999, 12, 31)]
+    days = [None, None, date(2025, 1, 2), date(2025, 2, 1), *MISTYPED_DAYS]
     return [
         {
             "view_id": view_id,

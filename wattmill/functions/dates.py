@@ -45,19 +45,28 @@ def lag_days() -> Column:
     return F.datediff(F.col("received_at").cast("date"), "period")
 
 
-def in_range(day: str, start: date | None, end: date | None) -> Column:
+def in_range(day: Column | str, start: date | None, end: date | None) -> Column:
     """Whether a date lies from ``start`` to ``end``, both included; ``None`` leaves a side open."""
-    from_start = F.lit(True) if start is None else F.col(day) >= start
-    return from_start if end is None else from_start & (F.col(day) <= end)
+    from_start = F.lit(True) if start is None else _column(day) >= _literal(start)
+    return from_start if end is None else from_start & (_column(day) <= _literal(end))
 
 
 def is_one_of(day: Column | str, days: Iterable[date]) -> Column:
-    """Whether a date is among ``days``. They reach the JVM as text, which is much quicker."""
-    return (F.col(day) if isinstance(day, str) else day).isin(sorted(map(date.isoformat, days)))
+    """Whether a date is among ``days``."""
+    return _column(day).isin(sorted(map(date.isoformat, days)))
 
 
 def days_between(start: date, end: date) -> Column:
     """An array of the days from ``start`` to ``end``, both included; empty if they are reversed."""
     if start > end:
         return F.array().cast("array<date>")
-    return F.sequence(F.lit(start), F.lit(end))
+    return F.sequence(_literal(start), _literal(end))
+
+
+def _column(day: Column | str) -> Column:
+    return F.col(day) if isinstance(day, str) else day
+
+
+def _literal(day: date) -> Column:
+    """Send a date as text. PySpark cannot send one before the year 1000, which a typo can give."""
+    return F.lit(day.isoformat()).cast("date")

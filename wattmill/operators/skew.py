@@ -21,7 +21,7 @@ def _tasks(rows: DataFrame) -> int:
 def spread(scan: DataFrame, unique: str) -> DataFrame:
     """Deal a scan's rows out to all cores if it has too few splits to occupy half of them.
 
-    Raw documents compress so well that hours of parsing can fit in a handful of splits. A large
+    Raw documents compress so well that one split can hold gigabytes of JSON to parse. A large
     input has splits enough and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.feeds import GENERATION, SALES
-from wattmill.functions.dates import month_of
+from wattmill.functions.dates import is_one_of, month_of
 from wattmill.jobs import marts
 from wattmill.jobs.ingestion import Ingestion
 from wattmill.jobs.loads import insert_if_absent
@@ -51,4 +51,4 @@ def refresh_generation_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     insert_if_absent(warehouse, GENERATION, read_input(spark, data_dir, "generation_arrivals"))
     months = marts.refresh(warehouse, GENERATION_MART)
     mart = warehouse.table(GENERATION_MART.layout).read()
-    return mart.withColumn("month_refreshed", F.col("month").isin(sorted(months)))
+    return mart.withColumn("month_refreshed", is_one_of("month", months))

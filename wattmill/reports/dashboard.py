@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.functions.dates import month_of
+from wattmill.functions.dates import in_range, is_one_of, month_of
 from wattmill.functions.numbers import mean, sum_or_zero
 from wattmill.operators.ordered import page
 from wattmill.schemas import SERIES
@@ -61,7 +61,7 @@ class Selection:
 
     def in_range(self, rows: DataFrame) -> DataFrame:
         """The rows dated from start to end, both included. Sales are dated the first of a month."""
-        return rows.where(F.col("period").between(self.start, self.end))
+        return rows.where(in_range("period", self.start, self.end))
 
     def shows_sector_row(self) -> Column:
         """Whether a sales row counts in the sector panel."""
@@ -223,7 +223,7 @@ def newest_first(generation: DataFrame, offset: int = 0, length: int = PAGE_LENG
         elif seen < offset + length:
             days.append(day)
         seen += size
-    rows = generation.where(F.col("period").between(days[-1], days[0]) if days else F.lit(False))
+    rows = generation.where(is_one_of("period", days))
     paged = page(rows, [F.desc("period"), *SERIES], offset - skipped, length)
     return paged.withColumn("row_no", F.col("row_no") + skipped).orderBy("row_no")
 

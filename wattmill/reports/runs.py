@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.functions.dates import data_date, days_between, parse_day, run_day
+from wattmill.functions.dates import data_date, days_between, in_range, parse_day, run_day
 from wattmill.functions.text import redact_keys
 from wattmill.operators.keys import latest_per_key
 from wattmill.operators.ordered import median_per_group
@@ -34,7 +34,7 @@ def days_without_run(
     and ``retry_failed`` is set. The range bounds the set of days that is gathered per workflow.
     """
     day = parse_day(run_day())
-    covers = day.between(start, end)
+    covers = in_range(day, start, end)
     if retry_failed:
         covers &= ~F.col("status").eqNullSafe("failed")
     covered = runs.select("workflow", F.when(covers, day).alias("day"))
@@ -104,18 +104,21 @@ def successful_runs(attempts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def reliability(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     """Failures, recoveries and running times per workflow (null for unknown runs) and task."""
-    # As a struct, the null workflow of unknown runs joins like any other.
-    step = F.struct("workflow", "task").alias("step")
-    tries = attempts.join(runs.select("run_id", "workflow"), "run_id", "left").select("*", step)
-    failed, last = F.col("status") == "failed", F.col("last")
+
+    def with_step(rows: DataFrame) -> DataFrame:
+        # As a struct, the null workflow of unknown runs joins like any other.
+        known = rows.join(runs.select("run_id", "workflow"), "run_id", "left")
+        return known.withColumn("step", F.struct("workflow", "task"))
+
+    per_run = attempts.groupBy("run_id", "task").agg(
+        F.count("*").alias("attempts"),
+        F.max(F.struct(*_TRY_ORDER, "status")).alias("last"),
+        F.min(F.when(F.col("status") == "failed", F.col("try_number"))).alias("first_failure"),
+    )
+    last = F.col("last")
     recovered = (last["status"] == "success") & (F.col("first_failure") < last["try_number"])
     outcomes = (
-        tries.groupBy("step", "run_id")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.max(F.struct(*_TRY_ORDER, "status")).alias("last"),
-            F.min(F.when(failed, F.col("try_number"))).alias("first_failure"),
-        )
+        with_step(per_run)
         .groupBy("step")
         .agg(
             F.count("*").alias("runs"),
@@ -125,7 +128,7 @@ def reliability(attempts: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     seconds = (F.col("ended_at") - F.col("started_at")).cast("decimal(25,6)")
-    timed = tries.select("step", F.when(seconds >= 0, seconds).alias("seconds"))
+    timed = with_step(attempts.withColumn("seconds", seconds).where(F.col("seconds") >= 0))
     return outcomes.join(median_per_group(timed, ["step"], "seconds"), "step", "left").select(
         "step.*",
         *outcomes.drop("step").columns,

@@ -7,6 +7,7 @@ and labels they cover and meet those aggregates in an equi-join.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmill.functions.dates import in_range
 from wattmill.functions.numbers import mean, sum_or_zero
 from wattmill.reports.dashboard import DEFAULT_END, DEFAULT_START, DEFAULT_STATE_COUNT
 
@@ -113,7 +114,7 @@ def _all_or_listed(choice: str, label: str) -> Column:
 def _within_any(views: DataFrame, rows: DataFrame) -> DataFrame:
     """Narrow a scan to the span of all the views' ranges."""
     first, last = views.agg(F.min(_start()), F.max(_end())).first()
-    return rows.where(F.col("period").between(first, last))
+    return rows.where(in_range("period", first, last))
 
 
 def _match(views: DataFrame, facts: DataFrame, *labels: str) -> DataFrame:

@@ -16,6 +16,7 @@ repeat its steps without repeating their effect. A table has one writer at a tim
 """
 
 import re
+from calendar import monthrange
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmill.feeds import FEEDS, Feed
-from wattmill.functions.dates import is_one_of, month_of
+from wattmill.functions.dates import in_range, is_one_of, month_of
 from wattmill.schemas import TEXT, schema
 from wattmill.scratch import scratch_path
 from wattmill.sources.folders import Folder
@@ -185,7 +186,9 @@ class Table:
             rows = rows.where(is_one_of(month_of(day), months))
         if months:
             # Parquet can skip row groups by a range of days, but not by a computed month.
-            rows = rows.where(F.col(day).between(min(months), F.last_day(F.lit(max(months)))))
+            last = max(months)
+            last_day = last.replace(day=monthrange(last.year, last.month)[1])
+            rows = rows.where(in_range(day, min(months), last_day))
         if skip:
             rows = rows.where(F.col(day).isNull() | ~is_one_of(month_of(day), skip))
         return rows
