@@ -43,7 +43,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, data_dir, tmp_path, capsys):
     call("init", *data)
     fetched = call("fetch", *recorded, "--workflows", "north", "--run-date", "2025-01-03")
     assert fetched.count("complete") == 2
-    assert call("ingest").count("accepted") == 2
+    assert call("ingest", "--strict").count("accepted") == 2
     caught_up = call("backfill", *data, *recorded, "--start", "2025-01-03", "--end", "2025-01-04")
     assert caught_up.count("north") == 1
     call("stream", *data)
@@ -58,6 +58,16 @@ def test_a_day_in_the_life_of_a_warehouse(spark, data_dir, tmp_path, capsys):
     assert rows_of(spark.read.parquet(output)) == [(3002,)]
 
 
+def test_a_rejected_file_fails_a_strict_ingestion(spark, data_dir, tmp_path):
+    with pytest.raises(SystemExit, match="1"):
+        main(["ingest", str(tmp_path / "new"), "--data", data_dir, "--fewest", "101", "--strict"])
+
+
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["dashboard", str(tmp_path / "nowhere")])
+
+
 def test_a_named_query_is_printed(spark, data_dir, capsys):
     main(["query", "national_generation", "--data", data_dir])
     assert "2025-01-01" in capsys.readouterr().out

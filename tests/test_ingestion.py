@@ -1,5 +1,7 @@
 """The daily job loads each file exactly once, wherever it is stopped."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import (
@@ -115,3 +117,5 @@ def test_a_document_that_is_landed_again_is_a_new_file(spark, warehouse):
     assert land_and_load(FILES[0], FILES[3]) == [100, 100]
     assert land_and_load() == [100, 100]
     assert land_and_load(FILES[4]) == [100, 200]
+    Path(warehouse.landing, "generation", "copied by hand.json").write_text(FILES[1]["body"])
+    assert land_and_load() == [150, 200]

@@ -18,6 +18,7 @@ from wattmill.plans.catalog import named_queries
 from wattmill.quality.gate import USUAL_VOLUME, Volume
 from wattmill.reports.dashboard import DEFAULTS, Selection
 from wattmill.session import start_session
+from wattmill.sources.folders import Folder
 from wattmill.sources.inputs import read_input, read_landed_files, read_optional_input, stream_input
 from wattmill.sources.live import LiveFeed
 from wattmill.sources.pages import PageSource, RecordedFeed
@@ -48,7 +49,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Judge, load and audit the new files of the landing folder, or of a data folder."""
     job = _ingestion(spark, args)
     files = read_landed_files(spark, args.data) if args.data else waiting_files(job.warehouse)
-    return job.run(files)
+    return job.run(files).orderBy("table_name", "section", "item")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -86,7 +87,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _marts(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Rebuild and test both marts, or only refresh what has changed."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing_warehouse(spark, args)
     if not args.refresh:
         return marts.build_and_test(warehouse)
     for mart in marts.MARTS:
@@ -105,7 +106,7 @@ def _notices(spark: SparkSession, args: Namespace) -> DataFrame:
 def _consolidate(spark: SparkSession, args: Namespace) -> None:
     """Rewrite both stored tables into one folder per month, joining their small files."""
     for feed in FEEDS:
-        table = Warehouse(spark, args.warehouse).stored(feed)
+        table = _existing_warehouse(spark, args).stored(feed)
         table.replace(table.read())
 
 
@@ -113,13 +114,13 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute the four dashboard panels for a selection."""
     choices = (args.fuels, args.states, args.sectors, args.sector_states)
     selection = Selection(args.start, args.end, *choices)
-    panels = explore.dashboard(Warehouse(spark, args.warehouse), selection)
+    panels = explore.dashboard(_existing_warehouse(spark, args), selection)
     return panels.orderBy("panel", "period", "series")
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over the warehouse's tables."""
-    return explore.run_sql(Warehouse(spark, args.warehouse), args.text)
+    return explore.run_sql(_existing_warehouse(spark, args), args.text)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -127,6 +128,12 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return named_queries()[args.name](spark, args.data)
 
 
+def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    if not Folder(spark, args.warehouse).exists():
+        raise SystemExit(f"there is no warehouse at {args.warehouse}")
+    return Warehouse(spark, args.warehouse)
+
+
 def _ingestion(spark: SparkSession, args: Namespace) -> Ingestion:
     return Ingestion(
         Warehouse(spark, args.warehouse),
@@ -157,6 +164,17 @@ def _output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--show", type=int, default=50, help="otherwise, how many rows to print")
 
 
+def _strict_option(parser: ArgumentParser, failure: str, meaning: str) -> None:
+    """Add ``--strict``, which stores the SQL condition that marks a result row as a failure."""
+    parser.add_argument(
+        "--strict",
+        action="store_const",
+        const=failure,
+        dest="failure",
+        help=f"do all the work, but exit with status 1 if {meaning}",
+    )
+
+
 def _volume_options(parser: ArgumentParser) -> None:
     parser.add_argument("--fewest", type=int, default=USUAL_VOLUME.fewest, help="records per file")
     parser.add_argument("--most", type=int, default=USUAL_VOLUME.most, help="records per file")
@@ -181,6 +199,7 @@ def _source_options(parser: ArgumentParser) -> None:
 def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser(prog="wattmill", description=__doc__)
+    parser.set_defaults(failure=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Command, *options: Options) -> ArgumentParser:
@@ -194,10 +213,12 @@ def build_parser() -> ArgumentParser:
     command("init", _init, _warehouse_options, _data_options)
 
     added = command("fetch", _fetch, *on_warehouse, _source_options)
+    _strict_option(added, "outcome <> 'complete'", "a request failed")
     added.add_argument("--workflows", nargs="+", required=True)
     added.add_argument("--run-date", type=date.fromisoformat, default=date.today())
 
     added = command("ingest", _ingest, *on_warehouse, _ingestion_options)
+    _strict_option(added, "section = 'gate' AND status = 'failed'", "a file was rejected")
     added.add_argument("--data", help="take the files from this data folder's landed_files")
 
     added = command("stream", _stream, _warehouse_options, _data_options, _ingestion_options)
@@ -209,12 +230,14 @@ def build_parser() -> ArgumentParser:
     added = command(
         "backfill", _backfill, *on_warehouse, _data_options, _source_options, _volume_options
     )
+    _strict_option(added, "outcome <> 'accepted'", "a day could not be loaded")
     added.add_argument("--workflows", nargs="+", help="by default, all in the run history")
     added.add_argument("--start", type=date.fromisoformat, required=True)
     added.add_argument("--end", type=date.fromisoformat, required=True)
     added.add_argument("--retry-failed", action="store_true", help="also take days that failed")
 
     added = command("marts", _marts, *on_warehouse)
+    _strict_option(added, "status = 'failed'", "a test failed")
     added.add_argument("--refresh", action="store_true", help="redo only the changed months")
 
     command("notices", _notices, *on_warehouse, _data_options)
@@ -243,3 +266,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=80)
+    if args.failure and not result.where(args.failure).isEmpty():
+        raise SystemExit(1)

@@ -161,11 +161,17 @@ class Ingestion:
 def waiting_files(warehouse: Warehouse) -> DataFrame:
     """The documents in the warehouse's landing folder that are not in the ledger, as landed files.
 
-    ``landing_index`` gives each document a ``file_id`` above all earlier ones, oldest day first. A
-    document that is landed again in the same place is a new file.
+    Any JSON file below a feed's folder counts, whoever put it there. ``landing_index`` gives each a
+    ``file_id`` above all earlier ones, in the order of their file names, which puts the oldest day
+    first. A document that is landed again in the same place is a new file.
     """
     index, ledger = warehouse.table(LANDING_INDEX), warehouse.table(FILE_LEDGER).read()
-    documents, place = read_documents(warehouse.spark, warehouse.landing), ["name", "landed_at"]
+    place = ["name", "landed_at"]
+    documents = (
+        read_documents(warehouse.spark, warehouse.landing)
+        .withColumn("feed", F.substring_index("name", "/", 1))
+        .where(is_feed())
+    )
     present = materialized(documents.select(place))
     (last_id,) = index.read().agg(F.max("file_id")).first()
     unseen = present.join(index.read(), place, "left_anti")
@@ -179,11 +185,7 @@ def waiting_files(warehouse: Warehouse) -> DataFrame:
     return (
         documents.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since).cast("bigint")))
         .join(waiting, place)
-        .select(
-            "file_id",
-            F.substring_index("name", "/", 1).alias("feed"),
-            F.col("content").cast("string").alias("body"),
-        )
+        .select("file_id", "feed", F.col("content").cast("string").alias("body"))
     )
 
 

@@ -51,7 +51,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.format("binaryFile")
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
     return reader.load([root.uri] if root.exists() else []).select(
-        F.substring_index("path", "/", -3).alias("name"),
+        F.substr("path", F.lit(len(f"{root.uri}/") + 1)).alias("name"),
         "content",
         F.col("modificationTime").alias("landed_at"),
     )
