@@ -63,6 +63,14 @@ def test_long_json_numbers_keep_their_digits_and_text_stays_as_it_is(spark):
     ]
 
 
+def test_a_long_number_is_found_at_the_end_of_a_large_document(spark):
+    records = generation_records(20_000, value=1.5) + generation_records(1, value="last")
+    records[0]["respondent-name"] = '"\\' * 100_000
+    body = document(records).replace('"last"', "123456789012345678e-6")
+    values = normalize(files(spark, [body]), GENERATION).groupBy("value").count()
+    assert rows_of(values) == [(1.5, 20_000), (Decimal("123456789012.345678"), 1)]
+
+
 _GENERATION, _SALES = generation_records(), sales_records()
 _ACCEPTED = ("accepted", None)
 GATE_CASES = {

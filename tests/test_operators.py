@@ -91,10 +91,11 @@ def test_medians_are_exact(spark, crowded):
     assert set(rows_of(found)) == {(g, statistics.median(v), max(v)) for g, v in values.items()}
 
 
+@pytest.mark.parametrize("size", [9, 30_000])
 @pytest.mark.parametrize("offset", [0, 7, 29_995, 40_000])
-def test_shallow_and_deep_pages(spark, offset):
-    found = page(spark.range(30_000), [F.desc("id")], offset, 10)
-    assert rows_of(found) == list(enumerate(reversed(range(30_000))))[offset : offset + 10]
+def test_shallow_and_deep_pages(spark, size, offset):
+    found = page(spark.range(size), [F.desc("id")], offset, 10).orderBy("row_no")
+    assert rows_of(found) == list(enumerate(reversed(range(size))))[offset : offset + 10]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):

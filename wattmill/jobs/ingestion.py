@@ -17,7 +17,7 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from wattmill.feeds import FEEDS, Feed, by_feed, is_feed
 from wattmill.jobs.loads import not_yet_stored
@@ -25,7 +25,7 @@ from wattmill.operators.keys import first_per_key
 from wattmill.operators.ordered import numbered
 from wattmill.quality import audit
 from wattmill.quality.gate import ACCEPTED, USUAL_VOLUME, Volume, file_ruling
-from wattmill.schemas import LONG, TEXT, schema
+from wattmill.schemas import INT, LONG, TEXT, schema
 from wattmill.scratch import materialized
 from wattmill.session import run_together
 from wattmill.sources.envelopes import record_count, with_records
@@ -34,9 +34,8 @@ from wattmill.sources.warehouse import ORIGIN, Layout, Warehouse, periods_in
 
 _VERDICTS = schema(file_id=LONG, feed=TEXT, records=LONG, verdict=TEXT, failed_field=TEXT)
 
-INTAKE = Layout(
-    "intake", schema(_VERDICTS, **{feed.table: ArrayType(feed.schema) for feed in FEEDS})
-)
+# One row per record of an accepted file, and one with a null pos for a rejected file.
+INTAKE = Layout("intake", schema(_VERDICTS, pos=INT, **{feed.table: feed.schema for feed in FEEDS}))
 FILE_LEDGER = Layout("file_ledger", schema(_VERDICTS, status=TEXT, attempted=LONG, inserted=LONG))
 LANDING_INDEX = Layout("landing_index", schema(file_id=LONG, name=TEXT, landed_at=TimestampType()))
 RUN_REPORT = Layout(
@@ -82,22 +81,18 @@ class Ingestion:
         new_files = self._new_files(files.where(is_feed(self.feeds)))
         if new_files is None:
             return None
-        ruling = by_feed(partial(file_ruling, volume=self.volume), self.feeds)
-        judged = with_records(new_files).withColumn("ruling", ruling)
-        rows = [self._accepted_rows(feed).alias(feed.table) for feed in FEEDS]
-        intake = judged.select("file_id", "feed", record_count(), "ruling.*", *rows)
         label = f"load-{self.warehouse.table(FILE_LEDGER).version() + 1:09d}"
-        self.warehouse.table(INTAKE).append(intake, label)
+        self.warehouse.table(INTAKE).append(self._judged(new_files), label)
         return label
 
     def write_rows(self, label: str, feed: Feed) -> None:
         """Add a load's accepted rows to one feed's table, unless that is done."""
         intake = self.warehouse.table(INTAKE).written(label)
-        rows = intake.select("file_id", F.inline(feed.table))
+        records = intake.where(is_feed([feed]) & (F.col("verdict") == ACCEPTED))
+        rows = records.select("file_id", f"{feed.table}.*")
         if feed.keyed or self.skip_resent_sales:
-            days = periods_in(intake.select(F.explode(f"{feed.table}.period").alias("period")))
             first = first_per_key(rows, feed.key, ["file_id"])
-            rows = not_yet_stored(self.warehouse, feed, first, days)
+            rows = not_yet_stored(self.warehouse, feed, first, periods_in(rows))
         self.warehouse.stored(feed).append(rows.withColumnRenamed("file_id", ORIGIN), label)
 
     def report(self) -> DataFrame:
@@ -132,11 +127,25 @@ class Ingestion:
         recent = F.col("file_id") >= lowest
         return files.where(recent).join(materialized(known.where(recent)), "file_id", "left_anti")
 
-    def _accepted_rows(self, feed: Feed) -> Column:
-        if feed not in self.feeds:
-            return F.lit(None).cast(ArrayType(feed.schema))
-        accepted = (F.col("feed") == feed.name) & (F.col("ruling.verdict") == ACCEPTED)
-        return F.when(accepted, F.transform("data", lambda record: F.struct(*feed.columns(record))))
+    def _judged(self, files: DataFrame) -> DataFrame:
+        """The files' rows in ``intake``, where each feed's typed record is a struct of its own."""
+
+        def typed(feed: Feed, record: Column) -> Column:
+            if feed not in self.feeds:
+                return F.lit(None).cast(feed.schema)
+            return F.when(is_feed([feed]), F.struct(*feed.columns(record)))
+
+        def entry(record: Column, pos: Column) -> Column:
+            return F.struct(pos.alias("pos"), *[typed(f, record).alias(f.table) for f in FEEDS])
+
+        ruling = by_feed(partial(file_ruling, volume=self.volume), self.feeds)
+        entries = F.when(F.col("ruling.verdict") == ACCEPTED, F.transform("data", entry))
+        return (
+            with_records(files)
+            .withColumn("ruling", ruling)
+            .select("file_id", "feed", record_count(), "ruling.*", entries.alias("entries"))
+            .select(*_VERDICTS.names, F.inline_outer("entries"))
+        )
 
     def _finish(self, label: str, feeds: Sequence[Feed]) -> None:
         run_together(self.warehouse.spark, *[partial(self.write_rows, label, f) for f in feeds])
@@ -147,6 +156,7 @@ class Ingestion:
         entries = (
             self.warehouse.table(INTAKE)
             .written(label)
+            .where(F.col("pos").isNull() | (F.col("pos") == 0))
             .join(inserted, "file_id", "left")
             .select(
                 *_VERDICTS.names,

@@ -155,8 +155,9 @@ def page(rows: DataFrame, order: Sequence[Column | str], offset: int, length: in
     """``length`` rows from place ``offset`` of an order without ties, each with its ``row_no``."""
     if offset + length <= _SHALLOW_PAGE_ROWS:
         best = rows.coalesce(_PAGE_TASKS).orderBy(*order).limit(offset + length)
-        place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)) - 1
-        placed = best.withColumn("row_no", place.cast("bigint"))
+        # Within a single partition these ids count from 0 without gaps.
+        in_order = best.coalesce(1).sortWithinPartitions(*order)
+        placed = in_order.withColumn("row_no", F.monotonically_increasing_id())
     else:
         placed = numbered(rows, order)
     on_page = F.col("row_no").between(offset, offset + length - 1)

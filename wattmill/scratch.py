@@ -50,5 +50,6 @@ def materialized(rows: DataFrame) -> DataFrame:
     otherwise shuffles both sides, which lets it split the hot keys of the larger one.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    # Small row groups keep the reader's batches small even if each row holds a whole document.
+    rows.write.option("parquet.block.size", 16 * 2**20).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

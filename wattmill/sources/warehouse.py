@@ -213,6 +213,8 @@ class Table:
             )
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder.uri}/{write.folder}")
+        if not self.folder.glob(f"{write.folder}/_SUCCESS"):
+            raise OSError(f"Spark left no _SUCCESS marker in {self.folder.uri}/{write.folder}")
 
 
 class Warehouse:
