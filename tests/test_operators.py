@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import rows_of
 from wattmill.operators.components import connected_components
 from wattmill.operators.ordered import median_per_group, page, running_totals, versions
-from wattmill.operators.skew import in_blocks, split_hot, with_group_value
+from wattmill.operators.skew import in_blocks, salted_join, split_hot, with_group_value
 
 
 def table(spark, rows, *names):
@@ -47,6 +47,23 @@ def test_group_values_reach_every_row(spark, crowded):
     assert rows_of(found, "id", "size") == list(enumerate(map(groups.count, groups)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, crowded, how):
+    copies = [(0, "hot")] * 2_001 + [(None, None)] * 1_000
+    rows = table(spark, [*enumerate(skewed_groups(random.Random(6), 900)), *copies], "id", "key")
+    lookup = table(spark, [("hot", 1), ("hot", 2), (None, 3), *zip("1234", range(4))], "key", "n")
+    expected = rows_of(rows.join(lookup, "key", how))
+    assert rows_of(salted_join(rows, lookup, ["key"], how)) == expected
+
+
+def test_a_salted_join_spreads_a_third_of_the_rows_even_if_they_are_copies(spark, crowded):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS id")
+    joined = salted_join(rows, spark.range(300_000), ["id"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 40_000
+
+
 def test_running_totals_carry_across_blocks(spark, crowded):
     dice = random.Random(2)
     rows = [(n, group, dice.randint(-5, 9)) for n, group in enumerate(skewed_groups(dice, 600))]

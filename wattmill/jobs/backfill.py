@@ -55,21 +55,17 @@ def backfill(
         return ledger.read().limit(0)
 
     fetched = assemble(source.tries(GENERATION, plan))
-    records = fetched.records()
-    verdicts = materialized(judge_deliveries(records, request, GENERATION, volume))
+    verdicts = materialized(judge_deliveries(fetched.records(), request, GENERATION, volume))
     accepted = F.col("verdict") == ACCEPTED
-    rows = materialized(
-        records.join(verdicts.where(accepted), request, "left_semi").select(
-            *request, *GENERATION.columns(F.col("record"))
-        )
-    )
+    records = fetched.only(verdicts.where(accepted)).records()
+    rows = materialized(records.select(*request, *GENERATION.columns(F.col("record"))))
     first = first_per_key(rows, GENERATION.key, ["data_date", "workflow"])
     new_rows = not_yet_stored(warehouse, GENERATION, first, periods_in(rows))
     table.append(new_rows.withColumn(ORIGIN, origin), label)
 
     without_records = F.when(F.col("outcome") == COMPLETE, "no_data").otherwise("fetch_failed")
     entries = (
-        plan.join(fetched.requests.drop("records"), request, "left")
+        plan.join(fetched.requests().drop("records"), request, "left")
         .join(verdicts, request, "left")
         .join(table.written("backfill-*").groupBy(ORIGIN).count(), origin == F.col(ORIGIN), "left")
         .select(

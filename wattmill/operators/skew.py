@@ -12,12 +12,18 @@ HOT_ROWS_SETTING = "spark.wattmill.hotGroupRows"
 _DEFAULT_HOT_ROWS = 20_000
 _BUCKETS_PER_TASK = 16
 _SALTS_PER_TASK = 4
+_BUNDLE_ROWS = 1_000
 
 
 def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _salt(rows: DataFrame) -> Column:
+    """A salt made from a row's content, so that a retried task gives each row the same one."""
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(_tasks(rows) * _SALTS_PER_TASK)).alias("salt")
+
+
 def spread(scan: DataFrame, unique: str) -> DataFrame:
     """Deal a scan's rows out to all cores if it has too few splits to occupy half of them.
 
@@ -45,6 +51,37 @@ def split_hot(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFra
     return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table with few rows per key: inner, left, left_semi or left_anti.
+
+    Only hot keys are salted, and a lookup row is repeated only for the salts that its key has.
+    Exact copies would share a salt, so they go through the join as one row and a count.
+    """
+    ordinary, hot = split_hot(rows, key)
+    joined = ordinary.join(lookup, list(key), how)
+    if hot is None:
+        return joined
+    bundles = _bundled(hot)
+    salted = bundles.select("*", _salt(bundles))
+    repeated = salted.select(*key, "salt").distinct().join(lookup, list(key))
+    matched = salted.join(repeated, [*key, "salt"], how)
+    unbundled = matched.select("*", F.explode(F.array_repeat(F.lit(0), F.col("bundle_rows"))))
+    return joined.union(unbundled.select(joined.columns))
+
+
+def _bundled(rows: DataFrame) -> DataFrame:
+    """One row per ``bundle`` of exact copies, small enough to unpack anywhere."""
+    copies, start = F.col("bundle_rows"), F.col("bundle")
+    return (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("bundle_rows"))
+        .withColumn("bundle", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_BUNDLE_ROWS))))
+        .withColumn("bundle_rows", F.least(copies - start, F.lit(_BUNDLE_ROWS)).cast("int"))
+    )
+
+
 def in_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Cut ordered groups into consecutive blocks of at most about one task's share each.
 
@@ -69,8 +106,7 @@ def with_group_value(
     slices, only one value per slice meets the others, and the result returns slice by slice.
     Null is a group like any other.
     """
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_tasks(rows) * _SALTS_PER_TASK))
-    salted = rows.withColumn("slice", F.struct(*group, salt.alias("salt")))
+    salted = rows.withColumn("slice", F.struct(*group, _salt(rows)))
     whole_group = Window.partitionBy(*[f"slice.{column}" for column in group])
     values = (
         salted.groupBy("slice")

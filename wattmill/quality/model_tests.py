@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.keys import has_key
+from wattmill.operators.skew import salted_join
 from wattmill.quality.audit import status
 from wattmill.schemas import TEXT, schema
 from wattmill.scratch import materialized
@@ -55,15 +56,12 @@ def failing_rows(model: Model) -> DataFrame:
     failing = materialized(keys.select(key, F.explode(failed).alias("test_name")).dropna())
     if failing.isEmpty():
         return no_rows(failing.sparkSession, FAILING_ROWS)
-    return (
-        model.rows.select(key, F.struct("*").alias("row"))
-        .join(failing, "key")
-        .select(
-            F.lit(model.name).alias("model"),
-            "test_name",
-            F.to_json("key", _WITH_NULLS).alias("key"),
-            F.to_json("row", _WITH_NULLS).alias("row"),
-        )
+    rows = model.rows.select(key, F.struct("*").alias("row"))
+    return salted_join(rows, failing, ["key"]).select(
+        F.lit(model.name).alias("model"),
+        "test_name",
+        F.to_json("key", _WITH_NULLS).alias("key"),
+        F.to_json("row", _WITH_NULLS).alias("row"),
     )
 
 

@@ -10,6 +10,7 @@ from wattmill.functions.dates import data_date, days_between, in_range, parse_da
 from wattmill.functions.text import redact_keys
 from wattmill.operators.keys import latest_per_key
 from wattmill.operators.ordered import median_per_group
+from wattmill.operators.skew import salted_join
 
 # Task names as the task log spells them.
 LOAD_GENERATION = "load_generation"
@@ -104,12 +105,9 @@ def successful_runs(attempts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def reliability(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     """Failures, recoveries and running times per workflow (null for unknown runs) and task."""
-
-    def with_step(rows: DataFrame) -> DataFrame:
-        # As a struct, the null workflow of unknown runs joins like any other.
-        known = rows.join(runs.select("run_id", "workflow"), "run_id", "left")
-        return known.withColumn("step", F.struct("workflow", "task"))
-
+    workflows = runs.select("run_id", "workflow")
+    # As a struct, the null workflow of unknown runs joins like any other.
+    step = F.struct("workflow", "task").alias("step")
     per_run = attempts.groupBy("run_id", "task").agg(
         F.count("*").alias("attempts"),
         F.max(F.struct(*_TRY_ORDER, "status")).alias("last"),
@@ -118,8 +116,8 @@ def reliability(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     last = F.col("last")
     recovered = (last["status"] == "success") & (F.col("first_failure") < last["try_number"])
     outcomes = (
-        with_step(per_run)
-        .groupBy("step")
+        per_run.join(workflows, "run_id", "left")
+        .groupBy(step)
         .agg(
             F.count("*").alias("runs"),
             F.sum("attempts").alias("attempts"),
@@ -128,7 +126,8 @@ def reliability(attempts: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     seconds = (F.col("ended_at") - F.col("started_at")).cast("decimal(25,6)")
-    timed = with_step(attempts.withColumn("seconds", seconds).where(F.col("seconds") >= 0))
+    durations = attempts.where(seconds >= 0).select("run_id", "task", seconds.alias("seconds"))
+    timed = salted_join(durations, workflows, ["run_id"], "left").select(step, "seconds")
     return outcomes.join(median_per_group(timed, ["step"], "seconds"), "step", "left").select(
         "step.*",
         *outcomes.drop("step").columns,

@@ -7,6 +7,7 @@ from wattmill.functions.dates import month_number, month_of
 from wattmill.functions.numbers import average_price, mean, quotient
 from wattmill.operators.keys import has_key
 from wattmill.operators.ordered import running_totals
+from wattmill.operators.skew import salted_join
 from wattmill.schemas import SALES_KEY
 from wattmill.scratch import checkpointed
 
@@ -33,7 +34,7 @@ def price_ranking(sales: DataFrame) -> DataFrame:
     market, price = ["period", "sector_name"], "avg_price_per_mwh"
     prices = checkpointed(monthly_summary(sales).select(*market, "state_desc", price).dropna())
     ranks = running_totals(prices.groupBy(*market, price).count(), market, [F.desc(price)], "count")
-    return prices.join(ranks, [*market, price]).select(
+    return salted_join(prices, ranks, [*market, price]).select(
         *prices.columns,
         (F.col("count_before") + 1).alias("price_rank"),
         F.col("count_total").alias("states_ranked"),

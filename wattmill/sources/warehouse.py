@@ -38,6 +38,7 @@ ORIGIN = "origin"
 
 _PARTITION = "period_month"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_TASKS_PER_DATE = 8
 
 
 @dataclass(frozen=True)
@@ -204,10 +205,13 @@ class Table:
         rows = rows.to(schema(columns, **{ORIGIN: TEXT}) if ORIGIN in rows.columns else columns)
         writer = rows.write
         if self.layout.monthly:
-            # Rebalancing gathers a day's few late rows in one task and splits a large day up.
+            # Each date goes to a few tasks, which keeps files large. Spark splits them if need be.
+            share = F.pmod(F.xxhash64(*columns.names), F.lit(_TASKS_PER_DATE))
             writer = (
                 rows.withColumn(_PARTITION, month_of(self.layout.monthly))
-                .hint("rebalance", self.layout.monthly)
+                .withColumn("share", share)
+                .hint("rebalance", self.layout.monthly, "share")
+                .drop("share")
                 .sortWithinPartitions(_PARTITION, self.layout.monthly)
                 .write.partitionBy(_PARTITION)
             )
