@@ -1,4 +1,4 @@
-"""Stopping a job in the middle of a write, as a lost machine would."""
+"""Stopping a job at one of its writes, as a lost machine would."""
 
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,15 +10,24 @@ from pyspark.sql import DataFrameWriter
 _MESSAGE = "stopped by the test"
 
 
-@contextmanager
 def stop_while_writing(table):
-    """Fail each write to a table after its files are on disk and before it is marked finished."""
+    """Stop at a write to a table, when its files are on disk and it is not yet marked finished."""
+    return _stop(table, finished=False)
+
+
+def stop_after_writing(table):
+    """Stop right after a write to a table is finished, before anything can take note of that."""
+    return _stop(table, finished=True)
+
+
+@contextmanager
+def _stop(table, finished):
     write = DataFrameWriter.parquet
 
     def interrupted(writer, path):
         if Path(path).parent.name != table:
             return write(writer, path)
-        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path)
+        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished), path)
         raise RuntimeError(_MESSAGE)
 
     with patch.object(DataFrameWriter, "parquet", interrupted):

@@ -148,6 +148,15 @@ def test_the_live_source_pages_retries_and_gives_up(spark, warehouse):
     assert KEY not in repr(source)
 
 
+def test_no_source_keeps_the_access_key_with_its_answers(spark):
+    log = frame(spark, "feed_pages", [page(1, 0, RECORDS)])
+    echoing = LiveFeed(URLS, KEY, get=lambda url, _: (403, f"refused: {url}"))
+    assert KEY in str(log.collect())
+    for source in RecordedFeed(log), echoing:
+        (kept,) = source.tries(GENERATION, log).collect()
+        assert KEY not in str(kept)
+
+
 class _Answer(io.BytesIO):
     status = 200
 

@@ -16,7 +16,7 @@ from tests.builders import (
     sales_records,
 )
 from tests.compare import assert_matches_sql
-from tests.stops import stop_while_writing
+from tests.stops import stop_after_writing, stop_while_writing
 from wattmill.feeds import GENERATION, SALES
 from wattmill.jobs.fetch import land_files
 from wattmill.jobs.ingestion import FILE_LEDGER, RUN_REPORT, Ingestion, waiting_files
@@ -64,13 +64,15 @@ def load_counts(report, table):
 @pytest.mark.parametrize(
     "table", ["intake", "fuel_generation", "retail_sales", "file_ledger", "run_report"]
 )
-def test_a_restart_ends_like_an_unbroken_run(spark, job, data_dir, table):
+@pytest.mark.parametrize("stop", [stop_while_writing, stop_after_writing])
+def test_a_restart_ends_like_an_unbroken_run(spark, job, data_dir, table, stop):
     files = frame(spark, "landed_files", FILES)
-    with stop_while_writing(table):
+    with stop(table):
         job.run(files)
 
     reopened = Warehouse(spark, job.warehouse.root)
-    assert_matches_sql(Ingestion(reopened).run(files), "daily_ingestion", data_dir)
+    Ingestion(reopened).run(files)
+    assert_matches_sql(reopened.table(RUN_REPORT).read().drop("load"), "daily_ingestion", data_dir)
     assert_matches_sql(reopened.stored(GENERATION).read(), "ingest_generation_files", data_dir)
     assert_matches_sql(reopened.stored(SALES).read(), "ingest_sales_files", data_dir)
     assert ledger_of(reopened) == LEDGER

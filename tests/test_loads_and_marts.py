@@ -47,6 +47,13 @@ def test_inserting_twice_equals_inserting_once(warehouse, arrivals):
     assert rows_of(log, "attempted", "refused", "inserted") == [(4, 1, 0), (4, 1, 1)]
 
 
+def test_the_log_counts_the_rows_of_a_stopped_insert(warehouse, arrivals):
+    with stop_while_writing(loads.LOAD_LOG.name):
+        loads.insert_if_absent(warehouse, GENERATION, arrivals)
+    loads.insert_if_absent(warehouse, GENERATION, arrivals)
+    assert rows_of(warehouse.table(loads.LOAD_LOG).read(), "attempted", "inserted") == [(4, 1)]
+
+
 def test_an_append_is_repeated_only_without_a_label(spark, warehouse, arrivals):
     rows = frame(spark, "retail_arrivals", [arrival(sale(sales=9), 1)])
     for label in ("monday", "monday", "", ""):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -11,10 +12,11 @@ import pytest
 from tests.builders import add_file, arrival, data_folder, files_under, generation, rows_of
 from tests.compare import assert_matches_sql
 from tests.odd_tables import odd_tables
-from tests.stops import stop_while_writing
+from tests.stops import stop_after_writing, stop_while_writing
 from wattmill.feeds import GENERATION, SALES
 from wattmill.jobs.ingestion import FILE_LEDGER, RUN_REPORT, Ingestion
 from wattmill.sources.inputs import stream_input
+from wattmill.sources.warehouse import Warehouse
 from wattmill.streaming import monitors, revisions
 from wattmill.streaming.files import ingest_stream
 
@@ -31,13 +33,12 @@ def data_dir(tmp_path, warehouse):
 
 
 def deliver_in_thirds(data_dir, table, rows, follow, stop_at, check):
-    """Deliver the rows in thirds, stop once in the second delivery, and check after each."""
+    """Deliver the rows in thirds, stop and restart in every delivery, and check after each."""
     third = len(rows) // 3 + 1
-    for part in range(3):
+    for part, stop in enumerate([stop_after_writing, stop_while_writing, stop_after_writing]):
         add_file(data_dir, table, rows[part * third : (part + 1) * third])
-        if part == 1:
-            with stop_while_writing(stop_at):
-                follow()
+        with stop(stop_at):
+            follow()
         follow()
         check()
 
@@ -97,6 +98,27 @@ def test_streamed_files_end_like_the_daily_job(spark, warehouse, data_dir):
     assert files_under(warehouse.root) == before
 
 
+@pytest.mark.parametrize(
+    ("query", "job"),
+    [
+        ("stream_arrival_volume", monitors.ARRIVAL_VOLUME),
+        ("stream_monthly_generation", revisions.MONTHLY_GENERATION),
+    ],
+)
+def test_a_warehouse_restored_without_its_checkpoints_catches_up(
+    spark, warehouse, data_dir, tmp_path, query, job
+):
+    table = "generation_arrivals"
+    add_file(data_dir, table, TABLES[table][::2])
+    job.follow(warehouse, stream_input(spark, data_dir, table))
+
+    restored = Warehouse(spark, tmp_path / "restored")
+    shutil.copytree(warehouse.root, restored.root, ignore=shutil.ignore_patterns("_streams"))
+    add_file(data_dir, table, TABLES[table][1::2])
+    job.follow(restored, stream_input(spark, data_dir, table))
+    assert_matches_sql(job.current(restored), query, data_dir)
+
+
 def test_a_running_stream_takes_a_revision_to_null_from_a_very_old_file(spark, warehouse, data_dir):
     job, table = revisions.MONTHLY_GENERATION, "generation_arrivals"
     add_file(data_dir, table, [arrival(generation(value=5), 1)])

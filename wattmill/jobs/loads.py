@@ -46,7 +46,7 @@ def not_yet_stored(
     warehouse: Warehouse, feed: Feed, rows: DataFrame, days: Collection[date]
 ) -> DataFrame:
     """Those of ``rows``, all dated on ``days``, whose key the feed's table lacks."""
-    stored = warehouse.stored(feed).read_days(days).select(*feed.key)
+    stored = warehouse.stored(feed).read_covering(days).select(*feed.key)
     return absent_from(stored if feed.keyed else stored.distinct(), rows, feed.key)
 
 
@@ -61,19 +61,23 @@ def append_rows(warehouse: Warehouse, feed: Feed, arrivals: DataFrame, label: st
         raise ValueError(f"{feed.table} holds each key once; insert or merge its rows instead")
     label = label or _new_label("append")
     warehouse.stored(feed).append(arrivals, label)
-    _log_load(warehouse, feed, label)
+    _log_load(warehouse, feed, label, warehouse.stored(feed).written(label))
 
 
 def insert_if_absent(warehouse: Warehouse, feed: Feed, arrivals: DataFrame) -> None:
-    """Insert the first arrival of each new key, however old it is; later revisions are dropped."""
-    label = _new_label("insert")
+    """Insert the first arrival of each new key, however old it is; later revisions are dropped.
+
+    A load keeps its name until it is logged, so the log also counts what a stopped try inserted.
+    """
+    logged = [label for label in warehouse.table(LOAD_LOG).labels() if label.startswith(feed.name)]
+    table, load = warehouse.stored(feed), f"insert-{len(logged) + 1}"
 
     def insert(rows: DataFrame, days: Collection[date]) -> None:
         first = first_per_key(rows, feed.key, DELIVERY_ORDER)
-        warehouse.stored(feed).append(not_yet_stored(warehouse, feed, first, days), label)
+        table.append(not_yet_stored(warehouse, feed, first, days), _new_label(load))
 
     extent = _load_keyed(warehouse, feed, arrivals, insert)
-    _log_load(warehouse, feed, label, extent.attempted, extent.refused)
+    _log_load(warehouse, feed, load, table.written(f"{load}-*"), extent)
 
 
 def merge_generation(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
@@ -165,14 +169,15 @@ def _load_keyed(
 
 
 def _log_load(
-    warehouse: Warehouse, feed: Feed, label: str, attempted: int | None = None, refused: int = 0
+    warehouse: Warehouse, feed: Feed, load: str, written: DataFrame, extent: Row | None = None
 ) -> None:
+    """Log a load once. Without an ``extent``, every attempted row was written."""
     inserted = F.count("*")
-    entry = warehouse.stored(feed).written(label).agg(
+    entry = written.agg(
         F.lit(feed.table).alias("table_name"),
-        F.lit(label).alias("load"),
-        (inserted if attempted is None else F.lit(attempted)).alias("attempted"),
-        F.lit(refused).alias("refused"),
+        F.lit(load).alias("load"),
+        F.lit(extent.attempted if extent else inserted).alias("attempted"),
+        F.lit(extent.refused if extent else 0).alias("refused"),
         inserted.alias("inserted"),
     )
-    warehouse.table(LOAD_LOG).append(entry, f"{feed.name}-{label}")
+    warehouse.table(LOAD_LOG).append(entry, f"{feed.name}-{load}")

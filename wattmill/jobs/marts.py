@@ -79,12 +79,14 @@ def refresh(warehouse: Warehouse, mart: Mart) -> set[date] | None:
     table was replaced.
     """
     source, table = warehouse.stored(mart.feed), warehouse.table(mart.layout)
+    # Taken first, so that a load that ends meanwhile is left for the next refresh to find.
+    label = _next_label(warehouse, mart)
     labels = table.labels() if mart.layout.monthly else []
     months = source.months_changed_since(_source_version(labels[-1])) if labels else None
     if months is None:
         rebuild(warehouse, mart)
     elif months:
-        table.replace_months(mart.summarize(source.read(months)), _next_label(warehouse, mart))
+        table.replace_months(mart.summarize(source.read(months)), label)
     return months
 
 

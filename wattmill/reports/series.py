@@ -46,33 +46,31 @@ def gaps(generation: DataFrame) -> DataFrame:
 
 def interpolate(generation: DataFrame) -> DataFrame:
     """A straight-line estimate for every day without a value between two known days of a series."""
-    known = F.col("value").isNotNull()
-    series = generation.groupBy(*SERIES).agg(
-        F.sort_array(F.collect_list(F.when(known, F.struct("period", "value")))).alias("known"),
-        F.collect_list(F.when(~known, F.col("period"))).alias("null_days"),
+    period, known = F.col("period"), F.col("value").isNotNull()
+    nearest_known = F.last(F.when(known, F.struct("period", "value")), ignorenulls=True)
+    up_to_here = _by_day().rowsBetween(Window.unboundedPreceding, 0)
+    after_here = _by_day().orderBy(period.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    neighbours = generation.withColumns(
+        {
+            "left": nearest_known.over(up_to_here),
+            "right": nearest_known.over(after_here),
+            "next_row": F.lead(period).over(_by_day()),
+        }
     )
-
-    def with_next(day: Column, place: Column) -> Column:
-        return F.struct(day.alias("left"), F.get("known", place + 1).alias("right"))
-
-    def is_apart(pair: Column) -> Column:
-        return F.datediff(pair["right"]["period"], pair["left"]["period"]) > 1
-
-    holes = F.filter(F.transform("known", with_next), is_apart)
-    days = F.sequence(F.date_add("left.period", 1), F.date_sub("right.period", 1))
+    # A row answers for its own day if that has no value, and for the days up to the next row.
+    first, last = F.date_add(period, known.cast("int")), F.date_sub("next_row", 1)
     # Seven digits hold any count of days, and leave the quotient enough places to be rounded once.
-    since = F.datediff("period", "left.period").cast("decimal(7,0)")
-    until = F.datediff("right.period", "period").cast("decimal(7,0)")
+    since = F.datediff("day", "left.period").cast("decimal(7,0)")
+    until = F.datediff("right.period", "day").cast("decimal(7,0)")
     on_line = (F.col("left.value") * until + F.col("right.value") * since) / (since + until)
-    stored = F.array_contains("null_days", F.col("period"))
     return (
-        series.select(*SERIES, "null_days", F.inline(holes))
-        .withColumn("period", F.explode(days))
+        neighbours.where(F.col("left").isNotNull() & F.col("right").isNotNull() & (first <= last))
+        .withColumn("day", F.explode(F.sequence(first, last)))
         .select(
-            "period",
+            F.col("day").alias("period"),
             *SERIES,
             F.round(on_line, 6).cast(AMOUNT).alias("estimate"),
-            F.when(stored, "null_value").otherwise("no_row").alias("cause"),
+            F.when(F.col("day") == period, "null_value").otherwise("no_row").alias("cause"),
         )
     )
 

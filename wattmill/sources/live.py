@@ -109,6 +109,9 @@ class LiveFeed:
             page = {"page_no": page_no, "page_length": self.page_length}
             for attempt in count():
                 status, body = self.get(url_of(page_no=page_no), self.timeout_seconds)
+                # The service may echo the question, and with it the access key.
+                if body and self.api_key:
+                    body = body.replace(self.api_key, "***")
                 yield page | {"page_id": attempt, "http_status": status, "body": body}
                 records = _records_of(body) if status == 200 else None
                 if records is not None or status in _FINAL_REFUSALS or attempt >= self.retries:

@@ -39,6 +39,7 @@ ORIGIN = "origin"
 _PARTITION = "period_month"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TASKS_PER_DATE = 8
+_FEW_DATES = 100
 
 
 @dataclass(frozen=True)
@@ -119,9 +120,10 @@ class Table:
             return rows
         return self._read_base(base, months, {*replaced_by, *skip}).unionByName(rows)
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows of some dates. Files are sorted by date, so the rest of a month is skipped."""
-        return self.read(months_of(days)).where(is_one_of(self.layout.monthly, days))
+    def read_covering(self, days: Collection[date]) -> DataFrame:
+        """The rows of some dates, or if those are very many, of their whole months."""
+        rows = self.read(months_of(days))
+        return rows.where(is_one_of(self.layout.monthly, days)) if len(days) <= _FEW_DATES else rows
 
     def written(self, *labels: str) -> DataFrame:
         """The rows written under the given labels, with their origin. ``*`` matches any text."""

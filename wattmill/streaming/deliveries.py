@@ -1,8 +1,7 @@
 """Running a stream into warehouse tables so that every delivery counts exactly once.
 
 Spark's checkpoint hands a restarted stream its unfinished delivery again, under the same number.
-That number labels the table writes, so those that were finished are not repeated. The checkpoint
-lies in the warehouse, as the two are only of use together.
+A sink that must not repeat a write labels it with that number and the checkpoint's id.
 """
 
 from collections.abc import Callable
@@ -25,10 +24,15 @@ def deliver(
     By default this catches up on all that has arrived and returns when that is done. With
     ``every``, such as ``"5 minutes"``, it returns at once and the query runs until it is stopped.
     """
+
+    def write_delivery(rows: DataFrame, number: int) -> None:
+        checkpoint_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(rows, f"delivery-{number}-{checkpoint_id}")
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .foreachBatch(lambda rows, number: write(rows, f"delivery-{number}"))
+        .foreachBatch(write_delivery)
     )
     if every is not None:
         return writer.trigger(processingTime=every).start()

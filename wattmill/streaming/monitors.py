@@ -39,13 +39,15 @@ class Monitor:
         """Run the aggregate over a stream, appending the rows that each delivery changes."""
         table = self._table(warehouse)
 
-        def write(changed: DataFrame, label: str) -> None:
+        def write(changed: DataFrame, _label: str) -> None:
+            # A repeated delivery is written again, because Spark saves its state only while the
+            # rows are read. They are the same rows, under a newer revision.
             revision = table.version() + 1
             changed = changed.withColumn("revision", F.lit(revision))
             if revision % self.compact_every:
-                table.append(changed, label)
+                table.append(changed)
             else:
-                table.replace(self._latest(table.read().unionByName(changed)), label)
+                table.replace(self._latest(table.read().unionByName(changed)))
 
         return deliver(self.aggregate(stream), warehouse, self.name, write, every)
 

@@ -154,7 +154,7 @@ def _winners(
     if not table.version():
         return offered.withColumn("replaced", F.lit(None).cast(offered.select(*carried).schema))
     offered = materialized(offered)
-    rivals = table.read_days(periods_in(offered)).join(offered, list(key), "left_semi")
+    rivals = table.read_covering(periods_in(offered)).join(offered, list(key), "left_semi")
     best = latest_per_key if latest_wins else first_per_key
     held = best(rivals.select(*key, *carried), key, DELIVERY_ORDER)
     place = F.struct(*DELIVERY_ORDER)
