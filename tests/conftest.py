@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import add_file, data_folder
 from tests.odd_tables import odd_tables
-from wattmill.operators.skew import HOT_ROWS_SETTING
+from wattmill.operators.skew import SMALL_ROWS_SETTING
 from wattmill.session import start_session
 from wattmill.sources.warehouse import Warehouse
 
@@ -69,6 +69,6 @@ def configure(spark):
 @pytest.fixture
 def crowded(configure):
     """Make small data take the paths of large data: hot groups, many tasks and no broadcasts."""
-    configure(HOT_ROWS_SETTING, "1")
+    configure(SMALL_ROWS_SETTING, "1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattmill.feeds import GENERATION, SALES, Feed
 from wattmill.operators.keys import absent_from, first_per_key, has_key, latest_per_key
 from wattmill.operators.ordered import versions
-from wattmill.operators.skew import salted_join, with_group_value
+from wattmill.operators.skew import lookup_join, with_group_value
 from wattmill.schemas import AMOUNT, DATE, DELIVERY, DELIVERY_ORDER, INT, LONG, MOMENT, TEXT, schema
 from wattmill.scratch import checkpointed, materialized
 from wattmill.session import run_together
@@ -110,7 +110,7 @@ def merge_sales(warehouse: Warehouse, arrivals: DataFrame) -> None:
 
     def merge(rows: DataFrame, days: Collection[date]) -> None:
         latest = materialized(latest_per_key(rows, SALES.key, DELIVERY_ORDER).to(SALES.schema))
-        kept = salted_join(table.read(months_of(days)), latest, SALES.key, "left_anti")
+        kept = lookup_join(table.read(months_of(days)), latest, SALES.key, "left_anti")
         table.replace_months(kept.unionByName(latest))
 
     _load_keyed(warehouse, SALES, arrivals, merge)

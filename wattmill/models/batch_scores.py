@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numbers import quotient
 from wattmill.operators.keys import has_key
+from wattmill.operators.skew import lookup_join
 from wattmill.quality.gate import USUAL_VOLUME, Volume
 from wattmill.schemas import AMOUNT, GENERATION_KEY, SERIES
 from wattmill.scratch import checkpointed, materialized
@@ -82,42 +83,55 @@ def _series_norms(generation: DataFrame) -> DataFrame:
     )
 
 
-def _features(arrivals: DataFrame, generation: DataFrame, volume: Volume) -> DataFrame:
-    norms = materialized(_series_norms(generation))
-    fuel_shares = norms.groupBy("fuel_type").agg(F.sum("stored_rows").alias("stored_rows"))
-    usual_share = F.col("stored_rows") / norms.agg(F.sum("stored_rows")).scalar()
-    fuel_shares = materialized(fuel_shares.select("fuel_type", usual_share.alias("usual_share")))
-
-    spreads = (F.col("value").cast("double") - F.col("median")) / F.col("spread")
-    odd = F.abs(spreads) > _ODD_SPREADS
-    shift = F.when(odd, F.signum(spreads) * _ODD_SPREADS).otherwise(spreads).cast(AMOUNT)
-    per_fuel = checkpointed(
-        arrivals.groupBy("batch_id", *GENERATION_KEY)
+def _usual_mix(norms: DataFrame) -> DataFrame:
+    """Each fuel's share of the stored rows."""
+    all_rows = norms.agg(F.sum("stored_rows")).scalar()
+    per_fuel = norms.groupBy("fuel_type").agg(F.sum("stored_rows").alias("fuel_rows"))
+    return per_fuel.select("fuel_type", (F.col("fuel_rows") / all_rows).alias("usual_share"))
+
+
+def _tallies(arrivals: DataFrame, norms: DataFrame) -> DataFrame:
+    """Per batch and fuel: its keys, whether all are sound, and how their values compare."""
+    delivered = arrivals.select("batch_id", "pos", *GENERATION_KEY, "value")
+    in_spreads = (F.col("value").cast("double") - F.col("median")) / F.col("spread")
+    comes_once = F.min("pos") == F.max("pos")
+    departure = F.col("departure")
+    odd = F.abs(departure) > _ODD_SPREADS
+    shift = F.when(odd, F.signum(departure) * _ODD_SPREADS).otherwise(departure).cast(AMOUNT)
+    return (
+        lookup_join(delivered, norms, SERIES, "left")
+        .groupBy("batch_id", *GENERATION_KEY)
         .agg(
-            F.max("value").alias("value"),
-            ((F.min("pos") == F.max("pos")) & (F.count("value") > 0)).alias("sound"),
+            F.max(in_spreads).alias("departure"),
+            (F.count("stored_rows") == 0).alias("new"),
+            (comes_once & (F.count("value") > 0) & has_key(GENERATION_KEY)).alias("sound"),
         )
-        .join(norms, list(SERIES), "left")
         .groupBy("batch_id", "fuel_type")
         .agg(
             F.count("*").alias("keys"),
-            F.bool_and(F.col("sound") & has_key(GENERATION_KEY)).alias("sound"),
-            F.count(spreads).alias("compared"),
+            F.bool_and("sound").alias("sound"),
+            F.count(departure).alias("compared"),
             F.count_if(odd).alias("odd"),
             F.sum(shift).alias("shift"),
-            F.count_if(F.col("stored_rows").isNull()).alias("new"),
+            F.count_if("new").alias("new"),
         )
     )
-    sizes = per_fuel.groupBy("batch_id").agg(F.sum("keys").alias("key_count"))
+
+
+def _features(arrivals: DataFrame, generation: DataFrame, volume: Volume) -> DataFrame:
+    """Per batch, its features. ``mix_distance`` is the share of its keys beyond the usual mix."""
+    norms = materialized(_series_norms(generation))
+    tallies = checkpointed(_tallies(arrivals, norms))
+    sizes = tallies.groupBy("batch_id").agg(F.sum("keys").alias("key_count"))
     size, compared = F.col("key_count"), F.sum("compared")
-    shared = F.least(F.col("keys") / size, F.coalesce("usual_share", F.lit(0.0))).cast(AMOUNT)
+    as_usual = F.least(F.col("keys") / size, F.coalesce("usual_share", F.lit(0.0))).cast(AMOUNT)
     return (
-        per_fuel.join(fuel_shares, "fuel_type", "left")
+        lookup_join(tallies, materialized(_usual_mix(norms)), ["fuel_type"], "left")
         .join(sizes, "batch_id")
         .groupBy("batch_id", "key_count")
         .agg(
             (F.bool_and("sound") & size.between(volume.fewest, volume.most)).alias("passes_checks"),
-            (1 - F.sum(shared)).cast("double").alias("mix_distance"),
+            (1 - F.sum(as_usual)).cast("double").alias("mix_distance"),
             quotient(F.sum("shift"), compared).alias("value_shift"),
             quotient(F.sum("odd"), compared).alias("odd_value_share"),
             quotient(F.sum("new"), size).alias("new_series_share"),

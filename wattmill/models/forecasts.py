@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.numbers import middle
+from wattmill.operators.skew import lookup_join
 from wattmill.schemas import AMOUNT, SERIES
 from wattmill.scratch import checkpointed, materialized
 
@@ -50,6 +51,7 @@ class SeasonalModel:
         if first > last:
             raise ValueError(f"the first forecast date {first} is after the last, {last}")
         histories = checkpointed(self._histories(rows, first, last))
+        factors = materialized(self._shared_factors(histories))
 
         def shared_factor(season: Column) -> Column:
             return F.coalesce(F.try_element_at("factors", season), F.lit(1.0))
@@ -64,7 +66,7 @@ class SeasonalModel:
         )
         steps = F.sequence(F.lit(first), F.lit(last), F.expr(f"INTERVAL 1 {self.step}"))
         return (
-            histories.join(materialized(self._shared_factors(histories)), self.kind, "left")
+            lookup_join(histories, factors, [self.kind], "left")
             .withColumn("recent", F.transform("recent", out_of_season))
             .withColumn("latest", F.sort_array(_last(F.col("recent.figure"), self.level_rows)))
             .withColumn("level", middle("latest"))
@@ -73,7 +75,7 @@ class SeasonalModel:
             .select(
                 *self.series,
                 self.time,
-                F.try_element_at("actuals", self.time).alias("actual"),
+                F.try_element_at(F.map_from_entries("actuals"), self.time).alias("actual"),
                 "naive",
                 (F.col("level") * shared_factor(season) * own_factor).alias("forecast"),
             )
@@ -91,7 +93,7 @@ class SeasonalModel:
             .groupBy(*self.series)
             .agg(
                 F.sort_array(F.collect_list(F.when(time < first, point))).alias("training"),
-                F.map_from_entries(F.collect_list(F.when(time >= first, point))).alias("actuals"),
+                F.sort_array(F.collect_list(F.when(time >= first, point))).alias("actuals"),
             )
             .where(F.size("training") >= self.fewest)
             .select(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wattmill.scratch import checkpointed
 
-# The session setting for the most rows of one group that a single task may be given.
-HOT_ROWS_SETTING = "spark.wattmill.hotGroupRows"
-_DEFAULT_HOT_ROWS = 20_000
+# The session setting for how many rows any task can surely take, as one group or as a broadcast.
+SMALL_ROWS_SETTING = "spark.wattmill.smallRows"
+_DEFAULT_SMALL_ROWS = 20_000
 _BUCKETS_PER_TASK = 16
 _SALTS_PER_TASK = 4
 _BUNDLE_ROWS = 1_000
@@ -19,6 +19,10 @@ def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _small_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SMALL_ROWS_SETTING, str(_DEFAULT_SMALL_ROWS)))
+
+
 def _salt(rows: DataFrame) -> Column:
     """A salt made from a row's content, so that a retried task gives each row the same one."""
     return F.pmod(F.xxhash64(*rows.columns), F.lit(_tasks(rows) * _SALTS_PER_TASK)).alias("salt")
@@ -41,16 +45,25 @@ def split_hot(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFra
     over a quarter of an even task's share, so there are fewer than four of them per task.
     """
     tasks = _tasks(rows)
-    floor = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
     bucket = F.pmod(F.xxhash64(*group), F.lit(tasks * _BUCKETS_PER_TASK))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(floor, sum(sizes.values()) / tasks / 4)
+    limit = max(_small_rows(rows), sum(sizes.values()) / tasks / 4)
     hot = [number for number, size in sizes.items() if size > limit]
     if not hot:
         return rows, None
     return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast a stored lookup table if a count shows it to be small; otherwise salt the join."""
+    most = _small_rows(rows)
+    if lookup.limit(most + 1).count() <= most:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, how)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.keys import has_key
-from wattmill.operators.skew import salted_join
+from wattmill.operators.skew import lookup_join
 from wattmill.quality.audit import status
 from wattmill.schemas import TEXT, schema
 from wattmill.scratch import materialized
@@ -57,7 +57,7 @@ def failing_rows(model: Model) -> DataFrame:
     if failing.isEmpty():
         return no_rows(failing.sparkSession, FAILING_ROWS)
     rows = model.rows.select(key, F.struct("*").alias("row"))
-    return salted_join(rows, failing, ["key"]).select(
+    return lookup_join(rows, failing, ["key"]).select(
         F.lit(model.name).alias("model"),
         "test_name",
         F.to_json("key", _WITH_NULLS).alias("key"),

@@ -10,7 +10,7 @@ from wattmill.functions.dates import data_date, days_between, in_range, parse_da
 from wattmill.functions.text import redact_keys
 from wattmill.operators.keys import latest_per_key
 from wattmill.operators.ordered import median_per_group
-from wattmill.operators.skew import salted_join
+from wattmill.operators.skew import lookup_join
 
 # Task names as the task log spells them.
 LOAD_GENERATION = "load_generation"
@@ -127,7 +127,7 @@ def reliability(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     )
     seconds = (F.col("ended_at") - F.col("started_at")).cast("decimal(25,6)")
     durations = attempts.where(seconds >= 0).select("run_id", "task", seconds.alias("seconds"))
-    timed = salted_join(durations, workflows, ["run_id"], "left").select(step, "seconds")
+    timed = lookup_join(durations, workflows, ["run_id"], "left").select(step, "seconds")
     return outcomes.join(median_per_group(timed, ["step"], "seconds"), "step", "left").select(
         "step.*",
         *outcomes.drop("step").columns,

@@ -38,7 +38,7 @@ ORIGIN = "origin"
 
 _PARTITION = "period_month"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_TASKS_PER_DATE = 8
+_TASKS_PER_MONTH = 8
 _FEW_DATES = 100
 
 
@@ -207,12 +207,12 @@ class Table:
         rows = rows.to(schema(columns, **{ORIGIN: TEXT}) if ORIGIN in rows.columns else columns)
         writer = rows.write
         if self.layout.monthly:
-            # Each date goes to a few tasks, which keeps files large. Spark splits them if need be.
-            share = F.pmod(F.xxhash64(*columns.names), F.lit(_TASKS_PER_DATE))
+            # A month goes to a few tasks, which keeps files large. Spark splits them if need be.
+            share = F.pmod(F.xxhash64(*columns.names), F.lit(_TASKS_PER_MONTH))
             writer = (
                 rows.withColumn(_PARTITION, month_of(self.layout.monthly))
                 .withColumn("share", share)
-                .hint("rebalance", self.layout.monthly, "share")
+                .hint("rebalance", _PARTITION, "share")
                 .drop("share")
                 .sortWithinPartitions(_PARTITION, self.layout.monthly)
                 .write.partitionBy(_PARTITION)
