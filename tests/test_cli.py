@@ -53,6 +53,11 @@ def test_a_day_in_the_life_of_a_warehouse(spark, data_dir, tmp_path, capsys):
     assert "notify" in call("notices", *data)
     assert "State 7" in call("dashboard", "--states", "State 7")
 
+    call("follow", "respondent_freshness", *data)
+    assert "stored" in call("sql", "SELECT respondent FROM respondent_freshness")
+    main(["query", "national_generation", "--data", str(tmp_path / "warehouse")])
+    assert "2025-01-04" in capsys.readouterr().out
+
     output = str(tmp_path / "out")
     call("sql", "SELECT total_generation_mwh FROM generation_mart", "--output", output)
     assert rows_of(spark.read.parquet(output)) == [(3002,)]

@@ -10,7 +10,7 @@ from wattmill.feeds import GENERATION
 from wattmill.jobs import explore
 from wattmill.plans import dashboard, marts
 from wattmill.reports.dashboard import Selection, state_chart
-from wattmill.sources.inputs import read_sales
+from wattmill.sources.stored import read_sales
 
 JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
 

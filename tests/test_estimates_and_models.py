@@ -20,7 +20,7 @@ from wattmill.plans.loads_sql import GENERATION_KEY, USABLE_GENERATION
 from wattmill.plans.marts_sql import MONTH
 from wattmill.reports.labels import identity_groups
 from wattmill.reports.series import clipped_baseline, outliers
-from wattmill.sources.inputs import read_generation
+from wattmill.sources.stored import read_generation
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])

@@ -24,6 +24,7 @@ from wattmill.sources.live import LiveFeed
 from wattmill.sources.pages import PageSource, RecordedFeed
 from wattmill.sources.warehouse import Warehouse
 from wattmill.streaming.files import ingest_stream
+from wattmill.streaming.summaries import SUMMARIES
 
 KEY_VARIABLE = "WATTMILL_API_KEY"
 
@@ -58,6 +59,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     ingest_stream(_ingestion(spark, args), files, args.every).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a summary of a data folder's arriving rows or task log current in the warehouse."""
+    summary = SUMMARIES[args.summary]
+    stream = stream_input(spark, args.data, summary.source)
+    summary.follow(Warehouse(spark, args.warehouse), stream, args.every).awaitTermination()
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a data folder's arriving rows; a key keeps its first figure unless merged."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -124,7 +132,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a named query on a data folder."""
+    """Run a named query on a data folder, or a report on the stored tables of a warehouse."""
     return named_queries()[args.name](spark, args.data)
 
 
@@ -185,6 +193,11 @@ def _ingestion_options(parser: ArgumentParser) -> None:
     parser.add_argument("--skip-resent-sales", action="store_true", help="load only new sales keys")
 
 
+def _stream_options(parser: ArgumentParser) -> None:
+    _data_options(parser)
+    parser.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
+
+
 def _source_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--recorded", metavar="DATA", help="replay this data folder's feed_pages")
@@ -221,8 +234,9 @@ def build_parser() -> ArgumentParser:
     _strict_option(added, "section = 'gate' AND status = 'failed'", "a file was rejected")
     added.add_argument("--data", help="take the files from this data folder's landed_files")
 
-    added = command("stream", _stream, _warehouse_options, _data_options, _ingestion_options)
-    added.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
+    command("stream", _stream, _warehouse_options, _stream_options, _ingestion_options)
+    added = command("follow", _follow, _warehouse_options, _stream_options)
+    added.add_argument("summary", choices=SUMMARIES)
 
     added = command("load", _load, _warehouse_options, _data_options)
     added.add_argument("--merge", action="store_true", help="let the latest revision win")

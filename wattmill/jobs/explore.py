@@ -14,6 +14,7 @@ from wattmill.jobs.marts import MARTS, TEST_FAILURES, staging_view
 from wattmill.jobs.notices import FAILURE_ALERTS, SUCCESS_NOTICES
 from wattmill.reports.dashboard import DEFAULTS, Selection, all_panels
 from wattmill.sources.warehouse import Warehouse
+from wattmill.streaming.summaries import SUMMARIES
 
 _DERIVED = (
     *(mart.layout for mart in MARTS),
@@ -41,6 +42,8 @@ def run_sql(
         staging_view(warehouse, feed).createOrReplaceTempView(feed.table)
     for layout in _DERIVED:
         warehouse.table(layout).read().createOrReplaceTempView(layout.name)
+    for name, summary in SUMMARIES.items():
+        summary.current(warehouse).createOrReplaceTempView(name)
     result = warehouse.spark.sql(text, args=dict(args or {}))
     return result.cache() if cache else result
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.reports import generation, labels, sales, series
-from wattmill.sources.inputs import read_generation, read_input, read_sales
+from wattmill.sources.inputs import read_input
+from wattmill.sources.stored import read_generation, read_sales
 
 
 def fuel_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from wattmill.reports import dashboard, saved_views
 from wattmill.reports.dashboard import DEFAULT_STATE_COUNT, DEFAULTS, PAGE_LENGTH, Selection
-from wattmill.sources.inputs import read_generation, read_input, read_sales
+from wattmill.sources.inputs import read_input
+from wattmill.sources.stored import read_generation, read_sales
 
 
 def dashboard_refresh(

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattmill.feeds import FEEDS, GENERATION, SALES, Feed
 from wattmill.jobs.ingestion import FILE_LEDGER, Ingestion
 from wattmill.quality.audit import audit
-from wattmill.sources.inputs import read_input, read_landed_files
+from wattmill.sources.inputs import read_landed_files
+from wattmill.sources.stored import read_stored
 from wattmill.sources.warehouse import Warehouse
 
 
@@ -43,7 +44,7 @@ def resume_ingestion_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
 
 def post_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored rows that break a rule. A failed rule is reported and stops nothing."""
-    return audit({feed.table: read_input(spark, data_dir, feed.table) for feed in FEEDS})
+    return audit({feed.table: read_stored(spark, data_dir, feed) for feed in FEEDS})
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -8,7 +8,8 @@ from wattmill.models.batch_scores import score_batches
 from wattmill.models.forecasts import DAILY_GENERATION, MONTHLY_SALES
 from wattmill.models.peer_groups import peer_groups
 from wattmill.reports.sales import monthly_figures
-from wattmill.sources.inputs import read_generation, read_input, read_sales
+from wattmill.sources.inputs import read_input
+from wattmill.sources.stored import read_generation, read_sales
 
 
 def forecast_generation(

@@ -11,6 +11,7 @@ from wattmill.sources.inputs import stream_input
 from wattmill.sources.warehouse import Warehouse
 from wattmill.streaming import monitors, revisions
 from wattmill.streaming.files import ingest_stream
+from wattmill.streaming.summaries import Summary
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,32 +38,30 @@ def stream_generation_first_write(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_monthly_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generation per fuel and month, kept current while revisions replace earlier figures."""
-    return _caught_up(spark, data_dir, "generation_arrivals", revisions.MONTHLY_GENERATION)
+    return _caught_up(spark, data_dir, revisions.MONTHLY_GENERATION)
 
 
 def stream_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, revenue and price per month and sector, kept current while the feed revises them."""
-    return _caught_up(spark, data_dir, "retail_arrivals", revisions.SECTOR_SALES)
+    return _caught_up(spark, data_dir, revisions.SECTOR_SALES)
 
 
 def stream_arrival_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and quality of arriving generation rows, hour by hour."""
-    return _caught_up(spark, data_dir, "generation_arrivals", monitors.ARRIVAL_VOLUME)
+    return _caught_up(spark, data_dir, monitors.ARRIVAL_VOLUME)
 
 
 def stream_respondent_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's newest reported day and current name, to spot those that fall silent."""
-    return _caught_up(spark, data_dir, "generation_arrivals", monitors.RESPONDENT_FRESHNESS)
+    return _caught_up(spark, data_dir, monitors.RESPONDENT_FRESHNESS)
 
 
 def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs whose two loads have both finished, so that their audit can start."""
-    return _caught_up(spark, data_dir, "task_attempts", monitors.RUN_COMPLETION)
+    return _caught_up(spark, data_dir, monitors.RUN_COMPLETION)
 
 
-def _caught_up(
-    spark: SparkSession, data_dir: str, table: str, job: monitors.Monitor | revisions.RevisedSummary
-) -> DataFrame:
+def _caught_up(spark: SparkSession, data_dir: str, job: Summary) -> DataFrame:
     warehouse = Warehouse.trial(spark)
-    job.follow(warehouse, stream_input(spark, data_dir, table))
+    job.follow(warehouse, stream_input(spark, data_dir, job.source))
     return job.current(warehouse)

@@ -19,16 +19,6 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUTS[table]).parquet(input_path(data_dir, table))
 
 
-def read_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the stored generation table."""
-    return read_input(spark, data_dir, "fuel_generation")
-
-
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the stored sales table."""
-    return read_input(spark, data_dir, "retail_sales")
-
-
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed files in enough splits for all cores to parse them."""
     return spread(read_input(spark, data_dir, "landed_files"), "file_id")

@@ -90,12 +90,16 @@ class Table:
         self.layout = layout
         self.folder = Folder(spark, f"{root}/{layout.name}")
 
+    def exists(self) -> bool:
+        """Whether the table was created or written to."""
+        return self.folder.read_note("_base") is not None or bool(self._finished())
+
     def create_if_absent(self, parquet_path: str) -> None:
         """Start a new table from existing Parquet rows, which are read where they lie."""
         base = Folder(self.spark, parquet_path)
         if not base.exists():
             raise FileNotFoundError(base.uri)
-        if self.folder.read_note("_base") is None and not self._finished():
+        if not self.exists():
             self.folder.write_note("_base", base.uri)
 
     def read(

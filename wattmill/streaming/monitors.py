@@ -23,12 +23,14 @@ from wattmill.streaming.deliveries import deliver
 
 @dataclass(frozen=True)
 class Monitor:
-    """An aggregate that is kept current in a table. The first column of ``schema`` is its key.
+    """An aggregate of the input table ``source`` that is kept current in a warehouse table.
 
-    After ``compact_every`` deliveries the table is rewritten without its superseded rows.
+    The first column of ``schema`` is its key. After ``compact_every`` deliveries the table is
+    rewritten without its superseded rows.
     """
 
     name: str
+    source: str
     schema: StructType
     aggregate: Callable[[DataFrame], DataFrame]
     compact_every: int = 50
@@ -108,6 +110,7 @@ def completed_runs(attempts: DataFrame) -> DataFrame:
 
 ARRIVAL_VOLUME = Monitor(
     "arrival_volume",
+    "generation_arrivals",
     schema(
         hour_start=MOMENT,
         row_count=LONG,
@@ -120,6 +123,7 @@ ARRIVAL_VOLUME = Monitor(
 )
 RESPONDENT_FRESHNESS = Monitor(
     "respondent_freshness",
+    "generation_arrivals",
     schema(
         respondent=TEXT,
         respondent_name=TEXT,
@@ -131,6 +135,7 @@ RESPONDENT_FRESHNESS = Monitor(
 )
 RUN_COMPLETION = Monitor(
     "run_completion",
+    "task_attempts",
     schema(run_id=LONG, generation_done=MOMENT, sales_done=MOMENT, ready_at=MOMENT),
     completed_runs,
 )

@@ -70,6 +70,11 @@ class RevisedSummary:
     derived: StructType = schema()
     derive: Callable[[DataFrame], DataFrame] = lambda summary: summary
 
+    @property
+    def source(self) -> str:
+        """The input table in which the rows arrive."""
+        return self.feed.arrivals
+
     def follow(
         self, warehouse: Warehouse, arrivals: DataFrame, every: str | None = None
     ) -> StreamingQuery:
