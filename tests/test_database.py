@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import arrival, frame, generation, rows_of, sale
 from wattmill.feeds import GENERATION, SALES
+from wattmill.plans.database import URL_SETTING, sync_external_database
 from wattmill.sources.database import Database, embedded_database
 
 
@@ -48,3 +49,12 @@ def test_a_load_that_fails_after_staging_adds_nothing(database, sales):
     with patch.object(Database, "stage", stage_and_fail), pytest.raises(RuntimeError):
         database.load(SALES, sales)
     assert database.read(SALES).isEmpty()
+
+
+def test_the_session_names_the_database_and_a_cluster_must_have_one(spark, empty_dir, configure):
+    with patch("wattmill.plans.database.is_single_process", return_value=False):
+        with pytest.raises(ValueError, match=URL_SETTING):
+            sync_external_database(spark, empty_dir)
+        configure(URL_SETTING, "jdbc:nowhere:grid")
+        with pytest.raises(Exception, match="jdbc:nowhere:grid"):
+            sync_external_database(spark, empty_dir)

@@ -35,16 +35,19 @@ def test_a_table_that_was_never_written_is_empty(warehouse):
     assert (rows.schema, rows.count()) == (SALES.schema, 0)
 
 
-def test_appends_and_replacements_apply_in_order(spark, table):
+@pytest.mark.parametrize("by_month", [True, False])
+def test_appends_and_replacements_apply_in_order(spark, table, by_month):
     table.append(sales(spark, (FEBRUARY, 4), (MARCH, 5), (None, 6)))
     assert figures(table.read()) == [1, 2, 3, 4, 5, 6]
     table.replace_months(sales(spark, (FEBRUARY, 7)))
     table.append(sales(spark, (FEBRUARY, 8)))
     assert figures(table.read()) == [1, 3, 5, 6, 7, 8]
     assert table.months_changed_since(1) == {FEBRUARY}
-    table.replace(table.read().where("sales > 5"))
+    table.replace(table.read().where("sales > 5"), by_month=by_month)
     assert figures(table.read()) == [6, 7, 8]
     assert table.months_changed_since(1) is None
+    table.replace_months(sales(spark, (FEBRUARY, 9)))
+    assert figures(table.read()) == [6, 9]
 
 
 def test_a_read_opens_only_its_months(spark, table):

@@ -69,7 +69,8 @@ def staging_view(warehouse: Warehouse, feed: Feed) -> DataFrame:
 def rebuild(warehouse: Warehouse, mart: Mart) -> None:
     """Replace a mart by the summary of its whole staging view."""
     label = _next_label(warehouse, mart)
-    warehouse.table(mart.layout).replace(mart.summarize(staging_view(warehouse, mart.feed)), label)
+    summary = mart.summarize(staging_view(warehouse, mart.feed))
+    warehouse.table(mart.layout).replace(summary, label, by_month=False)
 
 
 def refresh(warehouse: Warehouse, mart: Mart) -> set[date] | None:

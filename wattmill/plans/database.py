@@ -1,6 +1,5 @@
 """Keeping an outside relational database in step with the arriving rows."""
 
-import tempfile
 from datetime import date
 from functools import reduce
 
@@ -8,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.feeds import FEEDS
-from wattmill.scratch import is_single_process
+from wattmill.scratch import is_single_process, scratch_path
 from wattmill.sources.database import Database, embedded_database
+from wattmill.sources.folders import Folder
 from wattmill.sources.inputs import read_input
 
 URL_SETTING = "spark.wattmill.database.url"
@@ -26,7 +26,7 @@ def sync_external_database(
 
     The database is the given one, or else the one whose JDBC URL is in the session setting
     ``spark.wattmill.database.url``. A session in a single process may go without either, and then
-    rehearses the load on an embedded Derby database that only this process sees.
+    rehearses the load on an embedded Derby database in the scratch folder, which only it sees.
     """
     database = database or _default_database(spark)
     totals = []
@@ -44,6 +44,7 @@ def _default_database(spark: SparkSession) -> Database:
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(spark, url)
-    if not is_single_process(spark):
+    scheme, _, folder = Folder(spark, scratch_path(spark, "database")).uri.partition(":")
+    if not is_single_process(spark) or scheme != "file":
         raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
-    return embedded_database(spark, tempfile.mkdtemp(prefix="wattmill-"))
+    return embedded_database(spark, folder)

@@ -9,6 +9,7 @@ Every write to a table goes to a new numbered folder, and counts once Spark has
         000002.months/                     replaces the months it holds
             period_month=2025-02-01/
         000003.replace/                    replaces everything before it
+        000004.base/                       the same, but without a folder per month
 
 No file is ever changed or removed, so readers are not disturbed and a failed write needs no repair.
 A write may carry a label. Writing the same label again does nothing, which lets a restarted job
@@ -62,6 +63,10 @@ class _Write:
         number, *rest = path.split("/")[0].split(".", 2)
         return cls(int(number), *rest)
 
+    @property
+    def replaces_all(self) -> bool:
+        return self.kind in ("replace", "base")
+
     @property
     def folder(self) -> str:
         return f"{self.number:06d}.{self.kind}" + (f".{self.label}" if self.label else "")
@@ -107,7 +112,7 @@ class Table:
     ) -> DataFrame:
         """The rows of ``months`` (by default all) except ``skip``. No other folder is opened."""
         writes = self._finished()
-        restart = max((write for write in writes if write.kind == "replace"), default=None)
+        restart = max((write for write in writes if write.replaces_all), default=None)
         parts = self._parts([write for write in writes if restart is None or write >= restart])
         replaced_by = {_month_at(path): write for write, path in parts if write.kind == "months"}
         if self.layout.monthly:
@@ -119,7 +124,7 @@ class Table:
                 and _month_at(path) not in skip
             ]
         rows = self._scan(parts, self.layout.schema)
-        base = None if restart else self.folder.read_note("_base")
+        base = self._base_path(restart)
         if base is None:
             return rows
         return self._read_base(base, months, {*replaced_by, *skip}).unionByName(rows)
@@ -149,7 +154,7 @@ class Table:
     def months_changed_since(self, version: int) -> set[date] | None:
         """The months that later writes touched, or ``None`` if the whole table was replaced."""
         writes = [write for write in self._finished() if write.number > version]
-        if any(write.kind == "replace" for write in writes):
+        if any(write.replaces_all for write in writes):
             return None
         return {_month_at(path) for _, path in self._parts(writes)} - {None}
 
@@ -157,9 +162,12 @@ class Table:
         """Add rows, leaving the stored ones untouched."""
         self._write(rows, "append", label)
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(rows, "replace", label)
+    def replace(self, rows: DataFrame, label: str = "", by_month: bool = True) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself.
+
+        A small table is better written without ``by_month``. Its months can still be replaced.
+        """
+        self._write(rows, "replace" if by_month or not self.layout.monthly else "base", label)
 
     def replace_months(self, rows: DataFrame, label: str = "") -> None:
         """Replace the months that occur in ``rows``, which must all be dated, and keep the rest."""
@@ -184,6 +192,12 @@ class Table:
         paths = [f"{self.folder.uri}/{path}" for _, path in parts]
         return self.spark.read.schema(columns).parquet(*paths)
 
+    def _base_path(self, restart: _Write | None) -> str | None:
+        """Where the current rows lie that are not in month folders, if there are any."""
+        if restart is None:
+            return self.folder.read_note("_base")
+        return f"{self.folder.uri}/{restart.folder}" if restart.kind == "base" else None
+
     def _read_base(
         self, path: str, months: Collection[date] | None, skip: Collection[date]
     ) -> DataFrame:
@@ -210,7 +224,7 @@ class Table:
         columns = self.layout.schema
         rows = rows.to(schema(columns, **{ORIGIN: TEXT}) if ORIGIN in rows.columns else columns)
         writer = rows.write
-        if self.layout.monthly:
+        if self.layout.monthly and kind != "base":
             # A month goes to a few tasks, which keeps files large. Spark splits them if need be.
             share = F.pmod(F.xxhash64(*columns.names), F.lit(_TASKS_PER_MONTH))
             writer = (
