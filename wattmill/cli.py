@@ -19,7 +19,13 @@ from wattmill.quality.gate import USUAL_VOLUME, Volume
 from wattmill.reports.dashboard import DEFAULTS, Selection
 from wattmill.session import start_session
 from wattmill.sources.folders import Folder
-from wattmill.sources.inputs import read_input, read_landed_files, read_optional_input, stream_input
+from wattmill.sources.inputs import (
+    read_feed_pages,
+    read_input,
+    read_landed_files,
+    read_optional_input,
+    stream_input,
+)
 from wattmill.sources.live import LiveFeed
 from wattmill.sources.pages import PageSource, RecordedFeed
 from wattmill.sources.warehouse import Warehouse
@@ -152,7 +158,7 @@ def _ingestion(spark: SparkSession, args: Namespace) -> Ingestion:
 
 def _source(spark: SparkSession, args: Namespace) -> PageSource:
     if args.recorded:
-        return RecordedFeed(read_input(spark, args.recorded, "feed_pages"))
+        return RecordedFeed(read_feed_pages(spark, args.recorded))
     if KEY_VARIABLE not in os.environ:
         raise SystemExit(f"put the service's access key in {KEY_VARIABLE}")
     urls = dict(zip((GENERATION.name, SALES.name), args.live, strict=True))

@@ -24,6 +24,11 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "landed_files"), "file_id")
 
 
+def read_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the recorded answers of the feeds in enough splits for all cores to parse them."""
+    return spread(read_input(spark, data_dir, "feed_pages"), "page_id")
+
+
 def read_optional_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table that counts as empty if absent. An unreadable one is still an error."""
     if Folder(spark, input_path(data_dir, table)).exists():
