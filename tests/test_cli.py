@@ -46,7 +46,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, data_dir, tmp_path, capsys):
     assert call("ingest", "--strict").count("accepted") == 2
     caught_up = call("backfill", *data, *recorded, "--start", "2025-01-03", "--end", "2025-01-04")
     assert caught_up.count("north") == 1
-    call("stream", *data)
+    call("stream", *data, "--files-per-delivery", "1")
     call("load", *data, "--merge")
     call("consolidate")
     assert call("marts").count("passed") == 10

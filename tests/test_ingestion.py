@@ -1,5 +1,6 @@
 """The daily job loads each file exactly once, wherever it is stopped."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -104,6 +105,22 @@ def test_a_file_with_a_low_id_is_still_loaded_when_it_comes_late(spark, job):
     assert job.warehouse.table(RUN_REPORT).read().select("load").distinct().count() == 2
 
 
+def test_a_warehouse_carries_on_without_its_obsolete_folders(spark, job, data_dir, tmp_path):
+    job.run(frame(spark, "landed_files", [FILES[0], FILES[3]]))
+    for feed in (GENERATION, SALES):
+        job.warehouse.stored(feed).replace(job.warehouse.stored(feed).read())
+
+    def obsolete(folder, names):
+        tidied = Path(folder).name in ("intake", GENERATION.table, SALES.table)
+        return [name for name in names if tidied and "replace" not in name]
+
+    tidy = Warehouse(spark, shutil.copytree(job.warehouse.root, tmp_path / "tidy", ignore=obsolete))
+    Ingestion(tidy).run(frame(spark, "landed_files", FILES))
+    assert ledger_of(tidy) == LEDGER
+    assert_matches_sql(tidy.stored(GENERATION).read(), "ingest_generation_files", data_dir)
+    assert_matches_sql(tidy.stored(SALES).read(), "ingest_sales_files", data_dir)
+
+
 def test_resent_sales_can_be_skipped(spark, warehouse):
     Ingestion(warehouse, skip_resent_sales=True).load(frame(spark, "landed_files", FILES[3:5]))
     assert [entry[-1] for entry in ledger_of(warehouse)] == [100, 0]

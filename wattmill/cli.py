@@ -61,14 +61,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Ingest a data folder's landed files as a stream."""
-    files = stream_input(spark, args.data, "landed_files")
+    files = stream_input(spark, args.data, "landed_files", args.files_per_delivery)
     ingest_stream(_ingestion(spark, args), files, args.every).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a summary of a data folder's arriving rows or task log current in the warehouse."""
     summary = SUMMARIES[args.summary]
-    stream = stream_input(spark, args.data, summary.source)
+    stream = stream_input(spark, args.data, summary.source, args.files_per_delivery)
     summary.follow(Warehouse(spark, args.warehouse), stream, args.every).awaitTermination()
 
 
@@ -202,6 +202,7 @@ def _ingestion_options(parser: ArgumentParser) -> None:
 def _stream_options(parser: ArgumentParser) -> None:
     _data_options(parser)
     parser.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
+    parser.add_argument("--files-per-delivery", type=int, help="work through a backlog in pieces")
 
 
 def _source_options(parser: ArgumentParser) -> None:
