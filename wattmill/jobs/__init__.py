@@ -1 +1 @@
-"""Batch jobs that change a warehouse. Each may be stopped at any point and run again."""
+"""Batch jobs that change a warehouse. A stop never leaves one of their writes half done."""

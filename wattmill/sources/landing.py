@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -64,14 +65,18 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
 
 def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = arrow_files.FileSystem.from_uri(uri)
-    pieces = (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows))
-    for name, parts in groupby(pieces, key=lambda piece: piece["name"][0].as_py()):
+    pieces = (
+        (name, text, batch, place)
+        for batch in batches
+        for place, (name, text) in enumerate(zip(batch["name"].to_pylist(), batch["text"]))
+    )
+    for name, parts in groupby(pieces, key=itemgetter(0)):
         path = f"{root}/{name}"
         draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
         files.create_dir(posixpath.dirname(path))
-        with files.open_output_stream(draft, compression=None) as stream:
-            for piece in parts:
-                stream.write(piece["text"][0].as_py().encode())
+        with files.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
+            for _, text, batch, place in parts:
+                stream.write(text.as_buffer())
             size = pa.array([stream.tell()], pa.int64())
         files.move(draft, path)
-        yield piece.drop_columns("text").append_column("written_bytes", size)
+        yield batch.drop_columns("text").slice(place, 1).append_column("written_bytes", size)
