@@ -19,6 +19,11 @@ class Folder:
         """Whether anything is there."""
         return self._files.exists(self._path_of(self.uri))
 
+    def file_size(self) -> int | None:
+        """The size in bytes if the path names a single file, and ``None`` for a folder."""
+        status = self._files.getFileStatus(self._path_of(self.uri))
+        return status.getLen() if status.isFile() else None
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match ``pattern``, relative to this folder."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
