@@ -1,12 +1,14 @@
 """The cluster's shared scratch folder, where intermediate results outlive any executor.
 
-Results are lazy and may be read long after a job returns, so nothing here is ever removed. Let the
+Results are lazy and may be read long after a job returns, so they are not removed. Let the
 storage system expire the folder's contents.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/wattmill-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new scratch folder, give a path inside it, and remove that folder afterwards."""
+    folder = scratch_path(spark, purpose)
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(location)
+    try:
+        yield f"{folder}/rows"
+    finally:
+        files.delete(location, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
