@@ -20,6 +20,7 @@ UNDETERMINED = "und"
 MOST_LANGUAGES = 500
 
 _CHUNK_BYTES = 4 * 2**20
+_FRAME_BYTES = 4096
 _DRAWS = 2**40
 _RESULT = "doc_id long, best_lang string, score double, margin double"
 
@@ -93,13 +94,19 @@ def identify_languages(
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     # Faster levels skip the short matches that tell languages apart.
     settings = zstandard.ZstdCompressionParameters.from_level(
-        6, source_size=4096, dict_size=len(content), min_match=4
+        6, source_size=_FRAME_BYTES, dict_size=len(content), min_match=4
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary)
 
 
+def _size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    """Compress frame by frame, as a long frame would soon learn from itself, not the dictionary."""
+    starts = range(0, len(text), _FRAME_BYTES)
+    return sum(len(compressor.compress(text[start : start + _FRAME_BYTES])) for start in starts)
+
+
 def _guess(
     texts: pa.Array, compressors: Mapping[str, zstandard.ZstdCompressor]
 ) -> dict[str, pa.Array | np.ndarray]:
@@ -108,7 +115,7 @@ def _guess(
     if compressors:
         lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         lowered = pc.utf8_lower(texts.filter(lettered)).cast(pa.large_binary()).to_pylist()
-        sizes = np.array([[len(c.compress(text)) for text in lowered] for c in compressors.values()])
+        sizes = np.array([[_size(text, c) for text in lowered] for c in compressors.values()])
         ranked = np.sort(sizes, axis=0)
         best[lettered] = sizes.argmin(axis=0)
         score[lettered] = 1 / np.exp2(ranked[0] - ranked).sum(axis=0)

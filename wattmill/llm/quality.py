@@ -92,8 +92,7 @@ def judge_quality(
     order = cascade_order(profile_rules(docs, rules, sample_rows))
     measures = _measures()
     measured = texts_of(docs).withColumns({name: measures[name] for name in reported})
-    fault = _first_fault(order, measures | {name: F.col(name) for name in reported})
-    judged = measured.select("doc_id", *reported, fault.alias("rejected_by"))
+    judged = measured.select("doc_id", *reported, rejection(order, reported).alias("rejected_by"))
     return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 
@@ -102,16 +101,18 @@ def keep_quality(
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns and without a shuffle."""
     order = cascade_order(profile_rules(docs, rules, sample_rows))
-    return docs.where(_first_fault(order, _measures()).isNull())
+    return docs.where(rejection(order).isNull())
 
 
-def _measures() -> dict[str, Column]:
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return {"text": text} | {name: count(text).cast("long") for name, count in MEASURES.items()}
-
-
-def _first_fault(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column:
+def rejection(rules: Sequence[Rule], measured: Sequence[str] = ()) -> Column:
+    """The name of the first rule that rejects ``text``. The ``measured`` names are columns already."""
+    measures = _measures() | {name: F.col(name) for name in measured}
     cascade = F.when(F.lit(False), F.lit(None).cast("string"))
     for rule in rules:
         cascade = cascade.when(rule.rejects(measures), rule.name)
     return cascade
+
+
+def _measures() -> dict[str, Column]:
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return {"text": text} | {name: count(text).cast("long") for name, count in MEASURES.items()}

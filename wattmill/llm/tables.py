@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.scratch import scratch_path
+from wattmill.scratch import passing_path, scratch_path
 from wattmill.sources.folders import Folder
 from wattmill.sources.inputs import input_path
 
@@ -51,8 +51,18 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Nothing can need the write's shuffle files afterwards, so Spark is told to free them at once.
     """
+    return _written(rows, scratch_path(rows.sparkSession, "corpus"))
+
+
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for a large table that nothing reads after the ``with`` block."""
+    with passing_path(rows.sparkSession, "corpus") as path:
+        yield _written(rows, path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, "corpus")
     with _setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -91,5 +101,6 @@ def with_findings(docs: DataFrame, findings: DataFrame, **results: Column) -> Da
     joined = docs.select("doc_id", F.struct("*").alias("doc")).join(
         findings.select("doc_id", F.struct("*").alias("found")), "doc_id", "left"
     )
-    own = [results.pop(name.lower(), F.col("doc")[name]).alias(name) for name in docs.columns]
-    return joined.select(*own, *[result.alias(name) for name, result in results.items()])
+    own = [results.pop(name.lower(), F.col("doc")[name]) for name in docs.columns]
+    numbered = [value.alias(f"_{place}") for place, value in enumerate([*own, *results.values()])]
+    return joined.select(numbered).toDF(*docs.columns, *results)

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattmill.llm.words import WORD, words_of
+from wattmill.llm.arrays import array_sum, let
+from wattmill.llm.words import SPACE, WORD, words_of
 
 _WINDOW_WORDS = 8
 
@@ -17,7 +18,7 @@ def n_words(text: Column) -> Column:
 
 def word_chars(text: Column) -> Column:
     """The code points in words."""
-    return _length_without(text, r"[\x20\x09-\x0D]+")
+    return _length_without(text, f"{SPACE}+")
 
 
 def n_symbols(text: Column) -> Column:
@@ -28,7 +29,7 @@ def n_symbols(text: Column) -> Column:
 def n_dup_lines(text: Column) -> Column:
     """The lines that hold a word and equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
+    return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
 def n_lines(text: Column) -> Column:
@@ -52,10 +53,10 @@ def n_repeat_words(text: Column) -> Column:
         distinct = F.size(F.array_distinct(_windows(words, F.xxhash64)))
         spelled = _windows(words, lambda left, right: F.concat_ws(" ", left, right))
         return F.when(distinct > F.size(words) - _WINDOW_WORDS, 0).otherwise(
-            _let(_repeated_places(spelled), _words_covered)
+            let(_repeated_places(spelled), _words_covered)
         )
 
-    return _let(words_of(text), count)
+    return let(words_of(text), count)
 
 
 MEASURES: dict[str, Callable[[Column], Column]] = {
@@ -73,11 +74,6 @@ def _length_without(text: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(text, pattern, ""))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _from(items: Column, skipped: int) -> Column:
     return F.slice(items, skipped + 1, F.size(items))
 
@@ -91,7 +87,7 @@ def _windows(parts: Column, merge: Callable[[Column, Column], Column], width: in
         firsts = F.slice(items, 1, F.greatest(F.size(items) - width, F.lit(0)))
         return F.zip_with(firsts, _from(items, width), lambda left, right: merge(left, right))
 
-    return _windows(_let(parts, doubled), merge, 2 * width)
+    return _windows(let(parts, doubled), merge, 2 * width)
 
 
 def _repeated_places(items: Column) -> Column:
@@ -104,7 +100,7 @@ def _repeated_places(items: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).place)
 
     placed = F.transform(items, lambda item, at: F.struct(item.alias("item"), at.alias("place")))
-    return _let(F.sort_array(placed), beside_an_equal)
+    return let(F.sort_array(placed), beside_an_equal)
 
 
 def _words_covered(starts: Column) -> Column:
@@ -112,4 +108,4 @@ def _words_covered(starts: Column) -> Column:
     steps = F.zip_with(
         starts, _from(starts, 1), lambda start, after: F.least(after - start, F.lit(_WINDOW_WORDS))
     )
-    return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
+    return array_sum(steps)

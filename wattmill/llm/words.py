@@ -3,7 +3,7 @@
 A word is a longest run of characters other than the space and the controls from tab to return.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SPARK_HASH_SEED = 42
@@ -24,16 +25,13 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
-def common_prefix_length(left: Column, right: Column) -> Column:
-    """How many leading elements two arrays without nulls have in common."""
-    agree = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
-
-
-def in_chunks(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], text_bytes: int, columns: Sequence[str] = ("text",)
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into chunks of about ``text_bytes``, to bound a task's arrays."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 1
+        lengths = [pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns]
+        sizes = np.sum(lengths, axis=0, dtype=np.int64) + 1
         total = int(sizes.sum())
         chunk = (np.cumsum(sizes) - sizes) * -(-total // text_bytes) // max(total, 1)
         for start, rows in zip(*np.unique(chunk, return_index=True, return_counts=True)[1:]):
