@@ -7,13 +7,22 @@ The tables are ``documents (doc_id, text, lang, ...)``, ``benchmark (item_id, te
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.llm.chat_trees import build_chat_trees, read_conversations
+from wattmill.llm.decontamination import flag_contaminated
+from wattmill.llm.katz import score_corpus, train_katz
 from wattmill.llm.language import identify_languages, train_dictionaries
+from wattmill.llm.line_dedup import remove_repeated_lines
+from wattmill.llm.near_dedup import near_duplicate_classes
 from wattmill.llm.packing import cut_pieces, place_pieces
 from wattmill.llm.quality import judge_quality
-from wattmill.llm.tables import read_table
+from wattmill.llm.substring_dedup import remove_repeated_passages
+from wattmill.llm.tables import read_table, stored
+from wattmill.llm.token_blocks import encode_corpus
 from wattmill.llm.tokenizing import tokenizer_file
 from wattmill.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from wattmill.llm.words import words_of
 
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
@@ -28,6 +37,40 @@ URL_RULES = (
 )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item or a lightly edited copy of one, and which."""
+    docs = read_table(spark, data_dir, "documents")
+    return flag_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that came earlier, and those runs."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of them."""
+    held_out = _in_fold(2, of=7)
+    corpus = encode_corpus(read_table(spark, data_dir, "documents"), training=~held_out)
+    model = train_katz(corpus)
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return score_corpus(model, corpus).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a digest of the other words."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = remove_repeated_passages(docs).withColumn("kept", words_of(F.col("text")))
+    return cut.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the rule that decides about it, and whether it is allowed."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
@@ -49,6 +92,21 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations as prefix trees, and digest what can be read back from the tokens."""
+    tokenizer = tokenizer_file(CHAT_TOKENIZER)
+    trees = stored(build_chat_trees(turns, tokenizer))
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return read_conversations(trees.drop("position_ids"), tokenizer).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from four fifths of them.
 
@@ -61,5 +119,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
