@@ -1,7 +1,8 @@
 """Running aggregates over a stream, with their state in Spark's state store.
 
 There is no watermark, because a row counts however late it comes. The state is one small entry per
-hour, respondent or run, and each delivery writes only the entries that it changed.
+hour, respondent or run. As it only grows, it lies in RocksDB and not on the heap, unless the session
+names another store. Each delivery writes only the entries that it changed.
 """
 
 from collections.abc import Callable
@@ -17,9 +18,13 @@ from wattmill.operators.keys import has_key, latest_per_key
 from wattmill.reports.arrivals import USUAL_LAG_DAYS
 from wattmill.reports.runs import LOAD_GENERATION, LOAD_SALES
 from wattmill.schemas import DATE, DELIVERY_ORDER, GENERATION_KEY, LONG, MOMENT, TEXT, schema
+from wattmill.session import setting
 from wattmill.sources.warehouse import Layout, Table, Warehouse
 from wattmill.streaming.deliveries import deliver
 
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -51,7 +56,9 @@ class Monitor:
             else:
                 table.replace(self._latest(table.read().unionByName(changed)))
 
-        return deliver(self.aggregate(stream), warehouse, self.name, write, every)
+        spark = stream.sparkSession
+        with setting(spark, _STORE_SETTING, spark.conf.get(_STORE_SETTING, None) or _ROCKS_DB):
+            return deliver(self.aggregate(stream), warehouse, self.name, write, every)
 
     def current(self, warehouse: Warehouse) -> DataFrame:
         """The latest row of each key."""
