@@ -14,6 +14,7 @@ from tests.builders import arrival, frame, generation, rows_of
 from tests.compare import assert_same_table, duck
 from wattmill.models.batch_scores import score_batches
 from wattmill.models.forecasts import DAILY_GENERATION
+from wattmill.models.forecasts import DAILY_GENERATION
 from wattmill.models.peer_groups import peer_groups
 from wattmill.plans import analytics, arrivals, learning
 from wattmill.plans.loads_sql import GENERATION_KEY, USABLE_GENERATION
@@ -158,6 +159,24 @@ def test_peer_groups_where_everyone_has_the_same_main_fuel(spark, respondents):
     assert_good_groups(table.toPandas(), peer_groups(table))
 
 
+def test_peer_groups_tell_apart_hundreds_of_fuels(spark):
+    rows = [generation(value=10**6, respondent=str(n), fuel=f"main {n % 4}") for n in range(20)]
+    rows += [generation(respondent=str(n), fuel=f"f{fuel}") for n in range(20) for fuel in range(300)]
+    table = frame(spark, "fuel_generation", rows)
+    assert_good_groups(table.toPandas(), peer_groups(table))
+
+
+def test_even_the_oldest_training_row_shapes_a_forecast(spark):
+    def forecast(oldest):
+        days = [date(2024, 12, 1) + timedelta(number) for number in range(70)]
+        rows = [generation(day, oldest if day == days[0] else 100) for day in days]
+        sunday = date(2025, 2, 9)
+        return DAILY_GENERATION.forecast(frame(spark, "fuel_generation", rows), sunday, sunday).first()
+
+    assert forecast(100).forecast == pytest.approx(100)
+    assert 100.1 < forecast(150).forecast < 105
+
+
 FORECASTS = {
     "generation": (
         learning.forecast_generation,
@@ -255,3 +274,15 @@ def test_batches_are_scored_even_if_none_passes_the_fixed_checks(spark, odd_dir)
     scores = learning.score_unusual_batches(spark, odd_dir).collect()
     assert len(scores) == 12
     assert all(row.score >= 0 and not row.passes_checks and not row.is_unusual for row in scores)
+
+
+@pytest.mark.parametrize("sound", [19, 20])
+def test_scores_follow_one_rule_however_many_batches_are_sound(spark, sound):
+    delivered = [
+        arrival(generation(respondent=f"R{pos}"), batch_id, pos)
+        for batch_id, size in enumerate([100] * sound + [50] * 70)
+        for pos in range(size)
+    ]
+    stored = frame(spark, "fuel_generation", [])
+    scores = score_batches(frame(spark, "generation_arrivals", delivered), stored)
+    assert rows_of(scores.select("key_count", F.round("score")).distinct()) == [(50, 0), (100, 35)]

@@ -2,8 +2,9 @@
 
 The fixed checks pass a batch that is half its usual size, lacks a fuel or is in the wrong unit. So
 each batch is described by a few features, and each feature is compared with its median and spread
-among the batches that pass those checks. The stored table tells which fuel mix and which values of
-each series are to be expected.
+among all batches. One that fails a fixed check, say for a single null, still shows what size and
+mix are usual, and quartiles are not moved by the few that are far off. The stored table tells which
+fuel mix and which values of each series are to be expected.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,6 @@ _FEATURES = {
     "odd_value_share": ("values", 0.02),
     "new_series_share": ("series", 0.05),
 }
-# If fewer batches than this pass the fixed checks, all batches show what is normal.
-_FEWEST_EXAMPLES = 20
 # A value is odd beyond this many of its series' spreads, and counts no further in the shift.
 _ODD_SPREADS = 5.0
 # A series is assumed to vary by at least this share of its median.
@@ -47,11 +46,9 @@ def score_batches(
     ``is_unusual`` marks the batches that pass the fixed checks and yet score above ``threshold``.
     """
     features = checkpointed(_features(arrivals, generation, volume))
-    sound = features.where("passes_checks")
-    examples = sound if sound.count() >= _FEWEST_EXAMPLES else features
     # Features lie in a narrow range, so rounding bounds the distinct values that a quartile holds.
     spans = [F.percentile(F.round(name, 3), _QUARTILES).alias(name) for name in _FEATURES]
-    quartiles = examples.agg(*spans).first()
+    quartiles = features.agg(*spans).first()
 
     def departure(name: str) -> Column:
         reason, least_spread = _FEATURES[name]

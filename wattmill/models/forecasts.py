@@ -1,9 +1,10 @@
 """Forecasts of many short series at once, each as a level times a seasonal factor.
 
 A short series shows each season only once or twice, so the factors are first learned over all
-series of the same kind and then adjusted towards the series' own. Levels are medians, which spikes
-and outages don't move. The calendar bounds a series' length, and shared sums are exact decimals, so
-the result does not depend on how the rows are partitioned.
+series of the same kind and then adjusted towards the series' own. Every training row counts, with a
+weight that fades with its age. Levels are weighted medians, which spikes and outages don't move.
+The calendar bounds a series' length, and shared sums are exact decimals, so the result does not
+depend on how the rows are partitioned.
 """
 
 from collections.abc import Callable
@@ -13,9 +14,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.functions.numbers import middle
+from wattmill.functions.numbers import quotient
 from wattmill.operators.skew import lookup_join
-from wattmill.schemas import AMOUNT, SERIES
+from wattmill.schemas import SERIES
 from wattmill.scratch import checkpointed, materialized
 
 # A figure outside this range of its series' median is an incident and says nothing of the season.
@@ -28,8 +29,9 @@ _SHARED_WEIGHT = 8
 class SeasonalModel:
     """How to forecast the column ``figure`` of rows that are one ``step`` apart in ``time``.
 
-    Series with the same ``kind`` share their factors. A series needs ``fewest`` training rows; its
-    last ``season_rows`` shape the factors, and its last ``level_rows`` give the level.
+    Series with the same ``kind`` share their factors. A series needs ``fewest`` training rows. A
+    row's weight in the factors halves with every ``season_half_life`` rows that follow it, and its
+    weight in the level with every ``level_half_life``.
     """
 
     series: tuple[str, ...]
@@ -39,8 +41,8 @@ class SeasonalModel:
     step: str
     season: Callable[[Column], Column]
     fewest: int
-    season_rows: int
-    level_rows: int
+    season_half_life: float
+    level_half_life: float
 
     def forecast(self, rows: DataFrame, first: date, last: date) -> DataFrame:
         """Forecast each step from ``first`` to ``last``, from the rows before ``first`` alone.
@@ -60,17 +62,15 @@ class SeasonalModel:
             return point.withField("figure", point["figure"] / shared_factor(point["season"]))
 
         season = self.season(F.col(self.time))
-        own = F.filter("ratios", lambda point: point["season"] == season)["ratio"]
-        own_factor = F.aggregate(own, F.lit(float(_SHARED_WEIGHT)), lambda a, b: a + b) / (
-            F.size(own) + _SHARED_WEIGHT
-        )
+        own = F.filter("ratios", lambda point: point["season"] == season)
+        own_sum = _sum(F.transform(own, lambda point: point["weight"] * point["ratio"]))
+        own_factor = (own_sum + _SHARED_WEIGHT) / (_sum(own["weight"]) + _SHARED_WEIGHT)
         steps = F.sequence(F.lit(first), F.lit(last), F.expr(f"INTERVAL 1 {self.step}"))
         return (
             lookup_join(histories, factors, [self.kind], "left")
-            .withColumn("recent", F.transform("recent", out_of_season))
-            .withColumn("latest", F.sort_array(_last(F.col("recent.figure"), self.level_rows)))
-            .withColumn("level", middle("latest"))
-            .transform(_with_ratios)
+            .withColumn("points", F.transform("points", out_of_season))
+            .withColumn("level", _weighted_median(F.col("points"), self.level_half_life))
+            .withColumn("ratios", _ratios(F.col("points"), self.season_half_life))
             .withColumn(self.time, F.explode(steps))
             .select(
                 *self.series,
@@ -84,9 +84,9 @@ class SeasonalModel:
     def _histories(self, rows: DataFrame, first: date, last: date) -> DataFrame:
         time, point = F.col(self.time), F.struct(self.time, self.figure)
 
-        def seasonal(known: Column) -> Column:
+        def aged(known: Column, age: Column) -> Column:
             figure = known[self.figure].cast("double").alias("figure")
-            return F.struct(self.season(known[self.time]).alias("season"), figure)
+            return F.struct(figure, age.alias("age"), self.season(known[self.time]).alias("season"))
 
         return (
             rows.where(F.col(self.figure).isNotNull() & (time <= last))
@@ -100,18 +100,19 @@ class SeasonalModel:
                 *self.series,
                 "actuals",
                 F.element_at("training", -1)[self.figure].alias("naive"),
-                F.transform(_last(F.col("training"), self.season_rows), seasonal).alias("recent"),
+                F.transform(F.reverse("training"), aged).alias("points"),
             )
         )
 
     def _shared_factors(self, histories: DataFrame) -> DataFrame:
-        factor = F.avg(F.col("ratio").cast(AMOUNT)).cast("double")
+        weight, exact = F.col("weight"), "decimal(13,12)"
+        factor = quotient(F.sum((weight * F.col("ratio")).cast(exact)), F.sum(weight.cast(exact)))
+        ratios = _ratios(F.col("points"), self.season_half_life)
         return (
-            _with_ratios(histories)
-            .select(self.kind, F.inline_outer("ratios"))
+            histories.select(self.kind, F.inline_outer(ratios))
             .dropna()
             .groupBy(self.kind, "season")
-            .agg(F.struct("season", factor).alias("factor"))
+            .agg(F.struct("season", F.nullifzero(factor)).alias("factor"))
             .groupBy(self.kind)
             .agg(F.map_from_entries(F.collect_list("factor")).alias("factors"))
         )
@@ -125,8 +126,8 @@ DAILY_GENERATION = SeasonalModel(
     step="DAY",
     season=F.dayofweek,
     fewest=14,
-    season_rows=28,
-    level_rows=14,
+    season_half_life=28,
+    level_half_life=5,
 )
 MONTHLY_SALES = SeasonalModel(
     series=("state_id", "sector_id"),
@@ -136,25 +137,45 @@ MONTHLY_SALES = SeasonalModel(
     step="MONTH",
     season=F.month,
     fewest=12,
-    season_rows=24,
-    level_rows=6,
+    season_half_life=24,
+    level_half_life=3,
 )
 
 
-def _last(items: Column, count: int) -> Column:
-    return F.slice(items, F.greatest(F.size(items) - count + 1, F.lit(1)), count)
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def _weight(point: Column, half_life: float) -> Column:
+    return F.pow(0.5, point["age"] / half_life)
+
+
+def _weighted_median(points: Column, half_life: float) -> Column:
+    """The least figure that, with all smaller ones, holds half of the weight."""
 
+    def state(missing: Column, figure: Column) -> Column:
+        return F.struct(missing.alias("missing"), figure.alias("figure"))
 
-def _with_ratios(histories: DataFrame) -> DataFrame:
-    """Add ``ratios``: each ordinary ``recent`` figure's season and its ratio to their median."""
+    def advance(so_far: Column, point: Column) -> Column:
+        further = state(so_far["missing"] - _weight(point, half_life), point["figure"])
+        return F.when(so_far["missing"] > 0, further).otherwise(so_far)
+
+    half = _sum(F.transform(points, lambda point: _weight(point, half_life))) / 2
+    return F.aggregate(F.sort_array(points), state(half, F.lit(0.0)), advance)["figure"]
+
+
+def _ratios(points: Column, half_life: float) -> Column:
+    """Each ordinary figure's ``season``, its ``weight`` and its ``ratio`` to the weighted median."""
 
     def ratios(typical: Column) -> Column:
         def relative(point: Column) -> Column:
-            ratio = F.try_divide(point["figure"], typical).alias("ratio")
-            return F.struct(point["season"].alias("season"), ratio)
+            return F.struct(
+                point["season"].alias("season"),
+                _weight(point, half_life).alias("weight"),
+                F.try_divide(point["figure"], typical).alias("ratio"),
+            )
 
-        return F.filter(F.transform("recent", relative), lambda p: p["ratio"].between(*_ORDINARY))
+        return F.filter(F.transform(points, relative), lambda p: p["ratio"].between(*_ORDINARY))
 
     # As the element of an array, the median is computed once and not again for every figure.
-    typical = F.array(middle(F.sort_array(F.col("recent.figure"))))
-    return histories.withColumn("ratios", F.transform(typical, ratios)[0])
+    return F.transform(F.array(_weighted_median(points, half_life)), ratios)[0]

@@ -1,132 +1,108 @@
 """Peer groups of respondents with a similar fuel mix, by k-means.
 
 MLlib's k-means starts from a sample that changes with the partitioning. Here the groups start from
-the commonest main fuels and centres are summed exactly, so the same rows give the same groups.
+the commonest main fuels and all sums are exact, so the same rows give the same groups. Mixes and
+centres are tables keyed by fuel, so there may be any number of fuels.
 """
 
-import json
-from collections import defaultdict
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.numbers import quotient, sum_or_zero
-from wattmill.scratch import checkpointed
+from wattmill.operators.skew import lookup_join, with_group_value
+from wattmill.scratch import materialized
 
-# The commonest fuels get an axis each and any others share axis 0, which bounds a mix's size.
-_AXES = 256
 # The groups are final when another pass would move no more than this share of the respondents.
 _SETTLED_SHARE = 0.002
-# Extra axes on which a pass counts a group's members, and those that have just joined it.
-_MEMBERS, _MOVED = -1, -2
+# A mix within this squared distance of its centre is the same as that, but for rounding.
+_SAME_MIX = 1e-9
 
-Centre = list[float]
 
+@dataclass(frozen=True)
+class _Grouping:
+    """Each respondent's ``cluster``, how many each has, and how many have just changed theirs."""
 
-def peer_groups(generation: DataFrame, groups: int = 5) -> DataFrame:
-    """Each respondent with positive generation, its total, its main fuel and its ``cluster_id``."""
-    points = checkpointed(_mixes(generation))
-    centres = _first_centres(points, groups)
-    cluster = _settle(points, centres) if centres else F.lit(None).cast("int")
-    return points.select("respondent", "total_generation", "main_fuel", cluster.alias("cluster_id"))
-
-
-def _commonest(rows: DataFrame, column: str, count: int) -> list[str]:
-    ranked = rows.groupBy(column).count().orderBy(F.desc("count"), column)
-    return [row[column] for row in ranked.take(count)]
-
-
-def _place_in(labels: list[str], column: str) -> Column:
-    """A label's place in a list, from 1; 0 if it is not there."""
-    return F.array_position(F.lit(labels).cast("array<string>"), F.col(column)).cast("int")
+    members: DataFrame
+    sizes: dict[int, int]
+    moved: int
 
 
-def _mixes(generation: DataFrame) -> DataFrame:
-    """One row per respondent, whose ``mix`` lists the ``axis`` and ``share`` of each fuel."""
-    totals = checkpointed(
-        generation.where(F.col("value") > 0)
-        .groupBy("respondent", "fuel_type")
-        .agg(F.sum("value").alias("total"))
-    )
-    axis = _place_in(_commonest(totals, "fuel_type", _AXES - 1), "fuel_type").alias("axis")
-
-    def as_share(part: Column) -> Column:
-        share = quotient(part["total"], F.col("total_generation"))
-        return F.struct(part["axis"].alias("axis"), share.alias("share"))
-
-    return (
-        totals.groupBy("respondent", axis)
-        .agg(
-            F.sum("total").alias("total"),
-            F.min(F.struct(-F.col("total"), "fuel_type")).alias("largest"),
-        )
-        .groupBy("respondent")
-        .agg(
-            sum_or_zero("total").alias("total_generation"),
-            F.min("largest")["fuel_type"].alias("main_fuel"),
-            F.sort_array(F.collect_list(F.struct("axis", "total"))).alias("mix"),
-        )
-        .withColumn("mix", F.transform("mix", as_share))
+def peer_groups(generation: DataFrame, groups: int = 5) -> DataFrame:
+    """Each respondent with positive generation, its total, its main fuel and its ``cluster_id``."""
+    mixes = materialized(_mixes(generation))
+    respondents = mixes.groupBy("respondent").agg(
+        sum_or_zero("total").alias("total_generation"),
+        F.min(F.struct(-F.col("total"), "fuel_type"))["fuel_type"].alias("main_fuel"),
     )
+    grouping = _first_grouping(mixes, respondents, groups)
+    while grouping.sizes:
+        following = _counted(_to_nearest_centres(mixes, grouping))
+        if following.moved <= _SETTLED_SHARE * sum(following.sizes.values()):
+            break
+        grouping = following
+    clusters = grouping.members.select("respondent", F.col("cluster").alias("cluster_id"))
+    return respondents.join(clusters, "respondent")
 
 
-def _first_centres(points: DataFrame, groups: int) -> list[Centre]:
-    """The mean mixes of the commonest main fuels, and if those are too few, the remotest mixes."""
-    by_main_fuel = F.nullifzero(_place_in(_commonest(points, "main_fuel", groups), "main_fuel"))
-    centres, _ = _centres(points, by_main_fuel)
-    while 0 < len(centres) < groups:
-        remotest = points.orderBy(_nearest(centres)["distance"].desc(), "respondent").limit(1)
-        centres += _centres(remotest, F.lit(0))[0]
-    return centres
-
-
-def _settle(points: DataFrame, centres: list[Centre]) -> Column:
-    """Repeat assigning and averaging, one aggregation per pass, until the groups hold still."""
-    cluster = _nearest(centres)["number"]
-    centres, _ = _centres(points, cluster)
-    while True:
-        next_cluster = _nearest(centres)["number"]
-        centres, moved = _centres(points, next_cluster, before=cluster)
-        if moved <= _SETTLED_SHARE:
-            return cluster
-        cluster = next_cluster
-
-
-def _nearest(centres: list[Centre]) -> Column:
-    """The squared ``distance`` from ``mix`` to the nearest centre, and that centre's ``number``."""
-
-    def measure(centre: Column, number: Column) -> Column:
-        def add(total: Column, part: Column) -> Column:
-            return total + part["share"] * (part["share"] - 2 * centre["shares"][part["axis"]])
-
-        distance = F.aggregate("mix", centre["square"], add)
-        return F.struct(distance.alias("distance"), number.alias("number"))
-
-    # One JSON literal is far quicker to build than a literal for every number.
-    described = json.dumps([{"shares": c, "square": sum(x * x for x in c)} for c in centres])
-    table = F.from_json(F.lit(described), "ARRAY<STRUCT<shares: ARRAY<DOUBLE>, square: DOUBLE>>")
-    return F.array_min(F.transform(table, measure))
-
-
-def _centres(
-    points: DataFrame, cluster: Column, before: Column | None = None
-) -> tuple[list[Centre], float]:
-    """The mean mix of each group that has members, and the share of points that changed group."""
-
-    def tally(axis: int, counts: Column | bool) -> Column:
-        return F.struct(F.lit(axis).alias("axis"), F.lit(counts).cast("double").alias("share"))
-
-    changed = before is not None and F.col("cluster") != before
-    tallies = F.array(tally(_MEMBERS, True), tally(_MOVED, changed))
-    per_axis = (
-        points.withColumn("cluster", cluster)
-        .select("cluster", F.inline(F.concat("mix", tallies)))
-        .groupBy("cluster", "axis")
-        .agg(F.sum(F.col("share").cast("decimal(13,12)")))
+def _mixes(generation: DataFrame) -> DataFrame:
+    """Each respondent's ``total`` of each fuel, and that fuel's ``share`` of all its generation."""
+    positive = generation.where(F.col("value") > 0)
+    totals = positive.groupBy("respondent", "fuel_type").agg(F.sum("value").alias("total"))
+    with_whole = with_group_value(totals, ["respondent"], "whole", F.col("total"), F.sum)
+    return with_whole.select(*totals.columns, quotient(F.col("total"), F.col("whole")).alias("share"))
+
+
+def _first_grouping(mixes: DataFrame, respondents: DataFrame, groups: int) -> _Grouping:
+    """Groups around the commonest main fuels, and if those are too few, the remotest mixes."""
+    commonest = respondents.groupBy("main_fuel").count().orderBy(F.desc("count"), "main_fuel")
+    sizes = dict(commonest.take(groups))
+    place = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("main_fuel"))
+    founders = respondents.select("respondent", (F.nullifzero(place) - 1).cast("int").alias("cluster"))
+    grouping = _Grouping(founders, dict(enumerate(sizes.values())), 0)
+    if not sizes:
+        return grouping
+
+    members = _to_nearest_centres(mixes, grouping)
+    for number in range(len(sizes), groups):
+        remotest = members.orderBy(F.desc("distance"), "respondent").first()
+        if remotest.distance <= _SAME_MIX:
+            break
+        own = F.when(F.col("respondent") == remotest.respondent, number).otherwise(F.col("cluster"))
+        members = _to_nearest_centres(mixes, _counted(members.withColumn("cluster", own)))
+    return _counted(members)
+
+
+def _counted(members: DataFrame) -> _Grouping:
+    moved = F.count_if(~F.col("cluster").eqNullSafe(F.col("before")))
+    counts = members.groupBy("cluster").agg(F.count("*"), moved).collect()
+    return _Grouping(members, {row[0]: row[1] for row in counts}, sum(row[2] for row in counts))
+
+
+def _exact_sum(value: Column) -> Column:
+    return F.sum(value.cast("decimal(13,12)")).cast("double")
+
+
+def _to_nearest_centres(mixes: DataFrame, grouping: _Grouping) -> DataFrame:
+    """Each respondent's nearest centre as its new ``cluster``, and the squared ``distance`` to it."""
+    share, names = F.col("share"), {number: f"centre_{number}" for number in grouping.sizes}
+    placed = mixes.join(grouping.members.select("respondent", "cluster"), "respondent")
+    means = [
+        (_exact_sum(F.when(F.col("cluster") == number, share).otherwise(0)) / size).alias(names[number])
+        for number, size in grouping.sizes.items()
+    ]
+    centres = materialized(placed.groupBy("fuel_type").agg(*means))
+    squares = centres.agg(*[_exact_sum(F.col(name) ** 2) for name in names.values()]).first()
+
+    def candidate(number: int, square: float) -> Column:
+        distance = _exact_sum(share * (share - 2 * F.col(names[number]))) + square
+        return F.struct(distance.alias("distance"), F.lit(number).alias("cluster"))
+
+    nearest = F.array_min(F.array(*map(candidate, names, squares)))
+    return materialized(
+        lookup_join(placed, centres, ["fuel_type"])
+        .groupBy("respondent", F.col("cluster").alias("before"))
+        .agg(nearest.alias("nearest"))
+        .select("respondent", "before", "nearest.*")
     )
-    sums: dict[int, dict[int, float]] = defaultdict(lambda: defaultdict(float))
-    for number, axis, total in sorted(row for row in per_axis.collect() if row.cluster is not None):
-        sums[number][axis] = float(total)
-    centres = [[group[axis] / group[_MEMBERS] for axis in range(_AXES)] for group in sums.values()]
-    moved, members = (sum(group[axis] for group in sums.values()) for axis in (_MOVED, _MEMBERS))
-    return centres, moved / max(members, 1)

@@ -4,7 +4,9 @@ The table's key allows a series one row per day. So the calendar bounds every wi
 and a large respondent or fuel is many series, which spread over the tasks.
 """
 
+from bisect import bisect_left, bisect_right
 from math import isqrt
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -127,25 +129,30 @@ def clipped_baseline(generation: DataFrame) -> DataFrame:
     def clip_each(series: pa.Array) -> pa.Array:
         return pa.array([_clip(values.values.to_numpy().tolist()) for values in series], _CLIPPED)
 
+    ascending = F.sort_array(F.collect_list(to_millionths(F.col("value"))))
     bounds = {name: from_millionths(F.col(name)) for name in ("lowest_kept", "highest_kept")}
     return (
         generation.where(F.col("value").isNotNull())
         .groupBy(*SERIES)
-        .agg(clip_each(F.collect_list(to_millionths(F.col("value")))).alias("clipped"))
+        .agg(clip_each(ascending).alias("clipped"))
         .select(*SERIES, "clipped.*")
         .withColumns(bounds)
     )
 
 
-def _clip(values: list[int]) -> tuple:
-    kept, rounds = values, 0
+def _clip(ascending: list[int]) -> tuple:
+    """Trim a sorted list from both ends. A round touches only the values that it drops."""
+    start, end, rounds = 0, len(ascending), 0
+    total, squares = sum(ascending), sum(map(mul, ascending, ascending))
     while True:
-        count, total = len(kept), sum(kept)
+        count = end - start
         # Three deviations plus one millionth, times the count so that nothing is divided.
-        reach = isqrt(9 * (count * sum(value * value for value in kept) - total * total)) + count
-        lowest, highest = -((reach - total) // count), (total + reach) // count
-        within = [value for value in kept if lowest <= value <= highest]
-        if len(within) == count:
-            baseline = total / (count * 1_000_000)
-            return rounds, count, len(values) - count, baseline, min(kept), max(kept)
-        kept, rounds = within, rounds + 1
+        reach = isqrt(9 * (count * squares - total * total)) + count
+        low = bisect_left(ascending, -((reach - total) // count), start, end)
+        high = bisect_right(ascending, (total + reach) // count, start, end)
+        dropped = ascending[start:low] + ascending[high:end]
+        if not dropped:
+            extremes = ascending[start], ascending[end - 1]
+            return rounds, count, len(ascending) - count, total / (count * 1_000_000), *extremes
+        total, squares = total - sum(dropped), squares - sum(map(mul, dropped, dropped))
+        start, end, rounds = low, high, rounds + 1
