@@ -5,7 +5,8 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -70,7 +71,8 @@ class LiveFeed:
 
     ``urls`` gives each feed's address, in which ``{workflow}`` stands for the workflow's name.
     At most ``connections`` calls are open at a time, however large the cluster is. A page that
-    fails is tried up to ``retries`` more times, ``retry_seconds`` apart.
+    fails is tried up to ``retries`` more times, ``retry_seconds`` apart, and other requests go
+    ahead meanwhile.
     """
 
     urls: Mapping[str, str]
@@ -94,19 +96,34 @@ class LiveFeed:
     def _fetch_partition(
         self, feed: str, key: list[str], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        tries = (
-            request | attempt
-            for batch in batches
-            for request in batch.to_pylist()
-            for attempt in self._page_through(partial(self._url, feed, key, **request))
-        )
+        requests = (request for batch in batches for request in batch.to_pylist())
+        tries = self._in_turn(self._page_through(feed, key, request) for request in requests)
         while some := list(islice(tries, _TRIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _TRIES)
 
-    def _page_through(self, url_of: Callable[..., str]) -> Iterator[dict]:
-        previous = None
+    def _in_turn(self, requests: Iterable[Iterator[dict | None]]) -> Iterator[dict]:
+        """The tries of all requests. One that pauses is taken up again after the others."""
+        paused = deque()
+
+        def advance(request: Iterator[dict | None]) -> Iterator[dict]:
+            for attempt in request:
+                if attempt is None:
+                    paused.append((time.monotonic() + self.retry_seconds, request))
+                    return
+                yield attempt
+
+        for request in requests:
+            yield from advance(request)
+        while paused:
+            due, request = paused.popleft()
+            time.sleep(max(0.0, due - time.monotonic()))
+            yield from advance(request)
+
+    def _page_through(self, feed: str, key: list[str], request: dict) -> Iterator[dict | None]:
+        """A request's tries, with ``None`` for a pause before each retry."""
+        previous, url_of = None, partial(self._url, feed, key, **request)
         for page_no in count():
-            page = {"page_no": page_no, "page_length": self.page_length}
+            page = request | {"page_no": page_no, "page_length": self.page_length}
             for attempt in count():
                 status, body = self.get(url_of(page_no=page_no), self.timeout_seconds)
                 # The service may echo the question, and with it the access key.
@@ -116,7 +133,7 @@ class LiveFeed:
                 records = _records_of(body) if status == 200 else None
                 if records is not None or status in _FINAL_REFUSALS or attempt >= self.retries:
                     break
-                time.sleep(self.retry_seconds)
+                yield None
             # A service that ignores the offset would repeat its first page for ever.
             if records is None or len(records) < self.page_length or records == previous:
                 return
