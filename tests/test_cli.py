@@ -15,6 +15,8 @@ from tests.builders import (
     sales_records,
 )
 from wattmill.cli import KEY_VARIABLE, main
+from wattmill.feeds import SALES
+from wattmill.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -83,3 +85,16 @@ def test_the_live_service_needs_a_key(spark, tmp_path, monkeypatch):
     urls = ["https://feed.invalid/generation", "https://feed.invalid/sales"]
     with pytest.raises(SystemExit, match=KEY_VARIABLE):
         main(["fetch", str(tmp_path), "--workflows", "north", "--live", *urls])
+
+
+def test_small_sales_months_are_fetched_and_ingested_together(spark, tmp_path):
+    pages = [
+        page(month, 0, sales_records(60, f"2025-0{month}"), 500, f"2025-0{month}-01", feed="sales")
+        for month in (1, 2, 3)
+    ]
+    root, recorded = str(tmp_path / "warehouse"), data_folder(tmp_path / "data", feed_pages=pages)
+    main(
+        ["fetch", root, "--recorded", recorded, "--workflows", "north", "--run-date", "2025-03-09"]
+    )
+    main(["ingest", root, "--strict"])
+    assert Warehouse(spark, root).stored(SALES).read().count() == 180

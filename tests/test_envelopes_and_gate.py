@@ -9,7 +9,7 @@ from wattmill.feeds import GENERATION, SALES
 from wattmill.jobs.quarantine import quarantine, quarantined, salvaged
 from wattmill.quality.audit import Rule, audit
 from wattmill.quality.file_checks import volumes
-from wattmill.quality.gate import Volume, judge_deliveries, judge_files
+from wattmill.quality.gate import Volume, checked_columns, judge_deliveries, judge_files
 from wattmill.sources.envelopes import describe_records, explode_records, normalize, with_records
 
 SOUND = '{"response": {"data": [{"period": "p"}]}}'
@@ -36,6 +36,10 @@ def test_no_document_vanishes(spark):
         SOUND + " and more",
         SOUND + "," + SOUND,
         SOUND + "]}",
+        SOUND + '],"x":[1',
+        SOUND + '],"closed":true} junk',
+        SOUND + ',{}],"x":[1',
+        SOUND + '],"documents":[' + SOUND,
         f"[{SOUND}]",
         SOUND.replace('"', "'"),
         SOUND.replace("response", "Response"),
@@ -63,6 +67,12 @@ def test_long_json_numbers_keep_their_digits_and_text_stays_as_it_is(spark):
     ]
 
 
+def test_a_number_keeps_its_text_whatever_else_the_document_holds(spark):
+    body = '{"id": "1", "response": {"data": [{"period": 2025.10}, {"period": 1E2}]}}'
+    described = describe_records(files(spark, [body, body.replace('"1"', '"1234567890123456"')]))
+    assert rows_of(described, "pos", "period_text") == [(0, "2025.10")] * 2 + [(1, "1E2")] * 2
+
+
 def test_a_long_number_is_found_at_the_end_of_a_large_document(spark):
     records = generation_records(20_000, value=1.5) + generation_records(1, value="last")
     records[0]["respondent-name"] = '"\\' * 100_000
@@ -108,7 +118,8 @@ def test_the_first_failing_check_is_the_verdict(spark, feed):
     contents, verdicts = zip(*GATE_CASES[feed.name])
     landed_files = files(spark, contents, feed.name)
     records = explode_records(with_records(landed_files), "file_id", outer=True)
-    for judged in judge_files(landed_files, feed), judge_deliveries(records, ["file_id"], feed):
+    rows = records.select("file_id", *checked_columns(feed, records["record"]))
+    for judged in judge_files(landed_files, feed), judge_deliveries(rows, ["file_id"], feed):
         found = rows_of(judged, "file_id", "verdict", "failed_field")
         assert found == [(number, *verdict) for number, verdict in enumerate(verdicts)]
 

@@ -20,10 +20,11 @@ from tests.builders import (
     page,
     rows_of,
     run,
+    sales_records,
 )
 from tests.stops import stop_while_writing
 from wattmill.feeds import GENERATION, SALES
-from wattmill.jobs.backfill import BACKFILL_LEDGER, backfill
+from wattmill.jobs.backfill import BACKFILL_LEDGER, audit_backfills, backfill
 from wattmill.jobs.fetch import (
     FETCH_LOG,
     fetch_for_runs,
@@ -31,6 +32,7 @@ from wattmill.jobs.fetch import (
     land_files,
     requests_of_runs,
 )
+from wattmill.jobs.sales_fetch import SALES_DELIVERIES, load_sales_fetch
 from wattmill.plans.fetching import backfill_missing_days, fetch_generation_feed
 from wattmill.sources.live import LiveFeed, http_get
 from wattmill.sources.pages import RecordedFeed
@@ -82,6 +84,44 @@ def test_a_complete_request_lands_as_one_document_and_a_failed_one_is_only_logge
     assert KEY not in str(log.collect())
 
 
+def test_landed_records_keep_their_text(spark, warehouse):
+    records = '{"a":7,"b":1.50,"c":"7","d":1E2,"e":[true,null,-0.0],"f":1234567890123456.10}'
+    body = f'{{"response":{{"data":[{records}]}}}}'
+    land_answers(warehouse, GENERATION, frame(spark, "feed_pages", [page(1, 0, body)]))
+    assert documents_in(warehouse.landing) == {"2025-03-01": body.encode()}
+
+
+def test_every_run_and_request_has_an_outcome(spark, warehouse):
+    runs = frame(spark, "workflow_runs", [run(1, "unreadable"), run(2, "2025-01-02T19:00")])
+    outcomes = fetch_for_runs(warehouse, RecordedFeed(frame(spark, "feed_pages", [])), runs)
+    expected = [(f.name, why) for f in (GENERATION, SALES) for why in ("bad_run_date", "no_answer")]
+    assert rows_of(outcomes, "feed", "outcome") == expected
+    assert rows_of(warehouse.table(FETCH_LOG).read(), "feed", "outcome") == expected
+
+
+def test_a_request_that_waits_for_its_retry_holds_up_no_other(spark):
+    asked = []
+
+    def get(url, _seconds):
+        asked.append(url)
+        return 503, str(len(asked))
+
+    requests = frame(spark, "feed_pages", [page(day, 0, None, 5, march(day)) for day in (1, 2)])
+    source = LiveFeed(URLS, KEY, retries=1, retry_seconds=0.01, connections=1, get=get)
+    turns = rows_of(source.tries(GENERATION, requests), "body", "page_id")
+    assert turns == [("1", 0), ("2", 0), ("3", 1), ("4", 1)]
+
+
+def test_a_stopped_sales_fetch_is_appended_once_and_rejected_records_are_kept(spark, warehouse):
+    pages = [page(1, 0, sales_records(), 500), page(2, 0, sales_records(3), 500, workflow="south")]
+    with stop_while_writing(SALES_DELIVERIES.name):
+        load_sales_fetch(warehouse, frame(spark, "feed_pages", pages), "march")
+    entries = load_sales_fetch(warehouse, frame(spark, "feed_pages", pages), "march")
+    assert rows_of(entries, "outcome", "inserted") == [("accepted", 100), ("bad_volume", 0)]
+    assert warehouse.stored(SALES).read().count() == 100
+    assert len(files_under(warehouse.archive)) == 2
+
+
 def test_the_days_to_fetch_are_a_parameter(spark, tmp_path):
     pages = [page(day, 0, RECORDS, data_date=march(day)) for day in (1, 2, 3, 4)]
     data_dir = data_folder(tmp_path, feed_pages=pages)
@@ -144,7 +184,7 @@ def test_the_live_source_pages_retries_and_gives_up(spark, warehouse):
         ("complete", 12),
     ]
     landed_sales = documents_in(f"{warehouse.landing}/sales")
-    assert json.loads(landed_sales["2025-01-01"]) == {"response": {"data": RECORDS}}
+    assert json.loads(landed_sales["undated"]) == {"response": {"data": RECORDS}}
     assert KEY not in repr(source)
 
 
@@ -213,6 +253,14 @@ def test_a_second_backfill_loads_nothing(catch_up, warehouse, tmp_path):
     assert files_under(tmp_path) == before
 
 
+def test_a_backfill_keeps_rejected_answers_and_is_audited_once(catch_up, warehouse):
+    catch_up()
+    assert sorted(documents_in(warehouse.archive)) == ["2025-03-01", "2025-03-02", "2025-03-03"]
+    report = rows_of(audit_backfills(warehouse), "run_date", "landed_records", "current_rows")
+    assert [row[1:] for row in report] == [(120, 120), (100, 150), (101, 150), (None, 150)]
+    assert audit_backfills(warehouse).isEmpty()
+
+
 @pytest.mark.parametrize("table", ["fuel_generation", "backfill_ledger"])
 def test_a_stopped_backfill_ends_with_a_true_ledger(catch_up, warehouse, table):
     with stop_while_writing(table):

@@ -13,12 +13,14 @@ from tests.builders import (
     generation_records,
     landed,
     rows_of,
+    run,
     sale,
     sales_records,
 )
 from tests.compare import assert_matches_sql
 from tests.stops import stop_after_writing, stop_while_writing
 from wattmill.feeds import GENERATION, SALES
+from wattmill.jobs.catch_up import RUN_OUTCOMES, catch_up
 from wattmill.jobs.fetch import land_files
 from wattmill.jobs.ingestion import FILE_LEDGER, RUN_REPORT, Ingestion, waiting_files
 from wattmill.sources.warehouse import Warehouse
@@ -138,3 +140,42 @@ def test_a_document_that_is_landed_again_is_a_new_file(spark, warehouse):
     assert land_and_load(FILES[4]) == [100, 200]
     Path(warehouse.landing, "generation", "copied by hand.json").write_text(FILES[1]["body"])
     assert land_and_load() == [150, 200]
+
+
+def test_empty_files_and_odd_names_reach_the_ledger(warehouse):
+    folder = Path(warehouse.landing, "generation", "by", "hand")
+    folder.mkdir(parents=True)
+    (folder / "_first.json").write_text(FILES[0]["body"])
+    (folder / "nothing.json").touch()
+    Ingestion(warehouse).load(waiting_files(warehouse))
+    assert [entry[1:3] for entry in ledger_of(warehouse)] == [
+        ("loaded", "accepted"),
+        ("rejected", "no_data"),
+    ]
+
+
+@pytest.mark.parametrize("table", ["fuel_generation_displaced", "fuel_generation", "file_ledger"])
+def test_a_late_file_takes_its_keys_back_even_if_stopped(spark, job, data_dir, table):
+    job.run(frame(spark, "landed_files", FILES[1:]))
+    with stop_after_writing(table):
+        job.run(frame(spark, "landed_files", FILES))
+    report = job.run(frame(spark, "landed_files", FILES))
+    counts = {"previous": 101, "attempted": 100, "inserted": 49, "current": 150}
+    assert load_counts(report, GENERATION.table) == counts
+    assert ledger_of(job.warehouse) == LEDGER
+    assert_matches_sql(job.warehouse.stored(GENERATION).read(), "ingest_generation_files", data_dir)
+
+
+def test_each_run_is_loaded_and_reported_once(spark, job):
+    runs = frame(spark, "workflow_runs", [run(1, "2025-03-02T19:00"), run(2, "2025-03-03T19:00")])
+    files = [FILES[0] | {"run_id": 1}, FILES[3] | {"run_id": 1}, FILES[4] | {"run_id": 2}]
+
+    def work_off(landed_files):
+        reports = catch_up(job, runs, frame(spark, "landed_files", landed_files))
+        return rows_of(reports, "run_id", "generation_inserted", "sales_previous", "sales_current")
+
+    with stop_while_writing(RUN_OUTCOMES.name):
+        work_off(files[:2])
+    assert work_off(files[:2]) == [(1, 99, 1, 101)]
+    assert work_off(files) == [(2, 0, 101, 201)]
+    assert work_off(files) == []

@@ -80,14 +80,15 @@ def test_the_first_delivery_wins_whatever_order_the_stream_brings(spark, warehou
     deliver_in_thirds(data_dir, table, TABLES[table], follow, kept.layout.name, check)
 
 
-def test_streamed_files_end_like_the_daily_job(spark, warehouse, data_dir):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_streamed_files_end_like_the_daily_job(spark, warehouse, data_dir, backwards):
     def check():
         assert_matches_sql(warehouse.stored(GENERATION).read(), "ingest_generation_files", data_dir)
         assert_matches_sql(warehouse.stored(SALES).read(), "ingest_sales_files", data_dir)
         ledger = warehouse.table(FILE_LEDGER).read().drop("records", "verdict", "failed_field")
         assert_matches_sql(ledger, "resume_ingestion_after_stop", data_dir)
 
-    files = sorted(TABLES["landed_files"], key=lambda file: file["file_id"])
+    files = sorted(TABLES["landed_files"], key=lambda file: file["file_id"], reverse=backwards)
     stream = stream_input(spark, data_dir, "landed_files")
     follow = partial(ingest_stream, Ingestion(warehouse), stream)
     deliver_in_thirds(data_dir, "landed_files", files, follow, "file_ledger", check)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wattmill.feeds import FEEDS, GENERATION, SALES
 from wattmill.jobs import explore, loads, marts, notices
-from wattmill.jobs.backfill import backfill
+from wattmill.jobs.backfill import audit_backfills, backfill
+from wattmill.jobs.catch_up import catch_up
 from wattmill.jobs.fetch import fetch_for_runs
 from wattmill.jobs.ingestion import Ingestion, waiting_files
 from wattmill.plans.catalog import named_queries
@@ -59,6 +60,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.run(files).orderBy("table_name", "section", "item")
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the landed files of a data folder's waiting runs by date, and report on each run."""
+    runs, files = read_input(spark, args.data, "workflow_runs"), read_landed_files(spark, args.data)
+    return catch_up(_ingestion(spark, args), runs, files).orderBy("run_day", "run_id")
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Ingest a data folder's landed files as a stream."""
     files = stream_input(spark, args.data, "landed_files", args.files_per_delivery)
@@ -86,9 +93,10 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fetch, judge and load the generation of the days that have no run."""
-    return backfill(
-        Warehouse(spark, args.warehouse),
+    """Fetch, archive, judge and load the generation of the days that have no run, and audit."""
+    warehouse = Warehouse(spark, args.warehouse)
+    backfill(
+        warehouse,
         _source(spark, args),
         read_optional_input(spark, args.data, "workflow_runs"),
         args.start,
@@ -97,6 +105,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
         args.retry_failed,
         Volume(args.fewest, args.most),
     )
+    return audit_backfills(warehouse)
 
 
 def _marts(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -241,6 +250,9 @@ def build_parser() -> ArgumentParser:
     _strict_option(added, "section = 'gate' AND status = 'failed'", "a file was rejected")
     added.add_argument("--data", help="take the files from this data folder's landed_files")
 
+    added = command("catch-up", _catch_up, *on_warehouse, _data_options, _ingestion_options)
+    _strict_option(added, "status = 'failed'", "a run failed")
+
     command("stream", _stream, _warehouse_options, _stream_options, _ingestion_options)
     added = command("follow", _follow, _warehouse_options, _stream_options)
     added.add_argument("summary", choices=SUMMARIES)

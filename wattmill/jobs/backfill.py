@@ -3,24 +3,42 @@
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.feeds import GENERATION
-from wattmill.jobs.loads import not_yet_stored
-from wattmill.operators.keys import first_per_key
-from wattmill.quality.gate import ACCEPTED, USUAL_VOLUME, Volume, judge_deliveries
+from wattmill.jobs.fetch import FETCH_FAILED, judge_fetch, land
+from wattmill.jobs.loads import first_of_new_keys
+from wattmill.operators.skew import lookup_join
+from wattmill.quality.audit import COUNTED_RULES
+from wattmill.quality.gate import ACCEPTED, USUAL_VOLUME, Volume, checked_columns
+from wattmill.quality.tallies import rows_column, tallies_after_each, tallies_by_origin
 from wattmill.reports.runs import days_without_run
 from wattmill.schemas import DATE, LONG, TEXT, schema
 from wattmill.scratch import materialized
-from wattmill.sources.pages import COMPLETE, REQUEST, PageSource, assemble
+from wattmill.sources.envelopes import record_count, with_records
+from wattmill.sources.landing import document_name, with_content
+from wattmill.sources.pages import REQUEST, PageSource, assemble
 from wattmill.sources.warehouse import ORIGIN, Layout, Warehouse, periods_in
 
+_DAY = schema(workflow=TEXT, run_date=DATE, data_date=DATE, outcome=TEXT, failed_field=TEXT)
+_LOAD_ORDER = ("data_date", "workflow")
+
+# The two counts of violations are among the day's own inserted rows.
 BACKFILL_LEDGER = Layout(
     "backfill_ledger",
+    schema(_DAY, attempted=LONG, inserted=LONG, negative_values=LONG, null_periods=LONG),
+)
+BACKFILL_REPORT = Layout(
+    "backfill_report",
     schema(
-        workflow=TEXT, run_date=DATE, data_date=DATE, outcome=TEXT, attempted=LONG, inserted=LONG
+        _DAY,
+        landed_records=LONG,
+        inserted=LONG,
+        current_rows=LONG,
+        **dict.fromkeys(COUNTED_RULES, LONG),
     ),
 )
 
@@ -34,12 +52,14 @@ def backfill(
     workflows: Sequence[str] | None = None,
     retry_failed: bool = False,
     volume: Volume = USUAL_VOLUME,
+    keep_answers: bool = True,
 ) -> DataFrame:
     """Load the generation that the missing runs from ``start`` to ``end`` should have loaded.
 
     ``workflows`` defaults to all in ``runs``. A day is tried once; ``retry_failed`` also takes the
     days whose runs or earlier backfills all failed. A key goes to the earliest day that brings it,
     then to the first workflow. Sales are left alone, as every run asks for all of their months.
+    With ``keep_answers`` each fetched day's document goes to the archive, also if it is rejected.
 
     Returns the new ledger entries. They are written after the rows and count the rows on disk, so
     they are true even if an earlier backfill stopped between the two.
@@ -54,27 +74,53 @@ def backfill(
     if plan.isEmpty():
         return ledger.read().limit(0)
 
-    fetched = assemble(source.tries(GENERATION, plan))
-    verdicts = materialized(judge_deliveries(fetched.records(), request, GENERATION, volume))
-    accepted = F.col("verdict") == ACCEPTED
-    records = fetched.only(verdicts.where(accepted)).records()
-    rows = materialized(records.select(*request, *GENERATION.columns(F.col("record"))))
-    first = first_per_key(rows, GENERATION.key, ["data_date", "workflow"])
-    new_rows = not_yet_stored(warehouse, GENERATION, first, periods_in(rows))
+    fetched = assemble(source.tries(GENERATION, plan), partial(checked_columns, GENERATION))
+    if keep_answers:
+        land(warehouse, GENERATION, fetched, warehouse.archive)
+    outcomes = materialized(judge_fetch(fetched, GENERATION, volume))
+    accepted = F.col("outcome") == ACCEPTED
+    rows = lookup_join(fetched.rows(), outcomes.where(accepted), request, "left_semi")
+    rows = rows.drop("pos", "traits")
+    new_rows = first_of_new_keys(warehouse, GENERATION, rows, _LOAD_ORDER, periods_in(rows))
     table.append(new_rows.withColumn(ORIGIN, origin), label)
 
-    without_records = F.when(F.col("outcome") == COMPLETE, "no_data").otherwise("fetch_failed")
+    unrecorded = {name for name in table.labels() if name.startswith("backfill-")}
+    added = table.written(*unrecorded.difference(ledger.labels()))
     entries = (
-        plan.join(fetched.requests().drop("records"), request, "left")
-        .join(verdicts, request, "left")
-        .join(table.written("backfill-*").groupBy(ORIGIN).count(), origin == F.col(ORIGIN), "left")
-        .select(
-            *request,
-            "run_date",
-            F.coalesce("verdict", without_records).alias("outcome"),
-            F.when(accepted, F.col("records")).otherwise(0).alias("attempted"),
-            F.when(accepted, F.coalesce("count", F.lit(0))).otherwise(0).alias("inserted"),
-        )
+        plan.join(outcomes, request, "left")
+        .join(tallies_by_origin(added, GENERATION), accepted & (origin == F.col(ORIGIN)), "left")
+        .withColumn("attempted", F.when(accepted, F.col("records")))
+        .withColumnRenamed(rows_column(GENERATION), "inserted")
+        .fillna({"outcome": FETCH_FAILED})
+        .fillna(0)
     )
-    ledger.append(entries, label)
+    ledger.append(entries.drop(ORIGIN), label)
     return ledger.written(label).drop(ORIGIN)
+
+
+def audit_backfills(warehouse: Warehouse) -> DataFrame:
+    """Write and return a report for each backfilled day that has none yet.
+
+    It has the records read back from the day's archived document, the size of the generation table
+    after that day, and for an accepted day the violations in the whole tables at that point.
+    """
+    ledger, reports = warehouse.table(BACKFILL_LEDGER), warehouse.table(BACKFILL_REPORT)
+    labels, reported = ledger.labels(), reports.labels()
+    waiting = labels[labels.index(reported[-1]) + 1 :] if reported else labels
+    if not waiting:
+        return reports.read().limit(0)
+
+    days = ledger.written(*waiting).withColumn("feed", F.lit(GENERATION.name))
+    fetched = days.where(F.col("outcome") != FETCH_FAILED)
+    documents = with_content(
+        fetched.select(*REQUEST, "outcome", document_name()).distinct(), warehouse.archive
+    )
+    parsed = with_records(documents.dropna().withColumn("body", F.col("content").cast("string")))
+    landed = parsed.select(*REQUEST, "outcome", record_count().alias("landed_records"))
+
+    size = rows_column(GENERATION)
+    steps = days.join(landed, [*REQUEST, "outcome"], "left").withColumn(size, F.col("inserted"))
+    audited = {name: F.when(F.col("outcome") == ACCEPTED, F.col(name)) for name in COUNTED_RULES}
+    report = tallies_after_each(warehouse, steps, [*_LOAD_ORDER, "inserted"]).withColumns(audited)
+    reports.append(report.withColumnRenamed(size, "current_rows").drop(ORIGIN), waiting[-1])
+    return reports.written(waiting[-1]).drop(ORIGIN)

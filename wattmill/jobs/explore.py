@@ -6,12 +6,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from wattmill.feeds import FEEDS, GENERATION, SALES
-from wattmill.jobs.backfill import BACKFILL_LEDGER
+from wattmill.jobs.backfill import BACKFILL_LEDGER, BACKFILL_REPORT
+from wattmill.jobs.catch_up import RUN_OUTCOMES
 from wattmill.jobs.fetch import FETCH_LOG
 from wattmill.jobs.ingestion import FILE_LEDGER, RUN_REPORT
 from wattmill.jobs.loads import LOAD_LOG, REVISION_HISTORY
 from wattmill.jobs.marts import MARTS, TEST_FAILURES, staging_view
 from wattmill.jobs.notices import FAILURE_ALERTS, SUCCESS_NOTICES
+from wattmill.jobs.sales_fetch import SALES_DELIVERIES
 from wattmill.reports.dashboard import DEFAULTS, Selection, all_panels
 from wattmill.sources.warehouse import Warehouse
 from wattmill.streaming.summaries import SUMMARIES
@@ -22,8 +24,11 @@ _DERIVED = (
     FETCH_LOG,
     FILE_LEDGER,
     BACKFILL_LEDGER,
+    BACKFILL_REPORT,
+    SALES_DELIVERIES,
     LOAD_LOG,
     RUN_REPORT,
+    RUN_OUTCOMES,
     REVISION_HISTORY,
     FAILURE_ALERTS,
     SUCCESS_NOTICES,

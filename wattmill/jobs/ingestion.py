@@ -5,14 +5,16 @@ A load is a sequence of writes under one label:
 1. ``intake`` gets each new file's verdict and, if it is accepted, its typed rows. This is the only
    time that the JSON is parsed, and it fixes which files belong to the load.
 2. The generation table gets the first record of each new key; the sales table gets every record.
+   A file that comes after one with a higher id also takes its keys back from that one.
 3. ``file_ledger`` gets each file's status, its reason if rejected, and the rows it really added.
 4. ``run_report`` gets the verdict counts, the row counts and the audit.
 
 A restart finds the last label in ``intake`` and makes the writes that are still missing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,22 +22,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from wattmill.feeds import FEEDS, Feed, by_feed, is_feed
-from wattmill.jobs.loads import not_yet_stored
+from wattmill.jobs.loads import first_of_new_keys, replace_rows
 from wattmill.operators.keys import first_per_key
 from wattmill.operators.ordered import numbered
 from wattmill.quality import audit
 from wattmill.quality.gate import ACCEPTED, USUAL_VOLUME, Volume, file_ruling
+from wattmill.quality.tallies import current_tallies, rows_column
 from wattmill.schemas import INT, LONG, TEXT, schema
 from wattmill.scratch import materialized
 from wattmill.session import run_together
 from wattmill.sources.envelopes import record_count, with_records
-from wattmill.sources.landing import read_documents
-from wattmill.sources.warehouse import ORIGIN, Layout, Warehouse, periods_in
+from wattmill.sources.landing import list_documents, with_content
+from wattmill.sources.warehouse import ORIGIN, Layout, Table, Warehouse, months_of, periods_in
 
 _VERDICTS = schema(file_id=LONG, feed=TEXT, records=LONG, verdict=TEXT, failed_field=TEXT)
 
 # One row per record of an accepted file, and one with a null pos for a rejected file.
-INTAKE = Layout("intake", schema(_VERDICTS, pos=INT, **{feed.table: feed.schema for feed in FEEDS}))
+INTAKE = Layout(
+    "intake", schema(_VERDICTS, turn=LONG, pos=INT, **{feed.table: feed.schema for feed in FEEDS})
+)
 FILE_LEDGER = Layout("file_ledger", schema(_VERDICTS, status=TEXT, attempted=LONG, inserted=LONG))
 LANDING_INDEX = Layout("landing_index", schema(file_id=LONG, name=TEXT, landed_at=TimestampType()))
 RUN_REPORT = Layout(
@@ -51,6 +56,9 @@ _FIRST_LANDED_ID = 2**62
 class Ingestion:
     """Loads landed files (``file_id``, ``feed``, ``body``) of ``feeds`` into a warehouse.
 
+    A key goes to the lowest ``file_id`` that brings it, in whatever order the files come. Files may
+    instead have a ``turn``; then the lowest turn of a load wins, and stored keys stay as they are.
+
     The sales feed sends its history again every day. With ``skip_resent_sales`` only its new keys
     are loaded, as for generation, so that the re-sends do not inflate totals.
     """
@@ -89,14 +97,16 @@ class Ingestion:
         """Add a load's accepted rows to one feed's table, unless that is done."""
         intake = self.warehouse.table(INTAKE).written(label)
         records = intake.where(is_feed([feed]) & (F.col("verdict") == ACCEPTED))
-        rows = records.select("file_id", f"{feed.table}.*")
+        rows = records.select("turn", "file_id", f"{feed.table}.*")
         if feed.keyed or self.skip_resent_sales:
-            first = first_per_key(rows, feed.key, ["file_id"])
-            rows = not_yet_stored(self.warehouse, feed, first, periods_in(rows))
+            days = periods_in(rows)
+            if self._comes_late(feed, rows):
+                self._take_back_keys(label, feed, rows, days)
+            rows = first_of_new_keys(self.warehouse, feed, rows, ["turn", "file_id"], days)
         self.warehouse.stored(feed).append(rows.withColumnRenamed("file_id", ORIGIN), label)
 
     def report(self) -> DataFrame:
-        """Audit both tables and report on the loads since the last report.
+        """Audit both tables from their new rows, and report on the loads since the last report.
 
         Without such loads the report is returned but not written, so an idle run changes nothing.
         """
@@ -111,7 +121,7 @@ class Ingestion:
 
     def _unfinished(self) -> str | None:
         begun = self.warehouse.table(INTAKE).labels()
-        if begun and begun[-1] not in self.warehouse.table(FILE_LEDGER).labels():
+        if begun and not self.warehouse.table(FILE_LEDGER).has_label(begun[-1]):
             return begun[-1]
         return None
 
@@ -140,49 +150,94 @@ class Ingestion:
 
         ruling = by_feed(partial(file_ruling, volume=self.volume), self.feeds)
         entries = F.when(F.col("ruling.verdict") == ACCEPTED, F.transform("data", entry))
+        turn = F.col("turn") if "turn" in files.columns else F.lit(None)
         return (
             with_records(files)
-            .withColumn("ruling", ruling)
-            .select("file_id", "feed", record_count(), "ruling.*", entries.alias("entries"))
-            .select(*_VERDICTS.names, F.inline_outer("entries"))
+            .withColumns({"ruling": ruling, "turn": turn.cast("bigint")})
+            .select("file_id", "feed", "turn", record_count(), "ruling.*", entries.alias("entries"))
+            .select(*_VERDICTS.names, "turn", F.inline_outer("entries"))
+        )
+
+    def _comes_late(self, feed: Feed, rows: DataFrame) -> bool:
+        """Whether an earlier load had a file with a higher id than one of these rows."""
+        ledger = self.warehouse.table(FILE_LEDGER)
+        if not ledger.version():
+            return False
+        (lowest,) = rows.where(F.col("turn").isNull()).agg(F.min("file_id")).first()
+        higher = _yields_to(F.col("file_id"), F.lit(lowest))
+        return not ledger.read().where(is_feed([feed]) & higher).isEmpty()
+
+    def _take_back_keys(
+        self, label: str, feed: Feed, rows: DataFrame, days: Mapping[date, int]
+    ) -> None:
+        table, displaced = self.warehouse.stored(feed), displaced_rows(self.warehouse, feed)
+        key, first = list(feed.key), first_per_key(rows, feed.key, ["file_id"])
+        losers = (
+            table.read_matching(rows, key, days, origins=True)
+            .join(first.select(*key, F.col("file_id").alias("taken_by")), key)
+            .withColumn("file_id", F.col(ORIGIN).try_cast("bigint"))
+            .where(_yields_to(F.col("file_id"), F.col("taken_by")))
         )
+        displaced.append(losers, label)
+        lost = displaced.written(label)
+        winners = first.join(lost, key, "semi").withColumn(ORIGIN, F.col("file_id").cast("string"))
+        replace_rows(table, winners, key, months_of(periods_in(lost)), f"{label}-taken-back")
 
     def _finish(self, label: str, feeds: Sequence[Feed]) -> None:
         run_together(self.warehouse.spark, *[partial(self.write_rows, label, f) for f in feeds])
-        file_id = F.col(ORIGIN).cast("bigint").alias("file_id")
-        written = (self.warehouse.stored(feed).written(label).select(file_id) for feed in feeds)
-        inserted = reduce(DataFrame.union, written).groupBy("file_id").count()
+        ledger, file_id = self.warehouse.table(FILE_LEDGER), F.col(ORIGIN).cast("bigint")
+        added = [self.warehouse.stored(f).written(label).select(file_id, F.lit(1)) for f in feeds]
+        moved = [
+            table.written(label).selectExpr("stack(2, taken_by, 1, file_id, -1)")
+            for table in (displaced_rows(self.warehouse, feed) for feed in feeds)
+            if table.has_label(label)
+        ]
+        changes = reduce(DataFrame.union, added + moved).toDF("file_id", "rows")
         accepted = F.col("verdict") == ACCEPTED
         entries = (
             self.warehouse.table(INTAKE)
             .written(label)
             .where(F.col("pos").isNull() | (F.col("pos") == 0))
-            .join(inserted, "file_id", "left")
             .select(
                 *_VERDICTS.names,
                 F.when(accepted, "loaded").otherwise("rejected").alias("status"),
                 F.when(accepted, F.col("records")).otherwise(0).alias("attempted"),
-                F.coalesce("count", F.lit(0)).alias("inserted"),
+                F.lit(0).alias("inserted"),
             )
         )
-        self.warehouse.table(FILE_LEDGER).append(entries, label)
+        if moved:
+            earlier = ledger.read().withColumn(ORIGIN, F.lit("earlier load"))
+            entries = entries.unionByName(earlier, allowMissingColumns=True)
+        gains = changes.groupBy("file_id").agg(F.sum("rows").alias("gain"))
+        counted = entries.join(gains, "file_id", "left").withColumn(
+            "inserted", F.col("inserted") + F.coalesce("gain", F.lit(0))
+        )
+        (ledger.replace if moved else ledger.append)(counted, label)
+
+
+def displaced_rows(warehouse: Warehouse, feed: Feed) -> Table:
+    """The table of the rows that their ``file_id`` had to give up to the file ``taken_by``."""
+    columns = schema(feed.schema, file_id=LONG, taken_by=LONG)
+    return warehouse.table(Layout(f"{feed.table}_displaced", columns))
+
+
+def _yields_to(holder: Column, claimant: Column) -> Column:
+    """Whether one file must give a key to another. The landing folder's ids say nothing of age."""
+    return (holder > claimant) & (holder < _FIRST_LANDED_ID)
 
 
 def waiting_files(warehouse: Warehouse) -> DataFrame:
     """The documents in the warehouse's landing folder that are not in the ledger, as landed files.
 
-    Any JSON file below a feed's folder counts, whoever put it there. ``landing_index`` gives each a
-    ``file_id`` above all earlier ones, in the order of their file names, which puts the oldest day
-    first. A document that is landed again in the same place is a new file.
+    Any JSON file below a feed's folder counts, even an empty one, whoever put it there.
+    ``landing_index`` gives each a ``file_id`` above all earlier ones, in the order of their file
+    names, which puts the oldest day first. A document that is landed again is a new file.
     """
     index, ledger = warehouse.table(LANDING_INDEX), warehouse.table(FILE_LEDGER).read()
     place = ["name", "landed_at"]
-    documents = (
-        read_documents(warehouse.spark, warehouse.landing)
-        .withColumn("feed", F.substring_index("name", "/", 1))
-        .where(is_feed())
-    )
-    present = materialized(documents.select(place))
+    feed = F.substring_index("name", "/", 1)
+    documents = list_documents(warehouse.spark, warehouse.landing).withColumn("feed", feed)
+    present = materialized(documents.where(is_feed()))
     (last_id,) = index.read().agg(F.max("file_id")).first()
     unseen = present.join(index.read(), place, "left_anti")
     in_order = numbered(unseen, [F.substring_index("name", "/", -1), "name"])
@@ -190,51 +245,48 @@ def waiting_files(warehouse: Warehouse) -> DataFrame:
     index.append(in_order.withColumn("file_id", F.col("row_no") + first_id))
 
     unloaded = index.read().join(ledger, "file_id", "left_anti")
-    waiting = materialized(unloaded.join(present, place, "left_semi"))
-    (since,) = waiting.agg(F.min(F.unix_micros("landed_at"))).first()
-    return (
-        documents.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since).cast("bigint")))
-        .join(waiting, place)
-        .select("file_id", "feed", F.col("content").cast("string").alias("body"))
-    )
+    waiting = with_content(materialized(unloaded.join(present, place)), warehouse.landing)
+    return waiting.select("file_id", "feed", F.col("content").cast("string").alias("body"))
 
 
 def _report(warehouse: Warehouse, labels: Sequence[str]) -> DataFrame:
-    """Sum the lines that each ledger entry and each table's audit contribute to the report."""
+    """Sum the lines that each file, each displaced row and each table contribute to the report."""
 
     def line(
-        section: str, item: Column | str, actual: Column, status: Column | None = None
+        section: str, item: Column | str, actual: Column | int, status: Column | None = None
     ) -> Column:
         return F.struct(
             F.lit(section).alias("section"),
             "table_name",
             F.lit(item).alias("item"),
             F.lit(status).cast("string").alias("status"),
-            actual.cast("bigint").alias("actual"),
+            F.lit(actual).cast("bigint").alias("actual"),
         )
 
-    verdict, inserted, size = F.col("verdict"), F.col("inserted"), F.col("table_rows")
-    entries = warehouse.table(FILE_LEDGER).written(*labels)
-    of_files = F.array(
-        line("gate", verdict, F.lit(1), audit.status(verdict == ACCEPTED)),
-        line("load", "previous", -inserted),
-        line("load", "attempted", F.col("attempted")),
-        line("load", "inserted", inserted),
-    )
-    of_tables = F.concat(
-        F.array(
-            line("load", "previous", size),
-            line("load", "attempted", F.lit(0)),
-            line("load", "inserted", F.lit(0)),
-            line("load", "current", size),
-        ),
-        F.transform("findings", lambda f: line("audit", f["check_name"], f["actual"], f["status"])),
-    )
-    tables = audit.examine({feed.table: warehouse.stored(feed).read() for feed in FEEDS})
-    return (
-        entries.withColumn("table_name", by_feed(lambda feed: F.lit(feed.table)))
-        .select(F.inline(of_files))
-        .union(tables.select(F.inline(of_tables)))
-        .groupBy("section", "table_name", "item", "status")
-        .agg(F.sum("actual").alias("actual"))
-    )
+    def lines(rows: DataFrame, table_name: Column | str, *each: Column) -> DataFrame:
+        return rows.withColumn("table_name", F.lit(table_name)).select(F.inline(F.array(*each)))
+
+    verdict, inserted, tallies = F.col("verdict"), F.col("inserted"), current_tallies(warehouse)
+    parts = [
+        lines(
+            warehouse.table(FILE_LEDGER).written(*labels).where(F.col(ORIGIN).isNull()),
+            by_feed(lambda feed: F.lit(feed.table)),
+            line("gate", verdict, 1, audit.status(verdict == ACCEPTED)),
+            line("load", "previous", -inserted),
+            line("load", "attempted", F.col("attempted")),
+            line("load", "inserted", inserted),
+        )
+    ]
+    for feed in FEEDS:
+        size = tallies[rows_column(feed)]
+        counts = {"previous": size, "attempted": 0, "inserted": 0, "current": size}
+        of_table = [line("load", item, actual) for item, actual in counts.items()]
+        for name, rule in audit.COUNTED_RULES.items():
+            if rule.table == feed.table:
+                status = audit.status(F.lit(tallies[name] == rule.expected))
+                of_table.append(line("audit", rule.name, tallies[name], status))
+        not_new = line("load", "previous", 1), line("load", "inserted", -1)
+        parts.append(lines(warehouse.spark.range(1, numPartitions=1), feed.table, *of_table))
+        parts.append(lines(displaced_rows(warehouse, feed).written(*labels), feed.table, *not_new))
+    summed = reduce(DataFrame.union, parts).groupBy("section", "table_name", "item", "status")
+    return summed.agg(F.sum("actual").alias("actual"))

@@ -1,23 +1,25 @@
 """Loading typed rows into the stored tables: append, insert if absent, and merge.
 
-Only the months that the arriving rows are dated in are read, and only a merge rewrites them.
+Only the months that the arriving rows are dated in are read. Only a merge rewrites any, and
+only those in which it changes a row.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattmill.feeds import GENERATION, SALES, Feed
+from wattmill.functions.dates import is_one_of, month_of
 from wattmill.operators.keys import absent_from, first_per_key, has_key, latest_per_key
 from wattmill.operators.ordered import versions
 from wattmill.operators.skew import lookup_join, with_group_value
 from wattmill.schemas import AMOUNT, DATE, DELIVERY, DELIVERY_ORDER, INT, LONG, MOMENT, TEXT, schema
 from wattmill.scratch import checkpointed, materialized
 from wattmill.session import run_together
-from wattmill.sources.warehouse import ORIGIN, Layout, Table, Warehouse, months_of
+from wattmill.sources.warehouse import ORIGIN, Layout, Table, Warehouse, months_of, periods_in
 
 LOAD_LOG = Layout(
     "load_log", schema(table_name=TEXT, load=TEXT, attempted=LONG, refused=LONG, inserted=LONG)
@@ -42,12 +44,27 @@ def refused_rows(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(Layout(f"{feed.table}_refused", schema(DELIVERY, feed.schema)))
 
 
-def not_yet_stored(
-    warehouse: Warehouse, feed: Feed, rows: DataFrame, days: Collection[date]
+def first_of_new_keys(
+    warehouse: Warehouse,
+    feed: Feed,
+    rows: DataFrame,
+    order: Sequence[str],
+    days: Mapping[date, int],
 ) -> DataFrame:
-    """Those of ``rows``, all dated on ``days``, whose key the feed's table lacks."""
-    stored = warehouse.stored(feed).read_covering(days).select(*feed.key)
-    return absent_from(stored if feed.keyed else stored.distinct(), rows, feed.key)
+    """The first row by ``order`` of each key that the table lacks; ``days`` counts ``rows``."""
+    stored = warehouse.stored(feed).read_matching(rows, feed.key, days).select(*feed.key)
+    first = first_per_key(rows, feed.key, order)
+    return absent_from(stored if feed.keyed else stored.distinct(), first, feed.key)
+
+
+def replace_rows(
+    table: Table, rows: DataFrame, key: Sequence[str], months: Collection[date], label: str = ""
+) -> None:
+    """Rewrite ``months`` with those of ``rows`` that lie in them, in place of their keys' rows."""
+    if months:
+        rows = rows.where(is_one_of(month_of(), months))
+        kept = lookup_join(table.read(months, origins=True), rows.select(*key), key, "left_anti")
+        table.replace_months(kept.unionByName(rows, allowMissingColumns=True), label)
 
 
 def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -72,9 +89,9 @@ def insert_if_absent(warehouse: Warehouse, feed: Feed, arrivals: DataFrame) -> N
     logged = [label for label in warehouse.table(LOAD_LOG).labels() if label.startswith(feed.name)]
     table, load = warehouse.stored(feed), f"insert-{len(logged) + 1}"
 
-    def insert(rows: DataFrame, days: Collection[date]) -> None:
-        first = first_per_key(rows, feed.key, DELIVERY_ORDER)
-        table.append(not_yet_stored(warehouse, feed, first, days), _new_label(load))
+    def insert(rows: DataFrame, days: Mapping[date, int]) -> None:
+        new_rows = first_of_new_keys(warehouse, feed, rows, DELIVERY_ORDER, days)
+        table.append(new_rows, _new_label(load))
 
     extent = _load_keyed(warehouse, feed, arrivals, insert)
     _log_load(warehouse, feed, load, table.written(f"{load}-*"), extent)
@@ -86,34 +103,15 @@ def merge_generation(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     Returns the table as written, with each row's ``change_kind``: ``inserted``, ``updated`` or
     ``unchanged``.
     """
-    table, key, label = warehouse.stored(GENERATION), GENERATION.key, _new_label("merge")
-    details = F.struct(*[name for name in GENERATION.schema.names if name not in key])
-    old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
-
-    def merge(rows: DataFrame, days: Collection[date]) -> None:
-        latest = latest_per_key(rows, key, DELIVERY_ORDER).select(*key, details.alias("new"))
-        stored = table.read(months_of(days)).select(*key, details.alias("old"))
-        merged = stored.join(latest, list(key), "full").select(
-            *key, F.coalesce(new, old).alias("row"), change.alias(ORIGIN)
-        )
-        table.replace_months(merged.select(*key, "row.*", ORIGIN), label)
-
-    extent = _load_keyed(warehouse, GENERATION, arrivals, merge)
-    untouched = table.read(skip=months_of(extent.days)).withColumn(ORIGIN, F.lit("unchanged"))
-    return table.written(label).unionByName(untouched).withColumnRenamed(ORIGIN, "change_kind")
+    label = _merge(warehouse, GENERATION, arrivals)
+    kind = F.when(F.col(ORIGIN).endswith(label), F.substring_index(ORIGIN, " ", 1))
+    merged = warehouse.stored(GENERATION).read(origins=True)
+    return merged.withColumn("change_kind", kind.otherwise("unchanged")).drop(ORIGIN)
 
 
 def merge_sales(warehouse: Warehouse, arrivals: DataFrame) -> None:
     """Let each key's latest arrival replace all stored rows with that key, however many."""
-    table = warehouse.stored(SALES)
-
-    def merge(rows: DataFrame, days: Collection[date]) -> None:
-        latest = materialized(latest_per_key(rows, SALES.key, DELIVERY_ORDER).to(SALES.schema))
-        kept = lookup_join(table.read(months_of(days)), latest, SALES.key, "left_anti")
-        table.replace_months(kept.unionByName(latest))
-
-    _load_keyed(warehouse, SALES, arrivals, merge)
+    _merge(warehouse, SALES, arrivals)
 
 
 def compact_sales(warehouse: Warehouse) -> DataFrame:
@@ -141,25 +139,54 @@ def _new_label(kind: str) -> str:
     return f"{kind}-{uuid.uuid4().hex}"
 
 
+def _merge(warehouse: Warehouse, feed: Feed, arrivals: DataFrame) -> str:
+    """Rewrite the months in which a stored row changes, and append the new keys of the others.
+
+    Returns a label. The origin of each changed row is ``inserted`` or ``updated``, then this label.
+    """
+    table, key, label = warehouse.stored(feed), list(feed.key), _new_label("merge")
+    details = F.struct(*[name for name in feed.schema.names if name not in key])
+    is_new = F.col("copies").isNull()
+
+    def merge(rows: DataFrame, days: Mapping[date, int]) -> None:
+        stored = table.read_matching(rows, key, days)
+        if feed.keyed:
+            held = stored.select(*key, F.lit(1).alias("copies"), details.alias("old"))
+        else:
+            held = stored.groupBy(key).agg(
+                F.count("*").alias("copies"), F.min(details).alias("old")
+            )
+        changes = materialized(
+            latest_per_key(rows, key, DELIVERY_ORDER)
+            .join(held.hint("merge"), key, "left")
+            .where(is_new | (F.col("copies") > 1) | (F.col("old") != details))
+            .withColumn(ORIGIN, F.when(is_new, f"inserted {label}").otherwise(f"updated {label}"))
+            .select(*feed.schema.names, ORIGIN)
+        )
+        revised = months_of(periods_in(changes.where(F.col(ORIGIN).startswith("updated"))))
+        replace_rows(table, changes, key, revised)
+        table.append(changes.where(~is_one_of(month_of(), revised)))
+
+    _load_keyed(warehouse, feed, arrivals, merge)
+    return label
+
+
 def _load_keyed(
     warehouse: Warehouse,
     feed: Feed,
     arrivals: DataFrame,
-    load: Callable[[DataFrame, Collection[date]], None],
+    load: Callable[[DataFrame, Mapping[date, int]], None],
 ) -> Row:
     """Set aside the arrivals with a null in their key; pass the rest and their dates to ``load``.
 
-    Returns the ``attempted`` and ``refused`` counts and the ``days``.
+    Returns the ``attempted`` and ``refused`` counts.
     """
     usable = has_key(feed.key)
 
     def load_usable() -> Row:
-        extent = arrivals.agg(
-            F.count("*").alias("attempted"),
-            F.count_if(~usable).alias("refused"),
-            F.collect_set(F.when(usable, F.col("period"))).alias("days"),
-        ).first()
-        load(arrivals.where(usable).select(*DELIVERY_ORDER, *feed.schema.names), extent.days)
+        days = dict(arrivals.groupBy(F.when(usable, F.col("period"))).count().collect())
+        extent = Row(attempted=sum(days.values()), refused=days.pop(None, 0))
+        load(arrivals.where(usable).select(*DELIVERY_ORDER, *feed.schema.names), days)
         return extent
 
     def set_aside() -> None:

@@ -19,7 +19,8 @@ def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _small_rows(rows: DataFrame) -> int:
+def small_rows(rows: DataFrame) -> int:
+    """How many rows any task can surely take, by the session's setting."""
     return int(rows.sparkSession.conf.get(SMALL_ROWS_SETTING, str(_DEFAULT_SMALL_ROWS)))
 
 
@@ -47,7 +48,7 @@ def split_hot(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFra
     tasks = _tasks(rows)
     bucket = F.pmod(F.xxhash64(*group), F.lit(tasks * _BUCKETS_PER_TASK))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(_small_rows(rows), sum(sizes.values()) / tasks / 4)
+    limit = max(small_rows(rows), sum(sizes.values()) / tasks / 4)
     hot = [number for number, size in sizes.items() if size > limit]
     if not hot:
         return rows, None
@@ -58,7 +59,7 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Broadcast a stored lookup table if a count shows it to be small; otherwise salt the join."""
-    most = _small_rows(rows)
+    most = small_rows(rows)
     if lookup.limit(most + 1).count() <= most:
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, how)

@@ -35,14 +35,36 @@ SELECT workflow, data_date, pos, {SALES_COLUMNS}
 FROM fetched WHERE feed = 'sales' AND data_date >= DATE '2025-01-01'
 """
 
+# A further expression for each workflow's sales months together; null data if any of them failed.
+_SALES_FETCHES = """
+sales_fetches AS (
+    SELECT feed, workflow, count(*) AS months,
+           if(bool_and(data IS NOT NULL), flatten(list(data ORDER BY data_date)), NULL) AS data
+    FROM (SELECT DISTINCT feed, workflow, data_date FROM answers)
+    LEFT JOIN complete USING (feed, workflow, data_date)
+    WHERE feed = 'sales' AND data_date >= DATE '2025-01-01' GROUP BY feed, workflow)"""
+
 FETCH_AND_INGEST_FEEDS = f"""
-WITH {FETCHED},
+WITH {FETCHED}, {_SALES_FETCHES},
 files AS (
-    SELECT row_number() OVER (ORDER BY data_date, feed, workflow) AS file_id, * FROM complete
-    WHERE feed = 'generation' OR (feed = 'sales' AND data_date >= DATE '2025-01-01')),
+    SELECT row_number() OVER (ORDER BY data_date, sha256(workflow)) AS file_id, *
+    FROM (FROM complete WHERE feed = 'generation'
+          UNION ALL BY NAME FROM sales_fetches WHERE data IS NOT NULL)),
 {CHECKS}, {NEW_ROWS}, {RUN_REPORT}
 """
 
+INGEST_WHOLE_SALES_FETCH = f"""
+WITH {FETCHED}, {_SALES_FETCHES},
+files AS (SELECT row_number() OVER (ORDER BY workflow) AS file_id, * FROM sales_fetches),
+{CHECKS}, {NEW_ROWS}
+SELECT workflow, months, if(data IS NULL, 'fetch_failed', verdict) AS outcome,
+       failed_field, records,
+       (SELECT count(*) FROM new_sales WHERE file_id = files.file_id) AS inserted,
+       (SELECT sum(sales) FROM new_sales WHERE file_id = files.file_id)::DECIMAL(28, 6)
+           AS inserted_sales
+FROM files JOIN verdicts USING (file_id)
+"""
+
 LAND_RAW_FILES = """
 SELECT file_id, workflow, feed, data_date, count(*) OVER place - 1 AS replaced,
        strlen(body) AS body_bytes, sha256(body) AS body_sha256
@@ -52,16 +74,36 @@ WINDOW place AS (PARTITION BY workflow, feed, data_date)
 QUALIFY file_id = max(file_id) OVER place
 """
 
-BACKFILL_MISSING_DAYS = f"""
+_WITH_BACKFILLED_DAYS = f"""
 WITH {FETCHED},
 files AS (
     SELECT row_number() OVER (ORDER BY run_date, workflow) AS file_id, *
     FROM (SELECT *, 'generation' AS feed FROM ({MISSING_RUN_DATES}))
     LEFT JOIN complete USING (feed, workflow, data_date)),
 {CHECKS},
-{NEW_ROWS}
+{NEW_ROWS}"""
+
+BACKFILL_MISSING_DAYS = f"""{_WITH_BACKFILLED_DAYS}
 SELECT workflow, run_date, data_date, if(data IS NULL, 'fetch_failed', verdict) AS outcome,
        if(verdict = 'accepted', records, 0) AS attempted,
        (SELECT count(*) FROM new_generation WHERE file_id = files.file_id) AS inserted
 FROM files JOIN verdicts USING (file_id)
 """
+
+BACKFILL_LAND_AND_AUDIT = f"""{_WITH_BACKFILLED_DAYS},
+added AS (
+    SELECT file_id, count(*) AS size, count_if(value < 0) AS negative
+    FROM new_generation GROUP BY file_id)
+SELECT workflow, run_date, data_date, if(data IS NULL, 'fetch_failed', verdict) AS outcome,
+       failed_field, len(data) AS landed_records, coalesce(size, 0) AS inserted,
+       (SELECT count(*) FROM fuel_generation) + coalesce(sum(size) OVER so_far, 0)::BIGINT
+           AS current_rows,
+       if(verdict = 'accepted', (SELECT count(*) FROM fuel_generation WHERE value < 0)
+          + coalesce(sum(negative) OVER so_far, 0)::BIGINT, NULL) AS negative_values,
+       if(verdict = 'accepted', (SELECT count(*) FROM fuel_generation WHERE period IS NULL), NULL)
+           AS null_periods,
+       if(verdict = 'accepted', (SELECT count(*) FROM retail_sales WHERE state_id IS NULL), NULL)
+           AS null_state_ids
+FROM files JOIN verdicts USING (file_id) LEFT JOIN added USING (file_id)
+WINDOW so_far AS (ORDER BY file_id)
+"""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.feeds import FEEDS, GENERATION, SALES, Feed
+from wattmill.jobs.catch_up import FILE_COLUMNS, catch_up
 from wattmill.jobs.ingestion import FILE_LEDGER, Ingestion
 from wattmill.quality.audit import audit
-from wattmill.sources.inputs import read_landed_files
+from wattmill.sources.inputs import read_input, read_landed_files
 from wattmill.sources.stored import read_stored
 from wattmill.sources.warehouse import Warehouse
 
@@ -16,6 +17,13 @@ def daily_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ingestion(warehouse).run(read_landed_files(spark, data_dir))
 
 
+def catch_up_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the waiting runs by date, and report on each: verdicts, row counts and audit."""
+    job = Ingestion(Warehouse.trial(spark).start_from(data_dir))
+    runs = read_input(spark, data_dir, "workflow_runs")
+    return catch_up(job, runs, read_landed_files(spark, data_dir)).drop(*FILE_COLUMNS)
+
+
 def ingest_generation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generation table after the new keys of the accepted files are inserted."""
     return _ingest(spark, data_dir, GENERATION)

@@ -1,6 +1,6 @@
 """The results of the ingestion queries, stated in DuckDB's SQL."""
 
-from wattmill.plans.files_sql import WITH_LANDED_FILES
+from wattmill.plans.files_sql import CHECKS, WITH_LANDED_FILES, documents_of
 
 # Common table expressions for what the accepted files add, and the tables afterwards.
 NEW_ROWS = """
@@ -54,6 +54,45 @@ FROM ({_audit_of("loaded_generation", "loaded_sales")})
 
 DAILY_INGESTION = f"{WITH_LOADED_TABLES}, {RUN_REPORT}"
 
+CATCH_UP_RUNS = f"""
+WITH counted AS (
+    SELECT run_id, runs.workflow, split_part(execution_date, 'T', 1) AS run_day, feed, body
+    FROM landed_files JOIN workflow_runs AS runs USING (run_id)
+    WHERE feed IN ('generation', 'sales')
+    QUALIFY file_id = max(file_id) OVER (PARTITION BY run_id, feed)),
+files AS (
+    SELECT row_number() OVER (ORDER BY run_day, run_id, feed) AS file_id, *
+    FROM {documents_of("counted")}),
+{CHECKS}, {NEW_ROWS},
+per_run AS (
+    SELECT run_id, workflow, run_day,
+           coalesce(min(verdict) FILTER (feed = 'generation'), 'no_data') AS generation_verdict,
+           coalesce(min(verdict) FILTER (feed = 'sales'), 'no_data') AS sales_verdict,
+           count(new_generation.pos) AS generation_inserted, count(new_sales.pos) AS sales_inserted,
+           count(*) FILTER (value < 0) AS negative
+    FROM (SELECT * EXCLUDE (body, data) FROM files) JOIN verdicts USING (file_id, feed)
+    LEFT JOIN new_generation USING (file_id) LEFT JOIN new_sales USING (file_id)
+    GROUP BY run_id, workflow, run_day),
+running AS (
+    SELECT *, generation_verdict = 'accepted' AND sales_verdict = 'accepted' AS ok,
+           (SELECT count(*) FROM fuel_generation) + (sum(generation_inserted) OVER so_far)::BIGINT
+               AS generation_current,
+           (SELECT count(*) FROM retail_sales) + (sum(sales_inserted) OVER so_far)::BIGINT
+               AS sales_current,
+           (SELECT count(*) FROM fuel_generation WHERE value < 0)
+               + (sum(negative) OVER so_far)::BIGINT AS negatives
+    FROM per_run WINDOW so_far AS (ORDER BY run_day, run_id))
+SELECT run_id, workflow, run_day, if(ok, 'success', 'failed') AS status,
+       generation_verdict, sales_verdict,
+       generation_current - generation_inserted AS generation_previous,
+       generation_inserted, generation_current,
+       sales_current - sales_inserted AS sales_previous, sales_inserted, sales_current,
+       if(ok, negatives, NULL) AS negative_values,
+       if(ok, (SELECT count(*) FROM fuel_generation WHERE period IS NULL), NULL) AS null_periods,
+       if(ok, (SELECT count(*) FROM retail_sales WHERE state_id IS NULL), NULL) AS null_state_ids
+FROM running
+"""
+
 INGEST_GENERATION_FILES = f"{WITH_LOADED_TABLES} SELECT * FROM loaded_generation"
 
 INGEST_SALES_FILES = f"{WITH_LOADED_TABLES} SELECT * FROM loaded_sales"

@@ -18,12 +18,13 @@ class Rule:
     expected: int = 0
 
 
-# The names are those under which the checks appear in reports.
-RULES = (
-    Rule("fuel_generation", "Value should be non-negative", "value < 0"),
-    Rule("fuel_generation", "No NULLs in period", "period IS NULL"),
-    Rule("retail_sales", "No NULLs in state_id", "state_id IS NULL"),
-)
+# Each rule under the column that counts its violations, with the name that it has in reports.
+COUNTED_RULES = {
+    "negative_values": Rule("fuel_generation", "Value should be non-negative", "value < 0"),
+    "null_periods": Rule("fuel_generation", "No NULLs in period", "period IS NULL"),
+    "null_state_ids": Rule("retail_sales", "No NULLs in state_id", "state_id IS NULL"),
+}
+RULES = tuple(COUNTED_RULES.values())
 
 _FINDINGS = "ARRAY<STRUCT<check_name: STRING, status: STRING, actual: BIGINT, expected: BIGINT>>"
 

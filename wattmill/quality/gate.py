@@ -11,8 +11,10 @@ The checks run in this order, and the first failure is the verdict:
 Extra fields and negative values pass.
 """
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from wattmill.sources.envelopes import record_count, with_records
 ACCEPTED = "accepted"
 
 RecordTest = Callable[[Column], Column]
+# Something that a record may be, and the field that it concerns.
+Trait = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -48,8 +52,8 @@ def key_text(feed: Feed, record: Column) -> Column:
 def file_ruling(feed: Feed, volume: Volume = USUAL_VOLUME) -> Column:
     """A struct of ``verdict`` and ``failed_field`` for the records in a row's ``data``."""
     keys = F.transform("data", lambda record: key_text(feed, record))
-    distinct_keys = F.size(F.array_distinct(keys))
-    return _ruling(feed, volume, record_count(), distinct_keys, lambda test: F.exists("data", test))
+    some_record = {trait: F.exists("data", test) for trait, test in _traits(feed).items()}
+    return _ruling(feed, volume, record_count(), F.size(F.array_distinct(keys)), some_record)
 
 
 def judge_files(files: DataFrame, feed: Feed, volume: Volume = USUAL_VOLUME) -> DataFrame:
@@ -61,16 +65,32 @@ def judge_files(files: DataFrame, feed: Feed, volume: Volume = USUAL_VOLUME) ->
     return ruled.select("file_id", "records", "ruling.*")
 
 
+def checked_columns(feed: Feed, record: Column) -> list[Column]:
+    """A raw record's typed columns, and as the bits of ``traits`` all else that the gate asks."""
+    bits = (test(record).cast("int") * 2**bit for bit, test in enumerate(_traits(feed).values()))
+    return [*feed.columns(record), reduce(operator.add, bits).alias("traits")]
+
+
 def judge_deliveries(
-    records: DataFrame, delivery: Sequence[str], feed: Feed, volume: Volume = USUAL_VOLUME
+    rows: DataFrame, delivery: Sequence[str], feed: Feed, volume: Volume = USUAL_VOLUME
 ) -> DataFrame:
-    """Judge deliveries that span many rows, one ``record`` each, without gathering them."""
-    record = F.col("record")
-    count = F.count(record)
-    distinct_keys = F.count_distinct(key_text(feed, record))
-    ruling = _ruling(feed, volume, count, distinct_keys, lambda test: F.bool_or(test(record)))
-    ruled = records.groupBy(*delivery).agg(count.alias("records"), ruling.alias("ruling"))
-    return ruled.select(*delivery, "records", "ruling.*")
+    """Judge deliveries that span many rows of :func:`checked_columns`, without gathering them."""
+    summed = rows.groupBy(*delivery).agg(
+        F.count("traits").alias("records"),
+        F.count_distinct(F.struct(*feed.key)).alias("keys"),
+        F.bit_or("traits").alias("traits"),
+    )
+    some_record = {t: F.getbit("traits", F.lit(bit)) == 1 for bit, t in enumerate(_traits(feed))}
+    ruling = _ruling(feed, volume, F.col("records"), F.col("keys"), some_record)
+    return summed.withColumn("ruling", ruling).select(*delivery, "records", "ruling.*")
+
+
+def _traits(feed: Feed) -> dict[Trait, RecordTest]:
+    return (
+        {("has", field.name): _has(field.name) for field in feed.fields}
+        | {("unreadable", field.name): field.is_unreadable for field in feed.typed_fields}
+        | {("null", name): _lacks_value(name) for name in feed.essential}
+    )
 
 
 def _has(name: str) -> RecordTest:
@@ -91,15 +111,16 @@ def _ruling(
     volume: Volume,
     records: Column,
     distinct_keys: Column,
-    some_record: Callable[[RecordTest], Column],
+    some_record: Mapping[Trait, Column],
 ) -> Column:
     ruling = F.when(records == 0, _verdict("no_data"))
     for field in feed.fields:
-        ruling = ruling.when(~some_record(_has(field.name)), _verdict("missing_field", field.name))
+        name = field.name
+        ruling = ruling.when(~some_record["has", name], _verdict("missing_field", name))
         if field.parse:
-            ruling = ruling.when(some_record(field.is_unreadable), _verdict("bad_type", field.name))
+            ruling = ruling.when(some_record["unreadable", name], _verdict("bad_type", name))
     for name in feed.essential:
-        ruling = ruling.when(some_record(_lacks_value(name)), _verdict("null_field", name))
+        ruling = ruling.when(some_record["null", name], _verdict("null_field", name))
     return (
         ruling.when(distinct_keys < records, _verdict("repeated_key"))
         .when(~records.between(volume.fewest, volume.most), _verdict("bad_volume"))

@@ -4,17 +4,21 @@ A record is read as a map from field name to text. Unlike a struct, a map tells
 from a null one and keeps unexpected fields, and the quality checks need both.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.feeds import Feed
 
-# Spark's parser stops after the first complete value. Parsing the body inside a frame makes it
-# notice anything that trails the document, in the same pass.
-_FRAME_OPEN, _FRAME_CLOSE = '{"documents":[', '],"closed":true}'
-_FRAME_SCHEMA = """
-    documents ARRAY<STRUCT<response: STRUCT<data: ARRAY<MAP<STRING, STRING>>>>>,
-    closed BOOLEAN,
+# A text that no body holds, as no sender can guess it.
+_MARK = f"m{secrets.token_hex(8)}"
+
+# Spark's parser stops after the first complete value. A body is therefore parsed as the first of
+# two elements of an array, and is sound only if the marked second one follows it directly.
+_FRAME_OPEN, _FRAME_CLOSE = f'{{"{_MARK}":[', f',{{"{_MARK}":true}}]}}'
+_FRAME_SCHEMA = f"""
+    {_MARK} ARRAY<STRUCT<response: STRUCT<data: ARRAY<MAP<STRING, STRING>>>, {_MARK}: BOOLEAN>>,
     damaged STRING
 """
 _STRICT_JSON = {
@@ -24,20 +28,20 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
-# Skips text and short numbers in one sweep, and matches if that leaves it in front of a digit.
-_LONG_NUMBER = r"\A(?>\D*)(?:[0-9.]{1,15}+(?>[^0-9.]\D*))*+\d"
 _TEXT_BEFORE_NUMBER = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _BARE_NUMBER = rf"\G({_TEXT_BEFORE_NUMBER})({_NUMBER})(?=\s*[,\]}}])"
 
 
-def keep_all_digits(body: Column) -> Column:
-    """Quote the numbers of a document that may hold one of more than fifteen digits.
+def _quote_numbers(body: Column, prefix: str = "") -> Column:
+    """Turn every number into text. Spark would read it through a double, and so respell it."""
+    return F.regexp_replace(body, _BARE_NUMBER, f'$1"{prefix}$2"')
 
-    Spark reads a bare fraction through a double, which would change the last digits of a long one.
-    """
-    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
-    return F.when(body.rlike(_LONG_NUMBER), quoted).otherwise(body)
+
+def records_text(body: Column) -> Column:
+    """A sound document's records as JSON with commas between, every number as it was spelled."""
+    array = F.get_json_object(_quote_numbers(body, _MARK), "$.response.data")
+    return F.btrim(F.regexp_replace(array, f'"{_MARK}([^"]*)"', "$1"), F.lit("[]"))
 
 
 def with_records(documents: DataFrame) -> DataFrame:
@@ -46,13 +50,13 @@ def with_records(documents: DataFrame) -> DataFrame:
     Each body is parsed once. Filter on ``data`` only after an explode or an aggregate, as Spark
     would otherwise parse the body again to evaluate the filter.
     """
-    framed = F.concat(F.lit(_FRAME_OPEN), keep_all_digits(F.col("body")), F.lit(_FRAME_CLOSE))
+    framed = F.concat(F.lit(_FRAME_OPEN), _quote_numbers(F.col("body")), F.lit(_FRAME_CLOSE))
     frame = F.col("frame")
-    data = F.get(frame["documents"], 0)["response"]["data"]
+    data = F.get(frame[_MARK], 0)["response"]["data"]
     sound = (
         frame["damaged"].isNull()
-        & frame["closed"]
-        & (F.size(frame["documents"]) == 1)
+        & F.get(frame[_MARK], 1)[_MARK]
+        & (F.size(frame[_MARK]) == 2)
         & F.forall(data, lambda record: record.isNotNull())
     )
     return (

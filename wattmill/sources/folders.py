@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,8 @@ class Folder:
     """The few file operations that DataFrames do not offer, through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = partial(getattr, spark._jvm)
+        self._path_of = self._java("org.apache.hadoop.fs.Path")
         location = self._path_of(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(location).toString()
@@ -27,8 +29,13 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match ``pattern``, relative to this folder."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
-        found = self._files.globStatus(self._path_of(f"{literal}/{pattern}")) or []
-        return sorted(entry.getPath().toString()[len(self.uri) + 1 :] for entry in found)
+        found = self._files.globStatus(self._path_of(f"{literal}/{pattern}"))
+        if not found:
+            return []
+        # The names cross over from Java as one text, since a call for each would be slow.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.uri}/")[1:])
 
     def read_note(self, name: str) -> str | None:
         """The text of a small file, or ``None`` if it is absent."""

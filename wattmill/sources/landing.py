@@ -1,7 +1,8 @@
 """The landing folder, which keeps raw documents as ``<feed>/<workflow>/<date>.json``.
 
-Spark's text writer would choose its own file names and add a line break to every document, so the
-tasks write the bytes themselves, through Arrow's file systems.
+Spark's text writer would choose its own file names and add a line break to every document, and its
+readers pass over empty files and names that start with ``_``. So the tasks write, list and read the
+files themselves, through Arrow's file systems.
 """
 
 import posixpath
@@ -9,7 +10,8 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
+from math import inf
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -17,10 +19,18 @@ import pyarrow as pa
 import pyarrow.fs as arrow_files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType
 
+from wattmill.schemas import schema
 from wattmill.scratch import checkpointed
 from wattmill.sources.folders import Folder
 
+# Folders this far down, one per feed and workflow, are shared out among the tasks to be listed.
+_SHARED_DEPTH = 2
+_NAMES_PER_BATCH = 10_000
+_LISTING = pa.schema({"name": pa.string(), "is_folder": pa.bool_(), "millis": pa.int64()})
+
 
 def document_name() -> Column:
     """The place of the document with a row's ``feed``, ``workflow`` and ``data_date``.
@@ -46,23 +56,67 @@ def write_documents(pieces: DataFrame, folder: str) -> DataFrame:
     return checkpointed(pieces.mapInArrow(write, receipt))
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``name``, ``content`` and ``landed_at`` of each non-empty document in the folder."""
-    root = Folder(spark, folder)
-    reader = spark.read.format("binaryFile")
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-    return reader.load([root.uri] if root.exists() else []).select(
-        F.substr("path", F.lit(len(f"{root.uri}/") + 1)).alias("name"),
-        "content",
-        F.col("modificationTime").alias("landed_at"),
+def list_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name`` and ``landed_at`` of every JSON file below the folder, which need not exist."""
+    uri, columns = arrow_uri(spark, folder), from_arrow_schema(_LISTING)
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS name", "true AS is_folder")
+    return (
+        top.mapInArrow(partial(_list_partition, uri, _SHARED_DEPTH), columns)
+        .repartition(spark.sparkContext.defaultParallelism, "name")
+        .mapInArrow(partial(_list_partition, uri, inf), columns)
+        .where(F.col("name").endswith(".json"))
+        .select("name", F.timestamp_millis("millis").alias("landed_at"))
     )
 
 
+def with_content(documents: DataFrame, folder: str) -> DataFrame:
+    """Add ``content``, the bytes of the file ``name``; null if there is no such file."""
+    spark = documents.sparkSession
+    read = partial(_read_partition, arrow_uri(spark, folder))
+    shares = documents.repartition(spark.sparkContext.defaultParallelism, "name")
+    return shares.mapInArrow(read, schema(documents.schema, content=BinaryType()))
+
+
 def arrow_uri(spark: SparkSession, folder: str) -> str:
     """Spell a path of Spark's the way that Arrow's file systems expect it."""
     return quote(re.sub(r"^s3[an]:", "s3:", Folder(spark, folder).uri), safe=":/@")
 
 
+def _list_partition(
+    uri: str, depth: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what it holds, down to ``depth`` levels."""
+    files, root = arrow_files.FileSystem.from_uri(uri)
+
+    def opened(entry: dict, levels: float) -> Iterator[dict]:
+        if not (entry["is_folder"] and levels):
+            yield entry
+            return
+        inside = arrow_files.FileSelector(f"{root}/{entry['name']}", allow_not_found=True)
+        for found in files.get_file_info(inside):
+            name = posixpath.join(entry["name"], found.base_name)
+            is_folder = found.type == arrow_files.FileType.Directory
+            millis = (found.mtime_ns or 0) // 1_000_000
+            yield from opened({"name": name, "is_folder": is_folder, "millis": millis}, levels - 1)
+
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    listed = (found for entry in entries for found in opened(entry, depth))
+    while some := list(islice(listed, _NAMES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _LISTING)
+
+
+def _read_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = arrow_files.FileSystem.from_uri(uri)
+    for batch in batches:
+        for place, name in enumerate(batch["name"].to_pylist()):
+            try:
+                with files.open_input_file(f"{root}/{name}") as stream:
+                    content = stream.read()
+            except FileNotFoundError:
+                content = None
+            yield batch.slice(place, 1).append_column("content", pa.array([content], pa.binary()))
+
+
 def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = arrow_files.FileSystem.from_uri(uri)
     pieces = (

@@ -1,23 +1,28 @@
 """The two stored tables, read from a data folder or a warehouse alike, so reports run on either."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.feeds import GENERATION, SALES, Feed
 from wattmill.sources.inputs import read_input
 from wattmill.sources.warehouse import Warehouse
 
+Months = Collection[date] | None
+
 
-def read_stored(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Read the table that a feed loads."""
+def read_stored(spark: SparkSession, folder: str, feed: Feed, months: Months = None) -> DataFrame:
+    """Read the table that a feed loads. Rows outside ``months``, if given, may be left out."""
     table = Warehouse(spark, folder).stored(feed)
-    return table.read() if table.exists() else read_input(spark, folder, feed.table)
+    return table.read(months) if table.exists() else read_input(spark, folder, feed.table)
 
 
-def read_generation(spark: SparkSession, folder: str) -> DataFrame:
+def read_generation(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Read the stored generation table."""
-    return read_stored(spark, folder, GENERATION)
+    return read_stored(spark, folder, GENERATION, months)
 
 
-def read_sales(spark: SparkSession, folder: str) -> DataFrame:
+def read_sales(spark: SparkSession, folder: str, months: Months = None) -> DataFrame:
     """Read the stored sales table."""
-    return read_stored(spark, folder, SALES)
+    return read_stored(spark, folder, SALES, months)

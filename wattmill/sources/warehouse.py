@@ -18,10 +18,11 @@ repeat its steps without repeating their effect. A table has one writer at a tim
 
 import re
 from calendar import monthrange
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from fnmatch import fnmatchcase
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +30,21 @@ from pyspark.sql.types import StructType
 
 from wattmill.feeds import FEEDS, Feed
 from wattmill.functions.dates import in_range, is_one_of, month_of
+from wattmill.operators.skew import small_rows
 from wattmill.schemas import TEXT, schema
 from wattmill.scratch import scratch_path
 from wattmill.sources.folders import Folder
 from wattmill.sources.inputs import input_path, no_rows
 
-# An optional column that says where a row came from. Only Table.written returns it.
+# An optional column that says where a row came from. A plain read leaves it out.
 ORIGIN = "origin"
 
 _PARTITION = "period_month"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TASKS_PER_MONTH = 8
 _FEW_DATES = 100
+# About this many hashes of keys take the room of one whole row.
+_HASHES_PER_ROW = 10
 
 
 @dataclass(frozen=True)
@@ -77,9 +81,9 @@ def _month_at(path: str) -> date | None:
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
-def periods_in(rows: DataFrame) -> set[date]:
-    """The dates of some rows, for pruning a read. The calendar bounds their number."""
-    return {row.period for row in rows.select("period").distinct().collect()} - {None}
+def periods_in(rows: DataFrame) -> dict[date, int]:
+    """How many rows each date has, for pruning a read. The calendar bounds the number of dates."""
+    return dict(rows.select("period").dropna().groupBy("period").count().collect())
 
 
 def months_of(days: Iterable[date]) -> set[date]:
@@ -97,7 +101,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was created or written to."""
-        return self.folder.read_note("_base") is not None or bool(self._finished())
+        return self.folder.read_note("_base") is not None or self.version() > 0
 
     def create_if_absent(self, parquet_path: str) -> None:
         """Start a new table from existing Parquet rows, which are read where they lie."""
@@ -108,52 +112,74 @@ class Table:
             self.folder.write_note("_base", base.uri)
 
     def read(
-        self, months: Collection[date] | None = None, skip: Collection[date] = ()
+        self,
+        months: Collection[date] | None = None,
+        skip: Collection[date] = (),
+        origins: bool = False,
     ) -> DataFrame:
-        """The rows of ``months`` (by default all) except ``skip``. No other folder is opened."""
-        writes = self._finished()
-        restart = max((write for write in writes if write.replaces_all), default=None)
-        parts = self._parts([write for write in writes if restart is None or write >= restart])
-        replaced_by = {_month_at(path): write for write, path in parts if write.kind == "months"}
-        if self.layout.monthly:
-            parts = [
-                (write, path)
-                for write, path in parts
-                if write >= replaced_by.get(_month_at(path), write)
-                and (months is None or _month_at(path) in months)
-                and _month_at(path) not in skip
-            ]
-        rows = self._scan(parts, self.layout.schema)
+        """The rows of ``months`` (by default all) except ``skip``.
+
+        No other month's folder is opened, and no write from before the last full one.
+        """
+        writes = self._begun()
+        restart = self._last_finished([write for write in writes if write.replaces_all])
+        live = [write for write in writes if restart is None or write >= restart]
+        rows, replaced = self._standing_rows(live, months, skip, origins)
         base = self._base_path(restart)
         if base is None:
             return rows
-        return self._read_base(base, months, {*replaced_by, *skip}).unionByName(rows)
+        stored = self._read_base(base, months, {*replaced, *skip})
+        return stored.unionByName(rows, allowMissingColumns=True)
+
+    def read_matching(
+        self, rows: DataFrame, key: Sequence[str], days: Mapping[date, int], origins: bool = False
+    ) -> DataFrame:
+        """The stored rows that may share a key with ``rows``, of which ``days`` has the counts.
 
-    def read_covering(self, days: Collection[date]) -> DataFrame:
-        """The rows of some dates, or if those are very many, of their whole months."""
-        rows = self.read(months_of(days))
-        return rows.where(is_one_of(self.layout.monthly, days)) if len(days) <= _FEW_DATES else rows
+        A few late rows must not bring whole old days into a shuffle. So the keys of the days with
+        the fewest rows, as many as surely fit a broadcast, sift the stored rows as they are read.
+        """
+        day, budget = self.layout.monthly, _HASHES_PER_ROW * small_rows(rows)
+        fewest_first = sorted(days, key=lambda each: (days[each], each))
+        totals = accumulate(days[each] for each in fewest_first)
+        busy = is_one_of(day, [each for each, total in zip(fewest_first, totals) if total > budget])
+        wanted = rows.where(~busy).select(F.xxhash64(*key).alias("wanted"))
+        with_zero = wanted.union(self.spark.range(1, numPartitions=1))
+
+        stored = self.read(months_of(days), origins=origins)
+        if len(days) <= _FEW_DATES:
+            stored = stored.where(is_one_of(day, days))
+        ticket = F.when(busy, 0).otherwise(F.xxhash64(*key))
+        return stored.join(F.broadcast(with_zero), ticket == F.col("wanted"), "left_semi")
+
+    def changes_since(self, version: int) -> tuple[DataFrame, set[date]] | None:
+        """The current rows that later writes brought, and the months whose earlier rows are gone.
+
+        ``None`` if the whole table was replaced.
+        """
+        writes = self._finished([write for write in self._begun() if write.number > version])
+        return None if any(write.replaces_all for write in writes) else self._standing_rows(writes)
 
     def written(self, *labels: str) -> DataFrame:
         """The rows written under the given labels, with their origin. ``*`` matches any text."""
-        writes = [
-            write
-            for write in self._finished()
-            if any(fnmatchcase(write.label, label) for label in labels)
-        ]
-        return self._scan(self._parts(writes), schema(self.layout.schema, **{ORIGIN: TEXT}))
+        return self._scan(self._parts(self._labelled(labels)), origins=True)
+
+    def has_label(self, label: str) -> bool:
+        """Whether a write under this label is finished."""
+        return bool(self._finished(self._labelled([label])))
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
-        return [write.label for write in self._finished() if write.label]
+        return [write.label for write in self._finished(self._labelled(["?*"]))]
 
     def version(self) -> int:
         """A number that rises with every finished write."""
-        return max((write.number for write in self._finished()), default=0)
+        last = self._last_finished(self._begun())
+        return last.number if last else 0
 
     def months_changed_since(self, version: int) -> set[date] | None:
         """The months that later writes touched, or ``None`` if the whole table was replaced."""
-        writes = [write for write in self._finished() if write.number > version]
+        writes = self._finished([write for write in self._begun() if write.number > version])
         if any(write.replaces_all for write in writes):
             return None
         return {_month_at(path) for _, path in self._parts(writes)} - {None}
@@ -175,18 +201,55 @@ class Table:
             raise ValueError(f"{self.layout.name} is not partitioned by month")
         self._write(rows, "months", label)
 
-    def _finished(self) -> list[_Write]:
-        return sorted(_Write.at(path) for path in self.folder.glob("[0-9]*/_SUCCESS"))
+    def _begun(self) -> list[_Write]:
+        return sorted(map(_Write.at, self.folder.glob("[0-9]*")))
+
+    def _labelled(self, patterns: Sequence[str]) -> list[_Write]:
+        return [w for w in self._begun() if any(fnmatchcase(w.label, each) for each in patterns)]
+
+    def _inside(self, writes: Collection[_Write], pattern: str) -> list[str]:
+        """The paths in the folders of ``writes`` that match a pattern."""
+        names = ",".join(write.folder for write in writes)
+        folders = f"{{{names}}}" if len(writes) > 1 else names
+        return self.folder.glob(f"{folders}/{pattern}") if writes else []
 
-    def _parts(self, writes: list[_Write]) -> list[tuple[_Write, str]]:
-        """The folders that hold the files of ``writes``, oldest write first."""
-        if not (writes and self.layout.monthly):
-            return [(write, write.folder) for write in writes]
-        wanted = set(writes)
-        parts = ((_Write.at(path), path) for path in self.folder.glob(f"[0-9]*/{_PARTITION}=*"))
-        return sorted(part for part in parts if part[0] in wanted)
+    def _finished(self, writes: Collection[_Write]) -> list[_Write]:
+        return sorted(map(_Write.at, self._inside(writes, "_SUCCESS")))
+
+    def _last_finished(self, writes: list[_Write]) -> _Write | None:
+        return next((write for write in reversed(writes) if self._finished([write])), None)
+
+    def _parts(
+        self, writes: list[_Write], months: Collection[date] | None = None
+    ) -> list[tuple[_Write, str]]:
+        """The folders that hold the files of the finished ones of ``writes``, oldest first."""
+        if not self.layout.monthly:
+            return [(write, write.folder) for write in self._finished(writes)]
+        paths = self._inside(writes, f"{_PARTITION}=*")
+        parts = [(_Write.at(p), p) for p in paths if months is None or _month_at(p) in months]
+        finished = set(self._finished({write for write, _ in parts}))
+        return sorted(part for part in parts if part[0] in finished)
+
+    def _standing_rows(
+        self,
+        writes: list[_Write],
+        months: Collection[date] | None = None,
+        skip: Collection[date] = (),
+        origins: bool = False,
+    ) -> tuple[DataFrame, set[date]]:
+        """The rows of ``writes`` that none of them replaces, and the months that they replace."""
+        parts = self._parts(writes, months)
+        replaced_by = {_month_at(path): write for write, path in parts if write.kind == "months"}
+        if self.layout.monthly:
+            parts = [
+                (write, path)
+                for write, path in parts
+                if write >= replaced_by.get(_month_at(path), write) and _month_at(path) not in skip
+            ]
+        return self._scan(parts, origins), set(replaced_by)
 
-    def _scan(self, parts: list[tuple[_Write, str]], columns: StructType) -> DataFrame:
+    def _scan(self, parts: list[tuple[_Write, str]], origins: bool) -> DataFrame:
+        columns = schema(self.layout.schema, **{ORIGIN: TEXT}) if origins else self.layout.schema
         if not parts:
             return no_rows(self.spark, columns)
         paths = [f"{self.folder.uri}/{path}" for _, path in parts]
@@ -217,10 +280,10 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        if label and label in self.labels():
+        begun = self._begun()
+        if label and self._finished([write for write in begun if write.label == label]):
             return
-        last = max((_Write.at(path).number for path in self.folder.glob("[0-9]*")), default=0)
-        write = _Write(last + 1, kind, label)
+        write = _Write(begun[-1].number + 1 if begun else 1, kind, label)
         columns = self.layout.schema
         rows = rows.to(schema(columns, **{ORIGIN: TEXT}) if ORIGIN in rows.columns else columns)
         writer = rows.write
@@ -237,7 +300,7 @@ class Table:
             )
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder.uri}/{write.folder}")
-        if not self.folder.glob(f"{write.folder}/_SUCCESS"):
+        if not self._finished([write]):
             raise OSError(f"Spark left no _SUCCESS marker in {self.folder.uri}/{write.folder}")
 
 
@@ -248,6 +311,8 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.landing = f"{self.root}/landing"
+        # Raw answers that a job has loaded itself, so that they wait for no ingestion.
+        self.archive = f"{self.root}/archive"
 
     @classmethod
     def trial(cls, spark: SparkSession) -> "Warehouse":

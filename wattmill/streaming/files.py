@@ -13,8 +13,8 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Judge, load and audit each delivery of landed files as the daily job does.
 
-    The ledger and the tables are the only state. So no record is too late, and a file that the
-    daily job has already loaded is not loaded again.
+    The ledger and the tables are the only state. So no record is too late, the files may come in
+    any order, and one that the daily job has already loaded is not loaded again.
     """
 
     def load(delivery: DataFrame, _label: str) -> None:

@@ -1,8 +1,8 @@
 """Running aggregates over a stream, with their state in Spark's state store.
 
 There is no watermark, because a row counts however late it comes. The state is one small entry per
-hour, respondent or run. As it only grows, it lies in RocksDB and not on the heap, unless the session
-names another store. Each delivery writes only the entries that it changed.
+hour, respondent or run. As it only grows, it lies in RocksDB and not on the heap, unless the
+session names another store. Each delivery writes only the entries that it changed.
 """
 
 from collections.abc import Callable

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 from wattmill.feeds import GENERATION, SALES, Feed
 from wattmill.functions.dates import is_one_of, month_of
 from wattmill.functions.numbers import sum_or_zero
-from wattmill.jobs.loads import not_yet_stored
-from wattmill.operators.keys import first_per_key, has_key, latest_per_key
+from wattmill.jobs.loads import first_of_new_keys, replace_rows
+from wattmill.operators.keys import has_key, latest_per_key
 from wattmill.reports.sales import with_average_price
 from wattmill.schemas import AMOUNT, DATE, DELIVERY_ORDER, INT, LONG, PRICE, TEXT, TOTAL, schema
 from wattmill.scratch import materialized
@@ -39,15 +39,12 @@ def keep_first_deliveries(
     table, key = warehouse.table(FIRST_DELIVERIES), list(GENERATION.key)
 
     def write(delivery: DataFrame, _label: str) -> None:
-        first = first_per_key(delivery, key, DELIVERY_ORDER)
-        offered = not_yet_stored(warehouse, GENERATION, first, periods_in(delivery))
+        days = periods_in(delivery)
+        offered = first_of_new_keys(warehouse, GENERATION, delivery, DELIVERY_ORDER, days)
         winners = _winners(table, offered, key, DELIVERY_ORDER, latest_wins=False)
         revised = months_of(periods_in(winners.where(F.col("replaced").isNotNull())))
-        winners, in_revised = winners.drop("replaced"), is_one_of(month_of(), revised)
-        if revised:
-            kept = table.read(revised).join(winners, key, "left_anti")
-            table.replace_months(kept.unionByName(winners.where(in_revised)))
-        table.append(winners.where(~in_revised))
+        replace_rows(table, winners.drop("replaced"), key, revised)
+        table.append(winners.where(~is_one_of(month_of(), revised)))
 
     usable = arrivals.where(has_key(key)).select(FIRST_DELIVERIES.schema.names)
     return deliver(usable, warehouse, FIRST_DELIVERIES.name, write, every)
@@ -159,7 +156,8 @@ def _winners(
     if not table.version():
         return offered.withColumn("replaced", F.lit(None).cast(offered.select(*carried).schema))
     offered = materialized(offered)
-    rivals = table.read_covering(periods_in(offered)).join(offered, list(key), "left_semi")
+    matching = table.read_matching(offered, key, periods_in(offered))
+    rivals = matching.join(offered, list(key), "left_semi")
     best = latest_per_key if latest_wins else first_per_key
     held = best(rivals.select(*key, *carried), key, DELIVERY_ORDER)
     place = F.struct(*DELIVERY_ORDER)
