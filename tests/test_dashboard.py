@@ -109,7 +109,7 @@ def test_ranges_include_both_ends_and_may_not_be_reversed(spark, data_dir):
 def test_charts_have_a_column_for_each_label_however_it_is_spelled(spark, data_dir):
     selection = Selection(states=["St. Beta", "Alpha", "period"])
     chart = state_chart(read_sales(spark, data_dir), selection)
-    assert chart.columns == ["period", "St. Beta", "Alpha", "period"]
+    assert chart.columns == ["period", "St. Beta", "Alpha", "period_2"]
     assert in_order(chart) == [(JAN, 0, 250, None), (FEB, None, 10_000_000, None)]
     slots = in_order(dashboard.pivot_state_sales(spark, data_dir))
     assert slots[0] == (JAN, 250, None, 0, None, None, "Alpha|Gamma|St. Beta")

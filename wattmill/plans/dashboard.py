@@ -5,18 +5,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wattmill.reports import dashboard, saved_views
 from wattmill.reports.dashboard import DEFAULT_STATE_COUNT, DEFAULTS, PAGE_LENGTH, Selection
+from wattmill.schemas import TOTAL
+from wattmill.scratch import materialized
 from wattmill.sources.inputs import read_input
 from wattmill.sources.stored import read_generation, read_sales
 
+# The fuel codes that the generation feed is known to use.
+USUAL_FUELS = ("GAS", "COA", "NUC", "SUN", "WND", "HYD", "OIL", "BIO", "GEO", "BAT", "PMP", "OTH")
+
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
 ) -> DataFrame:
     """The fuel, state, sector and national panels in one result."""
-    generation, sales = read_generation(spark, data_dir), read_sales(spark, data_dir)
+    generation = read_generation(spark, data_dir, selection.months)
+    sales = read_sales(spark, data_dir, selection.months)
     return dashboard.all_panels(generation, sales, selection)
 
 
@@ -24,7 +31,8 @@ def generation_range_extract(
     spark: SparkSession, data_dir: str, start: date = DEFAULTS.start, end: date = DEFAULTS.end
 ) -> DataFrame:
     """The stored generation rows from ``start`` to ``end``, both included."""
-    return Selection(start, end).in_range(read_generation(spark, data_dir))
+    selection = Selection(start, end)
+    return selection.in_range(read_generation(spark, data_dir, selection.months))
 
 
 def latest_generation_page(
@@ -38,7 +46,8 @@ def filter_options(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
 ) -> DataFrame:
     """The fuels, states and sectors that the filters offer, and which start out chosen."""
-    generation, sales = read_generation(spark, data_dir), read_sales(spark, data_dir)
+    generation = read_generation(spark, data_dir, selection.months)
+    sales = read_sales(spark, data_dir, selection.months)
     return dashboard.choices(generation, sales, selection)
 
 
@@ -46,23 +55,42 @@ def daily_generation_by_fuel(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
 ) -> DataFrame:
     """Generation per day and fuel."""
-    daily = dashboard.generation_by_fuel(read_generation(spark, data_dir), selection)
-    return daily.orderBy("period", "fuel_type")
+    generation = read_generation(spark, data_dir, selection.months)
+    return dashboard.generation_by_fuel(generation, selection).orderBy("period", "fuel_type")
 
 
 def pivot_generation_by_fuel(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
+    spark: SparkSession, data_dir: str, selection: Selection = Selection(fuels=USUAL_FUELS)
 ) -> DataFrame:
     """Daily generation for a line chart: one column per fuel, named by its code in lower case."""
-    chart = dashboard.fuel_chart(read_generation(spark, data_dir), selection)
-    return chart.toDF(*[name.lower() for name in chart.columns])
+    generation = read_generation(spark, data_dir, selection.months)
+    fuels = selection.shown_fuels(generation)
+    chart = dashboard.fuel_chart(generation, replace(selection, fuels=fuels))
+    return chart.toDF(*dashboard.column_names([fuel.lower() for fuel in fuels]))
+
+
+def chart_all_fuels(
+    spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
+) -> DataFrame:
+    """Write the chart of every fuel in the range, and list its cells, empty ones too."""
+    generation = read_generation(spark, data_dir, selection.months)
+    fuels = selection.shown_fuels(generation)
+    chart = materialized(dashboard.fuel_chart(generation, replace(selection, fuels=fuels)))
+    columns = [f"fuel_{place}" for place in range(len(fuels))]
+    cells = F.posexplode(F.array(*columns).cast(ArrayType(TOTAL))).alias("place", "value")
+    fuel = F.lit(fuels).cast("array<string>")[F.col("place")]
+    return (
+        chart.toDF("period", *columns)
+        .select("period", cells)
+        .select("period", fuel.alias("fuel_type"), (F.col("place") + 1).alias("column_no"), "value")
+    )
 
 
 def mean_sales_by_state(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
 ) -> DataFrame:
     """The mean sales of each state's rows per month."""
-    means = dashboard.mean_sales(read_sales(spark, data_dir), selection)
+    means = dashboard.mean_sales(read_sales(spark, data_dir, selection.months), selection)
     return means.orderBy("period", "state_desc")
 
 
@@ -70,7 +98,7 @@ def pivot_state_sales(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
 ) -> DataFrame:
     """Mean monthly sales in the columns ``state_1`` onward, which ``state_names`` explains."""
-    sales = read_sales(spark, data_dir)
+    sales = read_sales(spark, data_dir, selection.months)
     states = selection.shown_states(sales)
     slots = [f"state_{place + 1}" for place in range(max(len(states), DEFAULT_STATE_COUNT))]
     unused = {slot: F.lit(None).cast("double") for slot in slots[len(states) :]}
@@ -85,7 +113,7 @@ def sales_by_sector(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
 ) -> DataFrame:
     """Sales per month and customer sector."""
-    totals = dashboard.sector_sales(read_sales(spark, data_dir), selection)
+    totals = dashboard.sector_sales(read_sales(spark, data_dir, selection.months), selection)
     return totals.orderBy("period", "sector_name")
 
 
@@ -93,7 +121,7 @@ def national_generation(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
 ) -> DataFrame:
     """Total generation per day, whatever fuels are chosen."""
-    generation = selection.in_range(read_generation(spark, data_dir))
+    generation = selection.in_range(read_generation(spark, data_dir, selection.months))
     return dashboard.total_generation(generation).orderBy("period")
 
 
@@ -101,14 +129,16 @@ def national_sales(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
 ) -> DataFrame:
     """Total sales per month, whatever states and sectors are chosen."""
-    return dashboard.total_sales(selection.in_range(read_sales(spark, data_dir))).orderBy("period")
+    sales = selection.in_range(read_sales(spark, data_dir, selection.months))
+    return dashboard.total_sales(sales).orderBy("period")
 
 
 def generation_vs_sales(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULTS
 ) -> DataFrame:
     """Total generation and sales on equal dates, which are the first days of months."""
-    generation, sales = read_generation(spark, data_dir), read_sales(spark, data_dir)
+    generation = read_generation(spark, data_dir, selection.months)
+    sales = read_sales(spark, data_dir, selection.months)
     return dashboard.national_trend(generation, sales, selection).orderBy("period")
 
 
@@ -119,24 +149,29 @@ def generation_vs_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame
 
 def saved_views_fuel_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fuel panel of every saved selection."""
-    views = read_input(spark, data_dir, "dashboard_views")
-    return saved_views.fuel_panels(views, read_generation(spark, data_dir))
+    views, months = _saved_views(spark, data_dir)
+    return saved_views.fuel_panels(views, read_generation(spark, data_dir, months))
 
 
 def saved_views_state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state panel of every saved selection."""
-    views = read_input(spark, data_dir, "dashboard_views")
-    return saved_views.state_panels(views, read_sales(spark, data_dir))
+    views, months = _saved_views(spark, data_dir)
+    return saved_views.state_panels(views, read_sales(spark, data_dir, months))
 
 
 def saved_views_sector_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector panel of every saved selection, narrowed to its states if it names any."""
-    views = read_input(spark, data_dir, "dashboard_views")
-    return saved_views.sector_panels(views, read_sales(spark, data_dir))
+    views, months = _saved_views(spark, data_dir)
+    return saved_views.sector_panels(views, read_sales(spark, data_dir, months))
 
 
 def saved_views_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved selection, whether its range is valid and which tables have rows in it."""
+    views, months = _saved_views(spark, data_dir)
+    generation = read_generation(spark, data_dir, months)
+    return saved_views.coverage(views, generation, read_sales(spark, data_dir, months))
+
+
+def _saved_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, set[date]]:
     views = read_input(spark, data_dir, "dashboard_views")
-    generation, sales = read_generation(spark, data_dir), read_sales(spark, data_dir)
-    return saved_views.coverage(views, generation, sales)
+    return views, saved_views.months_shown(views)

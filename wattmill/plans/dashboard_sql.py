@@ -1,7 +1,7 @@
 """The results of the dashboard queries with their default choices, stated in DuckDB's SQL."""
 
+from wattmill.plans.dashboard import USUAL_FUELS
 from wattmill.plans.marts_sql import MONTH, total_or_zero
-from wattmill.reports.dashboard import CHART_FUELS
 
 _WITH_RANGE = """WITH
 generation AS (FROM fuel_generation WHERE period BETWEEN '2025-01-01' AND '2025-02-01'),
@@ -33,12 +33,20 @@ FROM generation GROUP BY ALL ORDER BY period, fuel_type
 """
 
 _FUEL_COLUMNS = ", ".join(
-    f"max(value) FILTER (fuel_type = '{fuel}') AS {fuel.lower()}" for fuel in CHART_FUELS
+    f"max(value) FILTER (fuel_type = '{fuel}') AS {fuel.lower()}" for fuel in USUAL_FUELS
 )
 
 PIVOT_GENERATION_BY_FUEL = f"""
 SELECT period, {_FUEL_COLUMNS} FROM ({DAILY_GENERATION_BY_FUEL})
-WHERE fuel_type IN {CHART_FUELS} GROUP BY period ORDER BY period
+WHERE fuel_type IN {USUAL_FUELS} GROUP BY period ORDER BY period
+"""
+
+CHART_ALL_FUELS = f"""
+WITH cells AS ({DAILY_GENERATION_BY_FUEL})
+SELECT period, fuel_type, (dense_rank() OVER (ORDER BY fuel_type))::INT AS column_no, value
+FROM (SELECT DISTINCT period, unnest((SELECT list(DISTINCT fuel_type) FROM cells)) AS fuel_type
+      FROM cells)
+LEFT JOIN cells USING (period, fuel_type)
 """
 
 MEAN_SALES_BY_STATE = f"""{_WITH_RANGE}

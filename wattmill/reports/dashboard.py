@@ -7,6 +7,7 @@ nothing but nulls is 0. Labels compare exactly and unit labels are not read.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ DEFAULT_START = date(2025, 1, 1)
 DEFAULT_END = date(2025, 2, 1)
 DEFAULT_STATE_COUNT = 5
 PAGE_LENGTH = 5_000
-CHART_FUELS = ("GAS", "COA", "NUC", "SUN", "WND", "HYD", "OIL", "BIO", "GEO", "BAT", "PMP", "OTH")
 
 Choice = Sequence[str | None] | None
 
@@ -68,6 +68,13 @@ class Selection:
         named = F.col("sector_name").isNotNull() & is_chosen("sector_name", self.sectors)
         return named & is_chosen("state_desc", self.sector_states or None)
 
+    def shown_fuels(self, generation: DataFrame) -> list[str]:
+        """The chosen fuels, or by default all that occur in the range, in code point order."""
+        if self.fuels is not None:
+            return [fuel for fuel in dict.fromkeys(self.fuels) if fuel is not None]
+        codes = self.in_range(generation).select("fuel_type").dropna().distinct()
+        return sorted(row.fuel_type for row in codes.collect())
+
     def shown_states(self, sales: DataFrame) -> list[str]:
         """The chosen states, or by default the first five of the range in code point order."""
         if self.states is not None:
@@ -86,9 +93,8 @@ def generation_by_fuel(generation: DataFrame, selection: Selection = DEFAULTS) -
 
 
 def fuel_chart(generation: DataFrame, selection: Selection = DEFAULTS) -> DataFrame:
-    """Daily generation with one column per chosen fuel; a fuel without rows that day is null."""
-    chosen = CHART_FUELS if selection.fuels is None else selection.fuels
-    fuels = [fuel for fuel in dict.fromkeys(chosen) if fuel is not None]
+    """Daily generation with one column per shown fuel; a fuel without rows that day is null."""
+    fuels = selection.shown_fuels(generation)
     rows = selection.in_range(generation).where(is_chosen("fuel_type", fuels))
     return _widen(rows, "fuel_type", fuels, sum_or_zero("value"))
 
@@ -228,10 +234,27 @@ def newest_first(generation: DataFrame, offset: int = 0, length: int = PAGE_LENG
     return paged.withColumn("row_no", F.col("row_no") + skipped).orderBy("row_no")
 
 
+def column_names(labels: Sequence[str]) -> list[str]:
+    """A chart's column names. As Spark ignores their case, a label that is taken gets a number."""
+    names = {"period": "period"}
+    for label in labels:
+        numbered = (f"{label}_{number}" for number in count(2))
+        name = next(name for name in chain([label], numbered) if name.casefold() not in names)
+        names[name.casefold()] = name
+    return list(names.values())
+
+
 def _widen(rows: DataFrame, label: str, labels: Sequence[str], amount: Column) -> DataFrame:
     """One row per period, in order, with a column of ``amount`` for each of ``labels``."""
     if not labels:
         return rows.select("period").limit(0)
-    cells = [F.max(F.when(F.col(label) == name, F.col("amount"))).alias(name) for name in labels]
-    long_form = rows.groupBy("period", label).agg(amount.alias("amount"))
-    return long_form.groupBy("period").agg(*cells).orderBy(long_form["period"])
+    amounts = F.map_from_entries(F.collect_list(F.struct(label, "amount"))).alias("amounts")
+    return (
+        rows.groupBy("period", label)
+        .agg(amount.alias("amount"))
+        .groupBy("period")
+        .agg(amounts)
+        .orderBy("period")
+        .select("period", *[F.col("amounts")[name] for name in labels])
+        .toDF(*column_names(labels))
+    )

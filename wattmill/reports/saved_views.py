@@ -4,14 +4,23 @@ A table is aggregated once, whatever the number of views. The views are then exp
 and labels they cover and meet those aggregates in an equi-join.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.functions.dates import in_range
+from wattmill.functions.dates import in_range, month_of
 from wattmill.functions.numbers import mean, sum_or_zero
 from wattmill.reports.dashboard import DEFAULT_END, DEFAULT_START, DEFAULT_STATE_COUNT
 
 
+def months_shown(views: DataFrame) -> set[date]:
+    """The months that some view's range touches. The calendar bounds their number."""
+    months = F.sequence(month_of(_start()), month_of(_end()), F.expr("INTERVAL 1 MONTH"))
+    touched = views.where(_start() <= _end()).select(F.explode(months)).distinct()
+    return {month for (month,) in touched.collect()}
+
+
 def fuel_panels(views: DataFrame, generation: DataFrame) -> DataFrame:
     """Each view's daily generation per chosen fuel."""
     daily = (
