@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.scratch import passing_path, scratch_path
+from wattmill.session import setting
 from wattmill.sources.folders import Folder
 from wattmill.sources.inputs import input_path
 
@@ -63,21 +64,11 @@ def temporary(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key, as operators that compare documents with each other need it to be.
 
