@@ -92,9 +92,13 @@ def test_every_context_sums_to_one(model):
     vocabulary = [gram[0] for gram in entries if len(gram) == 1] + [None]
 
     def probability(gram):
-        if gram in entries or len(gram) == 1:
-            return entries[gram].prob if gram in entries else model.unknown_prob
-        return (entries[gram[:-1]].backoff if gram[:-1] in entries else 1) * probability(gram[1:])
+        context, worth = entries.get(gram[:-1]), dict(enumerate(model.discounts[len(gram) - 1], 1))
+        total = context.total if context else model.unigram_total
+        if gram in entries:
+            return worth.get(entries[gram]["count"], entries[gram]["count"]) / total
+        if len(gram) == 1:
+            return model.spare / total
+        return (context.backoff if context else 1) * probability(gram[1:])
 
     for context in [(), *(gram for gram in entries if len(gram) < 3)]:
         assert sum(probability((*context, w)) for w in vocabulary) == pytest.approx(1, abs=1e-10)

@@ -21,7 +21,8 @@ def even_join(
     """Join stored rows to a table with few rows per key, salting hot keys by the columns ``apart``.
 
     The keys are first counted in hash buckets. A bucket gets as many salts as it has even shares
-    of the rows, which enlarges the lookup table by about a sixteenth at most.
+    of the rows, which enlarges the lookup table by about a sixteenth at most. The salt is added to
+    a hash of the key and leads the join, since Spark sorts fastest by one well-spread number.
     """
     tasks = shuffle_tasks(rows)
     buckets = tasks * _BUCKETS_PER_TASK
@@ -29,9 +30,10 @@ def even_join(
     sizes = dict(rows.groupBy(bucket).count().collect())
     share = max(sum(sizes.values()) / tasks, 1)
     salts = long_array(ceil(sizes.get(number, 1) / share) for number in range(buckets))[bucket]
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*apart), salts))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*key, "salt"], how).drop("salt")
+    base = F.hash(*key).cast("long")
+    salted = rows.withColumn("salt", base + F.pmod(F.xxhash64(*apart), salts))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(base, base + salts - 1)))
+    return salted.join(repeated, ["salt", *key], how).drop("salt")
 
 
 def in_order(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:

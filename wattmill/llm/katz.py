@@ -6,9 +6,7 @@ probabilities under the shorter context, through a backoff weight that makes the
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
-from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -17,41 +15,48 @@ from pyspark.sql import functions as F
 
 from wattmill.llm.balance import even_join
 from wattmill.llm.shards import count_keys, each_row, look_up, read_answers, with_answers
-from wattmill.llm.tables import stored, temporary
+from wattmill.llm.tables import stored
 from wattmill.llm.token_blocks import BOUNDARY, Corpus, tokens_of, training_tokens_of
 
+# The logarithm of a backoff weight travels to the texts as a whole number of such parts.
+_LOG_PARTS = 2**24
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_CONSTANTS = "discounts array<array<double>>, tokens long, distinct long, total long, spare double"
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A vocabulary, and for each order a table of the ids ``w1, w2, ...``, ``count`` and ``prob``.
+    """A vocabulary, and for each order a table of the ids ``w1, w2, ...`` with their ``count``.
 
-    All but the last table have ``backoff`` too. ``unknown_prob`` is the probability that the
-    unigrams leave for the one token that stands for every unseen word.
+    ``discounts`` lists for each order what the counts from 1 up are worth. An n-gram's probability
+    is that over the ``total`` of its context, which all but the last table have beside ``backoff``.
+    Single tokens have ``unigram_total``, and leave ``spare`` of it for every unseen word together.
     """
 
     vocabulary: DataFrame
     tables: Sequence[DataFrame]
+    discounts: Sequence[Sequence[float]]
     train_tokens: int
     distinct_tokens: int
-    unknown_prob: float
+    unigram_total: int
+    spare: float
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        self.vocabulary.write.parquet(f"{path}/vocabulary")
-        for order, table in enumerate(self.tables, 1):
+        vocabulary, tables, *constants = vars(self).values()
+        vocabulary.write.parquet(f"{path}/vocabulary")
+        for order, table in enumerate(tables, 1):
             table.write.parquet(f"{path}/{order}-grams")
-        totals = [(len(self.tables), self.train_tokens, self.distinct_tokens, self.unknown_prob)]
-        schema = "orders int, train_tokens long, distinct_tokens long, unknown_prob double"
-        self.vocabulary.sparkSession.createDataFrame(totals, schema).write.parquet(f"{path}/totals")
+        row = vocabulary.sparkSession.createDataFrame([constants], _CONSTANTS)
+        row.write.parquet(f"{path}/constants")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
         """Read what :meth:`save` wrote."""
-        orders, *totals = spark.read.parquet(f"{path}/totals").first()
-        tables = [spark.read.parquet(f"{path}/{order}-grams") for order in range(1, orders + 1)]
-        return cls(spark.read.parquet(f"{path}/vocabulary"), tables, *totals)
+        constants = spark.read.parquet(f"{path}/constants").first()
+        orders = range(1, len(constants.discounts) + 1)
+        tables = [spark.read.parquet(f"{path}/{order}-grams") for order in orders]
+        return cls(spark.read.parquet(f"{path}/vocabulary"), tables, *constants)
 
 
 def good_turing_counts(kinds: Mapping[int, int], reliable: int) -> list[float]:
@@ -82,23 +87,23 @@ def train_katz(corpus: Corpus, order: int = 3, reliable: int = 5, min_count: int
     if min(order, reliable, min_count) < 1:
         raise ValueError("order, reliable and min_count must be positive")
     words = corpus.vocabulary.select(F.col("word_id").alias("w1"), "count", F.lit(1).alias("kinds"))
-    discounted = _discounted(words, reliable)
-    sums = words.agg(F.count("*"), F.sum("count"), F.sum(F.col("count") - discounted)).first()
+    discounts = [_discounts(words, reliable)]
+    share = _share(discounts[0])
+    sums = words.agg(F.count("*"), F.sum("count"), F.sum(F.col("count") - share)).first()
     distinct, tokens, spare = (value or 0 for value in sums)
-    total, spare = (tokens, spare) if spare else (tokens + 1, 1)
-
-    tables, shorter = [], words.select("w1", "count", (discounted / total).alias("prob"))
-    with ExitStack() as scratch:
-        for length in range(2, order + 1):
-            counts = scratch.enter_context(temporary(_count_grams(corpus, length, min_count)))
-            grams = counts.withColumn("share", _discounted(counts, reliable)).dropna(subset="w1")
-            tables.append(stored(_with_backoff(shorter, grams, _key(length))))
-            shorter = _with_probability(grams, tables[-1], _key(length))
-            if length < order:
-                shorter = scratch.enter_context(temporary(shorter))
-        tables.append(stored(shorter))
-    tables = [table.drop("total") for table in tables]
-    return KatzModel(corpus.vocabulary, tables, tokens, distinct, spare / total)
+    total, spare = (tokens, spare) if spare else (tokens + 1, 1.0)
+
+    tables, grams = [], words.drop("kinds")
+    for length in range(2, order + 1):
+        if tables:
+            contexts = stored(_with_probability(grams, _share(discounts[-1]), tables[-1]))
+        else:
+            contexts = grams.withColumn("prob", share / total)
+        counts = stored(_count_grams(corpus, length, min_count))
+        grams = counts.dropna(subset="w1").drop("kinds")
+        discounts.append(_discounts(counts, reliable))
+        tables.append(stored(_with_backoff(contexts, grams, _share(discounts[-1]))))
+    return KatzModel(corpus.vocabulary, [*tables, grams], discounts, tokens, distinct, total, spare)
 
 
 def score_corpus(model: KatzModel, corpus: Corpus) -> DataFrame:
@@ -106,40 +111,52 @@ def score_corpus(model: KatzModel, corpus: Corpus) -> DataFrame:
 
     Gives ``doc_id``, ``n_tokens`` (its words and the end), ``n_known`` (those seen in training),
     ``score`` (its log10 probability) and, to compare with, ``base_score`` (the same under unigrams
-    with one added to each count). Logarithms travel to the texts in single precision.
+    with one added to each count). Backoff weights reach the texts to seven digits.
 
     A null or empty text is its end token alone, and a text of any length is scored whole. Every
     row is a text, also a repeated one or one with a null id. Other columns are ignored.
     """
-    orders, shards = len(model.tables), corpus.shards
-    unknown, base_total = log10(model.unknown_prob), model.train_tokens + model.distinct_tokens + 1
-    blocks, value_names = corpus.blocks, {}
-    for length in range(orders, 0, -1):
-        table = model.tables[length - 1]
-        logs = [name for name in ("prob", "backoff") if name in table.columns]
-        value_names[length] = logs + ["count"] * (length == 1)
-        table = table.withColumns({name: F.log10(name).cast("float") for name in logs})
+    blocks, shards, discounts = corpus.blocks, corpus.shards, model.discounts
+    base_total = model.train_tokens + model.distinct_tokens + 1
+    unigram_total, spare = model.unigram_total, model.spare
+    for length, table in reversed(list(enumerate(model.tables, 1))):
         answers = look_up(
             corpus.blocks.select("block", "tokens"),
             lambda block, length=length: _grams(tokens_of(block), length),
-            table.select(*_key(length), *value_names[length]),
+            _as_whole_numbers(table),
             _key(length),
             shards,
         )
         blocks = with_answers(blocks, stored(answers), f"answers_{length}")
 
+    def probabilities(found: Mapping[int, np.ndarray], length: int) -> np.ndarray:
+        """Each token's probability after up to ``length - 1`` tokens: Katz's recursion.
+
+        ``found[n]`` has the values of the n-grams by their first token. None that reaches across a
+        boundary is stored, so the start of a text backs off to its shorter context at no cost.
+        """
+        counts, worth = found[length][0], np.array([0, *discounts[length - 1]])
+        shares = np.where(counts < len(worth), worth.take(counts, mode="clip"), counts)
+        if length == 1:
+            return np.where(counts, shares, spare) / unigram_total
+        totals, backoffs = _totals_and_backoffs(*found[length - 1][:, :-1])
+        result = probabilities(found, length - 1)
+        result[length - 1 :] *= backoffs
+        np.divide(shares, totals, out=result[length - 1 :], where=counts > 0)
+        return result
+
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
-            tokens, found = tokens_of(block), {}
-            for length, names in value_names.items():
+            tokens, found, order = tokens_of(block), {}, len(discounts)
+            for length in range(1, order + 1):
                 keys, parcels = _grams(tokens, length), block[f"answers_{length}"]
-                found[length] = dict(zip(names, read_answers(keys, parcels, len(names), shards)))
-            counts = np.nan_to_num(found[1]["count"])
+                found[length] = read_answers(keys, parcels, 3 if length < order else 1, shards)
+            counts = found[1][0]
             per_token = {
                 "n_tokens": np.ones(len(tokens), np.int64),
-                "n_known": (counts > 0).astype(np.int64),
+                "n_known": np.sign(counts),
                 "base_score": np.log10((counts + 1) / base_total),
-                "score": _log_probs(found, orders, unknown),
+                "score": np.log10(probabilities(found, order)),
             }
             starts = np.flatnonzero(tokens == BOUNDARY)[:-1] + 1
             sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
@@ -148,18 +165,21 @@ def score_corpus(model: KatzModel, corpus: Corpus) -> DataFrame:
     return blocks.mapInArrow(score_blocks, _SCORES)
 
 
-def _log_probs(found: Mapping[int, Mapping], length: int, unknown: float) -> np.ndarray:
-    """Each token's log probability after up to ``length - 1`` tokens: Katz's recursion.
+def _as_whole_numbers(table: DataFrame) -> DataFrame:
+    """A table's values as small numbers from 0 up. The lowest bit of a logarithm is its sign."""
+    if "backoff" not in table.columns:
+        return table
+    parts = F.rint(F.log10("backoff") * _LOG_PARTS).cast("long")
+    signed = 2 * F.abs(parts) + (parts < 0).cast("long")
+    return table.withColumns({"total": F.col("total") - F.col("count"), "backoff": signed})
 
-    ``found[n]`` has the values of the n-grams by their first token. None that reaches across a
-    boundary is stored, so the start of a text backs off to its shorter context at no cost.
-    """
-    if length == 1:
-        return np.nan_to_num(found[1]["prob"], nan=unknown)
-    result, own = _log_probs(found, length - 1, unknown), found[length]["prob"]
-    backed_off = np.nan_to_num(found[length - 1]["backoff"][:-1]) + result[length - 1 :]
-    result[length - 1 :] = np.where(np.isnan(own), backed_off, own)
-    return result
+
+def _totals_and_backoffs(
+    counts: np.ndarray, beyond: np.ndarray, signed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Undo :func:`_as_whole_numbers`."""
+    parts = (signed >> 1) * (1 - 2 * (signed & 1))
+    return counts + beyond, np.exp(parts * (np.log(10) / _LOG_PARTS))
 
 
 def _key(length: int) -> list[str]:
@@ -179,30 +199,34 @@ def _count_grams(corpus: Corpus, length: int, min_count: int) -> DataFrame:
     return count_keys(corpus.blocks, within_texts, _key(length), corpus.shards, min_count)
 
 
-def _discounted(counts: DataFrame, reliable: int) -> Column:
-    """An expression for the discounted value of ``count``."""
-    count = F.col("count")
-    kinds = dict(counts.where(count <= reliable + 1).groupBy("count").sum("kinds").collect())
-    small = F.lit(good_turing_counts(kinds, reliable))
-    return F.when(count <= reliable, small[count.cast("int") - 1]).otherwise(count)
+def _discounts(counts: DataFrame, reliable: int) -> list[float]:
+    kinds = counts.where(F.col("count") <= reliable + 1).groupBy("count").sum("kinds")
+    return good_turing_counts(dict(kinds.collect()), reliable)
 
 
-def _with_backoff(contexts: DataFrame, grams: DataFrame, key: list[str]) -> DataFrame:
-    """Give each context its ``backoff`` weight and, if any n-gram follows it, their ``total``."""
-    as_suffixes = contexts.select(*key[:-1], "prob").toDF(*key[1:], "shorter_prob")
-    followed = (
-        even_join(grams, as_suffixes, key[1:], key[:1])
+def _share(discounts: Sequence[float]) -> Column:
+    """What ``count`` is worth after discounting."""
+    count = F.col("count")
+    return F.when(count <= len(discounts), F.lit(discounts)[count.cast("int") - 1]).otherwise(count)
+
+
+def _with_backoff(contexts: DataFrame, grams: DataFrame, share: Column) -> DataFrame:
+    """Give each context the ``total`` of what follows it, and its ``backoff`` weight."""
+    *key, _ = grams.columns
+    as_suffixes = contexts.drop("count").toDF(*key[1:], "covered")
+    followers = even_join(grams, as_suffixes, key[1:], key[:1]).withColumn("taken", share)
+    count, taken, covered = F.max("count"), F.sum("taken"), F.sum("covered")
+    total = count + F.when(taken >= count, 1).otherwise(0)
+    backoff = F.coalesce((1 - taken / total) / (1 - covered), F.lit(1.0))
+    return (
+        contexts.unionByName(followers.drop("count"), allowMissingColumns=True)
         .groupBy(key[:-1])
-        .agg(F.sum("share").alias("taken"), F.sum("shorter_prob").alias("covered"))
-    )
-    total = F.col("count") + (F.col("taken") >= F.col("count")).cast("long")
-    backoff = F.coalesce((1 - F.col("taken") / total) / (1 - F.col("covered")), F.lit(1.0))
-    return contexts.join(followed, key[:-1], "left").select(
-        *contexts.columns, backoff.alias("backoff"), total.alias("total")
+        .agg(count.alias("count"), total.alias("total"), backoff.alias("backoff"))
     )
 
 
-def _with_probability(grams: DataFrame, contexts: DataFrame, key: list[str]) -> DataFrame:
-    totals = contexts.select(*key[:-1], "total").dropna()
-    joined = even_join(grams, totals, key[:-1], key[-1:])
-    return joined.select(*key, "count", (F.col("share") / F.col("total")).alias("prob"))
+def _with_probability(grams: DataFrame, share: Column, contexts: DataFrame) -> DataFrame:
+    *context, word, _ = grams.columns
+    totals = contexts.select(*context, "total")
+    joined = even_join(grams, totals, context, [word])
+    return joined.select(*grams.columns, (share / F.col("total")).alias("prob"))

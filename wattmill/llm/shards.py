@@ -10,8 +10,8 @@ Keys are matrices of unsigned 32-bit numbers with one row per key column.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,26 +21,35 @@ from wattmill.llm.words import scrambled
 KeysOf = Callable[[dict], np.ndarray]
 
 _PRIME = 2**31 - 1
-_MULTIPLIER = 950_706_376
+_MULTIPLIER = 10_368_889
 _PARCELS = "block long, shard int, content binary"
 
 
 def pack(matrix: np.ndarray) -> bytes:
-    """Compress a matrix byte plane by byte plane, so that small numbers take little room."""
-    planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(*matrix.shape, matrix.itemsize)
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(matrix.nbytes)
-    parts = []
-    for plane in planes.transpose(0, 2, 1).reshape(len(matrix) * matrix.itemsize, -1):
-        parts.append(compressor.compress(plane.tobytes()))
-        parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    """Compress unsigned numbers byte plane by byte plane, so that small ones take little room.
+
+    A header says how many planes each row needs.
+    """
+    matrix = np.ascontiguousarray(matrix, matrix.dtype.newbyteorder("<"))
+    widths = [max(1, (top.bit_length() + 7) // 8) for top in matrix.max(1, initial=0).tolist()]
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * matrix.shape[1])
+    parts = [bytes(widths)]
+    for row, width in zip(matrix.view(np.uint8), widths):
+        for plane in range(width):
+            parts.append(compressor.compress(row[plane :: matrix.itemsize].copy()))
+            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, compressor.flush()])
 
 
-def unpack(packed: bytes, rows: int, dtype: type = np.uint32) -> np.ndarray:
+def unpack(packed: bytes, rows: int, dtype: str = "<u4") -> np.ndarray:
     """Undo :func:`pack`."""
-    content = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    planes = content.reshape(rows, np.dtype(dtype).itemsize, -1)
-    return np.stack(list(planes.transpose(1, 0, 2)), axis=2).view(dtype)[:, :, 0]
+    widths = packed[:rows]
+    planes = np.frombuffer(zstandard.decompress(packed[rows:]), np.uint8).reshape(sum(widths), -1)
+    matrix, plane_contents = np.zeros((rows, planes.shape[1]), dtype), iter(planes)
+    for row, width in zip(matrix.view(np.uint8), widths):
+        for plane in range(width):
+            row[plane :: matrix.itemsize] = next(plane_contents)
+    return matrix
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -85,7 +94,8 @@ def look_up(
 ) -> DataFrame:
     """Fetch the other columns of ``table`` for the keys of all blocks, as parcels of answers.
 
-    Hand them to the blocks with :func:`with_answers`, and open them with :func:`read_answers`.
+    The values must be whole numbers from 0 up. Hand the answers to the blocks with
+    :func:`with_answers`, and open them with :func:`read_answers`.
     """
     values = [name for name in table.columns if name not in key]
 
@@ -96,12 +106,11 @@ def look_up(
             yield _parcels(block["block"], distinct.take(order, axis=1), bounds)
 
     def answer(parcels: pa.Table, entries: pa.Table) -> pa.Table:
-        asked = [_fingerprints(unpack(p.as_py(), len(key))) for p in parcels["content"]]
-        known = _fingerprints(np.array([entries[name].to_numpy() for name in key], np.uint32))
-        places = pc.index_in(pa.chunked_array(asked, pa.uint64()), pa.array(known)).fill_null(-1)
-        found = np.array([np.append(entries[name].to_numpy(), np.nan) for name in values], float)
-        per_parcel = np.split(places.to_numpy(), np.cumsum([len(keys) for keys in asked], dtype=int))
-        answers = pa.array([pack(found.take(rows, axis=1)) for rows in per_parcel[:-1]], pa.binary())
+        known = pd.Index(_fingerprints(np.array([entries[name] for name in key], np.uint32)))
+        found = np.array([np.append(entries[name], 0) for name in values], np.uint64)
+        asked = (_fingerprints(unpack(parcel.as_py(), len(key))) for parcel in parcels["content"])
+        packed = [pack(found.take(known.get_indexer(keys), axis=1)) for keys in asked]
+        answers = pa.array(packed, pa.binary())
         return parcels.select(["block", "shard"]).append_column("content", answers)
 
     shard = _shard_of([F.col(name) for name in key], shards).cast("int")
@@ -117,13 +126,13 @@ def with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
 
 
 def read_answers(keys: np.ndarray, parcels: list | None, values: int, shards: int) -> np.ndarray:
-    """The looked-up values with a row per column and an entry per key; NaN where it was absent."""
+    """The looked-up values with a row per column and an entry per key; 0 where it was absent."""
     distinct, numbers = _distinct(keys)
     order, _ = _by_shard(distinct, shards)
     sent_at = np.empty_like(order)
     sent_at[order] = np.arange(len(order))
-    opened = [unpack(parcel, values, np.float64) for parcel in parcels or []]
-    return np.hstack([np.empty((values, 0)), *opened]).take(sent_at[numbers], axis=1)
+    opened = [unpack(parcel, values, "<i8") for parcel in parcels or []]
+    return np.hstack([np.empty((values, 0), np.int64), *opened]).take(sent_at[numbers], axis=1)
 
 
 def _fingerprints(keys: np.ndarray) -> np.ndarray:
@@ -136,17 +145,15 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in the order of their first occurrence, and each key's place among them."""
-    numbers = pa.array(_fingerprints(keys)).dictionary_encode().indices.to_numpy()
+    numbers, _ = pd.factorize(_fingerprints(keys))
     firsts = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
     return keys.take(firsts, axis=1), numbers
 
 
 def _shard_of(columns: Iterable[Column | np.ndarray], shards: int) -> Column | np.ndarray:
     """The same arithmetic serves arrays in tasks and columns in Spark."""
-    mixed = 0
-    for column in columns:
-        mixed = (mixed + column) * _MULTIPLIER % _PRIME
-    return mixed % shards
+    terms = (column * pow(_MULTIPLIER, place, 2**24) for place, column in enumerate(columns, 1))
+    return sum(terms) % _PRIME % shards
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:

@@ -112,7 +112,7 @@ def _with_word_ids(spelled: DataFrame, vocabulary: DataFrame, shards: int) -> Da
             streams = []
             for block in each_row([batch]):
                 found = sharded.read_answers(_words_of(block), block["ids"], 1, shards)
-                ids = np.nan_to_num(found, nan=UNKNOWN).astype(np.uint32)
+                ids = np.where(found, found, UNKNOWN).astype(np.uint32)
                 ids[:, BOUNDARY] = BOUNDARY
                 streams.append(pack(ids.take(tokens_of(block), axis=1)))
             rest = batch.drop_columns(["tokens", "words", "ids"])
