@@ -35,8 +35,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         "text": F.col("text"),
         "n_chars": F.when(untouched, given["n_chars"]).otherwise(F.length("text")),
     }
-    columns = [changed.get(name, given[name]).alias(name) for name in docs.columns]
-    return cut.where(untouched | F.col("text").rlike(WORD)).select(columns)
+    kept = cut.where(untouched | F.col("text").rlike(WORD))
+    values = [changed.get(name, given[name]) for name in docs.columns]
+    return kept.select(values).toDF(*docs.columns)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
