@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from wattmill.llm.alignment import aligns
 from wattmill.llm.balance import even_join
 from wattmill.llm.order_minhash import Shingles, sketch
-from wattmill.llm.tables import one_row_per_id, shuffle_tasks, stored, texts_of
+from wattmill.llm.tables import (
+    beside_texts,
+    column,
+    one_row_per_id,
+    shuffle_tasks,
+    stored,
+    texts_of,
+)
 from wattmill.llm.words import in_chunks
 from wattmill.operators.components import connected_components
 
@@ -67,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The first document of each of the :func:`near_duplicate_classes`, with all its columns."""
     docs = one_row_per_id(docs)
     later = _classes(texts_of(docs), similarity).where(~F.col("kept")).select("doc_id")
-    return docs.join(stored(later), "doc_id", "left_anti")
+    return docs.join(beside_texts(later), "doc_id", "left_anti").select(*map(column, docs.columns))
 
 
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -76,7 +83,8 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
     )
     members = stored(_bucket_members(originals, similarity))
-    suspects = stored(texts.join(members.select("doc_id", "crowded").distinct(), "doc_id"))
+    suspected = members.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
+    suspects = stored(texts.join(beside_texts(suspected), "doc_id"))
     filed = stored(_under_rare_shingles(suspects.where("crowded"), similarity))
 
     to_leaders = filed.select("doc_id", F.col("leader").alias("partner"))

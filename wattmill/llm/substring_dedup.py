@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattmill.llm.arrays import common_prefix_length, covered_length, let, without_spans
 from wattmill.llm.balance import even_join
-from wattmill.llm.tables import one_row_per_id, stored, texts_of, with_findings
+from wattmill.llm.tables import beside_texts, one_row_per_id, stored, texts_of, with_findings
 from wattmill.llm.words import SPACE, WORD, Words, in_chunks, ranges, run_hashes, words_of
 
 _CHUNK_BYTES = 2 * 2**20
@@ -116,7 +116,7 @@ def _seeds(texts: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
         return with_left.withField("rightward", F.concat_ws(" ", right))
 
     seeds = let(words_of(F.col("text")), lambda w: F.transform("seeds", lambda s: flanked(s, w)))
-    joined = texts.join(stored(per_doc), "doc_id")
+    joined = texts.join(beside_texts(per_doc), "doc_id")
     return joined.select("doc_id", F.inline(seeds))
 
 

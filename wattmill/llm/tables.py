@@ -83,6 +83,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
+def beside_texts(per_document: DataFrame) -> DataFrame:
+    """Mark a table with a small row per document for its join to the texts.
+
+    It grows with the corpus, so it is not broadcast. It is hashed, so the texts need no sorting.
+    """
+    return per_document.hint("shuffle_hash")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, **results: Column) -> DataFrame:
     """Left-join findings by ``doc_id``, and set columns computed from ``doc.*`` and ``found.*``.
 
@@ -90,7 +98,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, **results: Column) -> Da
     whatever they are called.
     """
     joined = docs.select("doc_id", F.struct("*").alias("doc")).join(
-        findings.select("doc_id", F.struct("*").alias("found")), "doc_id", "left"
+        beside_texts(findings.select("doc_id", F.struct("*").alias("found"))), "doc_id", "left"
     )
     own = [results.pop(name.lower(), F.col("doc")[name]) for name in docs.columns]
     numbered = [value.alias(f"_{place}") for place, value in enumerate([*own, *results.values()])]
