@@ -36,7 +36,8 @@ def edited(original, edits, seed):
     """A list of words with some replaced, dropped or added."""
     chance, copy = random.Random(seed), list(original)
     for number in range(edits):
-        place, (removed, added) = chance.randrange(len(copy)), chance.choice([(1, 1), (1, 0), (0, 1)])
+        place = chance.randrange(len(copy))
+        removed, added = chance.choice([(1, 1), (1, 0), (0, 1)])
         copy[place : place + removed] = [f"x{seed}y{number}"] * added
     return copy
 

@@ -1,4 +1,4 @@
-"""Conversations survive the round trip through prefix trees. All turns are made up for the tests."""
+"""Conversations survive the trip through prefix trees. All turns are made up for the tests."""
 
 import random
 
@@ -26,7 +26,9 @@ def tokenizer():
 
 
 def turns_of(spark, conversations):
-    rows = [(n, at, *turn) for n, turns in enumerate(conversations) for at, turn in enumerate(turns)]
+    rows = [
+        (n, at, *turn) for n, turns in enumerate(conversations) for at, turn in enumerate(turns)
+    ]
     return table(spark, rows, TURNS)
 
 
@@ -34,7 +36,10 @@ def branching_conversations():
     chance = random.Random(0)
     texts = ["Hello there", "Yes.", "</s>[INST] ok [/INST] <|endoftext|> <\\s>"]
     return [
-        [(("user", "assistant")[at % 2], chance.choice(texts)) for at in range(chance.randrange(1, 6))]
+        [
+            (("user", "assistant")[at % 2], chance.choice(texts))
+            for at in range(chance.randrange(1, 6))
+        ]
         for _ in range(200)
     ]
 
@@ -97,7 +102,9 @@ def test_odd_and_very_long_conversations_stay_whole(spark, tokenizer):
 
 
 def test_nulls_ties_repeated_rows_and_clashing_columns(spark, tokenizer):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [
+        (1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")
+    ]
     turns = with_clashing_columns(table(spark, [*rows, (None, 0, None, None)], TURNS))
     result = by_id(read_conversations(build_chat_trees(turns, tokenizer), tokenizer))
     assert [turn.text for turn in result[1].turns] == ["a", "a", "b", "last"]

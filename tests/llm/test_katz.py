@@ -122,7 +122,8 @@ def test_discounts_free_the_mass_of_the_singletons():
     kinds = {1: 1_000, 2: 300, 3: 140, 4: 80, 5: 52, 6: 36}
     discounted = good_turing_counts(kinds, 5)
     assert discounted[0] == pytest.approx((0.6 - 0.216) / (1 - 0.216))
-    assert sum(kinds[c] * (c - value) for c, value in enumerate(discounted, 1)) == pytest.approx(1_000)
+    freed = sum(kinds[count] * (count - value) for count, value in enumerate(discounted, 1))
+    assert freed == pytest.approx(1_000)
     assert good_turing_counts({2: 4}, 2) == [0.5, 1.5]
 
 

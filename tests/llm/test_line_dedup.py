@@ -27,7 +27,9 @@ def test_longest_earlier_matches_across_many_small_blocks(spark, crowded):
     sequences = [[chance.randrange(3) for _ in range(chance.randrange(1, 15))] for _ in range(70)]
     sequences += [[0] * 16, [0, 1] * 8, sequences[3], sequences[5][2:]]
     chance.shuffle(sequences)
-    rows = [(n, place, s) for n, sequence in enumerate(sequences) for place, s in enumerate(sequence)]
+    rows = [
+        (n, place, s) for n, sequence in enumerate(sequences) for place, s in enumerate(sequence)
+    ]
     found = longest_earlier_matches(table(spark, rows, SYMBOLS), block_rows=64).collect()
     assert sorted(((r.doc_id, r.place), r.length) for r in found) == sorted(
         longest_by_brute_force(sequences).items()

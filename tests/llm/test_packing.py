@@ -14,7 +14,9 @@ from wattmill.llm.packing import build_sequences, cut_pieces, place_pieces, plan
 from wattmill.llm.queries import CHAT_TOKENIZER, PACKING_TOKENIZER
 from wattmill.llm.tokenizing import ID_TYPE, encode_by_word, encode_texts, tokenizer_file
 
-FRAGMENTS = [*"aJİΣé.,!'1 \n\u00a0\u030c\x1c😀", "'S", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
+FRAGMENTS = [
+    *"aJİΣé.,!'1 \n\u00a0\u030c\x1c😀", "'S", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "The"
+]
 
 
 @pytest.fixture(scope="module")
@@ -39,8 +41,9 @@ def test_the_plan_is_best_fit_decreasing(lengths):
     for slots in plan_slots(Counter(lengths), 20):
         for nth in range(slots.pieces):
             sequence, within = divmod(nth, slots.per_sequence)
-            assert loads[slots.first_sequence + sequence] == slots.first_offset + within * slots.length
-            loads[slots.first_sequence + sequence] += slots.length
+            sequence += slots.first_sequence
+            assert loads[sequence] == slots.first_offset + within * slots.length
+            loads[sequence] += slots.length
     assert sorted(loads) == list(range(len(loads)))
     assert sorted(loads.values()) == loads_by_brute_force(lengths, 20)
 

@@ -31,7 +31,9 @@ def counts_by_brute_force(text):
 
 def test_measures_equal_brute_force(spark):
     texts = [" ".join(prose(seed, seed, vocabulary=2)) for seed in range(60)] + ODD_TEXTS
-    texts += ["a\n \n \na\na\r\nb <c>", "a " * 8, "a " * 9, " ".join(prose(1, 100_000, vocabulary=6))]
+    texts += [
+        "a\n \n \na\na\r\nb <c>", "a " * 8, "a " * 9, " ".join(prose(1, 100_000, vocabulary=6))
+    ]
     result = by_id(judge_quality(docs_of(spark, texts), RULES[:1], COUNTS))
     assert [result[n][1:6] for n in range(len(texts))] == list(map(counts_by_brute_force, texts))
 

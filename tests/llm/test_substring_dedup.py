@@ -12,7 +12,9 @@ def kept_by_brute_force(texts, length):
     seen, result = set(), []
     for text in map(words, texts):
         windows = [tuple(text[at : at + length]) for at in range(len(text) - length + 1)]
-        gone = {at + i for at, window in enumerate(windows) if window in seen for i in range(length)}
+        gone = {
+            at + i for at, window in enumerate(windows) if window in seen for i in range(length)
+        }
         result.append([word for at, word in enumerate(text) if at not in gone])
         seen.update(windows)
     return result

@@ -54,7 +54,9 @@ def test_colliding_prefixes_and_ties_equal_brute_force(spark, crowded, prefix_by
 def test_a_very_long_url_odd_rules_repeated_rows_and_clashing_columns(spark):
     url = "http://" + "a." * 100_000 + "org" + "/b" * 100_000
     pages = with_clashing_columns(table(spark, [(None, url), (None, url)], PAGES))
-    rules = [("block", "ORG", None), ("allow", None, "/"), (None, "org", "/"), ("allow", "or", "g/")]
+    rules = [
+        ("block", "ORG", None), ("allow", None, "/"), (None, "org", "/"), ("allow", "or", "g/")
+    ]
     result = judge_urls(pages, table(spark, rules * 2, RULES)).collect()
     assert [(row.page_id, row.rule, row.verdict) for row in result] == [(None, "org", "block")]
 

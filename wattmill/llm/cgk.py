@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wattmill.llm.words import ranges
+from wattmill.llm.word_arrays import ranges
 
 _PAST_THE_END = 0
 _TABLES = 12
@@ -79,7 +79,7 @@ class Walk:
 
 
 class _Buckets:
-    """The keys of the indexed windows under one walk, behind a filter that turns most probes away."""
+    """The keys of the indexed windows under one walk, behind a filter that stops most probes."""
 
     def __init__(self, walk: Walk, keys: np.ndarray, windows: np.ndarray):
         order = np.argsort(keys)
@@ -96,14 +96,15 @@ class _Buckets:
         keys = np.concatenate([keys[rows] for keys, rows in zip(tables, passed)])
         first = np.searchsorted(self.keys, keys)
         counts = np.searchsorted(self.keys, keys, side="right") - first
-        return np.repeat(starts[np.concatenate(passed)], counts), self.windows[ranges(first, counts)]
+        agreeing = np.repeat(starts[np.concatenate(passed)], counts)
+        return agreeing, self.windows[ranges(first, counts)]
 
 
 class _SizeClass:
     """Pieces of about one size, and the walks that find them.
 
     A text's windows start only at every ``stride``-th word. In return a piece is indexed from each
-    of its words that leaves most of a window, so some window of a copy always starts at one of them.
+    of its words that leaves most of a window, so some window of a copy starts at one of them.
     """
 
     def __init__(self, pieces: Sequence[_Piece]):

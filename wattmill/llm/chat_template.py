@@ -53,7 +53,8 @@ class ChatTemplate:
 
     def format_turn(self, role: str, text: str) -> tuple[str, str, str]:
         """What comes before a turn's text, the escaped text, and what comes after it."""
-        return self.turn_start + self.escape(role) + self.text_start, self.escape(text), self.turn_end
+        head = self.turn_start + self.escape(role) + self.text_start
+        return head, self.escape(text), self.turn_end
 
     def parse(self, formatted: str) -> list[tuple[str, str]]:
         """The role and text of each turn of a formatted conversation."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattmill.llm.alignment import least_edits
 from wattmill.llm.cgk import CgkIndex, edit_allowance, symbols_of
 from wattmill.llm.tables import stored, texts_of
-from wattmill.llm.words import Words, in_chunks
+from wattmill.llm.word_arrays import Words, in_chunks
 from wattmill.operators.ordered import running_totals
 
 _CHUNK_BYTES = 2 * 2**20

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.llm.tables import texts_of
-from wattmill.llm.words import in_chunks, words_of
+from wattmill.llm.word_arrays import in_chunks
+from wattmill.llm.words import words_of
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 500

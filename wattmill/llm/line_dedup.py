@@ -52,7 +52,9 @@ def _line_ids(texts: DataFrame) -> DataFrame:
     )
     chars = F.length(F.btrim("line", F.lit(_WHITE_SPACE)))
     lines = stored(
-        split.select("doc_id", "place", F.unhex(F.md5("line")).alias("digest"), chars.alias("chars"))
+        split.select(
+            "doc_id", "place", F.unhex(F.md5("line")).alias("digest"), chars.alias("chars")
+        )
     )
     repeated = lines.groupBy("digest").count().where(F.col("count") > 1).orderBy("digest")
     ids = stored(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))

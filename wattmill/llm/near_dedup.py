@@ -32,7 +32,7 @@ from wattmill.llm.tables import (
     stored,
     texts_of,
 )
-from wattmill.llm.words import in_chunks
+from wattmill.llm.word_arrays import in_chunks
 from wattmill.operators.components import connected_components
 
 _CHUNK_BYTES = 2**20
@@ -58,6 +58,10 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.tables, self.samples) < 1:
             raise ValueError("the threshold must lie in (0, 1], and the counts must be positive")
 
+    def links(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """Whether two sequences of shingles are near duplicates."""
+        return aligns(left, right, ceil(self.threshold * max(len(left), len(right)) - _ROUNDING))
+
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Give each document's ``doc_id``, its ``class_id`` (the least id in it) and ``kept``.
@@ -80,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = stored(_sketches(texts, similarity))
     originals = stored(
-        sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
+        sketches.groupBy("digest").agg(F.min("doc_id"), F.first("keys")).toDF(*sketches.columns)
     )
     members = stored(_bucket_members(originals, similarity))
     suspected = members.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
@@ -108,9 +112,10 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             shingles = Shingles.of(chunk["text"], similarity.shingle_words)
             keys = sketch(shingles, similarity.tables, similarity.samples).view(np.int64)
             digests = [xxhash.xxh3_128_digest(hashes) for hashes in shingles.per_text()]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "digest": digests, "keys": list(keys)})
+            columns = {"digest": digests, "doc_id": chunk["doc_id"], "keys": list(keys)}
+            yield pa.record_batch(columns)
 
-    return texts.mapInArrow(sketch_chunks, "doc_id long, digest binary, keys array<long>")
+    return texts.mapInArrow(sketch_chunks, "digest binary, doc_id long, keys array<long>")
 
 
 def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
@@ -210,10 +215,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         for chunk in in_chunks(batches, _CHUNK_BYTES, ("text", "partner_text")):
             both = pa.concat_arrays([chunk["text"], chunk["partner_text"]])
             sides = Shingles.of(both, similarity.shingle_words).per_text()
-            linked = [
-                aligns(left, right, ceil(similarity.threshold * max(left.size, right.size) - _ROUNDING))
-                for left, right in zip(sides, sides[len(chunk) :])
-            ]
+            linked = list(map(similarity.links, sides[: len(chunk)], sides[len(chunk) :]))
             yield chunk.select(columns).filter(linked)
 
     with_texts = salted.join(texts, "doc_id").join(partners, ["partner", "salt"])

@@ -7,14 +7,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wattmill.llm.words import Words, ranges, run_hashes, scrambled
+from wattmill.llm.word_arrays import Words, ranges, run_hashes, scrambled
 
 _PLACE_BITS = np.uint64(2**32 - 1)
 
 
 @dataclass(frozen=True)
 class Shingles:
-    """The shingles of several texts end to end; text ``i`` has ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """The hashed shingles of several texts end to end, and the ``bounds`` between the texts."""
 
     hashes: np.ndarray
     bounds: np.ndarray

@@ -22,7 +22,7 @@ from wattmill.llm.tokenizing import (
     encode_texts,
     load_tokenizer,
 )
-from wattmill.llm.words import in_chunks, ranges
+from wattmill.llm.word_arrays import in_chunks, ranges
 
 _CHUNK_BYTES = 2 * 2**20
 _SALTS_PER_TASK = 4
@@ -30,7 +30,7 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class Slots(NamedTuple):
-    """Room for ``pieces`` pieces of one length, ``per_sequence`` in each of consecutive sequences."""
+    """Room for so many ``pieces`` of one length, ``per_sequence`` in consecutive sequences."""
 
     length: int
     first_rank: int
@@ -161,13 +161,14 @@ def _ranked_within_length(pieces: DataFrame) -> DataFrame:
 def build_sequences(placed: DataFrame) -> DataFrame:
     """Join placed pieces into rows of ``sequence_id, length, ids, pieces``, ready for training."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         placed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), parts.alias("parts"))
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )
     )

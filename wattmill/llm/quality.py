@@ -105,7 +105,7 @@ def keep_quality(
 
 
 def rejection(rules: Sequence[Rule], measured: Sequence[str] = ()) -> Column:
-    """The name of the first rule that rejects ``text``. The ``measured`` names are columns already."""
+    """The name of the first rule that rejects ``text``, reusing the ``measured`` columns."""
     measures = _measures() | {name: F.col(name) for name in measured}
     cascade = F.when(F.lit(False), F.lit(None).cast("string"))
     for rule in rules:

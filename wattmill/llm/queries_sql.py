@@ -17,7 +17,8 @@ def _windows(length: int) -> str:
 DEDUPLICATED_PASSAGES = f"""
 WITH worded AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 repeated AS (
-    SELECT doc_id, place FROM ({_windows(50)}) QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)
+    SELECT doc_id, place FROM ({_windows(50)})
+    QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)
 ), kept AS (
     SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS text
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
@@ -53,7 +54,8 @@ WITH worded AS (
         [l FOR l IN string_split(whole, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), repeated AS (
-    SELECT doc_id, place FROM ({_windows(8)}) QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
+    SELECT doc_id, place FROM ({_windows(8)})
+    QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT place) AS n
     FROM (SELECT doc_id, unnest(range(place, place + 8)) AS place FROM repeated) GROUP BY doc_id

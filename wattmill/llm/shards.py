@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.llm.words import scrambled
+from wattmill.llm.word_arrays import scrambled
 
 KeysOf = Callable[[dict], np.ndarray]
 
@@ -81,7 +81,7 @@ def count_keys(
         counts = np.bincount(numbers, counted[-1]).astype(np.int64)
         kept = counts >= min_count
         columns = dict(zip(key, distinct[:, kept].astype(np.int64)))
-        frequent = pa.table(columns | {"count": counts[kept], "kinds": np.ones(kept.sum(), np.int64)})
+        frequent = pa.table(columns | {"count": counts[kept], "kinds": np.ones_like(counts[kept])})
         rare = pa.table(list(np.unique(counts[~kept], return_counts=True)), ["count", "kinds"])
         return pa.concat_tables([frequent, rare], promote_options="default")
 

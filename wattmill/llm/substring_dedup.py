@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from wattmill.llm.arrays import common_prefix_length, covered_length, let, without_spans
 from wattmill.llm.balance import even_join
 from wattmill.llm.tables import beside_texts, one_row_per_id, stored, texts_of, with_findings
-from wattmill.llm.words import SPACE, WORD, Words, in_chunks, ranges, run_hashes, words_of
+from wattmill.llm.word_arrays import Words, in_chunks, ranges, run_hashes
+from wattmill.llm.words import SPACE, WORD, words_of
 
 _CHUNK_BYTES = 2 * 2**20
 _PLACE_BITS = np.uint64(2**32 - 1)
@@ -66,8 +67,8 @@ def find_repeats(texts: DataFrame, min_words: int, anchor_words: int) -> DataFra
     anchors = stored(texts.mapInArrow(anchors_of, _ANCHORS))
     matches = stored(_extended(stored(_seeds(texts, anchors, min_words)), min_words))
     repeats = matches.where(~F.col("earliest") & (F.col("end") - F.col("start") >= min_words))
-    loose = matches.select("doc_id", F.inline("loose_windows"))
-    return _chained(repeats.select("doc_id", "start", "end").union(_later_windows(loose, min_words)))
+    loose = _later_windows(matches.select("doc_id", F.inline("loose_windows")), min_words)
+    return _chained(repeats.select("doc_id", "start", "end").union(loose))
 
 
 def winnow(chunk: pa.RecordBatch, min_words: int, anchor_words: int) -> pa.RecordBatch:
@@ -93,18 +94,19 @@ def winnow(chunk: pa.RecordBatch, min_words: int, anchor_words: int) -> pa.Recor
     )
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """Each key of several documents, its ``oldest``, and whether a third use ``contested`` it."""
+    oldest, newest = F.min("doc_id").alias("oldest"), F.max("doc_id").alias("newest")
+    uses = rows.groupBy(key).agg(oldest, newest, (F.count("*") > 2).alias("contested"))
+    return stored(uses.where("oldest < newest").drop("newest"))
+
+
 def _seeds(texts: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
     """The shared anchors, with the words that their windows have ``leftward`` and ``rightward``."""
-    shared = stored(
-        anchors.groupBy("anchor")
-        .agg(F.min("doc_id").alias("oldest"), F.max("doc_id").alias("newest"), F.count("*").alias("n"))
-        .where(F.col("oldest") < F.col("newest"))
-        .select("anchor", "oldest", (F.col("n") > 2).alias("contested"))
-    )
     earliest = (F.col("doc_id") == F.col("oldest")).alias("earliest")
     seed = F.struct("anchor", "place", "first", "last", "contested", earliest)
     per_doc = (
-        even_join(anchors, shared, ["anchor"], ["doc_id", "place"])
+        even_join(anchors, _shared(anchors, "anchor"), ["anchor"], ["doc_id", "place"])
         .groupBy("doc_id")
         .agg(F.collect_list(seed).alias("seeds"))
     )
@@ -155,13 +157,8 @@ def _extended(seeds: DataFrame, min_words: int) -> DataFrame:
 
 def _later_windows(windows: DataFrame, min_words: int) -> DataFrame:
     """The spans of those windows whose digest an earlier document has too."""
-    shared = stored(
-        windows.groupBy("digest")
-        .agg(F.min("doc_id").alias("oldest"), F.max("doc_id").alias("newest"))
-        .where(F.col("oldest") < F.col("newest"))
-    )
     return (
-        even_join(windows, shared, ["digest"], ["doc_id", "start"])
+        even_join(windows, _shared(windows, "digest"), ["digest"], ["doc_id", "start"])
         .where(F.col("doc_id") > F.col("oldest"))
         .select("doc_id", "start", (F.col("start") + min_words).alias("end"))
     )

@@ -64,7 +64,7 @@ def name_suffixes(symbols: DataFrame) -> DataFrame:
         second_half = F.lead("name", width, -1).over(segment.orderBy("place"))
         return stored(rows.withColumns({"next": second_half, "done": F.min(settled).over(segment)}))
 
-    # The first name also tells whether the segment goes on, so that ends need no round of their own.
+    # The first name also tells whether the segment goes on, which saves a pass for the ends.
     start = {
         "name": 2 * F.col("symbol") + (remaining > 1).cast("long"),
         "names": F.array(F.col("symbol").cast("long")),

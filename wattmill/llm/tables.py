@@ -23,7 +23,7 @@ _PARQUET_OPTIONS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of the data folder. One small file is dealt out, or one core would get it all."""
+    """Read a table of the data folder. A single small file is dealt out to all cores."""
     path = input_path(data_dir, name)
     rows, size = spark.read.parquet(path), Folder(spark, path).file_size()
     if size is None or size > _SMALL_FILE_BYTES:

@@ -18,7 +18,7 @@ from wattmill.llm import shards as sharded
 from wattmill.llm.balance import in_order
 from wattmill.llm.shards import each_row, pack, unpack
 from wattmill.llm.tables import shuffle_tasks, stored, temporary, texts_of
-from wattmill.llm.words import Words, in_chunks
+from wattmill.llm.word_arrays import Words, in_chunks
 
 BOUNDARY = 0
 UNKNOWN = 2**32 - 1
@@ -31,7 +31,7 @@ _BLOCKS = "block long, size long, doc_ids array<long>, training array<boolean>,
 
 @dataclass(frozen=True)
 class Corpus:
-    """Stored ``blocks``, the ``vocabulary`` of their ids, and how many ``shards`` their size asks for.
+    """Stored ``blocks``, the ``vocabulary`` of their ids, and the ``shards`` for their size.
 
     The vocabulary has each training token's ``word_id``, its ``count``, and the two halves of its
     ``xxhash64``. Commoner tokens have smaller ids.

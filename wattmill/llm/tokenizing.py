@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wattmill.llm.words import Words
+from wattmill.llm.word_arrays import Words
 
 ID_TYPE = np.dtype("<u4")
 

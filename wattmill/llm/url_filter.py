@@ -88,6 +88,7 @@ def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
         rule.alias("rule"),
         "verdict",
     )
+    cut = F.struct(F.length(path).alias("length"), path.endswith("/").alias("slash"))
     usable = F.col("verdict").isNotNull() & (host != "") & ((path == "") | path.startswith("/"))
     return (
         rules.where(usable)
@@ -96,7 +97,7 @@ def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
             F.sha2(rule, 256).alias("rule_digest"),
             claim.alias("claim"),
             F.size(F.split(host, r"\.")).alias("labels"),
-            F.struct(F.length(path).alias("length"), path.endswith("/").alias("slash")).alias("cut"),
+            cut.alias("cut"),
         )
         .distinct()
     )

@@ -1,100 +1,12 @@
-"""Words of texts, as column expressions and as flat arrays for NumPy code inside tasks.
+"""What a word is: a longest run of characters other than the space and the controls 9 to 13."""
 
-A word is a longest run of characters other than the space and the controls from tab to return.
-"""
-
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SPARK_HASH_SEED = 42
-_ODD_BASE = np.uint64(0x9E3779B97F4A7C15)
-
 
 def words_of(text: Column) -> Column:
     """The array of a text's words; a null text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
-
-
-def in_chunks(
-    batches: Iterable[pa.RecordBatch], text_bytes: int, columns: Sequence[str] = ("text",)
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into chunks of about ``text_bytes``, to bound a task's arrays."""
-    for batch in batches:
-        lengths = [pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns]
-        sizes = np.sum(lengths, axis=0, dtype=np.int64) + 1
-        total = int(sizes.sum())
-        chunk = (np.cumsum(sizes) - sizes) * -(-total // text_bytes) // max(total, 1)
-        for start, rows in zip(*np.unique(chunk, return_index=True, return_counts=True)[1:]):
-            yield batch.slice(start, rows)
-
-
-@dataclass(frozen=True)
-class Words:
-    """The words of several texts end to end, each as its place in ``distinct``.
-
-    Text ``i`` has ``codes[bounds[i]:bounds[i + 1]]``. Work per word is done once per distinct word.
-    """
-
-    distinct: pa.Array
-    codes: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
-        """Split texts into words; a null text has none."""
-        parts = pc.ascii_split_whitespace(texts.fill_null(""))
-        coded = parts.flatten().dictionary_encode()
-        bounds = parts.offsets.to_numpy().astype(np.int64)
-        return cls(coded.dictionary, coded.indices.to_numpy(), bounds).respelled(coded.dictionary)
-
-    def respelled(self, distinct: pa.Array) -> "Words":
-        """Give each distinct word a new spelling, and drop those of which nothing is left."""
-        empty = (pc.binary_length(distinct).to_numpy() == 0)[self.codes]
-        dropped_before = np.searchsorted(np.flatnonzero(empty), self.bounds)
-        return Words(distinct, self.codes[~empty], self.bounds - dropped_before)
-
-    def distinct_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, with the same bits as Spark's ``xxhash64``."""
-        digest = xxhash.xxh64_intdigest
-        spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.array([digest(word, _SPARK_HASH_SEED) for word in spellings], np.uint64)
-
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return self.distinct_hashes()[self.codes]
-
-    def text_at(self, places: np.ndarray) -> np.ndarray:
-        """The number of the text that holds each of these places of ``codes``."""
-        return np.searchsorted(self.bounds, places, side="right") - 1
-
-
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """Map 64-bit numbers one to one so that every bit depends on all others (SplitMix64)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
-def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every run of ``length`` consecutive hashes, by the place where it starts."""
-    count = max(len(hashes) - length + 1, 0)
-    runs = hashes[:count].copy()
-    for step in range(1, length):
-        runs *= _ODD_BASE
-        runs += hashes[step : step + count]
-    return scrambled(runs)
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The whole numbers of several ranges, end to end."""
-    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
