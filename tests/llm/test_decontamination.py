@@ -1,5 +1,6 @@
 """Leaked items are found at the promised recall, with exact distances and no false alarms."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -13,6 +14,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tests.llm.test_alignment import edits_by_table
+from wattmill.llm.cgk import CgkIndex
 from wattmill.llm.decontamination import Leak, drop_contaminated, find_leaks, flag_contaminated
 
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
@@ -53,10 +55,25 @@ def test_what_counts_as_a_leak(spark):
     benchmark = benchmark_of(spark, [item, other, ["la"] * 12, "one", None, ""])
     result = by_id(flag_contaminated(docs_of(spark, texts), benchmark))
     assert len(result) == len(texts)
-    leaked = {key: (row.item_ids, row.least_edits) for key, row in result.items() if row.contaminated}
+    leaked = {
+        key: (row.item_ids, row.least_edits) for key, row in result.items() if row.contaminated
+    }
     assert leaked == {0: ([0], 0), 1: ([0], 0), 2: ([0, 1], 0), 7: ([2], 0)}
 
 
+def test_a_long_line_gives_its_item_away_and_a_short_one_does_not(spark):
+    lines = [" ".join(prose(seed, length)) for seed, length in enumerate([13, 12, 30])]
+    found = find_leaks(docs_of(spark, lines[:2]), benchmark_of(spark, ["\n".join(lines)]))
+    assert [tuple(row) for row in found.collect()] == [(0, 0, 0)]
+
+
+def test_a_monotonous_item_needs_no_more_walks_than_others():
+    item = np.array([1] * 56 + [3, 5, 7, 9], np.uint32)
+    index = CgkIndex([item], edit_rate=0.15, recall=0.95)
+    assert len(index.classes[0].buckets) < 12
+    assert len(index.candidates(item))
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     item = " ".join(prose(1, 20))
     rows = [(None, item), (1, item), (1, "clean"), (2, "clean"), (2, "clean"), (3, None)]

@@ -9,6 +9,7 @@ it to any recall.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from math import ceil, log, sqrt
 from typing import NamedTuple
 
@@ -23,6 +24,9 @@ _PIECE_WORDS = 64
 _SIZE_RATIO = 1.5
 _WINDOWS_PER_ITEM = 4
 _FILTER_SLOTS_PER_KEY = 32
+_STARTS_AT_ONCE = 2**15
+# A window that has no varied key after this many walks is indexed with any.
+_CHOOSY_WALKS = 4
 
 
 def edit_allowance(words: int, edit_rate: float) -> int:
@@ -97,7 +101,7 @@ class _Buckets:
         first = np.searchsorted(self.keys, keys)
         counts = np.searchsorted(self.keys, keys, side="right") - first
         agreeing = np.repeat(starts[np.concatenate(passed)], counts)
-        return agreeing, self.windows[ranges(first, counts)]
+        return np.divmod(np.unique(agreeing << 31 | self.windows[ranges(first, counts)]), 2**31)
 
 
 class _SizeClass:
@@ -131,32 +135,18 @@ class _SizeClass:
         samples = min(max(3, ceil(1.25 + log(len(self.piece), 100))), self.window_words)
 
         indexed, found = np.zeros(len(self.piece), bool), np.zeros(len(tried), bool)
+        choosy, window_starts = np.ones_like(indexed), firsts[self.piece] + self.shift
         while found.mean() < goal or not indexed.all():
+            if len(self.buckets) == _CHOOSY_WALKS:
+                choosy = indexed.copy()
             walk = Walk.draw(random, 2 * self.window_words, samples)
-            buckets = _Buckets(walk, *self._entries(walk, symbols, firsts[self.piece] + self.shift))
+            buckets = _Buckets(walk, *_entries(walk, symbols, window_starts, choosy))
             starts, windows = buckets.probe(trial_symbols, trial_starts)
             trial = np.searchsorted(trial_firsts, starts, side="right") - 1
             found[trial[tried[trial] == self.piece[windows]]] = True
             indexed[buckets.windows] = True
             self.buckets.append(buckets)
 
-    def _entries(
-        self, walk: Walk, symbols: np.ndarray, starts: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The keys worth indexing, and their windows.
-
-        A key must lie inside its piece. One that samples a word twice matches too much, and is
-        taken only if the window has nothing more varied.
-        """
-        output = walk.embed(symbols, starts)
-        sampled = output[walk.sampled]
-        inside = ~np.logical_or.accumulate(output == _PAST_THE_END)[walk.sampled[:, -1]]
-        variety = (sampled[:, 1:] != sampled[:, :-1]).sum(axis=1)
-        changes = np.r_[0, np.cumsum(symbols[1:] != symbols[:-1])]
-        possible = (changes[starts + self.window_words - 1] - changes[starts]) // 2
-        usable = inside & (variety >= np.minimum(possible, sampled.shape[1] - 1))
-        return np.array(list(walk.keys(output)))[usable], np.nonzero(usable)[1]
-
 
 class CgkIndex:
     """Proposes where items may start in a text, with a recall measured on edited copies of them."""
@@ -180,12 +170,27 @@ class CgkIndex:
         found = [np.empty((0, 3), np.int64)]
         for size in self.classes:
             starts = np.arange(0, len(symbols), size.stride)
-            for buckets in size.buckets:
-                agreeing, windows = buckets.probe(symbols, starts)
+            for first, buckets in product(range(0, len(starts), _STARTS_AT_ONCE), size.buckets):
+                agreeing, windows = buckets.probe(symbols, starts[first : first + _STARTS_AT_ONCE])
                 found.append(np.column_stack([size.item[windows], agreeing, size.offset[windows]]))
         return np.concatenate(found)
 
 
+def _entries(
+    walk: Walk, symbols: np.ndarray, starts: np.ndarray, choosy: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The keys worth indexing, and their windows.
+
+    A key must lie inside its piece. One that samples a word twice matches too much by chance, and
+    is left out where ``choosy`` says so.
+    """
+    output = walk.embed(symbols, starts)
+    sampled = output[walk.sampled]
+    inside = ~np.logical_or.accumulate(output == _PAST_THE_END)[walk.sampled[:, -1]]
+    usable = inside & ((sampled[:, 1:] != sampled[:, :-1]).all(axis=1) | ~choosy)
+    return np.array(list(walk.keys(output)))[usable], np.nonzero(usable)[1]
+
+
 def _end_to_end(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The texts in one array with a mark after each, and where each starts."""
     sizes = np.array([len(text) + 1 for text in texts])

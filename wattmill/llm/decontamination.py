@@ -19,6 +19,7 @@ from wattmill.llm.alignment import least_edits
 from wattmill.llm.cgk import CgkIndex, edit_allowance, symbols_of
 from wattmill.llm.tables import stored, texts_of
 from wattmill.llm.word_arrays import Words, in_chunks
+from wattmill.llm.words import words_of
 from wattmill.operators.ordered import running_totals
 
 _CHUNK_BYTES = 2 * 2**20
@@ -31,13 +32,17 @@ class Leak:
 
     Up to ``edit_rate`` of an item's words may be inserted, deleted or replaced. Exact copies are
     always found, and of those with all allowed edits at least the share ``recall``. Items under
-    ``min_words`` words occur by chance and are not looked for. The benchmark is taken in blocks of
-    ``block_bytes`` plus at most one item, and the documents are read once for each.
+    ``min_words`` words occur by chance and are not looked for. A line of an item, such as a
+    question without its answers, gives the item away by itself if it has ``line_words`` words.
+
+    The benchmark is taken in blocks of ``block_bytes`` plus at most one item, and the documents are
+    read once for each.
     """
 
     edit_rate: float = 0.15
     recall: float = 0.95
     min_words: int = 4
+    line_words: int = 13
     block_bytes: int = 2 * 2**20
 
     def __post_init__(self):
@@ -48,13 +53,17 @@ class Leak:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """One row ``doc_id, item_id, edits`` for each item of ``benchmark`` that a document holds.
 
+    ``edits`` is the distance to the closest copy of the item or of one of its long lines.
     Words are compared in lower case and by their letters and digits alone. Null and empty texts
     hold nothing, and a text of any length is searched whole. Rows that share an id, null included,
     count as one document or item. Other columns are ignored, and an empty table gives no rows.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    sized = items.dropna(subset="text").distinct().withColumn("bytes", F.octet_length("text"))
-    placed = running_totals(sized.withColumn("all", F.lit(0)), ["all"], ["item_id", "text"], "bytes")
+    text = F.col("text").cast("string")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.size(words_of(line)) >= leak.line_words)
+    sought = F.explode(F.array_append(lines, text)).alias("text")
+    items = benchmark.select(F.col("item_id").cast("long"), sought).distinct()
+    sized = items.withColumns({"bytes": F.octet_length("text"), "all": F.lit(0)})
+    placed = running_totals(sized, ["all"], ["item_id", "text"], "bytes")
     block = F.floor(F.col("bytes_before") / leak.block_bytes).alias("block")
     items = stored(placed.select("item_id", "text", block))
     numbers = [row.block for row in items.select("block").distinct().collect()] or [0]
