@@ -32,7 +32,7 @@ def train_dictionaries(
     """Learn a dictionary per ``lang`` from about ``sample_rows`` random rows of that language.
 
     A dictionary holds the lower-cased words that occur in the most sampled texts, the commonest
-    last, where a reference to them is cheapest. Copies of a text count once. Rows without a label
+    last, where a match with them is cheapest. Copies of a text count once. Rows without a label
     or a letter teach nothing. The commonest language comes first, and so wins ties.
     """
     labelled = texts_of(docs, F.col("lang").cast("string")).where(

@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows, size = spark.read.parquet(path), Folder(spark, path).file_size()
     if size is None or size > _SMALL_FILE_BYTES:
         return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, column(rows.columns[0]))
+    return rows.repartition(spark.sparkContext.defaultParallelism)
 
 
 def column(name: str) -> Column:
