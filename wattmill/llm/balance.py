@@ -1,14 +1,16 @@
 """A join and a numbering whose tasks stay even when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.llm.arrays import long_array
 from wattmill.llm.tables import shuffle_tasks, stored
+from wattmill.session import setting
 
 _BUCKETS_PER_TASK = 16
 # monotonically_increasing_id() puts the partition's number above this many bits.
@@ -36,6 +38,12 @@ def even_join(
     return salted.join(repeated, ["salt", *key], how).drop("salt")
 
 
+def hashing_small_partitions(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark joins by hashing where it has measured every partition as small."""
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", small)
+
+
 def in_order(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     """Store the rows with ``row_no``, their place from 0 in an order without ties; count them."""
     placed = stored(rows.orderBy(*order).withColumn("row_no", F.monotonically_increasing_id()))

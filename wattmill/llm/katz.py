@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.llm.balance import even_join
+from wattmill.llm.balance import even_join, hashing_small_partitions
 from wattmill.llm.shards import count_keys, each_row, look_up, read_answers, with_answers
 from wattmill.llm.tables import stored
 from wattmill.llm.token_blocks import BOUNDARY, Corpus, tokens_of, training_tokens_of
@@ -94,15 +94,16 @@ def train_katz(corpus: Corpus, order: int = 3, reliable: int = 5, min_count: int
     total, spare = (tokens, spare) if spare else (tokens + 1, 1.0)
 
     tables, grams = [], words.drop("kinds")
-    for length in range(2, order + 1):
-        if tables:
-            contexts = stored(_with_probability(grams, _share(discounts[-1]), tables[-1]))
-        else:
-            contexts = grams.withColumn("prob", share / total)
-        counts = stored(_count_grams(corpus, length, min_count))
-        grams = counts.dropna(subset="w1").drop("kinds")
-        discounts.append(_discounts(counts, reliable))
-        tables.append(stored(_with_backoff(contexts, grams, _share(discounts[-1]))))
+    with hashing_small_partitions(words.sparkSession):
+        for length in range(2, order + 1):
+            if tables:
+                contexts = stored(_with_probability(grams, _share(discounts[-1]), tables[-1]))
+            else:
+                contexts = grams.withColumn("prob", share / total)
+            counts = stored(_count_grams(corpus, length, min_count))
+            grams = counts.dropna(subset="w1").drop("kinds")
+            discounts.append(_discounts(counts, reliable))
+            tables.append(stored(_with_backoff(contexts, grams, _share(discounts[-1]))))
     return KatzModel(corpus.vocabulary, [*tables, grams], discounts, tokens, distinct, total, spare)
 
 

@@ -20,8 +20,7 @@ from wattmill.llm.word_arrays import scrambled
 
 KeysOf = Callable[[dict], np.ndarray]
 
-_PRIME = 2**31 - 1
-_MULTIPLIER = 10_368_889
+_MULTIPLIER = 1_640_531_527
 _PARCELS = "block long, shard int, content binary"
 
 
@@ -65,14 +64,17 @@ def count_keys(
     """Count the keys of all blocks. Gives the ``key`` columns, ``count`` and ``kinds``.
 
     A key that occurs at least ``min_count`` times has a row with ``kinds`` 1. The rarer ones are
-    summed up in rows without a key, which say how many ``kinds`` had that count.
+    summed up in rows without a key, which say how many ``kinds`` had that count. If a block has
+    counted its keys already, ``keys_of`` gives the counts as one more row.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
-            distinct, numbers = _distinct(keys_of(block))
-            order, bounds = _by_shard(distinct, shards)
-            counted = np.vstack([distinct, np.bincount(numbers).astype(np.uint32)])
+            counted = keys_of(block)
+            if len(counted) == len(key):
+                distinct, numbers = _distinct(counted)
+                counted = np.vstack([distinct, np.bincount(numbers).astype(np.uint32)])
+            order, bounds = _by_shard(counted[:-1], shards)
             yield _parcels(block["block"], counted.take(order, axis=1), bounds)
 
     def total(parcels: pa.Table) -> pa.Table:
@@ -113,8 +115,7 @@ def look_up(
         answers = pa.array(packed, pa.binary())
         return parcels.select(["block", "shard"]).append_column("content", answers)
 
-    shard = _shard_of([F.col(name) for name in key], shards).cast("int")
-    entries = table.withColumn("shard", shard).groupBy("shard")
+    entries = table.withColumn("shard", _shard_column(key, shards)).groupBy("shard")
     asked = blocks.mapInArrow(ask, _PARCELS).groupBy("shard")
     return asked.cogroup(entries).applyInArrow(answer, _PARCELS)
 
@@ -145,20 +146,25 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in the order of their first occurrence, and each key's place among them."""
-    numbers, _ = pd.factorize(_fingerprints(keys))
+    numbers, _ = pd.factorize(keys[0] if len(keys) == 1 else _fingerprints(keys))
     firsts = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
     return keys.take(firsts, axis=1), numbers
 
 
-def _shard_of(columns: Iterable[Column | np.ndarray], shards: int) -> Column | np.ndarray:
-    """The same arithmetic serves arrays in tasks and columns in Spark."""
-    terms = (column * pow(_MULTIPLIER, place, 2**24) for place, column in enumerate(columns, 1))
-    return sum(terms) % _PRIME % shards
+def _shard_column(key: Sequence[str], shards: int) -> Column:
+    """The shard of a table's row, by the arithmetic of :func:`_by_shard`."""
+    mixed = sum(F.col(name) * _weight(place) % 2**32 for place, name in enumerate(key)) % 2**32
+    return F.shiftright(mixed * shards, 32).cast("int")
+
+
+def _weight(place: int) -> int:
+    return pow(_MULTIPLIER, place + 1, 2**31)
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts keys by shard, and where each shard starts in it."""
-    shard = _shard_of(keys.astype(np.int64), shards)
+    mixed = sum(column * np.uint32(_weight(place)) for place, column in enumerate(keys))
+    shard = mixed.astype(np.int64) * shards >> 32
     order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     return order, np.r_[0, np.cumsum(np.bincount(shard))]
 

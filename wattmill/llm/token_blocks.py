@@ -24,7 +24,7 @@ BOUNDARY = 0
 UNKNOWN = 2**32 - 1
 
 _BLOCK_BYTES = 4 * 2**20
-_SHARD_TOKENS = 1_000_000
+_SHARD_TOKENS = 2_000_000
 _HASH = ("hash_high", "hash_low")
 _BLOCKS = "block long, size long, doc_ids array<long>, training array<boolean>, tokens binary"
 
@@ -96,7 +96,9 @@ def _words_of(block: dict) -> np.ndarray:
 
 def _learn_vocabulary(spelled: DataFrame, shards: int) -> DataFrame:
     def training_words(block: dict) -> np.ndarray:
-        return _words_of(block).take(training_tokens_of(block)[1:], axis=1)
+        words = _words_of(block)
+        counts = np.bincount(training_tokens_of(block)[1:], minlength=words.shape[1])
+        return np.vstack([words, counts.astype(np.uint32)]).compress(counts > 0, axis=1)
 
     with temporary(sharded.count_keys(spelled, training_words, _HASH, shards)) as counts:
         is_word = F.greatest(*_HASH) > 0
