@@ -4,10 +4,15 @@ A row per n-gram would cost Spark more than all the work on it. Instead each blo
 reduces its keys to the distinct ones and sends one compressed parcel to every shard. A key's shard
 is a hash of the whole key, so even the commonest key adds only one entry per block to its shard.
 
+With very many shards the parcels would become tiny. A block then sends to ranges of shards instead,
+and relays pool the parcels of many blocks and pass them on as if they were a block themselves. The
+work thus grows with the corpus times the logarithm of the number of shards.
+
 Keys are matrices of unsigned 32-bit numbers with one row per key column.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -16,12 +21,17 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.llm.tables import stored
 from wattmill.llm.word_arrays import scrambled
 
 KeysOf = Callable[[dict], np.ndarray]
 
+# How many parcels a block or a relay sends at most.
+FAN_OUT = 256
+
 _MULTIPLIER = 1_640_531_527
 _PARCELS = "block long, shard int, content binary"
+_PARCEL_COLUMNS = ["block", "shard", "content"]
 
 
 def pack(matrix: np.ndarray) -> bytes:
@@ -59,7 +69,12 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def count_keys(
-    blocks: DataFrame, keys_of: KeysOf, key: Sequence[str], shards: int, min_count: int = 1
+    blocks: DataFrame,
+    keys_of: KeysOf,
+    key: Sequence[str],
+    shards: int,
+    min_count: int = 1,
+    hop: int = 1,
 ) -> DataFrame:
     """Count the keys of all blocks. Gives the ``key`` columns, ``count`` and ``kinds``.
 
@@ -67,6 +82,7 @@ def count_keys(
     summed up in rows without a key, which say how many ``kinds`` had that count. If a block has
     counted its keys already, ``keys_of`` gives the counts as one more row.
     """
+    targets = _targets(shards, hop)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
@@ -74,11 +90,11 @@ def count_keys(
             if len(counted) == len(key):
                 distinct, numbers = _distinct(counted)
                 counted = np.vstack([distinct, np.bincount(numbers).astype(np.uint32)])
-            order, bounds = _by_shard(counted[:-1], shards)
+            order, bounds = _by_shard(counted[:-1], targets)
             yield _parcels(block["block"], counted.take(order, axis=1), bounds)
 
     def total(parcels: pa.Table) -> pa.Table:
-        counted = np.hstack([unpack(p.as_py(), len(key) + 1) for p in parcels["content"]])
+        counted = _pooled(parcels["content"].to_pylist(), len(key) + 1)
         distinct, numbers = _distinct(counted[:-1])
         counts = np.bincount(numbers, counted[-1]).astype(np.int64)
         kept = counts >= min_count
@@ -87,24 +103,35 @@ def count_keys(
         rare = pa.table(list(np.unique(counts[~kept], return_counts=True)), ["count", "kinds"])
         return pa.concat_tables([frequent, rare], promote_options="default")
 
+    def relayed(relay: dict) -> np.ndarray:
+        return _pooled(relay["contents"], len(key) + 1)
+
+    sent = blocks.mapInArrow(send, _PARCELS)
+    if targets < shards:
+        return count_keys(_relays(sent, shards / targets), relayed, key, shards, min_count, hop + 1)
     schema = ", ".join(f"{name} long" for name in [*key, "count", "kinds"])
-    return blocks.mapInArrow(send, _PARCELS).groupBy("shard").applyInArrow(total, schema)
+    return sent.groupBy("shard").applyInArrow(total, schema)
 
 
 def look_up(
-    blocks: DataFrame, keys_of: KeysOf, table: DataFrame, key: Sequence[str], shards: int
+    blocks: DataFrame,
+    keys_of: KeysOf,
+    table: DataFrame,
+    key: Sequence[str],
+    shards: int,
+    hop: int = 1,
 ) -> DataFrame:
     """Fetch the other columns of ``table`` for the keys of all blocks, as parcels of answers.
 
     The values must be whole numbers from 0 up. Hand the answers to the blocks with
     :func:`with_answers`, and open them with :func:`read_answers`.
     """
-    values = [name for name in table.columns if name not in key]
+    values, targets = [name for name in table.columns if name not in key], _targets(shards, hop)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
             distinct, _ = _distinct(keys_of(block))
-            order, bounds = _by_shard(distinct, shards)
+            order, bounds = _by_shard(distinct, targets)
             yield _parcels(block["block"], distinct.take(order, axis=1), bounds)
 
     def answer(parcels: pa.Table, entries: pa.Table) -> pa.Table:
@@ -115,9 +142,24 @@ def look_up(
         answers = pa.array(packed, pa.binary())
         return parcels.select(["block", "shard"]).append_column("content", answers)
 
+    def relayed(relay: dict) -> np.ndarray:
+        return _pooled(relay["contents"], len(key))
+
+    def pass_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for relay in each_row(batches):
+            asked = [unpack(content, len(key)) for content in relay["contents"]]
+            found = read_answers(np.hstack(asked), relay["answers"], len(values), shards, hop + 1)
+            parts = np.hsplit(found, np.cumsum([keys.shape[1] for keys in asked])[:-1])
+            shard, packed = np.full(len(parts), relay["shard"], np.int32), list(map(pack, parts))
+            yield pa.record_batch([relay["senders"], shard, packed], _PARCEL_COLUMNS)
+
+    sent = blocks.mapInArrow(ask, _PARCELS)
+    if targets < shards:
+        relays = _relays(sent, shards / targets)
+        onward = stored(look_up(relays, relayed, table, key, shards, hop + 1))
+        return with_answers(relays, onward, "answers").mapInArrow(pass_back, _PARCELS)
     entries = table.withColumn("shard", _shard_column(key, shards)).groupBy("shard")
-    asked = blocks.mapInArrow(ask, _PARCELS).groupBy("shard")
-    return asked.cogroup(entries).applyInArrow(answer, _PARCELS)
+    return sent.groupBy("shard").cogroup(entries).applyInArrow(answer, _PARCELS)
 
 
 def with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
@@ -126,16 +168,35 @@ def with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
     return blocks.join(answers.groupBy("block").agg(parcels.alias(name)), "block", "left")
 
 
-def read_answers(keys: np.ndarray, parcels: list | None, values: int, shards: int) -> np.ndarray:
+def read_answers(
+    keys: np.ndarray, parcels: list | None, values: int, shards: int, hop: int = 1
+) -> np.ndarray:
     """The looked-up values with a row per column and an entry per key; 0 where it was absent."""
     distinct, numbers = _distinct(keys)
-    order, _ = _by_shard(distinct, shards)
+    order, _ = _by_shard(distinct, _targets(shards, hop))
     sent_at = np.empty_like(order)
     sent_at[order] = np.arange(len(order))
     opened = [unpack(parcel, values, "<i8") for parcel in parcels or []]
     return np.hstack([np.empty((values, 0), np.int64), *opened]).take(sent_at[numbers], axis=1)
 
 
+def _targets(shards: int, hop: int) -> int:
+    """Into how many ranges of shards the keys are split after so many hops."""
+    return min(shards, FAN_OUT**hop)
+
+
+def _relays(parcels: DataFrame, shards_per_target: float) -> DataFrame:
+    """Pool each target's parcels into relays of about a shard's size, each with a ``block`` id."""
+    pool = F.pmod(F.xxhash64("block"), F.lit(ceil(shards_per_target)))
+    pooled = parcels.groupBy("shard", pool).agg(F.collect_list(F.struct("*")).alias("parcels"))
+    columns = ["shard", "parcels.block AS senders", "parcels.content AS contents"]
+    return stored(pooled.selectExpr("monotonically_increasing_id() AS block", *columns))
+
+
+def _pooled(contents: Iterable[bytes], rows: int) -> np.ndarray:
+    return np.hstack([unpack(content, rows) for content in contents])
+
+
 def _fingerprints(keys: np.ndarray) -> np.ndarray:
     """64 bits per key: the key itself if it has up to two columns, and else a hash."""
     prints = keys[0].astype(np.uint64)
@@ -172,10 +233,6 @@ def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
 def _parcels(block: int, matrix: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
     shards = np.flatnonzero(np.diff(bounds))
     contents = [pack(matrix[:, bounds[shard] : bounds[shard + 1]]) for shard in shards]
-    return pa.record_batch(
-        {
-            "block": np.full(len(shards), block, np.int64),
-            "shard": shards.astype(np.int32),
-            "content": pa.array(contents, pa.binary()),
-        }
-    )
+    sender = np.full(len(shards), block, np.int64)
+    columns = [sender, shards.astype(np.int32), pa.array(contents, pa.binary())]
+    return pa.record_batch(columns, _PARCEL_COLUMNS)
