@@ -161,7 +161,9 @@ def test_peer_groups_where_everyone_has_the_same_main_fuel(spark, respondents):
 
 def test_peer_groups_tell_apart_hundreds_of_fuels(spark):
     rows = [generation(value=10**6, respondent=str(n), fuel=f"main {n % 4}") for n in range(20)]
-    rows += [generation(respondent=str(n), fuel=f"f{fuel}") for n in range(20) for fuel in range(300)]
+    rows += [
+        generation(respondent=str(n), fuel=f"f{fuel}") for n in range(20) for fuel in range(300)
+    ]
     table = frame(spark, "fuel_generation", rows)
     assert_good_groups(table.toPandas(), peer_groups(table))
 
@@ -170,8 +172,8 @@ def test_even_the_oldest_training_row_shapes_a_forecast(spark):
     def forecast(oldest):
         days = [date(2024, 12, 1) + timedelta(number) for number in range(70)]
         rows = [generation(day, oldest if day == days[0] else 100) for day in days]
-        sunday = date(2025, 2, 9)
-        return DAILY_GENERATION.forecast(frame(spark, "fuel_generation", rows), sunday, sunday).first()
+        table, sunday = frame(spark, "fuel_generation", rows), date(2025, 2, 9)
+        return DAILY_GENERATION.forecast(table, sunday, sunday).first()
 
     assert forecast(100).forecast == pytest.approx(100)
     assert 100.1 < forecast(150).forecast < 105

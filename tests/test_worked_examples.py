@@ -270,7 +270,8 @@ def test_failures_recoveries_and_durations(answer):
 def test_row_counts_batch_by_batch(answer):
     batches = [(2, "new"), (1, "new"), (1, "new"), (1, "R1"), (1, None)]
     rows = [
-        arrival(generation(respondent=name), batch, pos) for pos, (batch, name) in enumerate(batches)
+        arrival(generation(respondent=name), batch, pos)
+        for pos, (batch, name) in enumerate(batches)
     ]
     tables = {"generation_arrivals": rows, "retail_arrivals": [arrival(sale(), 5)] * 2}
     assert answer("load_summary_by_batch", fuel_generation=[generation()], **tables) == [
@@ -337,7 +338,8 @@ def test_a_fuels_change_needs_the_month_just_before(answer):
 
 def test_renewable_codes_ignore_case_and_outer_spaces(answer):
     rows = [
-        generation(value=value, fuel=fuel) for value, fuel in [(1, " sun "), (3, "GAS"), (-9, "WND")]
+        generation(value=value, fuel=fuel)
+        for value, fuel in [(1, " sun "), (3, "GAS"), (-9, "WND")]
     ]
     shares = answer("renewable_share_by_respondent", fuel_generation=[*rows, generation(FEB, 2)])
     assert shares == [("R1", JAN, 4, 1, 0.25), ("R1", FEB, 2, 0, 0)]

@@ -165,7 +165,7 @@ def _weighted_median(points: Column, half_life: float) -> Column:
 
 
 def _ratios(points: Column, half_life: float) -> Column:
-    """Each ordinary figure's ``season``, its ``weight`` and its ``ratio`` to the weighted median."""
+    """Each ordinary figure's ``season``, ``weight``, and ``ratio`` to the weighted median."""
 
     def ratios(typical: Column) -> Column:
         def relative(point: Column) -> Column:

@@ -51,7 +51,7 @@ def _mixes(generation: DataFrame) -> DataFrame:
     positive = generation.where(F.col("value") > 0)
     totals = positive.groupBy("respondent", "fuel_type").agg(F.sum("value").alias("total"))
     with_whole = with_group_value(totals, ["respondent"], "whole", F.col("total"), F.sum)
-    return with_whole.select(*totals.columns, quotient(F.col("total"), F.col("whole")).alias("share"))
+    return with_whole.withColumn("share", quotient(F.col("total"), F.col("whole"))).drop("whole")
 
 
 def _first_grouping(mixes: DataFrame, respondents: DataFrame, groups: int) -> _Grouping:
@@ -59,7 +59,7 @@ def _first_grouping(mixes: DataFrame, respondents: DataFrame, groups: int) -> _G
     commonest = respondents.groupBy("main_fuel").count().orderBy(F.desc("count"), "main_fuel")
     sizes = dict(commonest.take(groups))
     place = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("main_fuel"))
-    founders = respondents.select("respondent", (F.nullifzero(place) - 1).cast("int").alias("cluster"))
+    founders = respondents.withColumn("cluster", (F.nullifzero(place) - 1).cast("int"))
     grouping = _Grouping(founders, dict(enumerate(sizes.values())), 0)
     if not sizes:
         return grouping
@@ -85,14 +85,16 @@ def _exact_sum(value: Column) -> Column:
 
 
 def _to_nearest_centres(mixes: DataFrame, grouping: _Grouping) -> DataFrame:
-    """Each respondent's nearest centre as its new ``cluster``, and the squared ``distance`` to it."""
+    """Each respondent's nearest centre as its new ``cluster``, and its squared ``distance``."""
     share, names = F.col("share"), {number: f"centre_{number}" for number in grouping.sizes}
     placed = mixes.join(grouping.members.select("respondent", "cluster"), "respondent")
     means = [
-        (_exact_sum(F.when(F.col("cluster") == number, share).otherwise(0)) / size).alias(names[number])
+        _exact_sum(F.when(F.col("cluster") == number, share).otherwise(0)) / size
         for number, size in grouping.sizes.items()
     ]
-    centres = materialized(placed.groupBy("fuel_type").agg(*means))
+    centres = materialized(
+        placed.groupBy("fuel_type").agg(*means).toDF("fuel_type", *names.values())
+    )
     squares = centres.agg(*[_exact_sum(F.col(name) ** 2) for name in names.values()]).first()
 
     def candidate(number: int, square: float) -> Column:
