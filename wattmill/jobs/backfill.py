@@ -74,13 +74,14 @@ def backfill(
     if plan.isEmpty():
         return ledger.read().limit(0)
 
-    fetched = assemble(source.tries(GENERATION, plan), partial(checked_columns, GENERATION))
+    tries = source.tries(GENERATION, plan)
+    fetched = assemble(tries, partial(checked_columns, GENERATION), for_landing=keep_answers)
     if keep_answers:
         land(warehouse, GENERATION, fetched, warehouse.archive)
     outcomes = materialized(judge_fetch(fetched, GENERATION, volume))
     accepted = F.col("outcome") == ACCEPTED
     rows = lookup_join(fetched.rows(), outcomes.where(accepted), request, "left_semi")
-    rows = rows.drop("pos", "traits")
+    rows = materialized(rows.drop("pos", "traits"))
     new_rows = first_of_new_keys(warehouse, GENERATION, rows, _LOAD_ORDER, periods_in(rows))
     table.append(new_rows.withColumn(ORIGIN, origin), label)
 

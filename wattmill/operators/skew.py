@@ -15,7 +15,8 @@ _SALTS_PER_TASK = 4
 _BUNDLE_ROWS = 1_000
 
 
-def _tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -26,7 +27,8 @@ def small_rows(rows: DataFrame) -> int:
 
 def _salt(rows: DataFrame) -> Column:
     """A salt made from a row's content, so that a retried task gives each row the same one."""
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(_tasks(rows) * _SALTS_PER_TASK)).alias("salt")
+    salts = shuffle_tasks(rows) * _SALTS_PER_TASK
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).alias("salt")
 
 
 def spread(scan: DataFrame, unique: str) -> DataFrame:
@@ -45,7 +47,7 @@ def split_hot(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFra
     Groups are counted in hash buckets, so the count shuffles almost nothing. A hot bucket holds
     over a quarter of an even task's share, so there are fewer than four of them per task.
     """
-    tasks = _tasks(rows)
+    tasks = shuffle_tasks(rows)
     bucket = F.pmod(F.xxhash64(*group), F.lit(tasks * _BUCKETS_PER_TASK))
     sizes = dict(rows.groupBy(bucket).count().collect())
     limit = max(small_rows(rows), sum(sizes.values()) / tasks / 4)
@@ -103,7 +105,7 @@ def in_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[Column | st
     The cuts come from sampling, so they are checkpointed to stay the same after a retry.
     """
     block = F.struct(*group, F.spark_partition_id().alias("number"))
-    cut = rows.repartitionByRange(_tasks(rows), *group, *order)
+    cut = rows.repartitionByRange(shuffle_tasks(rows), *group, *order)
     return checkpointed(cut.withColumn("block", block))
 
 

@@ -28,7 +28,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
-_TEXT_BEFORE_NUMBER = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_TEXT_BEFORE_NUMBER = rf'[^"0-9-]*+(?:{_STRING}[^"0-9-]*+)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _BARE_NUMBER = rf"\G({_TEXT_BEFORE_NUMBER})({_NUMBER})(?=\s*[,\]}}])"
 
