@@ -51,6 +51,13 @@ def test_null_and_repeated_rows_and_clashing_columns(spark, dictionaries):
     assert [row.lang for row in identify_languages(docs, dictionaries).collect()] == ["zo", "zo"]
 
 
+def test_broken_utf8_is_mended(spark, dictionaries):
+    # The text is damaged on purpose for the test.
+    sound = docs_of(spark, [speech("zo", 20, 5)])
+    docs = sound.selectExpr("doc_id", "text || string(X'FF') AS text")
+    assert identify_languages(docs, dictionaries).first().lang == "zo"
+
+
 def test_empty_tables(spark, dictionaries):
     assert train_dictionaries(table(spark, [], LABELLED)) == {}
     assert identify_languages(docs_of(spark, ["text"]), {}).first().lang == "und"

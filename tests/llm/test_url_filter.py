@@ -12,6 +12,7 @@ from wattmill.llm.url_filter import judge_urls, rule_table
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string()})
 RULES = pa.schema({"verdict": pa.string(), "host": pa.string(), "path": pa.string()})
 
+# The addresses are made up for the tests.
 CASES = {
     "HTTP://WWW.Example.COM/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
     "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.llm.arrays import long_array
-from wattmill.llm.tables import shuffle_tasks, stored
+from wattmill.llm.tables import stored
+from wattmill.operators.skew import shuffle_tasks
 from wattmill.session import setting
 
 _BUCKETS_PER_TASK = 16

@@ -24,6 +24,7 @@ _PIECE_WORDS = 64
 _SIZE_RATIO = 1.5
 _WINDOWS_PER_ITEM = 4
 _FILTER_SLOTS_PER_KEY = 32
+_MOST_FILTER_BITS = 20
 _STARTS_AT_ONCE = 2**15
 # A window that has no varied key after this many walks is indexed with any.
 _CHOOSY_WALKS = 4
@@ -88,7 +89,7 @@ class _Buckets:
     def __init__(self, walk: Walk, keys: np.ndarray, windows: np.ndarray):
         order = np.argsort(keys)
         self.walk, self.keys, self.windows = walk, keys[order], windows[order].astype(np.int32)
-        bits = min((len(keys) * _FILTER_SLOTS_PER_KEY + 1).bit_length(), 22)
+        bits = min((len(keys) * _FILTER_SLOTS_PER_KEY + 1).bit_length(), _MOST_FILTER_BITS)
         self.shift = 32 - bits
         self.occupied = np.zeros(2**bits, bool)
         self.occupied[keys >> self.shift] = True

@@ -43,7 +43,7 @@ class Leak:
     recall: float = 0.95
     min_words: int = 4
     line_words: int = 13
-    block_bytes: int = 2 * 2**20
+    block_bytes: int = 2**20
 
     def __post_init__(self):
         if not (0 <= self.edit_rate <= 0.4 and 0 < self.recall < 1 and self.min_words >= 1):
@@ -54,6 +54,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> Da
     """One row ``doc_id, item_id, edits`` for each item of ``benchmark`` that a document holds.
 
     ``edits`` is the distance to the closest copy of the item or of one of its long lines.
+
     Words are compared in lower case and by their letters and digits alone. Null and empty texts
     hold nothing, and a text of any length is searched whole. Rows that share an id, null included,
     count as one document or item. Other columns are ignored, and an empty table gives no rows.

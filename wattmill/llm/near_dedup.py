@@ -24,16 +24,10 @@ from pyspark.sql import functions as F
 from wattmill.llm.alignment import aligns
 from wattmill.llm.balance import even_join
 from wattmill.llm.order_minhash import Shingles, sketch
-from wattmill.llm.tables import (
-    beside_texts,
-    column,
-    one_row_per_id,
-    shuffle_tasks,
-    stored,
-    texts_of,
-)
+from wattmill.llm.tables import beside_texts, column, one_row_per_id, stored, texts_of
 from wattmill.llm.word_arrays import in_chunks
 from wattmill.operators.components import connected_components
+from wattmill.operators.skew import shuffle_tasks
 
 _CHUNK_BYTES = 2**20
 # Keeps a product such as 0.8 * 15 from landing just above a whole number.

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.llm.tables import shuffle_tasks, stored, texts_of
+from wattmill.llm.tables import stored, texts_of
 from wattmill.llm.tokenizing import (
     ID_TYPE,
     broadcast_tokenizer,
@@ -23,6 +23,7 @@ from wattmill.llm.tokenizing import (
     load_tokenizer,
 )
 from wattmill.llm.word_arrays import in_chunks, ranges
+from wattmill.operators.skew import shuffle_tasks
 
 _CHUNK_BYTES = 2 * 2**20
 _SALTS_PER_TASK = 4

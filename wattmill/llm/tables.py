@@ -37,16 +37,11 @@ def column(name: str) -> Column:
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id`` and ``text``, with a null text made empty, and any further expressions."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """``doc_id``, ``text`` and further expressions. Null text is empty, and broken UTF-8 mended."""
+    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from wattmill.llm import shards as sharded
 from wattmill.llm.balance import in_order
 from wattmill.llm.shards import each_row, pack, unpack
-from wattmill.llm.tables import shuffle_tasks, stored, temporary, texts_of
+from wattmill.llm.tables import stored, temporary, texts_of
 from wattmill.llm.word_arrays import Words, in_chunks
+from wattmill.operators.skew import shuffle_tasks
 
 BOUNDARY = 0
 UNKNOWN = 2**32 - 1
