@@ -50,6 +50,13 @@ def test_crowds_chains_and_common_passages_equal_brute_force(spark, small_bucket
     assert classes_of(spark, texts, small_bucket=small_bucket) == classes_by_brute_force(texts)
 
 
+def test_a_crowd_right_at_the_threshold_loses_no_link(spark):
+    texts = [edited(prose(1, 60), 3, seed) for seed in range(300)]
+    expected = classes_by_brute_force(texts)
+    assert 30 < len(set(expected)) < 270
+    assert classes_of(spark, texts) == expected
+
+
 def test_order_case_repetition_and_very_long_texts(spark):
     text, long_text = prose(1, 200), prose(2, 150_000)
     texts = [

@@ -13,6 +13,7 @@ the longer one. A class is a connected component of the links.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -32,6 +33,8 @@ from wattmill.operators.skew import shuffle_tasks
 _CHUNK_BYTES = 2**20
 # Keeps a product such as 0.8 * 15 from landing just above a whole number.
 _ROUNDING = 1e-9
+# The first wave of pairs across classes has at most about this many for each filed text.
+_FIRST_WAVE = 8
 
 
 @dataclass(frozen=True)
@@ -87,12 +90,11 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     to_leaders = filed.select("doc_id", F.col("leader").alias("partner"))
     links = _confirmed(_small_bucket_pairs(members).union(to_leaders), suspects, similarity)
-    roots = connected_components(links.toDF("node", "other"))
-    bridges = _confirmed(_pairs_across_classes(filed, roots, similarity), suspects, similarity)
-    merged = connected_components(bridges.select("class_id", "partner_class").toDF("node", "other"))
+    merges = [connected_components(links.toDF("node", "other"))]
+    merges += _merges_across_classes(filed, merges[0], suspects, similarity)
 
-    classes = originals.select("digest", "doc_id", F.col("doc_id").alias("class_id"))
-    classes = _to_roots(_to_roots(classes, roots), merged).drop("doc_id")
+    alone = originals.select("digest", "doc_id", F.col("doc_id").alias("class_id"))
+    classes = reduce(_to_roots, merges, alone).drop("doc_id")
     return even_join(sketches, classes, ["digest"], ["doc_id"]).select(
         "doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept")
     )
@@ -168,31 +170,51 @@ def _suffices(room: str, size: str, similarity: Similarity) -> Column:
     return F.col(room) >= similarity.threshold * F.col(size) - _ROUNDING
 
 
-def _pairs_across_classes(filed: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs in a file that could still join two classes.
+def _merges_across_classes(
+    filed: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity
+) -> Iterator[DataFrame]:
+    """Align the texts of a file that could still join two classes, and give the roots that result.
 
-    Only texts outside the file's largest class look for partners, so that class is never paired
-    with itself.
+    Only texts outside the file's main class look for partners. If they are many, they meet the
+    others in ever larger waves, so that most have joined the main class before the largest comes.
     """
-    classed = _to_roots(filed.drop("leader").withColumn("class_id", F.col("doc_id")), roots)
-    largest = stored(
-        classed.groupBy("shingle", "class_id")
-        .count()
-        .groupBy("shingle")
-        .agg(F.max_by("class_id", F.struct("count", "class_id")).alias("largest"))
-    )
-    outsiders = stored(
-        even_join(classed, largest, ["shingle"], ["doc_id"])
-        .where("class_id != largest")
-        .select("shingle", "largest", "doc_id", "class_id", "size", "room")
-        .toDF("shingle", "largest", "partner", "partner_class", "partner_size", "partner_room")
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    members = filed.withColumns({"class_id": F.col("doc_id"), "draw": draw, "inside": F.lit(False)})
+    met = 0.0
+    while met <= 1:
+        members = _around_main_class(_to_roots(members, roots))
+        rows, pairs = members.selectExpr("count(*)", "sum(if(inside, 0, file_size))").first()
+        if not pairs:
+            return
+        share = max(_FIRST_WAVE * rows / pairs, 3 * met)
+        wave = members.where(F.col("draw").between(met, met + share))
+        bridges = _confirmed(_with_outsiders(wave, members, similarity), texts, similarity)
+        roots = connected_components(bridges.drop("doc_id", "partner").toDF("node", "other"))
+        yield roots
+        met += share
+
+
+def _around_main_class(members: DataFrame) -> DataFrame:
+    """Mark who is ``inside`` the class that was a file's largest, and add the ``file_size``."""
+    classes = members.groupBy("shingle", "class_id").agg(
+        F.max("inside").alias("inside"), F.count("*").alias("texts")
     )
+    main = F.max_by("class_id", F.struct("inside", "texts", "class_id")).alias("main")
+    files = stored(classes.groupBy("shingle").agg(main, F.sum("texts").alias("file_size")))
+    joined = even_join(members.drop("file_size"), files, ["shingle"], ["doc_id"])
+    return stored(joined.withColumn("inside", F.col("class_id") == F.col("main")).drop("main"))
+
+
+def _with_outsiders(wave: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair texts with the outsiders of their files. Two outsiders meet in the earlier wave."""
+    outsiders = members.where("NOT inside").select("shingle", F.struct("*").alias("other"))
     return (
-        even_join(classed, outsiders, ["shingle"], ["doc_id"])
-        .where("class_id = largest OR class_id < partner_class")
-        .where(_suffices("room", "partner_size", similarity))
-        .where(_suffices("partner_room", "size", similarity))
-        .select("doc_id", "partner", "class_id", "partner_class")
+        even_join(wave, outsiders, ["shingle"], ["doc_id"])
+        .where("class_id != other.class_id AND (inside OR draw <= other.draw)")
+        .where(_suffices("room", "other.size", similarity))
+        .where(_suffices("other.room", "size", similarity))
+        .select("doc_id", "other.doc_id", "class_id", "other.class_id")
+        .toDF("doc_id", "partner", "class_id", "partner_class")
     )
 
 
