@@ -7,8 +7,8 @@ adds links, and a chain of n nodes takes about log n passes rather than n.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.operators.skew import with_group_value
-from wattmill.scratch import checkpointed
+from wattmill.operators.skew import lookup_join, with_group_value
+from wattmill.scratch import materialized
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,47 +20,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.where(node != other).select(
         F.greatest(node, other).alias("node"), F.least(node, other).alias("other")
     )
-    links = checkpointed(downward.distinct())
-    while not _only_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+    links = materialized(downward.distinct())
+    # When no node has both a lesser neighbour and another link, only stars are left.
+    while (inner := materialized(_inner_nodes(links))).count():
+        links = materialized(_small_star(_large_star(links, inner)))
     return links.withColumnRenamed("other", "root")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes with several links, of which one leads down, and their ``least`` neighbour."""
     reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return links.select(F.inline(F.array(F.struct("node", "other"), reverse)))
-
-
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return with_group_value(links, ["node"], "least", F.least("node", "other"), F.min)
+    return (
+        links.select(F.inline(F.array(F.struct("node", "other"), reverse)))
+        .groupBy("node")
+        .agg(F.min("other").alias("least"), F.count("*").alias("neighbours"))
+        .where((F.col("least") < F.col("node")) & (F.col("neighbours") > 1))
+        .drop("neighbours")
+    )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, inner: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node that it knows."""
-    return (
-        _with_least_neighbour(_both_ways(links))
-        .where(F.col("other") > F.col("node"))
-        .select(F.col("other").alias("node"), F.col("least").alias("other"))
-        .distinct()
-    )
+    lowered = lookup_join(links, inner.withColumnRenamed("node", "other"), ["other"], "left")
+    return lowered.select("node", F.coalesce("least", "other").alias("other")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return (
-        _with_least_neighbour(links)
+        with_group_value(links, ["node"], "least", F.col("other"), F.min)
         .select(moved.alias("node"), F.col("least").alias("other"))
         .distinct()
     )
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other link."""
-    return (
-        _both_ways(links)
-        .groupBy("node")
-        .agg(F.min("other").alias("least"), F.count("*").alias("neighbours"))
-        .where((F.col("least") < F.col("node")) & (F.col("neighbours") > 1))
-        .isEmpty()
-    )
