@@ -140,7 +140,8 @@ def _under_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """File each text under the shingles that could be the rarest it shares with a near duplicate.
 
     ``room`` counts the text's shingles from that one on, in the order of rising frequency: no more
-    can then be shared. A file's ``leader`` is its text with the commonest shingles, and has no row.
+    can then be shared. ``rarer`` is the shingle before it in that order. A file's ``leader`` is its
+    text with the commonest shingles, and has no row.
     """
 
     def shingle_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,16 +155,18 @@ def _under_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = sized.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     counts = stored(shingles.groupBy("shingle").count().where(F.col("count") > 1))
     text = Window.partitionBy("doc_id")
+    commonest_first = text.orderBy(F.desc("count"), "shingle")
     filed = stored(
         even_join(shingles, counts, ["shingle"], ["doc_id"])
-        .withColumn("room", F.row_number().over(text.orderBy(F.desc("count"), "shingle")))
+        .withColumn("room", F.row_number().over(commonest_first))
+        .withColumn("rarer", F.lead("shingle").over(commonest_first))
         .withColumn("typical", F.sum("count").over(text) / F.col("size"))
         .where(_suffices("room", "size", similarity))
     )
     most_typical = F.max_by("doc_id", F.struct("typical", "doc_id")).alias("leader")
     leaders = stored(filed.groupBy("shingle").agg(most_typical))
     led = even_join(filed, leaders, ["shingle"], ["doc_id"]).where("doc_id != leader")
-    return led.select("shingle", "doc_id", "size", "room", "leader")
+    return led.select("shingle", "doc_id", "size", "room", "rarer", "leader")
 
 
 def _suffices(room: str, size: str, similarity: Similarity) -> Column:
@@ -206,11 +209,15 @@ def _around_main_class(members: DataFrame) -> DataFrame:
 
 
 def _with_outsiders(wave: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair texts with the outsiders of their files. Two outsiders meet in the earlier wave."""
+    """Pair texts with the outsiders of their files.
+
+    Two outsiders meet in the earlier one's wave, and two texts with the same rarer shingle there.
+    """
     outsiders = members.where("NOT inside").select("shingle", F.struct("*").alias("other"))
     return (
         even_join(wave, outsiders, ["shingle"], ["doc_id"])
         .where("class_id != other.class_id AND (inside OR draw <= other.draw)")
+        .where("rarer IS NULL OR NOT rarer <=> other.rarer")
         .where(_suffices("room", "other.size", similarity))
         .where(_suffices("other.room", "size", similarity))
         .select("doc_id", "other.doc_id", "class_id", "other.class_id")
