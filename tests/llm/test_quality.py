@@ -67,7 +67,7 @@ def test_the_sample_gives_each_rules_selectivity(spark):
 
 
 def test_a_rejected_text_never_reaches_a_later_rule(spark):
-    trap = Rule("trap", lambda m: F.raise_error(m["text"]).cast("boolean"))
+    trap = Rule("trap", lambda text: F.raise_error(text).cast("boolean"))
     assert docs_of(spark, ["short"]).select(rejection([RULES[0], trap])).first()[0] == "too_short"
 
 

@@ -1,10 +1,11 @@
 """Quality rules as a short-circuit cascade, in Spark SQL alone.
 
 Each rule's cost and share of rejections are measured on a sample. The rules then run as one
-``CASE`` expression in falling order of rejections per cost, so that a bad text is mostly thrown out
-by a cheap rule before a dear one sees it. The order changes the work, never who is kept.
+expression in falling order of rejections per cost, so that a bad text is mostly thrown out by a
+cheap rule before a dear one sees it. The order changes the work, never who is kept.
 """
 
+import inspect
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.llm.arrays import let
 from wattmill.llm.tables import stored, texts_of
 from wattmill.llm.text_measures import MEASURES
 
@@ -22,10 +24,10 @@ _LEAST_SECONDS = 0.005
 
 @dataclass(frozen=True)
 class Rule:
-    """A reason to reject a text, stated on its measures by name and on ``text`` itself."""
+    """A reason to reject a text. The parameters of ``rejects`` name measures, or ``text``."""
 
     name: str
-    rejects: Callable[[Mapping[str, Column]], Column]
+    rejects: Callable[..., Column]
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,15 @@ class RuleProfile:
 
 
 RULES = (
-    Rule("too_short", lambda m: m["n_words"] < 20),
-    Rule("repeated_phrases", lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"]),
-    Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"]),
-    Rule("many_symbols", lambda m: 100 * m["n_symbols"] > 25 * m["n_words"]),
-    Rule("shouting", lambda m: 100 * m["n_capitals"] > 40 * m["word_chars"]),
-    Rule("odd_word_length", lambda m: ~F.try_divide(m["word_chars"], m["n_words"]).between(2, 20)),
+    Rule("too_short", lambda n_words: n_words < 20),
+    Rule("repeated_phrases", lambda n_repeat_words, n_words: 100 * n_repeat_words > 30 * n_words),
+    Rule("repeated_lines", lambda n_dup_lines, n_lines: 100 * n_dup_lines > 50 * n_lines),
+    Rule("many_symbols", lambda n_symbols, n_words: 100 * n_symbols > 25 * n_words),
+    Rule("shouting", lambda n_capitals, word_chars: 100 * n_capitals > 40 * word_chars),
+    Rule(
+        "odd_word_length",
+        lambda word_chars, n_words: ~word_chars.between(2 * n_words, 20 * n_words),
+    ),
 )
 
 
@@ -53,7 +58,6 @@ def profile_rules(
     """Run each rule alone on about ``sample_rows`` random texts, net of the time to read them."""
     fraction = min(1.0, sample_rows / max(docs.count(), 1))
     sample = stored(texts_of(docs).sample(fraction, seed=0).repartition(1))
-    measures = _measures()
 
     def trial(condition: Column) -> tuple[float, float]:
         share = sample.agg(F.avg(F.when(condition, 1).otherwise(0)))
@@ -61,7 +65,7 @@ def profile_rules(
         return share.collect()[0][0] or 0.0, time.perf_counter() - started
 
     reading = min(trial(F.octet_length("text") == 0)[1] for _ in range(2))
-    trials = [(rule, *trial(rule.rejects(measures))) for rule in rules]
+    trials = [(rule, *trial(rejection([rule]).isNotNull())) for rule in rules]
     return [
         RuleProfile(rule, selectivity, max(seconds - reading, _LEAST_SECONDS))
         for rule, selectivity, seconds in trials
@@ -90,8 +94,7 @@ def judge_quality(
     so too short. A rule that comes out null does not reject. Other columns are ignored.
     """
     order = cascade_order(profile_rules(docs, rules, sample_rows))
-    measures = _measures()
-    measured = texts_of(docs).withColumns({name: measures[name] for name in reported})
+    measured = texts_of(docs).withColumns({name: _measure(name) for name in reported})
     judged = measured.select("doc_id", *reported, rejection(order, reported).alias("rejected_by"))
     return judged.withColumn("kept", F.col("rejected_by").isNull())
 
@@ -105,14 +108,24 @@ def keep_quality(
 
 
 def rejection(rules: Sequence[Rule], measured: Sequence[str] = ()) -> Column:
-    """The name of the first rule that rejects ``text``, reusing the ``measured`` columns."""
-    measures = _measures() | {name: F.col(name) for name in measured}
-    cascade = F.when(F.lit(False), F.lit(None).cast("string"))
-    for rule in rules:
-        cascade = cascade.when(rule.rejects(measures), rule.name)
-    return cascade
+    """The name of the first rule that rejects ``text``, reusing the ``measured`` columns.
+
+    Any other measure is taken when a rule first asks for it, and kept for the rules that follow.
+    """
+
+    def cascade(rest: Sequence[Rule], known: Mapping[str, Column]) -> Column:
+        if not rest:
+            return F.lit(None).cast("string")
+        needed = inspect.signature(rest[0].rejects).parameters
+        missing = next((name for name in needed if name not in known), None)
+        if missing:
+            return let(_measure(missing), lambda value: cascade(rest, {**known, missing: value}))
+        rejected = rest[0].rejects(*[known[name] for name in needed])
+        return F.when(rejected, rest[0].name).otherwise(cascade(rest[1:], known))
+
+    return cascade(rules, {name: F.col(name) for name in measured})
 
 
-def _measures() -> dict[str, Column]:
+def _measure(name: str) -> Column:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return {"text": text} | {name: count(text).cast("long") for name, count in MEASURES.items()}
+    return text if name == "text" else MEASURES[name](text).cast("long")
