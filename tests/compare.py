@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 
 from wattmill.plans.catalog import named_queries
-from wattmill.schemas import INPUTS
 
 QUERIES = named_queries()
 
@@ -40,11 +39,9 @@ SQL = {name: sql for name in QUERIES if (sql := _sql_of(name))}
 def duck(data_dir):
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for table in INPUTS:
-        path = Path(data_dir) / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
