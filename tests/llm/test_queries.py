@@ -1,11 +1,10 @@
 """The named queries give what their SQL states, on sample and odd tables."""
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, duck
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose
 from tests.llm.test_url_filter import CASES, PAGES
 from wattmill.llm import queries, queries_sql
@@ -31,12 +30,9 @@ def odd_texts_dir(tmp_path_factory):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_texts_dir"])
 @pytest.mark.parametrize("query", STATED)
 def test_against_sql(spark, request, query, folder):
-    data_dir, connection = request.getfixturevalue(folder), duckdb.connect()
-    for name in ("documents", "pages"):
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-    assert_same_table(
-        query(spark, data_dir).toArrow(), connection.sql(STATED[query]).to_arrow_table()
-    )
+    data_dir = request.getfixturevalue(folder)
+    expected = duck(data_dir).sql(STATED[query]).to_arrow_table()
+    assert_same_table(query(spark, data_dir).toArrow(), expected)
 
 
 def test_every_verbatim_benchmark_item_in_the_sample_is_found(spark, sample_dir):
