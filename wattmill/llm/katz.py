@@ -6,6 +6,7 @@ probabilities under the shorter context, through a backoff weight that makes the
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattmill.llm.balance import even_join, hashing_small_partitions
 from wattmill.llm.shards import count_keys, each_row, look_up, read_answers, with_answers
-from wattmill.llm.tables import stored
+from wattmill.llm.tables import stored, temporary
 from wattmill.llm.token_blocks import BOUNDARY, Corpus, tokens_of, training_tokens_of
 
 # The logarithm of a backoff weight travels to the texts as a whole number of such parts.
@@ -94,10 +95,11 @@ def train_katz(corpus: Corpus, order: int = 3, reliable: int = 5, min_count: int
     total, spare = (tokens, spare) if spare else (tokens + 1, 1.0)
 
     tables, grams = [], words.drop("kinds")
-    with hashing_small_partitions(words.sparkSession):
+    with hashing_small_partitions(words.sparkSession), ExitStack() as scratch:
         for length in range(2, order + 1):
             if tables:
-                contexts = stored(_with_probability(grams, _share(discounts[-1]), tables[-1]))
+                estimated = _with_probability(grams, _share(discounts[-1]), tables[-1])
+                contexts = scratch.enter_context(temporary(estimated))
             else:
                 contexts = grams.withColumn("prob", share / total)
             counts = stored(_count_grams(corpus, length, min_count))

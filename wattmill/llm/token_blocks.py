@@ -58,7 +58,7 @@ def encode_corpus(
         shards = max(shuffle_tasks(docs), ceil(size / _SHARD_TOKENS))
         if vocabulary is None:
             vocabulary = _learn_vocabulary(spelled, shards)
-        return Corpus(stored(_with_word_ids(spelled, vocabulary, shards)), vocabulary, shards)
+        return Corpus(_with_word_ids(spelled, vocabulary, shards), vocabulary, shards)
 
 
 def tokens_of(block: dict) -> np.ndarray:
@@ -123,4 +123,5 @@ def _with_word_ids(spelled: DataFrame, vocabulary: DataFrame, shards: int) -> Da
 
     table = vocabulary.select(*_HASH, "word_id")
     answers = sharded.look_up(spelled.select("block", "words"), _words_of, table, _HASH, shards)
-    return sharded.with_answers(spelled, stored(answers), "ids").mapInArrow(translate, _BLOCKS)
+    with temporary(answers) as ids:
+        return stored(sharded.with_answers(spelled, ids, "ids").mapInArrow(translate, _BLOCKS))
