@@ -6,6 +6,7 @@ between any two conversations, which is how a first turn that very many share is
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import groupby, islice, takewhile
 from operator import itemgetter
 
@@ -14,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wattmill.llm.balance import even_join, in_order
 from wattmill.llm.chat_template import ChatTemplate
 from wattmill.llm.tables import stored
 from wattmill.llm.tokenizing import broadcast_tokenizer, load_tokenizer
-from wattmill.operators.ordered import running_totals
 
 Turn = tuple[str, str]
 
 _BATCH_ROWS = 64
+_REMEMBERED_PARTS = 64
 _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
 _NODE = [("parent", pa.int32()), *_INTERVAL, ("attends", pa.list_(pa.struct(_INTERVAL)))]
 _TREES = pa.schema(
@@ -117,15 +119,15 @@ def _depth_first(turns: DataFrame, max_conversations: int) -> DataFrame:
         )
     )
     path = F.transform("turns", lambda each: F.xxhash64(each["role"], each["text"]))
-    paths = conversations.select("key", path.alias("path"), F.lit(1).alias("rows"))
-    ranked = running_totals(
-        paths.withColumn("root", F.col("path")[0]), ["root"], ["path", "key"], "rows"
-    )
-    part = F.floor(F.col("rows_before") / max_conversations).alias("part")
+    paths, _ = in_order(conversations.select("key", path.alias("path")), "path", "key")
+    rooted = paths.select("key", "row_no", F.col("path")[0].alias("root"))
+    firsts = stored(rooted.groupBy("root").agg(F.min("row_no").alias("first")))
+    part = F.floor((F.col("row_no") - F.col("first")) / max_conversations)
     return (
-        conversations.join(stored(ranked.select("key", "root", part, "rows_before")), "key")
+        conversations.join(even_join(rooted, firsts, ["root"], ["row_no"]), "key")
+        .withColumn("part", part)
         .repartition("root", "part")
-        .sortWithinPartitions("root", "rows_before")
+        .sortWithinPartitions("row_no")
         .select("key.conv_id", "root", "part", "turns")
     )
 
@@ -150,13 +152,11 @@ class _Codec:
         self._template = template.reserving(token.content for token in added if token.special)
         self._tokenizer.add_special_tokens(list(template.markers))
         self._loss_roles = loss_roles
+        self._encode = lru_cache(_REMEMBERED_PARTS)(self._ids)
 
     def encode_turn(self, role: str, text: str) -> tuple[list[int], list[bool]]:
         """The ids of a turn, and which of them are to be learned."""
-        head, body, tail = (
-            self._tokenizer.encode(part, add_special_tokens=False).ids
-            for part in self._template.format_turn(role, text)
-        )
+        head, body, tail = map(self._encode, self._template.format_turn(role, text))
         mask = [False] * len(head) + [role in self._loss_roles] * len(body) + [False] * len(tail)
         return head + body + tail, mask
 
@@ -174,6 +174,9 @@ class _Codec:
         turns = self._template.parse(formatted)
         return {"formatted": formatted, "turns": turns, "loss_text": "".join(learned_texts)}
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _decode(self, ids: list[int]) -> str:
         return self._tokenizer.decode(ids, skip_special_tokens=False)
 
