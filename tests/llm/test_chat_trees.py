@@ -111,5 +111,11 @@ def test_nulls_ties_repeated_rows_and_clashing_columns(spark, tokenizer):
     assert result[None].formatted == "<s><text></s>"
 
 
+def test_broken_utf8_is_mended(spark, tokenizer):
+    turns = spark.sql("SELECT 1 conv_id, 0 turn, 'assistant' role, string(X'61FF62') text")
+    result = by_id(read_conversations(build_chat_trees(turns, tokenizer), tokenizer))
+    assert result[1].loss_text == "a\ufffdb"
+
+
 def test_an_empty_table(spark, tokenizer):
     assert build_chat_trees(turns_of(spark, []), tokenizer).collect() == []

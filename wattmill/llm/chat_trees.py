@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattmill.llm.balance import even_join, in_order
 from wattmill.llm.chat_template import ChatTemplate
-from wattmill.llm.tables import stored
+from wattmill.llm.tables import sound_text, stored
 from wattmill.llm.tokenizing import broadcast_tokenizer, load_tokenizer
 
 Turn = tuple[str, str]
@@ -110,7 +110,7 @@ def read_conversations(
 
 def _depth_first(turns: DataFrame, max_conversations: int) -> DataFrame:
     """Whole conversations, with those of one ``root`` turn and ``part`` together and in order."""
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    role, text = sound_text("role"), sound_text("text")
     turn = F.struct(F.col("turn").isNull(), F.col("turn").cast("long"), role, text)
     typed = turn.cast("struct<unnumbered: boolean, turn: long, role: string, text: string>")
     conversations = stored(

@@ -36,10 +36,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def sound_text(name: str) -> Column:
+    """A column as text that any task can read: null is empty, and broken UTF-8 is mended."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id``, ``text`` and further expressions. Null text is empty, and broken UTF-8 mended."""
-    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
+    """``doc_id``, the :func:`sound_text` of ``text``, and further expressions."""
+    return docs.select(F.col("doc_id").cast("long"), sound_text("text").alias("text"), *more)
 
 
 def stored(rows: DataFrame) -> DataFrame:
