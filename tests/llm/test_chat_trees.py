@@ -111,6 +111,14 @@ def test_nulls_ties_repeated_rows_and_clashing_columns(spark, tokenizer):
     assert result[None].formatted == "<s><text></s>"
 
 
+def test_both_kinds_of_tokenizer_file_give_the_same_trees(spark, tokenizer):
+    conversations = branching_conversations()
+    turns, definition = turns_of(spark, conversations), tokenizer_file("byte_bpe_50k.json")
+    trees = build_chat_trees(turns, definition)
+    assert sorted(trees.collect()) == sorted(build_chat_trees(turns, tokenizer).collect())
+    assert_round_trip(trees, definition, conversations)
+
+
 def test_broken_utf8_is_mended(spark, tokenizer):
     turns = spark.sql("SELECT 1 conv_id, 0 turn, 'assistant' role, string(X'61FF62') text")
     result = by_id(read_conversations(build_chat_trees(turns, tokenizer), tokenizer))

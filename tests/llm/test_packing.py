@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, docs_of, prose, table, with_clashing_columns
 from wattmill.llm.packing import build_sequences, cut_pieces, place_pieces, plan_slots
-from wattmill.llm.queries import CHAT_TOKENIZER, PACKING_TOKENIZER
+from wattmill.llm.queries import PACKING_TOKENIZER
 from wattmill.llm.tokenizing import ID_TYPE, encode_by_word, encode_texts, tokenizer_file
 
 FRAGMENTS = [
@@ -60,7 +60,7 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(tokenizer, texts):
         assert encode_by_word(tokenizer, pa.array(texts), known).to_pylist() == expected
 
 
-@pytest.mark.parametrize("name, by_word", [(PACKING_TOKENIZER, True), (CHAT_TOKENIZER, False)])
+@pytest.mark.parametrize("name, by_word", [(PACKING_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_documents_can_be_read_back_from_the_sequences(spark, crowded, name, by_word):
     texts = [" ".join(prose(seed, seed)) for seed in [*range(40), 8_000]]
     texts += ODD_TEXTS + ["a " * 63, "a " * 64] + ["a tie"] * 200

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 
 @dataclass(frozen=True)
@@ -45,11 +46,11 @@ class ChatTemplate:
 
     def escape(self, text: str) -> str:
         """Break every control string in a text."""
-        return re.sub(self._after_openers(""), r"\\", text)
+        return self._openers.sub(lambda opener: opener[0] + "\\", text)
 
     def unescape(self, text: str) -> str:
         """Undo :meth:`escape`."""
-        return re.sub(self._after_openers(r"\\"), "", text) if "\\" in text else text
+        return self._broken_openers.sub(lambda opener: opener[0][0], text) if "\\" in text else text
 
     def format_turn(self, role: str, text: str) -> tuple[str, str, str]:
         """What comes before a turn's text, the escaped text, and what comes after it."""
@@ -62,8 +63,18 @@ class ChatTemplate:
         found = re.findall(turn, formatted, re.DOTALL)
         return [(self.unescape(role), self.unescape(text)) for role, text in found]
 
-    def _after_openers(self, pattern: str) -> str:
-        return "|".join(
-            rf"(?<={re.escape(control[0])}){pattern}(?=\\*{re.escape(control[1:])})"
+    @cached_property
+    def _openers(self) -> re.Pattern:
+        return self._openers_with("")
+
+    @cached_property
+    def _broken_openers(self) -> re.Pattern:
+        return self._openers_with("\\")
+
+    def _openers_with(self, following: str) -> re.Pattern:
+        """Finds the first character of each control string, escaped or not, and what follows it."""
+        each = (
+            rf"{re.escape(control[0] + following)}(?=\\*{re.escape(control[1:])})"
             for control in self._controls
         )
+        return re.compile("|".join(each))

@@ -10,6 +10,7 @@ from functools import lru_cache
 from itertools import groupby, islice, takewhile
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattmill.llm.balance import even_join, in_order
 from wattmill.llm.chat_template import ChatTemplate
+from wattmill.llm.lossless_tokenizers import LosslessTokenizer, kind_of
 from wattmill.llm.tables import sound_text, stored
-from wattmill.llm.tokenizing import broadcast_tokenizer, load_tokenizer
+from wattmill.llm.tokenizing import broadcast_tokenizer
 
 Turn = tuple[str, str]
 
@@ -59,21 +61,23 @@ def build_chat_trees(
     the root, and a ``loss_mask`` over the texts of ``loss_roles``. Each of its ``nodes`` is a turn:
     its ``parent``, its tokens ``[start, end)``, and the intervals of its ancestors and itself that
     it ``attends`` to causally. Each of its ``conversations`` names its ``last_node``. The tokenizer
-    must be lossless; the template's markers are added to it as special tokens.
+    is a ``.tiktoken`` rank file or a lossless ``.json`` definition; the template's markers are
+    added to it as special tokens.
 
     A tree that would exceed ``max_tokens`` or ``max_conversations`` is continued in a new one,
     which repeats the shared turns. No conversation is cut: a longer one gets a tree of its own.
 
-    A null role or text is empty. Every row is a turn, also a repeated one. Turns without a number
-    come last, and ties go by role, then text. Rows without an id form one conversation. Other
-    columns are ignored, and no rows give no trees.
+    A null role or text is empty, and broken UTF-8 is mended. Every row is a turn, also a repeated
+    one. Turns without a number come last, and ties go by role, then text. Rows without an id form
+    one conversation. Other columns are ignored, and no rows give no trees.
     """
     definition = broadcast_tokenizer(turns.sparkSession, tokenizer_path)
+    kind = kind_of(tokenizer_path)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         codec = None
         for _, relatives in groupby(_rows(batches), itemgetter("root", "part")):
-            codec = codec or _Codec(definition.value, template, loss_roles)
+            codec = codec or _Codec(kind(definition.value, template.markers), template, loss_roles)
             tree = _Tree(codec, max_tokens)
             for conversation in relatives:
                 path = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
@@ -95,17 +99,19 @@ def read_conversations(
     that lies under the loss mask, unescaped.
     """
     definition = broadcast_tokenizer(trees.sparkSession, tokenizer_path)
+    kind = kind_of(tokenizer_path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         codec = None
-        for tree in _rows(batches):
-            codec = codec or _Codec(definition.value, template)
+        for tree in _trees(batches):
+            codec = codec or _Codec(kind(definition.value, template.markers), template)
             for last_node, copies in groupby(tree["conversations"], itemgetter("last_node")):
                 seen = codec.read_path(tree, last_node)
                 yield from ({"conv_id": copy["conv_id"], **seen} for copy in copies)
 
     schema = from_arrow_schema(_READ_BACK)
-    return trees.mapInArrow(lambda rows: _batches(read(rows), _READ_BACK), schema)
+    needed = trees.select("token_ids", "loss_mask", "nodes.attends", "conversations")
+    return needed.mapInArrow(lambda rows: _batches(read(rows), _READ_BACK), schema)
 
 
 def _depth_first(turns: DataFrame, max_conversations: int) -> DataFrame:
@@ -138,6 +144,14 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _BATCH_ROWS).to_pylist()
 
 
+def _trees(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Like :func:`_rows`, but the values per token stay arrays."""
+    for batch in batches:
+        shapes = _rows([batch.drop_columns(["token_ids", "loss_mask"])])
+        for shape, ids, mask in zip(shapes, batch["token_ids"], batch["loss_mask"]):
+            yield dict(shape, token_ids=np.asarray(ids.values), loss_mask=np.asarray(mask.values))
+
+
 def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, _BATCH_ROWS)):
         yield pa.RecordBatch.from_pylist(some, schema)
@@ -146,13 +160,12 @@ def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
 class _Codec:
     """A template together with a tokenizer that knows its markers."""
 
-    def __init__(self, definition: str, template: ChatTemplate, loss_roles: Sequence[str] = ()):
-        self._tokenizer = load_tokenizer(definition)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._template = template.reserving(token.content for token in added if token.special)
-        self._tokenizer.add_special_tokens(list(template.markers))
-        self._loss_roles = loss_roles
-        self._encode = lru_cache(_REMEMBERED_PARTS)(self._ids)
+    def __init__(
+        self, tokenizer: LosslessTokenizer, template: ChatTemplate, loss_roles: Sequence[str] = ()
+    ):
+        self._tokenizer, self._loss_roles = tokenizer, loss_roles
+        self._template = template.reserving(tokenizer.reserved)
+        self._encode = lru_cache(_REMEMBERED_PARTS)(tokenizer.encode)
 
     def encode_turn(self, role: str, text: str) -> tuple[list[int], list[bool]]:
         """The ids of a turn, and which of them are to be learned."""
@@ -162,24 +175,17 @@ class _Codec:
 
     def read_path(self, tree: dict, node: int) -> dict:
         """The conversation that ends at a node, from the tokens that the node attends to."""
-        spans = [slice(span["start"], span["end"]) for span in tree["nodes"][node]["attends"]]
-        ids = [token for span in spans for token in tree["token_ids"][span]]
-        mask = [learned for span in spans for learned in tree["loss_mask"][span]]
+        spans = [slice(span["start"], span["end"]) for span in tree["attends"][node]]
+        ids = np.concatenate([tree["token_ids"][span] for span in spans]).tolist()
+        mask = np.concatenate([[False], *(tree["loss_mask"][span] for span in spans), [False]])
         learned_texts = [
-            self._template.unescape(self._decode([token for token, _ in run]))
-            for learned, run in groupby(zip(ids, mask), itemgetter(1))
-            if learned
+            self._template.unescape(self._tokenizer.decode(ids[start:end]))
+            for start, end in np.flatnonzero(mask[1:] != mask[:-1]).reshape(-1, 2).tolist()
         ]
-        formatted = self._decode(ids)
+        formatted = self._tokenizer.decode(ids)
         turns = self._template.parse(formatted)
         return {"formatted": formatted, "turns": turns, "loss_text": "".join(learned_texts)}
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _decode(self, ids: list[int]) -> str:
-        return self._tokenizer.decode(ids, skip_special_tokens=False)
-
 
 class _Tree:
     """A tree that takes conversations in depth-first order."""

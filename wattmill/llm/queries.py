@@ -22,7 +22,7 @@ from wattmill.llm.tokenizing import tokenizer_file
 from wattmill.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from wattmill.llm.words import words_of
 
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 2048
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
@@ -97,7 +97,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     tokenizer = tokenizer_file(CHAT_TOKENIZER)
     trees = stored(build_chat_trees(turns, tokenizer))
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    return read_conversations(trees.drop("position_ids"), tokenizer).select(
+    return read_conversations(trees, tokenizer).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
