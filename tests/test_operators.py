@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from wattmill.operators.components import connected_components
+from wattmill.operators.keys import KEY_NUMBER, with_key_number
 from wattmill.operators.ordered import median_per_group, page, running_totals, versions
 from wattmill.operators.skew import in_blocks, salted_join, split_hot, with_group_value
 
@@ -24,6 +25,14 @@ def skewed_groups(dice, count):
     return [dice.choice(["hot", "hot", None, name, name, name]) for name in names]
 
 
+def test_key_numbers_tell_keys_apart_and_keep_a_leading_column_together(spark):
+    keys = list(itertools.product(range(9), "abcdefg", ["x", "y", None]))
+    rows = with_key_number(table(spark, keys * 2, "day", "who", "what"), ["day", "who", "what"])
+    ordered = rows.orderBy(KEY_NUMBER).collect()
+    assert len(set(ordered)) == len({row[KEY_NUMBER] for row in ordered}) == len(keys)
+    assert len(list(itertools.groupby(row.day for row in ordered))) == 9
+
+
 def test_even_groups_are_not_split(spark):
     rows = spark.range(1000).withColumn("group", F.col("id") % 10)
     assert split_hot(rows, ["group"]) == (rows, None)

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from wattmill.feeds import GENERATION, SALES, Feed
 from wattmill.functions.dates import is_one_of, month_of
-from wattmill.operators.keys import absent_from, first_per_key, has_key, latest_per_key
+from wattmill.operators.keys import (
+    KEY_NUMBER,
+    absent_from,
+    first_per_key,
+    has_key,
+    latest_per_key,
+    with_key_number,
+)
 from wattmill.operators.ordered import versions
 from wattmill.operators.skew import lookup_join, with_group_value
 from wattmill.schemas import AMOUNT, DATE, DELIVERY, DELIVERY_ORDER, INT, LONG, MOMENT, TEXT, schema
@@ -53,8 +60,10 @@ def first_of_new_keys(
 ) -> DataFrame:
     """The first row by ``order`` of each key that the table lacks; ``days`` counts ``rows``."""
     stored = warehouse.stored(feed).read_matching(rows, feed.key, days).select(*feed.key)
-    first = first_per_key(rows, feed.key, order)
-    return absent_from(stored if feed.keyed else stored.distinct(), first, feed.key)
+    stored, key = with_key_number(stored, feed.key), [KEY_NUMBER, *feed.key]
+    first = first_per_key(with_key_number(rows, feed.key), key, order)
+    known = stored if feed.keyed else stored.select(key).distinct()
+    return absent_from(known, first, key).drop(KEY_NUMBER)
 
 
 def replace_rows(
@@ -146,19 +155,19 @@ def _merge(warehouse: Warehouse, feed: Feed, arrivals: DataFrame) -> str:
     """
     table, key, label = warehouse.stored(feed), list(feed.key), _new_label("merge")
     details = F.struct(*[name for name in feed.schema.names if name not in key])
-    is_new = F.col("copies").isNull()
+    is_new, numbered = F.col("copies").isNull(), [KEY_NUMBER, *key]
 
     def merge(rows: DataFrame, days: Mapping[date, int]) -> None:
-        stored = table.read_matching(rows, key, days)
+        stored = with_key_number(table.read_matching(rows, key, days), key)
         if feed.keyed:
-            held = stored.select(*key, F.lit(1).alias("copies"), details.alias("old"))
+            held = stored.select(*numbered, F.lit(1).alias("copies"), details.alias("old"))
         else:
-            held = stored.groupBy(key).agg(
+            held = stored.groupBy(numbered).agg(
                 F.count("*").alias("copies"), F.min(details).alias("old")
             )
         changes = materialized(
-            latest_per_key(rows, key, DELIVERY_ORDER)
-            .join(held.hint("merge"), key, "left")
+            latest_per_key(with_key_number(rows, key), numbered, DELIVERY_ORDER)
+            .join(held.hint("merge"), numbered, "left")
             .where(is_new | (F.col("copies") > 1) | (F.col("old") != details))
             .withColumn(ORIGIN, F.when(is_new, f"inserted {label}").otherwise(f"updated {label}"))
             .select(*feed.schema.names, ORIGIN)

@@ -7,12 +7,27 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_NUMBER = "key_number"
+
 
 def has_key(key: Sequence[str]) -> Column:
     """Whether none of the key columns is null."""
     return reduce(operator.and_, (F.col(name).isNotNull() for name in key))
 
 
+def with_key_number(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``key_number``, to put in front of the key where rows are grouped and joined by sorting.
+
+    Spark sorts by eight bytes of the first column, and compares whole rows only where those tie. A
+    date ties all the time, but this number has bits of every key column. They come in the key's
+    order, so the rows of one day and sender stay together and still compress well.
+    """
+    bits = 63 // len(key)
+    parts = (F.xxhash64(name).bitwiseAND(2**bits - 1) for name in key)
+    number = reduce(lambda high, low: F.shiftleft(high, bits) + low, parts)
+    return rows.withColumn(KEY_NUMBER, number)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first by ``order``, with all its columns."""
     return _one_per_key(rows, key, order, F.min_by)
