@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, docs_of, table, with_clashing_columns, words
 from wattmill.llm.katz import KatzModel, good_turing_counts, score_corpus, train_katz
+from wattmill.llm.queries import language_model_scores
 from wattmill.llm.token_blocks import encode_corpus
 
 START, END = "<start> ", "<end> "
@@ -80,6 +81,20 @@ def test_scores_equal_the_plain_model(spark, order, min_count):
         assert row.score == pytest.approx(sum(log10(probability(g)) for g in grams), rel=1e-6)
 
 
+def test_the_named_query_keeps_the_grams_seen_once(spark, tmp_path):
+    texts = markov_texts(60)
+    docs_of(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = language_model_scores(spark, str(tmp_path)).collect()
+    training = [texts[row.doc_id] for row in rows if not row.held_out]
+    assert 0 < len(training) < len(rows) == len(texts)
+
+    probability = plain_model(training, order=3, min_count=1)
+    for row in rows:
+        tokens = tokens_of(texts[row.doc_id])
+        grams = [(START, *tokens[: at + 1])[-3:] for at in range(len(tokens))]
+        assert row.score == pytest.approx(sum(log10(probability(g)) for g in grams), rel=1e-6)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_katz(encode_corpus(docs_of(spark, markov_texts(300))))

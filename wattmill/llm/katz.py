@@ -77,13 +77,14 @@ def good_turing_counts(kinds: Mapping[int, int], reliable: int) -> list[float]:
     return discounted
 
 
-def train_katz(corpus: Corpus, order: int = 3, reliable: int = 5, min_count: int = 2) -> KatzModel:
+def train_katz(corpus: Corpus, order: int = 3, reliable: int = 5, min_count: int = 1) -> KatzModel:
     """Count every n-gram of the corpus's training texts up to ``order``, and estimate the model.
 
-    Counts above ``reliable`` are not discounted. An n-gram of two or more words that occurs under
-    ``min_count`` times enters the discounts and its context's total, but its probability is left
-    to backoff. A context that would leave nothing over counts as seen once more. With no training
-    text, every token is unknown and has probability 1.
+    Counts above ``reliable`` are not discounted. A context that would leave nothing over counts as
+    seen once more. With no training text, every token is unknown and has probability 1.
+
+    The model keeps every n-gram unless ``min_count`` is raised. A rarer one of two or more words
+    then enters the discounts and its context's total, but its probability is left to backoff.
     """
     if min(order, reliable, min_count) < 1:
         raise ValueError("order, reliable and min_count must be positive")
