@@ -5,7 +5,7 @@ import random
 
 import pyarrow as pa
 
-from tests.llm.corpora import ODD_TEXTS, by_id, docs_of, prose, table, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, by_id, docs_of, prose, table, with_clashing_columns, words
 from wattmill.llm.line_dedup import remove_repeated_lines
 from wattmill.llm.suffix_array import longest_earlier_matches
 
@@ -67,7 +67,17 @@ def test_a_long_run_is_reported_once_and_odd_texts_pass(spark):
     texts = ["\n".join(lines), "\n".join(["new", *lines[7:107], "}"]), long_line, long_line, "}"]
     result = by_id(remove_repeated_lines(docs_of(spark, texts + ODD_TEXTS * 2)))
     assert [tuple(run) for run in result[1].runs] == [(1, 101, 0, 7)]
-    expected = [texts[0], "new\n}", long_line, "", "}", *ODD_TEXTS * 2]
+    odd_copies = ["" if words(text) else text for text in ODD_TEXTS]
+    expected = [texts[0], "new\n}", long_line, "", "", *ODD_TEXTS, *odd_copies]
+    assert [result[number].text for number in sorted(result)] == expected
+
+
+def test_short_lines_stay_only_once_and_blank_ones_between_new_lines_stay(spark):
+    footer = "All rights reserved."
+    bodies = [f"title {number}\n\nbody {number}" for number in range(30)]
+    texts = [f"{body}\n{footer}" for body in bodies] + ["a\nok\nb", "c\nok\nd"]
+    result = by_id(remove_repeated_lines(docs_of(spark, texts)))
+    expected = [texts[0], *bodies[1:], "a\nok\nb", "c\nd"]
     assert [result[number].text for number in sorted(result)] == expected
 
 

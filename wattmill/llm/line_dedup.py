@@ -1,7 +1,7 @@
 """Deleting later copies of runs of lines, found with a suffix array over line ids.
 
-A short line such as ``}`` or ``Yes.`` repeats by chance, so a line is judged by the longest
-repeated run that it lies in. A line that occurs only once ends every run, and gets no id at all.
+A line is judged by the longest repeated run that it lies in, so a blank line goes with a copied
+passage and stays between new ones. A line that occurs only once ends every run, and gets no id.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +15,13 @@ from wattmill.llm.tables import one_row_per_id, stored, texts_of, with_findings
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int = 1) -> DataFrame:
-    """Delete from ``text`` every long enough run of lines that also starts at an earlier line.
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 1, min_lines: int = 1) -> DataFrame:
+    """Delete from ``text`` every run of lines that also starts at an earlier line.
 
     Lines are split at line feeds and compared exactly. Earlier means in a document with a smaller
-    ``doc_id``, or further up in the same one, so the first copy of every line stays. A run is long
-    enough with ``min_lines`` lines and ``min_chars`` characters, not counting the white space
-    around each line.
+    ``doc_id``, or further up in the same one, so the first copy of every line stays. A run goes
+    however short it is, unless it is all blank. To spare short runs, raise ``min_lines`` or
+    ``min_chars``, which does not count the white space around each line.
 
     Adds ``n_lines`` (of the input), ``n_removed`` and ``runs``: the maximal runs ``[start, end)``,
     each with the ``source_id`` and ``source_start`` of an earlier copy.
