@@ -53,6 +53,14 @@ def test_each_stage_removes_its_kind_of_waste(spark, data_dir, monkeypatch):
     assert all(piece.offset + piece.length <= 2048 for piece in pieces)
 
 
+def test_an_item_is_found_after_line_dedup_has_cut_its_middle_line(spark, tmp_path):
+    item = "\n".join(" ".join(prose(seed, length)) for seed, length in enumerate([11, 30, 11]))
+    holders = [[*prose(seed, 60), item, *prose(seed + 10, 60)] for seed in (20, 21)]
+    docs_of(spark, [*holders, prose(40, 100)]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs_of(spark, [item]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {2}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_odd_rows_and_clashing_columns(spark, data_dir, name, stage):
     rows = [*enumerate(ODD_TEXTS), (None, TEXTS[2]), (50, TEXTS[6]), (50, TEXTS[6])]

@@ -1,5 +1,7 @@
 """Leaked items are found at the promised recall, with exact distances and no false alarms."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -24,8 +26,11 @@ def benchmark_of(spark, items):
     return docs_of(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
+# No item has a passage of 1,000 words, so there the embeddings must reach the recall alone.
+@pytest.mark.parametrize("passage_words", [8, 1_000])
 @pytest.mark.parametrize("leak", [Leak(), Leak(edit_rate=0.25, recall=0.9, block_bytes=8_000)])
-def test_recall_at_the_most_edits_and_exact_distances(spark, leak):
+def test_recall_at_the_most_edits_and_exact_distances(spark, leak, passage_words):
+    leak = replace(leak, passage_words=passage_words)
     items = [prose(seed, length, 500) for seed, length in enumerate([*range(4, 64), 150, 400])]
     planted = [number for number in range(len(items)) for _ in range(10)]
     texts = []
@@ -58,13 +63,22 @@ def test_what_counts_as_a_leak(spark):
     leaked = {
         key: (row.item_ids, row.least_edits) for key, row in result.items() if row.contaminated
     }
-    assert leaked == {0: ([0], 0), 1: ([0], 0), 2: ([0, 1], 0), 7: ([2], 0)}
+    halves = {4: ([0], 20), 5: ([0], 20)}
+    assert leaked == {0: ([0], 0), 1: ([0], 0), 2: ([0, 1], 0), 7: ([2], 0)} | halves
 
 
-def test_a_long_line_gives_its_item_away_and_a_short_one_does_not(spark):
+def test_a_long_line_counts_as_a_copy_and_a_short_one_as_a_passage(spark):
     lines = [" ".join(prose(seed, length)) for seed, length in enumerate([13, 12, 30])]
     found = find_leaks(docs_of(spark, lines[:2]), benchmark_of(spark, ["\n".join(lines)]))
-    assert [tuple(row) for row in found.collect()] == [(0, 0, 0)]
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 0), (1, 0, 43)]
+
+
+def test_every_passage_gives_its_item_away_but_none_spans_two_texts(spark):
+    item = prose(1, 30)
+    quoting = [prose(100 + at, 9) + item[at : at + 8] + prose(200 + at, 9) for at in range(23)]
+    docs = docs_of(spark, [*quoting, item[:7], item[7:14]]).coalesce(1).orderBy("doc_id")
+    found = find_leaks(docs, benchmark_of(spark, [item]))
+    assert sorted(map(tuple, found.collect())) == [(number, 0, 22) for number in range(23)]
 
 
 def test_a_monotonous_item_needs_no_more_walks_than_others():

@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, also where they were reworded a little.
 
 Item-sized windows all over each document are probed in a :class:`~wattmill.llm.cgk.CgkIndex`, and
-each candidate is confirmed by its exact edit distance in words. The benchmark is indexed in blocks
-of a bounded size, each of which is sent to the documents, so no text is shuffled for the search.
+each candidate is confirmed by its exact edit distance in words. Verbatim parts of an item are found
+by the hashes of its passages. The benchmark is indexed in blocks of a bounded size, each of which
+is sent to the documents, so no text is shuffled for the search.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from wattmill.llm.alignment import least_edits
 from wattmill.llm.cgk import CgkIndex, edit_allowance, symbols_of
 from wattmill.llm.tables import stored, texts_of
-from wattmill.llm.word_arrays import Words, in_chunks
+from wattmill.llm.word_arrays import Words, in_chunks, ranges, run_hashes
 from wattmill.llm.words import words_of
 from wattmill.operators.ordered import running_totals
 
@@ -34,6 +35,7 @@ class Leak:
     always found, and of those with all allowed edits at least the share ``recall``. Items under
     ``min_words`` words occur by chance and are not looked for. A line of an item, such as a
     question without its answers, gives the item away by itself if it has ``line_words`` words.
+    So do any ``passage_words`` of its words in a row, copied without an edit.
 
     The benchmark is taken in blocks of ``block_bytes`` plus at most one item, and the documents are
     read once for each.
@@ -44,16 +46,20 @@ class Leak:
     min_words: int = 4
     line_words: int = 13
     block_bytes: int = 2**20
+    passage_words: int = 8
 
     def __post_init__(self):
         if not (0 <= self.edit_rate <= 0.4 and 0 < self.recall < 1 and self.min_words >= 1):
             raise ValueError("needs edit_rate in [0, 0.4], recall in (0, 1) and min_words >= 1")
+        if self.passage_words < 1:
+            raise ValueError("passage_words must be positive")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """One row ``doc_id, item_id, edits`` for each item of ``benchmark`` that a document holds.
 
-    ``edits`` is the distance to the closest copy of the item or of one of its long lines.
+    ``edits`` is the distance to the closest copy of the item or of one of its long lines. Where a
+    document holds only a passage, the missing words count too, so it may exceed the edit rate.
 
     Words are compared in lower case and by their letters and digits alone. Null and empty texts
     hold nothing, and a text of any length is searched whole. Rows that share an id, null included,
@@ -106,6 +112,34 @@ def _plain_words(texts: pa.Array) -> Words:
     return words.respelled(pc.replace_with_mask(lowered, marked, stripped))
 
 
+class _Passages:
+    """Every run of ``length`` words in some items, sorted by its hash."""
+
+    def __init__(self, items: list[np.ndarray], length: int):
+        sizes = np.array([len(item) for item in items], int)
+        counts = np.maximum(sizes - length + 1, 0)
+        self.length, self.words = length, np.concatenate([np.empty(0, np.uint64), *items])
+        self.firsts = np.cumsum(sizes) - sizes
+        starts, owners = ranges(self.firsts, counts), np.repeat(np.arange(len(items)), counts)
+        keys = run_hashes(self.words, length)[starts]
+        _, kept = np.unique(np.rec.fromarrays([keys, owners]), return_index=True)
+        self.keys, self.items, self.starts = keys[kept], owners[kept], starts[kept]
+
+    def copies(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """Rows of an item's number, the start of a copied passage, and its place in the item."""
+        keys = run_hashes(hashes, self.length)
+        known = np.flatnonzero(pc.is_in(pa.array(keys), pa.array(self.keys)))
+        known = known[words.text_at(known) == words.text_at(known + self.length - 1)]
+        first = np.searchsorted(self.keys, keys[known])
+        counts = np.searchsorted(self.keys, keys[known], side="right") - first
+        windows, entries = np.repeat(known, counts), ranges(first, counts)
+        items, starts = self.items[entries], self.starts[entries]
+        same = np.ones(len(windows), bool)
+        for step in range(self.length):
+            same &= hashes[windows + step] == self.words[starts + step]
+        return np.column_stack([items, windows, starts - self.firsts[items]])[same]
+
+
 class _Block:
     """A block of the benchmark with its index."""
 
@@ -118,23 +152,30 @@ class _Block:
         self.lengths = np.diff(words.bounds)[long_enough]
         self.allowances = np.array([edit_allowance(n, leak.edit_rate) for n in self.lengths], int)
         self.index = CgkIndex(list(map(symbols_of, self.items)), leak.edit_rate, leak.recall)
+        self.passages = _Passages(self.items, leak.passage_words)
 
     def leaks_in(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         """The confirmed candidates in a chunk of documents."""
         words = _plain_words(chunk["text"])
         hashes = words.hashes()
         found = []
-        for item, text, start, end in self._stretches(words, symbols_of(hashes)):
+        for item, text, start, end, quoted in self._stretches(words, hashes):
             wanted, stretch = self.items[item].tolist(), hashes[start:end].tolist()
-            if len(set(wanted).difference(stretch)) <= self.allowances[item]:
-                found.append((text, item, least_edits(wanted, stretch)))
+            if quoted or len(set(wanted).difference(stretch)) <= self.allowances[item]:
+                distance = least_edits(wanted, stretch)
+                if quoted or distance <= self.allowances[item]:
+                    found.append((text, item, distance))
         texts, items, edits = np.array(found, np.int32).reshape(-1, 3).T
         columns = {"doc_id": chunk["doc_id"].take(texts), "item_id": self.item_ids.take(items)}
-        return pa.record_batch(columns | {"edits": edits}).filter(edits <= self.allowances[items])
+        return pa.record_batch(columns | {"edits": edits})
+
+    def _stretches(self, words: Words, hashes: np.ndarray) -> list[list[int]]:
+        """``item, text, start, end, quoted`` around the candidates, merged where they overlap.
 
-    def _stretches(self, words: Words, symbols: np.ndarray) -> list[list[int]]:
-        """``item, text, start, end`` around the candidates, merged where they overlap."""
-        items, windows, offsets = self.index.candidates(symbols).T
+        ``quoted`` tells whether the stretch holds a verbatim passage of the item.
+        """
+        copies = self.passages.copies(words, hashes)
+        items, windows, offsets = np.vstack([copies, self.index.candidates(symbols_of(hashes))]).T
         texts, slack = words.text_at(windows), self.lengths[items] // 2 + self.allowances[items]
         starts = np.maximum(windows - offsets - slack, words.bounds[texts])
         ends = np.minimum(windows - offsets + self.lengths[items] + slack, words.bounds[texts + 1])
@@ -142,7 +183,9 @@ class _Block:
         items, texts, starts, ends = items[order], texts[order], starts[order], ends[order]
         opens = (np.diff(items, prepend=-1) != 0) | (starts >= np.roll(ends, 1))
         closes = np.roll(opens, -1)
-        return np.column_stack([items[opens], texts[opens], starts[opens], ends[closes]]).tolist()
+        quoted = np.logical_or.reduceat(order < len(copies), np.flatnonzero(opens))
+        merged = [items[opens], texts[opens], starts[opens], ends[closes], quoted]
+        return np.column_stack(merged).tolist()
 
 
 def _search(texts: DataFrame, block: _Block) -> DataFrame:
