@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -81,6 +82,19 @@ def test_every_passage_gives_its_item_away_but_none_spans_two_texts(spark):
     assert sorted(map(tuple, found.collect())) == [(number, 0, 22) for number in range(23)]
 
 
+def test_tasks_build_the_index_of_every_block(spark, monkeypatch):
+    def only_in_a_task(*arguments):
+        if TaskContext.get() is None:
+            raise RuntimeError("an index was built outside a task")
+        return CgkIndex(*arguments)
+
+    monkeypatch.setattr("wattmill.llm.decontamination.CgkIndex", only_in_a_task)
+    items = [prose(seed, 20) for seed in range(4)]
+    docs = docs_of(spark, items)
+    found = find_leaks(docs, benchmark_of(spark, items), Leak(block_bytes=200))
+    assert sorted(map(tuple, found.collect())) == [(number, number, 0) for number in range(4)]
+
+
 def test_a_monotonous_item_needs_no_more_walks_than_others():
     item = np.array([1] * 56 + [3, 5, 7, 9], np.uint32)
     index = CgkIndex([item], edit_rate=0.15, recall=0.95)

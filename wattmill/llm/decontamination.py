@@ -2,10 +2,11 @@
 
 Item-sized windows all over each document are probed in a :class:`~wattmill.llm.cgk.CgkIndex`, and
 each candidate is confirmed by its exact edit distance in words. Verbatim parts of an item are found
-by the hashes of its passages. The benchmark is indexed in blocks of a bounded size, each of which
-is sent to the documents, so no text is shuffled for the search.
+by the hashes of its passages. Tasks index the benchmark in blocks of a bounded size and leave them in
+the shared folder. The documents' tasks read them there, so no text is shuffled for the search.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -13,6 +14,8 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.fs as arrow_files
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ from wattmill.llm.tables import stored, texts_of
 from wattmill.llm.word_arrays import Words, in_chunks, ranges, run_hashes
 from wattmill.llm.words import words_of
 from wattmill.operators.ordered import running_totals
+from wattmill.operators.skew import shuffle_tasks
+from wattmill.scratch import scratch_path
+from wattmill.sources.landing import arrow_uri
 
 _CHUNK_BYTES = 2 * 2**20
 _LEAKS = "doc_id long, item_id long, edits int"
@@ -72,13 +78,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> Da
     sized = items.withColumns({"bytes": F.octet_length("text"), "all": F.lit(0)})
     placed = running_totals(sized, ["all"], ["item_id", "text"], "bytes")
     block = F.floor(F.col("bytes_before") / leak.block_bytes).alias("block")
-    items = stored(placed.select("item_id", "text", block))
-    numbers = [row.block for row in items.select("block").distinct().collect()] or [0]
-    found = [
-        stored(_search(texts_of(docs), _Block(items.where(F.col("block") == n).toArrow(), leak)))
-        for n in numbers
-    ]
-    leaks = reduce(DataFrame.union, found)
+    indexes = _index_blocks(placed.select("item_id", "text", block), leak)
+    found = [stored(_search(texts_of(docs), uri)) for uri in indexes]
+    leaks = reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], _LEAKS)])
     return leaks.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
@@ -188,8 +190,32 @@ class _Block:
         return np.column_stack(merged).tolist()
 
 
-def _search(texts: DataFrame, block: _Block) -> DataFrame:
+def _index_blocks(items: DataFrame, leak: Leak) -> list[str]:
+    """Index each block in a task, and give the addresses of the files that hold the indexes.
+
+    Every attempt writes a file of its own, so what a failed task leaves is never read.
+    """
+    spark = items.sparkSession
+    folder = arrow_uri(spark, scratch_path(spark, "indexes"))
+
+    def build(rows: pa.Table) -> pa.Table:
+        (files, root), name = arrow_files.FileSystem.from_uri(folder), uuid.uuid4().hex
+        files.create_dir(root)
+        block = _Block(rows.sort_by([("item_id", "ascending"), ("text", "ascending")]), leak)
+        with files.open_output_stream(f"{root}/{name}") as stream:
+            stream.write(cloudpickle.dumps(block))
+        return pa.table({"uri": [f"{folder}/{name}"]})
+
+    # Blocks are small but slow to index, so Spark must not pool them into one task by their size.
+    blocks = items.repartition(shuffle_tasks(items), "block").groupBy("block")
+    return [row.uri for row in blocks.applyInArrow(build, "uri string").collect()]
+
+
+def _search(texts: DataFrame, index_uri: str) -> DataFrame:
     def search_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = arrow_files.FileSystem.from_uri(index_uri)
+        with files.open_input_file(path) as stream:
+            block = cloudpickle.loads(stream.read())
         return map(block.leaks_in, in_chunks(batches, _CHUNK_BYTES))
 
     return texts.mapInArrow(search_chunks, _LEAKS)
