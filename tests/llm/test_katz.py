@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from functools import cache
 from math import log10
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.costs import stages_run
 from tests.llm.corpora import ODD_TEXTS, by_id, docs_of, table, with_clashing_columns, words
+from wattmill.llm import shards
 from wattmill.llm.katz import KatzModel, good_turing_counts, score_corpus, train_katz
 from wattmill.llm.queries import language_model_scores
 from wattmill.llm.token_blocks import encode_corpus
@@ -95,6 +98,29 @@ def test_the_named_query_keeps_the_grams_seen_once(spark, tmp_path):
         assert row.score == pytest.approx(sum(log10(probability(g)) for g in grams), rel=1e-6)
 
 
+def test_no_shuffle_carries_a_row_per_gram(spark):
+    chance = random.Random(0)
+    texts = [" ".join(f"w{chance.randrange(500)}" for _ in range(2_000)) for _ in range(100)]
+    corpus = encode_corpus(docs_of(spark, texts))
+    with stages_run(spark) as stages:
+        assert len(score_corpus(train_katz(corpus), corpus).collect()) == len(texts)
+    assert max(stage.rows_shuffled for stage in stages) < 2_000
+    assert max(stage.bytes_shuffled for stage in stages) < 8 * 200_000
+
+
+def test_passes_and_relays_leave_the_scores_as_they_are(spark, monkeypatch):
+    texts = markov_texts(40)
+    corpus = replace(encode_corpus(docs_of(spark, texts).coalesce(2)), shards=6, passes=2)
+    monkeypatch.setattr(shards, "FAN_OUT", 2)
+    result = by_id(score_corpus(train_katz(corpus), corpus))
+
+    probability = plain_model(texts, order=3, min_count=1)
+    for number, tokens in enumerate(map(tokens_of, texts)):
+        grams = [(START, *tokens[: at + 1])[-3:] for at in range(len(tokens))]
+        expected = sum(log10(probability(gram)) for gram in grams)
+        assert result[number].score == pytest.approx(expected, rel=1e-10)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_katz(encode_corpus(docs_of(spark, markov_texts(300))))

@@ -5,59 +5,95 @@ context. What the stored n-grams leave over goes to the other words in proportio
 probabilities under the shorter context, through a backoff weight that makes the sum exactly 1.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from math import ceil
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.llm.balance import even_join, hashing_small_partitions
-from wattmill.llm.shards import count_keys, each_row, look_up, read_answers, with_answers
-from wattmill.llm.tables import stored, temporary
+from wattmill.llm.balance import even_join
+from wattmill.llm.gram_tables import (
+    GramTable,
+    Shape,
+    count_grams,
+    map_with_values,
+    with_follower_sums,
+)
+from wattmill.llm.tables import stored, temporaries
 from wattmill.llm.token_blocks import BOUNDARY, Corpus, tokens_of, training_tokens_of
 
-# The logarithm of a backoff weight travels to the texts as a whole number of such parts.
-_LOG_PARTS = 2**24
+_Values = TypeVar("_Values", Column, np.ndarray)
+
+# What a context's followers are worth after it, and after the same without its first word.
+_SUMS = ("taken", "covered")
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-_CONSTANTS = "discounts array<array<double>>, tokens long, distinct long, total long, spare double"
+_CONSTANTS = (
+    "discounts array<array<double>>, tokens long, distinct long, total long, spare double,"
+    " parts int, shards int"
+)
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A vocabulary, and for each order a table of the ids ``w1, w2, ...`` with their ``count``.
+    """A vocabulary, and for each order a packed table of the ``grams`` with their counts.
 
     ``discounts`` lists for each order what the counts from 1 up are worth. An n-gram's probability
-    is that over the ``total`` of its context, which all but the last table have beside ``backoff``.
-    Single tokens have ``unigram_total``, and leave ``spare`` of it for every unseen word together.
+    is that over the total of its context. Single tokens have ``unigram_total``, and leave ``spare``
+    of it for every unseen word together.
     """
 
     vocabulary: DataFrame
-    tables: Sequence[DataFrame]
+    grams: Sequence[GramTable]
     discounts: Sequence[Sequence[float]]
     train_tokens: int
     distinct_tokens: int
     unigram_total: int
     spare: float
 
+    @property
+    def tables(self) -> list[DataFrame]:
+        """For each order, a row per n-gram with the ids ``w1, w2, ...`` and their ``count``.
+
+        All but the last also have its ``total`` and ``backoff`` as a context, and the sums
+        ``taken`` and ``covered`` from which those follow.
+        """
+        tables, count, taken = [], F.col("count"), F.col("taken")
+        for grams in self.grams[:-1]:
+            first, *rest = grams.shape.key
+            if tables:
+                totals = tables[-1].select(*grams.shape.key[:-1], "total").toDF(*rest, "shorter")
+                rows = even_join(grams.unpacked(), totals, rest, [first])
+            else:
+                rows = grams.unpacked().withColumn("shorter", F.lit(self.unigram_total))
+            total = (count + (taken >= count).cast("long")).alias("total")
+            backoff = _backoff(taken, total, F.col("covered"), F.col("shorter")).alias("backoff")
+            tables.append(rows.select(first, *rest, count, total, backoff, *_SUMS))
+        return [*tables, self.grams[-1].unpacked()]
+
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        vocabulary, tables, *constants = vars(self).values()
+        vocabulary, grams, *constants = vars(self).values()
         vocabulary.write.parquet(f"{path}/vocabulary")
-        for order, table in enumerate(tables, 1):
+        for order, table in enumerate(self.tables, 1):
             table.write.parquet(f"{path}/{order}-grams")
+        constants += [grams[0].shape.parts, grams[0].shape.shards]
         row = vocabulary.sparkSession.createDataFrame([constants], _CONSTANTS)
         row.write.parquet(f"{path}/constants")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
         """Read what :meth:`save` wrote."""
-        constants = spark.read.parquet(f"{path}/constants").first()
-        orders = range(1, len(constants.discounts) + 1)
-        tables = [spark.read.parquet(f"{path}/{order}-grams") for order in orders]
-        return cls(spark.read.parquet(f"{path}/vocabulary"), tables, *constants)
+        discounts, *constants, parts, shards = spark.read.parquet(f"{path}/constants").first()
+        grams = []
+        for length in range(1, len(discounts) + 1):
+            shape = Shape(length, parts, shards, _SUMS if length < len(discounts) else ())
+            grams.append(GramTable.of(spark.read.parquet(f"{path}/{length}-grams"), shape, stored))
+        return cls(spark.read.parquet(f"{path}/vocabulary"), grams, discounts, *constants)
 
 
 def good_turing_counts(kinds: Mapping[int, int], reliable: int) -> list[float]:
@@ -90,23 +126,23 @@ def train_katz(corpus: Corpus, order: int = 3, reliable: int = 5, min_count: int
         raise ValueError("order, reliable and min_count must be positive")
     words = corpus.vocabulary.select(F.col("word_id").alias("w1"), "count", F.lit(1).alias("kinds"))
     discounts = [_discounts(words, reliable)]
-    share = _share(discounts[0])
-    sums = words.agg(F.count("*"), F.sum("count"), F.sum(F.col("count") - share)).first()
+    count = F.col("count")
+    freed = F.when(count <= reliable, count - F.lit(discounts[0])[count.cast("int") - 1])
+    sums = words.agg(F.count("*"), F.sum(count), F.sum(freed)).first()
     distinct, tokens, spare = (value or 0 for value in sums)
     total, spare = (tokens, spare) if spare else (tokens + 1, 1.0)
 
-    tables, grams = [], words.drop("kinds")
-    with hashing_small_partitions(words.sparkSession), ExitStack() as scratch:
+    tables, spread = [], (corpus.passes, corpus.passes * ceil(corpus.shards / corpus.passes))
+    blocks = corpus.blocks.select("block", "training", "tokens")
+    with temporaries() as scratch:
+        grams = GramTable.of(words, Shape(1, *spread), scratch if order > 1 else stored)
         for length in range(2, order + 1):
-            if tables:
-                estimated = _with_probability(grams, _share(discounts[-1]), tables[-1])
-                contexts = scratch.enter_context(temporary(estimated))
-            else:
-                contexts = grams.withColumn("prob", share / total)
-            counts = stored(_count_grams(corpus, length, min_count))
-            grams = counts.dropna(subset="w1").drop("kinds")
-            discounts.append(_discounts(counts, reliable))
-            tables.append(stored(_with_backoff(contexts, grams, _share(discounts[-1]))))
+            contexts, keep = grams, scratch if length < order else stored
+            grams_of = partial(_training_grams, length)
+            grams = count_grams(blocks, grams_of, Shape(length, *spread), min_count, keep)
+            discounts.append(_discounts(grams.rows.select(F.inline("kinds")), reliable))
+            amounts = partial(_taken_and_covered, *discounts[-2:])
+            tables.append(with_follower_sums(contexts, grams, _SUMS, amounts, stored))
     return KatzModel(corpus.vocabulary, [*tables, grams], discounts, tokens, distinct, total, spare)
 
 
@@ -115,79 +151,51 @@ def score_corpus(model: KatzModel, corpus: Corpus) -> DataFrame:
 
     Gives ``doc_id``, ``n_tokens`` (its words and the end), ``n_known`` (those seen in training),
     ``score`` (its log10 probability) and, to compare with, ``base_score`` (the same under unigrams
-    with one added to each count). Backoff weights reach the texts to seven digits.
+    with one added to each count).
 
     A null or empty text is its end token alone, and a text of any length is scored whole. Every
     row is a text, also a repeated one or one with a null id. Other columns are ignored.
     """
-    blocks, shards, discounts = corpus.blocks, corpus.shards, model.discounts
     base_total = model.train_tokens + model.distinct_tokens + 1
-    unigram_total, spare = model.unigram_total, model.spare
-    for length, table in reversed(list(enumerate(model.tables, 1))):
-        answers = look_up(
-            corpus.blocks.select("block", "tokens"),
-            lambda block, length=length: _grams(tokens_of(block), length),
-            _as_whole_numbers(table),
-            _key(length),
-            shards,
-        )
-        blocks = with_answers(blocks, stored(answers), f"answers_{length}")
-
-    def probabilities(found: Mapping[int, np.ndarray], length: int) -> np.ndarray:
-        """Each token's probability after up to ``length - 1`` tokens: Katz's recursion.
-
-        ``found[n]`` has the values of the n-grams by their first token. None that reaches across a
+    discounts, unigram_total, spare = model.discounts, model.unigram_total, model.spare
+
+    def probabilities(found: Sequence[np.ndarray]) -> np.ndarray:
+        """Each token's probability after ever longer contexts: Katz's recursion.
+
+        ``found`` has each order's values by the n-gram's first token. None that reaches across a
         boundary is stored, so the start of a text backs off to its shorter context at no cost.
         """
-        counts, worth = found[length][0], np.array([0, *discounts[length - 1]])
-        shares = np.where(counts < len(worth), worth.take(counts, mode="clip"), counts)
-        if length == 1:
-            return np.where(counts, shares, spare) / unigram_total
-        totals, backoffs = _totals_and_backoffs(*found[length - 1][:, :-1])
-        result = probabilities(found, length - 1)
-        result[length - 1 :] *= backoffs
-        np.divide(shares, totals, out=result[length - 1 :], where=counts > 0)
+        counts = found[0][0]
+        result = np.where(counts, _shares(discounts[0], counts), spare) / unigram_total
+        totals = np.full(len(counts) + 1, unigram_total)
+        for length, (contexts, grams) in enumerate(zip(found, found[1:]), 1):
+            taken, covered = contexts[1:].view(np.float64)
+            shorter, totals = totals[1:], contexts[0] + (taken >= contexts[0])
+            result[length:] *= _backoff(taken, totals, covered, shorter)[:-1]
+            shares = _shares(discounts[length], grams[0])
+            np.divide(shares, totals[:-1], out=result[length:], where=grams[0] > 0)
         return result
 
-    def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            tokens, found, order = tokens_of(block), {}, len(discounts)
-            for length in range(1, order + 1):
-                keys, parcels = _grams(tokens, length), block[f"answers_{length}"]
-                found[length] = read_answers(keys, parcels, 3 if length < order else 1, shards)
-            counts = found[1][0]
-            per_token = {
-                "n_tokens": np.ones(len(tokens), np.int64),
-                "n_known": np.sign(counts),
-                "base_score": np.log10((counts + 1) / base_total),
-                "score": np.log10(probabilities(found, order)),
-            }
-            starts = np.flatnonzero(tokens == BOUNDARY)[:-1] + 1
-            sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-            yield pa.record_batch({"doc_id": pa.array(block["doc_ids"], pa.int64())} | sums)
-
-    return blocks.mapInArrow(score_blocks, _SCORES)
-
-
-def _as_whole_numbers(table: DataFrame) -> DataFrame:
-    """A table's values as small numbers from 0 up. The lowest bit of a logarithm is its sign."""
-    if "backoff" not in table.columns:
-        return table
-    parts = F.rint(F.log10("backoff") * _LOG_PARTS).cast("long")
-    signed = 2 * F.abs(parts) + (parts < 0).cast("long")
-    return table.withColumns({"total": F.col("total") - F.col("count"), "backoff": signed})
-
+    def score_block(block: dict, found: Sequence[np.ndarray]) -> pa.RecordBatch:
+        tokens, counts = tokens_of(block), found[0][0]
+        per_token = {
+            "n_tokens": np.ones(len(tokens), np.int64),
+            "n_known": np.sign(counts),
+            "base_score": np.log10((counts + 1) / base_total),
+            "score": np.log10(probabilities(found)),
+        }
+        starts = np.flatnonzero(tokens == BOUNDARY)[:-1] + 1
+        sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
+        return pa.record_batch({"doc_id": pa.array(block["doc_ids"], pa.int64())} | sums)
 
-def _totals_and_backoffs(
-    counts: np.ndarray, beyond: np.ndarray, signed: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Undo :func:`_as_whole_numbers`."""
-    parts = (signed >> 1) * (1 - 2 * (signed & 1))
-    return counts + beyond, np.exp(parts * (np.log(10) / _LOG_PARTS))
+    lookups = [(grams, partial(_all_grams, grams.shape.length)) for grams in model.grams]
+    blocks = corpus.blocks.select("block", "doc_ids", "tokens")
+    return map_with_values(blocks, lookups, score_block, _SCORES, corpus.passes, stored)
 
 
-def _key(length: int) -> list[str]:
-    return [f"w{place}" for place in range(1, length + 1)]
+def _backoff(taken: _Values, total: _Values, covered: _Values, shorter_total: _Values) -> _Values:
+    """What a context leaves over, against what the shorter context gives the same other words."""
+    return (1 - taken / total) / (1 - covered / shorter_total)
 
 
 def _grams(tokens: np.ndarray, length: int) -> np.ndarray:
@@ -195,12 +203,13 @@ def _grams(tokens: np.ndarray, length: int) -> np.ndarray:
     return np.array([tokens[place : place + count] for place in range(length)])
 
 
-def _count_grams(corpus: Corpus, length: int, min_count: int) -> DataFrame:
-    def within_texts(block: dict) -> np.ndarray:
-        grams = _grams(training_tokens_of(block), length)
-        return grams.compress((grams[1:-1] != BOUNDARY).all(axis=0), axis=1)
+def _all_grams(length: int, block: dict) -> np.ndarray:
+    return _grams(tokens_of(block), length)
 
-    return count_keys(corpus.blocks, within_texts, _key(length), corpus.shards, min_count)
+
+def _training_grams(length: int, block: dict) -> np.ndarray:
+    grams = _grams(training_tokens_of(block), length)
+    return grams.compress((grams[1:-1] != BOUNDARY).all(axis=0), axis=1)
 
 
 def _discounts(counts: DataFrame, reliable: int) -> list[float]:
@@ -208,29 +217,13 @@ def _discounts(counts: DataFrame, reliable: int) -> list[float]:
     return good_turing_counts(dict(kinds.collect()), reliable)
 
 
-def _share(discounts: Sequence[float]) -> Column:
-    """What ``count`` is worth after discounting."""
-    count = F.col("count")
-    return F.when(count <= len(discounts), F.lit(discounts)[count.cast("int") - 1]).otherwise(count)
-
-
-def _with_backoff(contexts: DataFrame, grams: DataFrame, share: Column) -> DataFrame:
-    """Give each context the ``total`` of what follows it, and its ``backoff`` weight."""
-    *key, _ = grams.columns
-    as_suffixes = contexts.drop("count").toDF(*key[1:], "covered")
-    followers = even_join(grams, as_suffixes, key[1:], key[:1]).withColumn("taken", share)
-    count, taken, covered = F.max("count"), F.sum("taken"), F.sum("covered")
-    total = count + F.when(taken >= count, 1).otherwise(0)
-    backoff = F.coalesce((1 - taken / total) / (1 - covered), F.lit(1.0))
-    return (
-        contexts.unionByName(followers.drop("count"), allowMissingColumns=True)
-        .groupBy(key[:-1])
-        .agg(count.alias("count"), total.alias("total"), backoff.alias("backoff"))
-    )
-
-
-def _with_probability(grams: DataFrame, share: Column, contexts: DataFrame) -> DataFrame:
-    *context, word, _ = grams.columns
-    totals = contexts.select(*context, "total")
-    joined = even_join(grams, totals, context, [word])
-    return joined.select(*grams.columns, (share / F.col("total")).alias("prob"))
+def _shares(discounts: Sequence[float], counts: np.ndarray) -> np.ndarray:
+    """What counts are worth after discounting."""
+    worth = np.array([0, *discounts])
+    return np.where(counts < len(worth), worth.take(counts, mode="clip"), counts)
+
+
+def _taken_and_covered(
+    shorter: Sequence[float], own: Sequence[float], counts: np.ndarray, suffix_counts: np.ndarray
+) -> list[np.ndarray]:
+    return [_shares(own, counts), _shares(shorter, suffix_counts)]

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.llm.tables import stored
+from wattmill.llm.tables import Keep, stored
 from wattmill.llm.word_arrays import scrambled
 
 KeysOf = Callable[[dict], np.ndarray]
@@ -37,30 +37,34 @@ _PARCEL_COLUMNS = ["block", "shard", "content"]
 def pack(matrix: np.ndarray) -> bytes:
     """Compress unsigned numbers byte plane by byte plane, so that small ones take little room.
 
-    A header says how many planes each row needs.
+    A header says how many planes each row needs. A row that needs all eight, as the bits of
+    floating-point numbers do, is left whole, so that a value which comes again is found again.
     """
     matrix = np.ascontiguousarray(matrix, matrix.dtype.newbyteorder("<"))
     widths = [max(1, (top.bit_length() + 7) // 8) for top in matrix.max(1, initial=0).tolist()]
     compressor = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * matrix.shape[1])
     parts = [bytes(widths)]
-    for row, width in zip(matrix.view(np.uint8), widths):
-        for plane in range(width):
-            parts.append(compressor.compress(row[plane :: matrix.itemsize].copy()))
-            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    for plane in _planes(matrix, widths):
+        parts.append(compressor.compress(plane.copy()))
+        parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, compressor.flush()])
 
 
 def unpack(packed: bytes, rows: int, dtype: str = "<u4") -> np.ndarray:
     """Undo :func:`pack`."""
     widths = packed[:rows]
-    planes = np.frombuffer(zstandard.decompress(packed[rows:]), np.uint8).reshape(sum(widths), -1)
-    matrix, plane_contents = np.zeros((rows, planes.shape[1]), dtype), iter(planes)
-    for row, width in zip(matrix.view(np.uint8), widths):
-        for plane in range(width):
-            row[plane :: matrix.itemsize] = next(plane_contents)
+    content = np.frombuffer(zstandard.decompress(packed[rows:]), np.uint8)
+    matrix = np.zeros((rows, len(content) // sum(widths)), dtype)
+    for plane in _planes(matrix, widths):
+        plane[:], content = content[: len(plane)], content[len(plane) :]
     return matrix
 
 
+def _planes(matrix: np.ndarray, widths: Iterable[int]) -> Iterator[np.ndarray]:
+    for row, width in zip(matrix.view(np.uint8), widths):
+        yield from [row] if width == 8 else (row[at :: matrix.itemsize] for at in range(width))
+
+
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows one by one, as each may be large."""
     for batch in batches:
@@ -68,13 +72,53 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(row, 1).to_pylist()
 
 
-def count_keys(
+def to_shards(
     blocks: DataFrame,
-    keys_of: KeysOf,
-    key: Sequence[str],
+    entries_of: KeysOf,
+    length: int,
+    values: int,
     shards: int,
-    min_count: int = 1,
+    keep: Keep = stored,
+    parts: int = 1,
     hop: int = 1,
+) -> DataFrame:
+    """Parcels of all blocks' entries, each a key of ``length`` rows above its ``values`` rows.
+
+    If all keys lie in one of several ``parts``, fewer shards are in use and fewer relays needed.
+    """
+    targets = min(shards, parts * _targets(shards, hop))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_row(batches):
+            entries = entries_of(block)
+            order, bounds = _by_shard(entries[:length], targets)
+            yield _parcels(block["block"], entries.take(order, axis=1), bounds)
+
+    def relayed(relay: dict) -> np.ndarray:
+        return pooled(relay["contents"], length + values, "<i8")
+
+    sent = blocks.mapInArrow(send, _PARCELS)
+    if targets == shards:
+        return sent
+    relays = keep(_relays(sent, shards / targets))
+    return to_shards(relays, relayed, length, values, shards, keep, parts, hop + 1)
+
+
+def counted(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys, with how often each occurs as one more row."""
+    distinct, numbers = distinct_keys(keys)
+    return np.vstack([distinct, np.bincount(numbers).astype(np.uint32)])
+
+
+def total_counts(parcels: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in a shard's parcels of counted keys, and the sum of each one's counts."""
+    entries = pooled(parcels["content"].to_pylist(), length + 1)
+    distinct, numbers = distinct_keys(entries[:-1])
+    return distinct, np.bincount(numbers, entries[-1]).astype(np.int64)
+
+
+def count_keys(
+    blocks: DataFrame, keys_of: KeysOf, key: Sequence[str], shards: int, min_count: int = 1
 ) -> DataFrame:
     """Count the keys of all blocks. Gives the ``key`` columns, ``count`` and ``kinds``.
 
@@ -82,84 +126,87 @@ def count_keys(
     summed up in rows without a key, which say how many ``kinds`` had that count. If a block has
     counted its keys already, ``keys_of`` gives the counts as one more row.
     """
-    targets = _targets(shards, hop)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            counted = keys_of(block)
-            if len(counted) == len(key):
-                distinct, numbers = _distinct(counted)
-                counted = np.vstack([distinct, np.bincount(numbers).astype(np.uint32)])
-            order, bounds = _by_shard(counted[:-1], targets)
-            yield _parcels(block["block"], counted.take(order, axis=1), bounds)
+    def entries_of(block: dict) -> np.ndarray:
+        keys = keys_of(block)
+        return counted(keys) if len(keys) == len(key) else keys
 
     def total(parcels: pa.Table) -> pa.Table:
-        counted = _pooled(parcels["content"].to_pylist(), len(key) + 1)
-        distinct, numbers = _distinct(counted[:-1])
-        counts = np.bincount(numbers, counted[-1]).astype(np.int64)
+        distinct, counts = total_counts(parcels, len(key))
         kept = counts >= min_count
         columns = dict(zip(key, distinct[:, kept].astype(np.int64)))
         frequent = pa.table(columns | {"count": counts[kept], "kinds": np.ones_like(counts[kept])})
         rare = pa.table(list(np.unique(counts[~kept], return_counts=True)), ["count", "kinds"])
         return pa.concat_tables([frequent, rare], promote_options="default")
 
-    def relayed(relay: dict) -> np.ndarray:
-        return _pooled(relay["contents"], len(key) + 1)
-
-    sent = blocks.mapInArrow(send, _PARCELS)
-    if targets < shards:
-        return count_keys(_relays(sent, shards / targets), relayed, key, shards, min_count, hop + 1)
+    sent = to_shards(blocks, entries_of, len(key), 1, shards)
     schema = ", ".join(f"{name} long" for name in [*key, "count", "kinds"])
     return sent.groupBy("shard").applyInArrow(total, schema)
 
 
 def look_up(
-    blocks: DataFrame,
-    keys_of: KeysOf,
-    table: DataFrame,
-    key: Sequence[str],
-    shards: int,
-    hop: int = 1,
+    blocks: DataFrame, keys_of: KeysOf, table: DataFrame, key: Sequence[str], shards: int
 ) -> DataFrame:
     """Fetch the other columns of ``table`` for the keys of all blocks, as parcels of answers.
 
     The values must be whole numbers from 0 up. Hand the answers to the blocks with
     :func:`with_answers`, and open them with :func:`read_answers`.
     """
-    values, targets = [name for name in table.columns if name not in key], _targets(shards, hop)
+    values = [name for name in table.columns if name not in key]
+
+    def entries_of(rows: pa.Table) -> np.ndarray:
+        return np.array([rows[name] for name in [*key, *values]], np.int64)
+
+    placed = table.withColumn("shard", shard_column(key, shards))
+    return ask_shards(blocks, keys_of, placed, entries_of, len(key), len(values), shards)
+
+
+def ask_shards(
+    blocks: DataFrame,
+    keys_of: KeysOf,
+    table: DataFrame,
+    entries_of: Callable[[pa.Table], np.ndarray],
+    length: int,
+    values: int,
+    shards: int,
+    keep: Keep = stored,
+    hop: int = 1,
+) -> DataFrame:
+    """Like :func:`look_up`, in a table whose rows of one ``shard`` are read by ``entries_of``."""
+    targets = _targets(shards, hop)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
-            distinct, _ = _distinct(keys_of(block))
+            distinct, _ = distinct_keys(keys_of(block))
             order, bounds = _by_shard(distinct, targets)
             yield _parcels(block["block"], distinct.take(order, axis=1), bounds)
 
-    def answer(parcels: pa.Table, entries: pa.Table) -> pa.Table:
-        known = pd.Index(_fingerprints(np.array([entries[name] for name in key], np.uint32)))
-        found = np.array([np.append(entries[name], 0) for name in values], np.uint64)
-        asked = (_fingerprints(unpack(parcel.as_py(), len(key))) for parcel in parcels["content"])
+    def answer(parcels: pa.Table, rows: pa.Table) -> pa.Table:
+        entries = entries_of(rows)
+        known = pd.Index(fingerprints(entries[:length]))
+        found = np.pad(entries[length:], [(0, 0), (0, 1)])
+        asked = (fingerprints(unpack(parcel.as_py(), length)) for parcel in parcels["content"])
         packed = [pack(found.take(known.get_indexer(keys), axis=1)) for keys in asked]
         answers = pa.array(packed, pa.binary())
         return parcels.select(["block", "shard"]).append_column("content", answers)
 
     def relayed(relay: dict) -> np.ndarray:
-        return _pooled(relay["contents"], len(key))
+        return pooled(relay["contents"], length)
 
     def pass_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for relay in each_row(batches):
-            asked = [unpack(content, len(key)) for content in relay["contents"]]
-            found = read_answers(np.hstack(asked), relay["answers"], len(values), shards, hop + 1)
+            asked = [unpack(content, length) for content in relay["contents"]]
+            found = read_answers(np.hstack(asked), relay["answers"], values, shards, hop + 1)
             parts = np.hsplit(found, np.cumsum([keys.shape[1] for keys in asked])[:-1])
             shard, packed = np.full(len(parts), relay["shard"], np.int32), list(map(pack, parts))
             yield pa.record_batch([relay["senders"], shard, packed], _PARCEL_COLUMNS)
 
     sent = blocks.mapInArrow(ask, _PARCELS)
-    if targets < shards:
-        relays = _relays(sent, shards / targets)
-        onward = stored(look_up(relays, relayed, table, key, shards, hop + 1))
-        return with_answers(relays, onward, "answers").mapInArrow(pass_back, _PARCELS)
-    entries = table.withColumn("shard", _shard_column(key, shards)).groupBy("shard")
-    return sent.groupBy("shard").cogroup(entries).applyInArrow(answer, _PARCELS)
+    if targets == shards:
+        return sent.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, _PARCELS)
+    relays = keep(_relays(sent, shards / targets))
+    onward = ask_shards(relays, relayed, table, entries_of, length, values, shards, keep, hop + 1)
+    return with_answers(relays, keep(onward), "answers").mapInArrow(pass_back, _PARCELS)
 
 
 def with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
@@ -172,12 +219,11 @@ def read_answers(
     keys: np.ndarray, parcels: list | None, values: int, shards: int, hop: int = 1
 ) -> np.ndarray:
     """The looked-up values with a row per column and an entry per key; 0 where it was absent."""
-    distinct, numbers = _distinct(keys)
+    distinct, numbers = distinct_keys(keys)
     order, _ = _by_shard(distinct, _targets(shards, hop))
     sent_at = np.empty_like(order)
     sent_at[order] = np.arange(len(order))
-    opened = [unpack(parcel, values, "<i8") for parcel in parcels or []]
-    return np.hstack([np.empty((values, 0), np.int64), *opened]).take(sent_at[numbers], axis=1)
+    return pooled(parcels or [], values, "<i8").take(sent_at[numbers], axis=1)
 
 
 def _targets(shards: int, hop: int) -> int:
@@ -188,44 +234,52 @@ def _targets(shards: int, hop: int) -> int:
 def _relays(parcels: DataFrame, shards_per_target: float) -> DataFrame:
     """Pool each target's parcels into relays of about a shard's size, each with a ``block`` id."""
     pool = F.pmod(F.xxhash64("block"), F.lit(ceil(shards_per_target)))
-    pooled = parcels.groupBy("shard", pool).agg(F.collect_list(F.struct("*")).alias("parcels"))
+    pools = parcels.groupBy("shard", pool).agg(F.collect_list(F.struct("*")).alias("parcels"))
     columns = ["shard", "parcels.block AS senders", "parcels.content AS contents"]
-    return stored(pooled.selectExpr("monotonically_increasing_id() AS block", *columns))
+    return pools.selectExpr("monotonically_increasing_id() AS block", *columns)
 
 
-def _pooled(contents: Iterable[bytes], rows: int) -> np.ndarray:
-    return np.hstack([unpack(content, rows) for content in contents])
+def pooled(contents: Iterable[bytes], rows: int, dtype: str = "<u4") -> np.ndarray:
+    """The entries of several parcels, side by side."""
+    opened = [unpack(content, rows, dtype) for content in contents]
+    return opened[0] if len(opened) == 1 else np.hstack([np.empty((rows, 0), dtype), *opened])
 
 
-def _fingerprints(keys: np.ndarray) -> np.ndarray:
+def fingerprints(keys: np.ndarray) -> np.ndarray:
     """64 bits per key: the key itself if it has up to two columns, and else a hash."""
     prints = keys[0].astype(np.uint64)
     for number, column in enumerate(keys[1:]):
-        prints = (scrambled(prints) if number else prints << 32) ^ column
+        prints = (scrambled(prints) if number else prints << 32) ^ column.astype(np.uint32)
     return prints
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in the order of their first occurrence, and each key's place among them."""
-    numbers, _ = pd.factorize(keys[0] if len(keys) == 1 else _fingerprints(keys))
+    numbers, _ = pd.factorize(keys[0] if len(keys) == 1 else fingerprints(keys))
     firsts = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
     return keys.take(firsts, axis=1), numbers
 
 
-def _shard_column(key: Sequence[str], shards: int) -> Column:
-    """The shard of a table's row, by the arithmetic of :func:`_by_shard`."""
+def shard_column(key: Sequence[str], shards: int) -> Column:
+    """The shard of a table's row, by the arithmetic of :func:`part_of`."""
     mixed = sum(F.col(name) * _weight(place) % 2**32 for place, name in enumerate(key)) % 2**32
     return F.shiftright(mixed * shards, 32).cast("int")
 
 
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Each key's place among so many even parts. A part of fewer is a range of parts of more."""
+    columns = keys.astype(np.uint32, copy=False)
+    mixed = sum(column * np.uint32(_weight(place)) for place, column in enumerate(columns))
+    return mixed.astype(np.int64) * parts >> 32
+
+
 def _weight(place: int) -> int:
     return pow(_MULTIPLIER, place + 1, 2**31)
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts keys by shard, and where each shard starts in it."""
-    mixed = sum(column * np.uint32(_weight(place)) for place, column in enumerate(keys))
-    shard = mixed.astype(np.int64) * shards >> 32
+    shard = part_of(keys, shards)
     order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     return order, np.r_[0, np.cumsum(np.bincount(shard))]
 

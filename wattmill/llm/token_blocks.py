@@ -26,6 +26,7 @@ UNKNOWN = 2**32 - 1
 
 _BLOCK_BYTES = 4 * 2**20
 _SHARD_TOKENS = 2_000_000
+_MOST_PASSES = 3
 _HASH = ("hash_high", "hash_low")
 _BLOCKS = "block long, size long, doc_ids array<long>, training array<boolean>, tokens binary"
 
@@ -35,12 +36,14 @@ class Corpus:
     """Stored ``blocks``, the ``vocabulary`` of their ids, and the ``shards`` for their size.
 
     The vocabulary has each training token's ``word_id``, its ``count``, and the two halves of its
-    ``xxhash64``. Commoner tokens have smaller ids.
+    ``xxhash64``. Commoner tokens have smaller ids. Work on the n-grams is split into ``passes``, so
+    that only a share of them is in a shuffle at a time.
     """
 
     blocks: DataFrame
     vocabulary: DataFrame
     shards: int
+    passes: int = 1
 
 
 def encode_corpus(
@@ -58,7 +61,8 @@ def encode_corpus(
         shards = max(shuffle_tasks(docs), ceil(size / _SHARD_TOKENS))
         if vocabulary is None:
             vocabulary = _learn_vocabulary(spelled, shards)
-        return Corpus(_with_word_ids(spelled, vocabulary, shards), vocabulary, shards)
+        passes = min(_MOST_PASSES, size // _SHARD_TOKENS + 1)
+        return Corpus(_with_word_ids(spelled, vocabulary, shards), vocabulary, shards, passes)
 
 
 def tokens_of(block: dict) -> np.ndarray:
