@@ -7,6 +7,7 @@ only those in which it changes a row.
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from wattmill.operators.keys import (
     with_key_number,
 )
 from wattmill.operators.ordered import versions
+from wattmill.operators.placement import PLACE, Placement
 from wattmill.operators.skew import lookup_join, with_group_value
 from wattmill.schemas import AMOUNT, DATE, DELIVERY, DELIVERY_ORDER, INT, LONG, MOMENT, TEXT, schema
 from wattmill.scratch import checkpointed, materialized
@@ -67,13 +69,35 @@ def first_of_new_keys(
 
 
 def replace_rows(
-    table: Table, rows: DataFrame, key: Sequence[str], months: Collection[date], label: str = ""
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    months: Collection[date],
+    label: str = "",
+    keyed: bool = False,
 ) -> None:
-    """Rewrite ``months`` with those of ``rows`` that lie in them, in place of their keys' rows."""
-    if months:
-        rows = rows.where(is_one_of(month_of(), months))
-        kept = lookup_join(table.read(months, origins=True), rows.select(*key), key, "left_anti")
+    """Rewrite ``months`` with those of ``rows`` that lie in them, in place of their keys' rows.
+
+    A ``keyed`` table holds each key once, so the tasks that join its rows can also write them.
+    """
+    if not months:
+        return
+    rows, stored = rows.where(is_one_of(month_of(), months)), table.read(months, origins=True)
+    if not keyed:
+        kept = lookup_join(stored, rows.select(*key), key, "left_anti")
         table.replace_months(kept.unionByName(rows, allowMissingColumns=True), label)
+        return
+    placement = Placement.of(key, rows, stored, monthly="period")
+    replaced = placement.place(rows.select(*key))
+    kept = absent_from(replaced, placement.place(stored), placement.columns).drop(*PLACE)
+    with placement.splitting_files(kept.sparkSession):
+        table.replace_months(kept.unionByName(rows, allowMissingColumns=True), label, placed=True)
+
+
+def append_in_place(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Append materialized rows without a shuffle, in tasks that are sized by their number."""
+    with Placement.of(key, rows).splitting_files(rows.sparkSession):
+        table.append(rows, placed=True)
 
 
 def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -155,26 +179,29 @@ def _merge(warehouse: Warehouse, feed: Feed, arrivals: DataFrame) -> str:
     """
     table, key, label = warehouse.stored(feed), list(feed.key), _new_label("merge")
     details = F.struct(*[name for name in feed.schema.names if name not in key])
-    is_new, numbered = F.col("copies").isNull(), [KEY_NUMBER, *key]
+    is_new = F.col("copies").isNull()
 
-    def merge(rows: DataFrame, days: Mapping[date, int]) -> None:
-        stored = with_key_number(table.read_matching(rows, key, days), key)
+    def as_one(copies: DataFrame, group: Sequence[str]) -> DataFrame:
         if feed.keyed:
-            held = stored.select(*numbered, F.lit(1).alias("copies"), details.alias("old"))
-        else:
-            held = stored.groupBy(numbered).agg(
-                F.count("*").alias("copies"), F.min(details).alias("old")
-            )
+            return copies
+        together = F.sum("copies").alias("copies"), F.min("old").alias("old")
+        return copies.groupBy(*group).agg(*together)
+
+    def merge(rows: DataFrame, days: Mapping[date, int]) -> None:
+        stored = table.read_matching(rows, key, days)
+        placement = Placement.of(key, rows, stored, monthly="period")
+        copies = stored.select(*key, F.lit(1).alias("copies"), details.alias("old"))
+        held = placement.combined(copies, as_one)
         changes = materialized(
-            latest_per_key(with_key_number(rows, key), numbered, DELIVERY_ORDER)
-            .join(held.hint("merge"), numbered, "left")
+            placement.combined(rows, partial(latest_per_key, order=DELIVERY_ORDER))
+            .join(held.hint("merge"), placement.columns, "left")
             .where(is_new | (F.col("copies") > 1) | (F.col("old") != details))
             .withColumn(ORIGIN, F.when(is_new, f"inserted {label}").otherwise(f"updated {label}"))
             .select(*feed.schema.names, ORIGIN)
         )
         revised = months_of(periods_in(changes.where(F.col(ORIGIN).startswith("updated"))))
-        replace_rows(table, changes, key, revised)
-        table.append(changes.where(~is_one_of(month_of(), revised)))
+        replace_rows(table, changes, key, revised, keyed=feed.keyed)
+        append_in_place(table, changes.where(~is_one_of(month_of(), revised)), key)
 
     _load_keyed(warehouse, feed, arrivals, merge)
     return label
