@@ -56,3 +56,10 @@ def test_a_merge_sorts_no_input_split(spark, data_dir):
     rows, stages = run(spark, "upsert_generation_revisions", data_dir)
     assert len(rows) == 2 * ROWS
     assert memory_of_scans(stages) < STREAMING_BYTES
+
+
+def test_an_insert_shuffles_its_rows_once_and_sorts_no_input_split(spark, data_dir):
+    rows, stages = run(spark, "insert_generation_if_absent", data_dir)
+    assert len(rows) == 2 * ROWS
+    assert sum(stage.rows_shuffled >= ROWS for stage in stages) == 1
+    assert memory_of_scans(stages) < STREAMING_BYTES

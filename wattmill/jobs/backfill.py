@@ -83,7 +83,7 @@ def backfill(
     rows = lookup_join(fetched.rows(), outcomes.where(accepted), request, "left_semi")
     rows = materialized(rows.drop("pos", "traits"))
     new_rows = first_of_new_keys(warehouse, GENERATION, rows, _LOAD_ORDER, periods_in(rows))
-    table.append(new_rows.withColumn(ORIGIN, origin), label)
+    table.append(new_rows.withColumn(ORIGIN, origin), label, placed=True)
 
     unrecorded = {name for name in table.labels() if name.startswith("backfill-")}
     added = table.written(*unrecorded.difference(ledger.labels()))

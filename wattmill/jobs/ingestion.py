@@ -98,12 +98,14 @@ class Ingestion:
         intake = self.warehouse.table(INTAKE).written(label)
         records = intake.where(is_feed([feed]) & (F.col("verdict") == ACCEPTED))
         rows = records.select("turn", "file_id", f"{feed.table}.*")
-        if feed.keyed or self.skip_resent_sales:
+        by_key = feed.keyed or self.skip_resent_sales
+        if by_key:
             days = periods_in(rows)
             if self._comes_late(feed, rows):
                 self._take_back_keys(label, feed, rows, days)
             rows = first_of_new_keys(self.warehouse, feed, rows, ["turn", "file_id"], days)
-        self.warehouse.stored(feed).append(rows.withColumnRenamed("file_id", ORIGIN), label)
+        rows = rows.withColumnRenamed("file_id", ORIGIN)
+        self.warehouse.stored(feed).append(rows, label, placed=by_key)
 
     def report(self) -> DataFrame:
         """Audit both tables from their new rows, and report on the loads since the last report.

@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 
 from wattmill.feeds import GENERATION, SALES, Feed
 from wattmill.functions.dates import is_one_of, month_of
-from wattmill.operators.keys import (
-    KEY_NUMBER,
-    absent_from,
-    first_per_key,
-    has_key,
-    latest_per_key,
-    with_key_number,
-)
+from wattmill.operators.keys import absent_from, first_per_key, has_key, latest_per_key
 from wattmill.operators.ordered import versions
 from wattmill.operators.placement import PLACE, Placement
 from wattmill.operators.skew import lookup_join, with_group_value
@@ -60,12 +53,18 @@ def first_of_new_keys(
     order: Sequence[str],
     days: Mapping[date, int],
 ) -> DataFrame:
-    """The first row by ``order`` of each key that the table lacks; ``days`` counts ``rows``."""
+    """The first row by ``order`` of each key that the table lacks; ``days`` counts ``rows``.
+
+    The result is placed by month, so it can be written without another shuffle.
+    """
     stored = warehouse.stored(feed).read_matching(rows, feed.key, days).select(*feed.key)
-    stored, key = with_key_number(stored, feed.key), [KEY_NUMBER, *feed.key]
-    first = first_per_key(with_key_number(rows, feed.key), key, order)
-    known = stored if feed.keyed else stored.select(key).distinct()
-    return absent_from(known, first, key).drop(KEY_NUMBER)
+    placement = Placement.of(feed.key, rows, stored, monthly="period")
+    first = placement.combined(rows, partial(first_per_key, order=order))
+    if feed.keyed:
+        known = placement.place(stored)
+    else:
+        known = placement.combined(stored, lambda keys, _: keys.distinct())
+    return absent_from(known, first, placement.columns).drop(*PLACE)
 
 
 def replace_rows(
@@ -124,7 +123,7 @@ def insert_if_absent(warehouse: Warehouse, feed: Feed, arrivals: DataFrame) -> N
 
     def insert(rows: DataFrame, days: Mapping[date, int]) -> None:
         new_rows = first_of_new_keys(warehouse, feed, rows, DELIVERY_ORDER, days)
-        table.append(new_rows, _new_label(load))
+        table.append(new_rows, _new_label(load), placed=True)
 
     extent = _load_keyed(warehouse, feed, arrivals, insert)
     _log_load(warehouse, feed, load, table.written(f"{load}-*"), extent)
