@@ -63,3 +63,9 @@ def test_an_insert_shuffles_its_rows_once_and_sorts_no_input_split(spark, data_d
     assert len(rows) == 2 * ROWS
     assert sum(stage.rows_shuffled >= ROWS for stage in stages) == 1
     assert memory_of_scans(stages) < STREAMING_BYTES
+
+
+def test_the_opening_delivery_of_a_stream_is_shuffled_once(spark, data_dir):
+    rows, stages = run(spark, "stream_generation_first_write", data_dir)
+    assert len(rows) == ROWS
+    assert sum(stage.rows_shuffled >= ROWS for stage in stages) == 1

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from wattmill.feeds import GENERATION, SALES, Feed
 from wattmill.functions.dates import is_one_of, month_of
 from wattmill.functions.numbers import sum_or_zero
-from wattmill.jobs.loads import first_of_new_keys, replace_rows
+from wattmill.jobs.loads import append_in_place, first_of_new_keys, replace_rows
 from wattmill.operators.keys import first_per_key, has_key, latest_per_key
 from wattmill.reports.sales import with_average_price
 from wattmill.schemas import AMOUNT, DATE, DELIVERY_ORDER, INT, LONG, PRICE, TEXT, TOTAL, schema
@@ -41,10 +41,13 @@ def keep_first_deliveries(
     def write(delivery: DataFrame, _label: str) -> None:
         days = periods_in(delivery)
         offered = first_of_new_keys(warehouse, GENERATION, delivery, DELIVERY_ORDER, days)
+        if not table.version():
+            table.append(offered, placed=True)
+            return
         winners = _winners(table, offered, key, DELIVERY_ORDER, latest_wins=False)
         revised = months_of(periods_in(winners.where(F.col("replaced").isNotNull())))
-        replace_rows(table, winners.drop("replaced"), key, revised)
-        table.append(winners.where(~is_one_of(month_of(), revised)))
+        replace_rows(table, winners.drop("replaced"), key, revised, keyed=True)
+        append_in_place(table, winners.where(~is_one_of(month_of(), revised)), key)
 
     usable = arrivals.where(has_key(key)).select(FIRST_DELIVERIES.schema.names)
     return deliver(usable, warehouse, FIRST_DELIVERIES.name, write, every)
