@@ -69,3 +69,10 @@ def test_the_opening_delivery_of_a_stream_is_shuffled_once(spark, data_dir):
     rows, stages = run(spark, "stream_generation_first_write", data_dir)
     assert len(rows) == ROWS
     assert sum(stage.rows_shuffled >= ROWS for stage in stages) == 1
+
+
+def test_a_refresh_shuffles_the_new_rows_once(spark, data_dir):
+    rows, stages = run(spark, "refresh_generation_mart", data_dir)
+    totals = {row.month_refreshed: row.total_generation_mwh for row in rows}
+    assert totals == {False: ROWS, True: 2 * ROWS}
+    assert sum(stage.rows_shuffled >= ROWS for stage in stages) == 1
