@@ -76,3 +76,9 @@ def test_a_refresh_shuffles_the_new_rows_once(spark, data_dir):
     totals = {row.month_refreshed: row.total_generation_mwh for row in rows}
     assert totals == {False: ROWS, True: 2 * ROWS}
     assert sum(stage.rows_shuffled >= ROWS for stage in stages) == 1
+
+
+def test_a_model_test_hashes_no_input_split(spark, data_dir):
+    rows, stages = run(spark, "build_and_test_marts", data_dir)
+    assert [row.failures for row in rows] == [0] * 10
+    assert memory_of_scans(stages) < STREAMING_BYTES

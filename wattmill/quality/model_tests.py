@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.keys import has_key
+from wattmill.operators.placement import Placement
 from wattmill.operators.skew import lookup_join
 from wattmill.quality.audit import status
 from wattmill.schemas import TEXT, schema
@@ -40,12 +41,18 @@ def failing_rows(model: Model) -> DataFrame:
     One aggregation by key decides all tests; null equals null. The full rows are read only if
     something fails.
     """
-    members = model.rows.select(*model.key, F.lit(True).alias("own"))
+
+    def members_of(rows: DataFrame, own: bool) -> DataFrame:
+        return rows.select(*model.key, F.lit(int(own)).alias("holders"), F.lit(own).alias("orphan"))
+
+    def tally(members: DataFrame, group: Sequence[str]) -> DataFrame:
+        together = F.sum("holders").alias("holders"), F.bool_and("orphan").alias("orphan")
+        return members.groupBy(*group).agg(*together)
+
+    members = members_of(model.rows, own=True)
     if model.parent is not None:
-        members = members.unionByName(model.parent.select(*model.key, F.lit(False).alias("own")))
-    keys = members.groupBy(*model.key).agg(
-        F.count_if("own").alias("holders"), F.bool_and("own").alias("orphan")
-    )
+        members = members.unionByName(members_of(model.parent, own=False))
+    keys = Placement.of(model.key, members).combined(members, tally)
     holders, key = F.col("holders"), F.struct(*model.key).alias("key")
     fails = {
         "not_null": ~has_key(model.key),
