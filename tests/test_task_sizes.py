@@ -82,3 +82,10 @@ def test_a_model_test_hashes_no_input_split(spark, data_dir):
     rows, stages = run(spark, "build_and_test_marts", data_dir)
     assert [row.failures for row in rows] == [0] * 10
     assert memory_of_scans(stages) < STREAMING_BYTES
+
+
+def test_the_rolling_mean_takes_one_shuffle_and_hashes_no_input_split(spark, data_dir):
+    rows, stages = run(spark, "generation_rolling_mean", data_dir)
+    assert [row.rolling_mean for row in rows] == [1] * ROWS
+    assert sum(stage.rows_shuffled >= ROWS for stage in stages) == 1
+    assert memory_of_scans(stages) < STREAMING_BYTES

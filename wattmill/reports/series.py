@@ -5,6 +5,7 @@ and a large respondent or fuel is many series, which spread over the tasks.
 """
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from math import isqrt
 from operator import mul
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wattmill.functions.numbers import from_millionths, middle, quotient, to_millionths
-from wattmill.schemas import AMOUNT, SERIES
+from wattmill.operators.placement import PLACE, Placement
+from wattmill.schemas import AMOUNT, SERIES, TOTAL
 
 _CLIPPED = pa.struct(
     {
@@ -79,17 +81,21 @@ def interpolate(generation: DataFrame) -> DataFrame:
 
 def rolling_mean(generation: DataFrame, days: int = 7) -> DataFrame:
     """Each respondent's daily total per fuel, and the mean of those in the last ``days`` days."""
-    recent = (
-        Window.partitionBy("respondent", "fuel_type")
-        .orderBy(F.unix_date("period"))
-        .rangeBetween(1 - days, 0)
-    )
+
+    def per_day(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*group, "period").agg(F.sum("value").alias("value"))
+
+    key = ["respondent", "fuel_type"]
+    known = generation.where(F.col("value").isNotNull()).select(*key, "period", "value")
+    placement = Placement.of(key, known)
+    by_day = Window.partitionBy(placement.columns).orderBy(F.unix_date("period"))
+    recent = by_day.rangeBetween(1 - days, 0)
     counted, total = F.count("*").over(recent), F.sum("day_total").over(recent)
     return (
-        generation.where(F.col("value").isNotNull())
-        .groupBy("respondent", "fuel_type", "period")
-        .agg(F.sum("value").alias("day_total"))
+        placement.combined(known, per_day)
+        .withColumn("day_total", F.col("value").cast(TOTAL))
         .withColumns({"days_counted": counted, "rolling_mean": quotient(total, counted)})
+        .drop("value", *PLACE)
     )
 
 
