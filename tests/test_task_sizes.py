@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import arrival, data_folder, generation, rows_of
+from tests.builders import arrival, data_folder, generation, landed, rows_of
 from tests.compare import QUERIES
 from tests.costs import stages_run
 from wattmill.operators.keys import first_per_key
@@ -89,3 +89,10 @@ def test_the_rolling_mean_takes_one_shuffle_and_hashes_no_input_split(spark, dat
     assert [row.rolling_mean for row in rows] == [1] * ROWS
     assert sum(stage.rows_shuffled >= ROWS for stage in stages) == 1
     assert memory_of_scans(stages) < STREAMING_BYTES
+
+
+def test_landing_sorts_no_input_split(spark, tmp_path):
+    files = [landed(number, "x" * number, workflow=f"w{number}") for number in range(300)]
+    rows, stages = run(spark, "land_raw_files", data_folder(tmp_path, landed_files=files))
+    assert sorted(row.body_bytes for row in rows) == list(range(300))
+    assert memory_of_scans(stages, rows=300) < STREAMING_BYTES
