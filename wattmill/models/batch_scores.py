@@ -7,11 +7,14 @@ mix are usual, and quartiles are not moved by the few that are far off. The stor
 fuel mix and which values of each series are to be expected.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.numbers import quotient
 from wattmill.operators.keys import has_key
+from wattmill.operators.placement import Placement
 from wattmill.operators.skew import lookup_join
 from wattmill.quality.gate import USUAL_VOLUME, Volume
 from wattmill.schemas import AMOUNT, GENERATION_KEY, SERIES
@@ -73,8 +76,10 @@ def _series_norms(generation: DataFrame) -> DataFrame:
     least_spread = F.greatest(F.abs(median) * _LEAST_VARIATION, F.lit(1.0))
     spread = F.greatest((high - low) / _QUARTILE_WIDTH, least_spread)
     quartiles = F.percentile(F.col("value").cast("double"), _QUARTILES)
+    placement = Placement.of(SERIES, generation)
     return (
-        generation.groupBy(*SERIES)
+        placement.place(generation)
+        .groupBy(placement.columns)
         .agg(F.count("*").alias("stored_rows"), quartiles.alias("quartiles"))
         .select(*SERIES, "stored_rows", median.alias("median"), spread.alias("spread"))
     )
@@ -89,20 +94,31 @@ def _usual_mix(norms: DataFrame) -> DataFrame:
 
 def _tallies(arrivals: DataFrame, norms: DataFrame) -> DataFrame:
     """Per batch and fuel: its keys, whether all are sound, and how their values compare."""
+
+    def per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        highest = (F.max(name).alias(name) for name in ("last_pos", "departure", "valued", "new"))
+        return rows.groupBy(*key).agg(F.min("pos").alias("pos"), *highest)
+
     delivered = arrivals.select("batch_id", "pos", *GENERATION_KEY, "value")
     in_spreads = (F.col("value").cast("double") - F.col("median")) / F.col("spread")
-    comes_once = F.min("pos") == F.max("pos")
+    sound = (F.col("pos") == F.col("last_pos")) & F.col("valued") & has_key(GENERATION_KEY)
     departure = F.col("departure")
     odd = F.abs(departure) > _ODD_SPREADS
     shift = F.when(odd, F.signum(departure) * _ODD_SPREADS).otherwise(departure).cast(AMOUNT)
+    # A batch's rows of one fuel meet in one task, which leaves one tally of them to be shuffled.
+    key = ["batch_id", "fuel_type", "period", "respondent", "timezone"]
+    compared = lookup_join(delivered, norms, SERIES, "left").select(
+        *key,
+        "pos",
+        F.col("pos").alias("last_pos"),
+        in_spreads.alias("departure"),
+        F.col("value").isNotNull().alias("valued"),
+        F.col("stored_rows").isNull().alias("new"),
+    )
+    placement = Placement.of(key, delivered)
     return (
-        lookup_join(delivered, norms, SERIES, "left")
-        .groupBy("batch_id", *GENERATION_KEY)
-        .agg(
-            F.max(in_spreads).alias("departure"),
-            (F.count("stored_rows") == 0).alias("new"),
-            (comes_once & (F.count("value") > 0) & has_key(GENERATION_KEY)).alias("sound"),
-        )
+        placement.combined(compared, per_key)
+        .withColumn("sound", sound)
         .groupBy("batch_id", "fuel_type")
         .agg(
             F.count("*").alias("keys"),
