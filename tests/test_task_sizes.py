@@ -1,13 +1,15 @@
 """Large tables are shuffled few times, and no task sorts or hashes a whole input split."""
 
+from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import arrival, data_folder, generation, landed, rows_of
+from tests.builders import arrival, data_folder, frame, generation, landed, rows_of
 from tests.compare import QUERIES
 from tests.costs import stages_run
+from wattmill.feeds import GENERATION
 from wattmill.operators.keys import first_per_key
 from wattmill.operators.placement import TASK, Placement
 
@@ -78,6 +80,27 @@ def test_a_refresh_shuffles_the_new_rows_once(spark, data_dir):
     assert sum(stage.rows_shuffled >= ROWS for stage in stages) == 1
 
 
+def test_placed_rows_get_a_file_per_month_without_another_sort(spark, warehouse):
+    table, settings = warehouse.stored(GENERATION), spark.conf.getAll
+    rows = [generation(date(2025, 1 + n % 3, 1), n, f"R{n}") for n in range(90)]
+    with stages_run(spark) as stages:
+        table.append(frame(spark, "fuel_generation", rows).coalesce(1), placed=True)
+    assert [stage.memory for stage in stages] == [0]
+    assert len(table.read().inputFiles()) == 3
+    assert rows_of(table.read({date(2025, 2, 1)}), "value") == [(n,) for n in range(1, 90, 3)]
+    assert spark.conf.getAll == settings
+
+
+def test_a_refresh_keeps_the_rows_of_more_months_than_a_task_has_open_files(spark, tmp_path):
+    months = [date(year, month, 1) for year in range(2020, 2025) for month in range(1, 13)]
+    late = [generation(month.replace(day=day), day) for day in (1, 2, 3) for month in months]
+    arrivals = [arrival(row, 1, pos) for pos, row in enumerate(late)]
+    folder = data_folder(tmp_path, fuel_generation=[generation()], generation_arrivals=arrivals)
+    mart = QUERIES["refresh_generation_mart"](spark, folder)
+    expected = [(month, 6, True) for month in months] + [(date(2025, 1, 1), 1, False)]
+    assert rows_of(mart, "month", "total_generation_mwh", "month_refreshed") == expected
+
+
 def test_a_model_test_hashes_no_input_split(spark, data_dir):
     rows, stages = run(spark, "build_and_test_marts", data_dir)
     assert [row.failures for row in rows] == [0] * 10
