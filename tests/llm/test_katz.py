@@ -121,6 +121,15 @@ def test_passes_and_relays_leave_the_scores_as_they_are(spark, monkeypatch):
         assert result[number].score == pytest.approx(expected, rel=1e-10)
 
 
+def test_passes_repeat_no_work_of_the_training(spark):
+    corpus, scanned = encode_corpus(docs_of(spark, markov_texts(40))), []
+    for passes in (1, 3):
+        with stages_run(spark) as stages:
+            train_katz(replace(corpus, shards=6, passes=passes), order=2)
+        scanned.append(sum(stage.rows_scanned for stage in stages))
+    assert scanned[0] == scanned[1]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_katz(encode_corpus(docs_of(spark, markov_texts(300))))

@@ -35,3 +35,40 @@ def test_counts_come_back_to_every_key(spark, monkeypatch, fan_out):
     for number, parcels in shards.with_answers(blocks, answers, "answers").collect():
         frequent = [expected[key] * (expected[key] > 1) for key in zip(*keys[number].tolist())]
         assert shards.read_answers(keys[number], parcels, 1, 11).tolist() == [frequent]
+
+
+def test_keys_that_share_a_hash_keep_their_own_counts(spark):
+    first, second = shards.part_of(np.eye(2, dtype=np.uint32), 2**32).tolist()
+    one, other = [second, 0], [0, first]
+    keys = np.array([one, other, one, one, other], np.uint32).T
+    assert len(set(shards.part_of(keys, 2**32))) == 1
+
+    blocks = spark.range(1).toDF("block")
+    counts = shards.count_keys(blocks, lambda _: keys, KEY[:2], 3).drop("kinds")
+    answers = shards.look_up(blocks, lambda _: keys, counts, KEY[:2], 3)
+    parcels = shards.with_answers(blocks, answers, "answers").first().answers
+    assert shards.read_answers(keys, parcels, 1, 3).tolist() == [[3, 2, 3, 3, 2]]
+
+
+@pytest.mark.parametrize("size", [0, 1, 50_000])
+def test_fingerprints_are_found_at_their_places(size):
+    chance = np.random.default_rng(size)
+    prints = chance.permutation(2 * size + 5).astype(np.uint64) << 32
+    known, asked = prints[:size], chance.choice(prints, 3 * len(prints))
+    places = {value: place for place, value in enumerate(known.tolist())}
+    assert shards.places_in(known, asked).tolist() == [places.get(v, -1) for v in asked.tolist()]
+
+
+def test_a_shard_answers_its_parcels_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(shards, "_ASKED_BYTES", 50)
+    blocks = spark.range(9, numPartitions=1).toDF("block")
+    table = spark.range(40).selectExpr("id AS first", "id + 1 AS value")
+
+    def own_keys(block):
+        return np.arange(block["block"] * 7, dtype=np.uint32)[None]
+
+    answers = shards.look_up(blocks, own_keys, table, KEY[:1], 2)
+    for block in shards.with_answers(blocks, answers, "answers").collect():
+        keys = own_keys(block)
+        found = shards.read_answers(keys, block.answers, 1, 2)
+        assert found.tolist() == np.where(keys < 40, keys + 1, 0).tolist()

@@ -1,8 +1,8 @@
 """Tables of n-grams that take a few bytes for each, as one sorted and compressed row per shard.
 
-Most n-grams of a corpus occur once, so their tables have nearly an entry per token. A table is
-built part by part, and searched by a share of the blocks at a time. The files of each pass are freed
-before the next one starts, so the disk never holds the shuffles of a whole corpus.
+Most n-grams of a corpus occur once, so their tables have nearly an entry per token. Each step's
+files are freed before the next one starts. The values that a corpus looks up take more room than
+any step of building the tables, so they are fetched for a share of the blocks at a time.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,13 +10,12 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattmill.llm import shards as sharded
-from wattmill.llm.shards import KeysOf, each_row, fingerprints, pack, part_of, pooled, unpack
+from wattmill.llm.shards import KeysOf, each_row, fingerprints, pack, pooled
 from wattmill.llm.tables import Keep, temporaries
 
 _ROWS = "shard int, content binary, kinds array<struct<count: long, kinds: long>>"
@@ -24,20 +23,15 @@ _ROWS = "shard int, content binary, kinds array<struct<count: long, kinds: long>
 
 @dataclass(frozen=True)
 class Shape:
-    """A table's ``shards``, in how many ``parts`` they are built, and the rows of its entries.
+    """A table's ``shards``, and the rows of its entries.
 
     Those are ``length`` ids, a count, and the bits of a floating-point number for each of ``sums``.
     """
 
     length: int
-    parts: int
     shards: int
     sums: tuple[str, ...] = ()
 
-    def __post_init__(self) -> None:
-        if self.shards % self.parts:
-            raise ValueError("every part must have the same number of shards")
-
     @property
     def key(self) -> list[str]:
         """The names of the id columns."""
@@ -52,14 +46,10 @@ class Shape:
         """The entries that rows of the table hold."""
         return pooled(contents, self.length + self.values, "<i8")
 
-    def in_part(self, entries: np.ndarray, part: int) -> np.ndarray:
-        """Those of some keys or entries that belong to a part."""
-        return entries.compress(part_of(entries[: self.length], self.parts) == part, axis=1)
-
-    def send_part(self, blocks: DataFrame, entries: KeysOf, values: int, keep: Keep) -> DataFrame:
-        """Parcels of the blocks' entries, which must all belong to the same part."""
-        layout = self.length, values, self.shards
-        return sharded.to_shards(blocks, entries, *layout, keep, self.parts)
+    def send(self, blocks: DataFrame, entries: KeysOf, values: int, keep: Keep) -> GroupedData:
+        """Parcels of the blocks' entries, grouped by shard."""
+        sent = sharded.to_shards(blocks, entries, self.length, values, self.shards, keep)
+        return sent.groupBy("shard")
 
 
 @dataclass(frozen=True)
@@ -98,12 +88,6 @@ class GramTable:
         """The shards as blocks, which can look up keys in another table."""
         return self.rows.select(F.col("shard").cast("long").alias("block"), "content")
 
-    def part(self, number: int) -> DataFrame:
-        """The shards of one part."""
-        size = self.shape.shards // self.shape.parts
-        inside = F.col("shard").between(number * size, (number + 1) * size - 1)
-        return self.rows.where(inside).select("shard", "content")
-
 
 def count_grams(
     blocks: DataFrame, grams_of: KeysOf, shape: Shape, min_count: int, keep: Keep
@@ -113,16 +97,14 @@ def count_grams(
     def total(parcels: pa.Table) -> pa.Table:
         grams, counts = sharded.total_counts(parcels, shape.length)
         entries = np.vstack([grams, counts]).compress(counts >= min_count, axis=1)
-        return _row(parcels["shard"][0].as_py(), _ascending(entries), counts)
+        return _row(parcels["shard"][0].as_py(), entries, counts)
 
-    def count_part(part: int, meanwhile: Keep) -> DataFrame:
-        def entries_of(block: dict) -> np.ndarray:
-            return sharded.counted(shape.in_part(grams_of(block), part))
+    def entries_of(block: dict) -> np.ndarray:
+        return sharded.counted(grams_of(block))
 
-        sent = shape.send_part(blocks, entries_of, 1, meanwhile)
-        return sent.groupBy("shard").applyInArrow(total, _ROWS)
-
-    return GramTable(_part_by_part(shape, count_part, keep), shape)
+    with temporaries() as meanwhile:
+        sent = shape.send(blocks, entries_of, 1, meanwhile)
+        return GramTable(keep(sent.applyInArrow(total, _ROWS)), shape)
 
 
 def map_with_values(
@@ -144,9 +126,12 @@ def map_with_values(
                 found.append(sharded.read_answers(*asked))
             yield use(block, found)
 
+    # A pass takes only its share of each split, so a task has room for several splits.
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, blocks.rdd.getNumPartitions() // passes)
     results = []
     for turn in range(passes):
-        asking = answered = blocks.where(F.col("block") % passes == turn)
+        asking = answered = blocks.where(F.col("block") % passes == turn).coalesce(tasks)
         with temporaries() as meanwhile:
             # The last table, as a rule the largest, is shuffled before other answers take room.
             for number, (table, keys_of) in reversed(list(enumerate(lookups))):
@@ -169,39 +154,32 @@ def with_follower_sums(
     """
     short, long, length = contexts.shape, grams.shape, contexts.shape.length
 
-    def suffixes(block: dict) -> np.ndarray:
-        return long.entries(block["content"])[1 : long.length].astype(np.uint32)
+    def suffixes(entries: np.ndarray) -> np.ndarray:
+        return entries[1 : long.length].astype(np.uint32)
 
-    def subtotals(block: dict, found: list[np.ndarray]) -> pa.RecordBatch:
-        entries, parts = long.entries(block["content"]), np.arange(short.parts)
-        starts, numbers = sharded.distinct_keys(entries[:length])
-        summed = _with_sums(starts, numbers, amounts(entries[long.length], found[0][0]))
-        contents = [pack(short.in_part(summed, part)) for part in parts]
-        sender = np.full_like(parts, block["block"])
-        return pa.record_batch({"block": sender, "part": parts, "content": contents})
+    def asked(block: dict) -> np.ndarray:
+        return suffixes(long.entries(block["content"]))
 
-    def opened(block: dict) -> np.ndarray:
-        return unpack(block["content"], length + len(names), "<i8")
+    def subtotals(block: dict) -> np.ndarray:
+        entries = long.entries(block["content"])
+        found = sharded.read_answers(suffixes(entries), block["found"], short.values, short.shards)
+        starts, numbers = sharded.runs_of(entries[:length])
+        return _with_sums(starts, numbers, amounts(entries[long.length], found[0]))
 
     def total(key: tuple, parcels: pa.Table, rows: pa.Table) -> pa.Table:
         entries = short.entries(*rows["content"].to_pylist())
         summed = pooled(parcels["content"].to_pylist(), length + len(names), "<i8")
-        places = pd.Index(fingerprints(entries[:length])).get_indexer(fingerprints(summed[:length]))
+        places = sharded.places_in(fingerprints(entries[:length]), fingerprints(summed[:length]))
         entries = _with_sums(entries, places, summed[length:].view(np.float64))
         return _row(key[0].as_py(), entries, entries[length])
 
-    def sum_part(part: int, meanwhile: Keep) -> DataFrame:
-        blocks = partial_sums.where(F.col("part") == part)
-        sent = short.send_part(blocks, opened, len(names), meanwhile)
-        held = contexts.part(part).groupBy("shard")
-        return sent.groupBy("shard").cogroup(held).applyInArrow(total, _ROWS)
-
-    with temporaries() as scratch:
-        schema = "block long, part long, content binary"
-        partial_sums = map_with_values(
-            grams.blocks(), [(contexts, suffixes)], subtotals, schema, long.parts, scratch
-        )
-        return GramTable(_part_by_part(short, sum_part, keep), replace(short, sums=names))
+    with temporaries() as meanwhile:
+        parcels = _answers(grams.blocks(), asked, contexts, meanwhile)
+        answered = sharded.with_answers(grams.blocks(), parcels, "found")
+        sent = short.send(answered, subtotals, len(names), meanwhile)
+        held = contexts.rows.select("shard", "content").groupBy("shard")
+        rows = keep(sent.cogroup(held).applyInArrow(total, _ROWS))
+    return GramTable(rows, replace(short, sums=names))
 
 
 def _answers(blocks: DataFrame, keys_of: KeysOf, table: GramTable, keep: Keep) -> DataFrame:
@@ -215,15 +193,6 @@ def _answers(blocks: DataFrame, keys_of: KeysOf, table: GramTable, keep: Keep) -
         return keep(sharded.ask_shards(blocks, keys_of, held, entries_of, *layout, meanwhile))
 
 
-def _part_by_part(shape: Shape, rows_of: Callable[[int, Keep], DataFrame], keep: Keep) -> DataFrame:
-    """Keep each part's rows before the next is begun."""
-    parts = []
-    for part in range(shape.parts):
-        with temporaries() as meanwhile:
-            parts.append(keep(rows_of(part, meanwhile)))
-    return reduce(DataFrame.union, parts)
-
-
 def _with_sums(
     entries: np.ndarray, places: np.ndarray, amounts: Sequence[np.ndarray]
 ) -> np.ndarray:

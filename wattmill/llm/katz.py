@@ -8,7 +8,6 @@ probabilities under the shorter context, through a backoff weight that makes the
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 from typing import TypeVar
 
 import numpy as np
@@ -34,7 +33,7 @@ _SUMS = ("taken", "covered")
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _CONSTANTS = (
     "discounts array<array<double>>, tokens long, distinct long, total long, spare double,"
-    " parts int, shards int"
+    " shards int"
 )
 
 
@@ -81,17 +80,18 @@ class KatzModel:
         vocabulary.write.parquet(f"{path}/vocabulary")
         for order, table in enumerate(self.tables, 1):
             table.write.parquet(f"{path}/{order}-grams")
-        constants += [grams[0].shape.parts, grams[0].shape.shards]
+        constants.append(grams[0].shape.shards)
         row = vocabulary.sparkSession.createDataFrame([constants], _CONSTANTS)
         row.write.parquet(f"{path}/constants")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
         """Read what :meth:`save` wrote."""
-        discounts, *constants, parts, shards = spark.read.parquet(f"{path}/constants").first()
+        row = spark.read.schema(_CONSTANTS).parquet(f"{path}/constants").first()
+        discounts, *constants, shards = row
         grams = []
         for length in range(1, len(discounts) + 1):
-            shape = Shape(length, parts, shards, _SUMS if length < len(discounts) else ())
+            shape = Shape(length, shards, _SUMS if length < len(discounts) else ())
             grams.append(GramTable.of(spark.read.parquet(f"{path}/{length}-grams"), shape, stored))
         return cls(spark.read.parquet(f"{path}/vocabulary"), grams, discounts, *constants)
 
@@ -132,14 +132,14 @@ def train_katz(corpus: Corpus, order: int = 3, reliable: int = 5, min_count: int
     distinct, tokens, spare = (value or 0 for value in sums)
     total, spare = (tokens, spare) if spare else (tokens + 1, 1.0)
 
-    tables, spread = [], (corpus.passes, corpus.passes * ceil(corpus.shards / corpus.passes))
+    tables, shards = [], corpus.shards
     blocks = corpus.blocks.select("block", "training", "tokens")
     with temporaries() as scratch:
-        grams = GramTable.of(words, Shape(1, *spread), scratch if order > 1 else stored)
+        grams = GramTable.of(words, Shape(1, shards), scratch if order > 1 else stored)
         for length in range(2, order + 1):
             contexts, keep = grams, scratch if length < order else stored
             grams_of = partial(_training_grams, length)
-            grams = count_grams(blocks, grams_of, Shape(length, *spread), min_count, keep)
+            grams = count_grams(blocks, grams_of, Shape(length, shards), min_count, keep)
             discounts.append(_discounts(grams.rows.select(F.inline("kinds")), reliable))
             amounts = partial(_taken_and_covered, *discounts[-2:])
             tables.append(with_follower_sums(contexts, grams, _SUMS, amounts, stored))

@@ -15,14 +15,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from math import ceil
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.llm.tables import Keep, stored
-from wattmill.llm.word_arrays import scrambled
+from wattmill.llm.word_arrays import in_chunks, scrambled
 
 KeysOf = Callable[[dict], np.ndarray]
 
@@ -30,6 +29,9 @@ KeysOf = Callable[[dict], np.ndarray]
 FAN_OUT = 256
 
 _MULTIPLIER = 1_640_531_527
+_ODD_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+# A shard opens about this many bytes of parcels at a time to answer them.
+_ASKED_BYTES = 8 * 2**20
 _PARCELS = "block long, shard int, content binary"
 _PARCEL_COLUMNS = ["block", "shard", "content"]
 
@@ -79,20 +81,19 @@ def to_shards(
     values: int,
     shards: int,
     keep: Keep = stored,
-    parts: int = 1,
     hop: int = 1,
 ) -> DataFrame:
-    """Parcels of all blocks' entries, each a key of ``length`` rows above its ``values`` rows.
-
-    If all keys lie in one of several ``parts``, fewer shards are in use and fewer relays needed.
-    """
-    targets = min(shards, parts * _targets(shards, hop))
+    """Parcels of all blocks' entries, each a key of ``length`` rows above its ``values`` rows."""
+    targets = _targets(shards, hop)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
             entries = entries_of(block)
-            order, bounds = _by_shard(entries[:length], targets)
-            yield _parcels(block["block"], entries.take(order, axis=1), bounds)
+            shard = part_of(entries[:length], targets)
+            if (shard[1:] < shard[:-1]).any():
+                order = np.argsort(shard, kind="stable")
+                entries, shard = entries.take(order, axis=1), shard.take(order)
+            yield _parcels(block["block"], entries, shard)
 
     def relayed(relay: dict) -> np.ndarray:
         return pooled(relay["contents"], length + values, "<i8")
@@ -101,20 +102,24 @@ def to_shards(
     if targets == shards:
         return sent
     relays = keep(_relays(sent, shards / targets))
-    return to_shards(relays, relayed, length, values, shards, keep, parts, hop + 1)
+    return to_shards(relays, relayed, length, values, shards, keep, hop + 1)
 
 
 def counted(keys: np.ndarray) -> np.ndarray:
-    """The distinct keys, with how often each occurs as one more row."""
-    distinct, numbers = distinct_keys(keys)
-    return np.vstack([distinct, np.bincount(numbers).astype(np.uint32)])
+    """A key for each run of :func:`_hash_order`, with the run's length as one more row."""
+    keys = keys.take(_hash_order(keys), axis=1)
+    starts = np.flatnonzero(_starts_run(keys))
+    lengths = np.diff(starts, append=keys.shape[1]).astype(np.uint32)
+    return np.vstack([keys.take(starts, axis=1), lengths])
 
 
 def total_counts(parcels: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in a shard's parcels of counted keys, and the sum of each one's counts."""
+    """The distinct keys in a shard's parcels of counted keys, ascending, and each one's total."""
     entries = pooled(parcels["content"].to_pylist(), length + 1)
-    distinct, numbers = distinct_keys(entries[:-1])
-    return distinct, np.bincount(numbers, entries[-1]).astype(np.int64)
+    for row in reversed(range(length)):
+        entries = entries.take(_stable_order(entries[row]), axis=1)
+    starts = np.flatnonzero(_starts_run(entries[:-1]))
+    return entries[:-1].take(starts, axis=1), np.add.reduceat(entries[-1].astype(np.int64), starts)
 
 
 def count_keys(
@@ -177,16 +182,21 @@ def ask_shards(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
-            distinct, _ = distinct_keys(keys_of(block))
-            order, bounds = _by_shard(distinct, targets)
-            yield _parcels(block["block"], distinct.take(order, axis=1), bounds)
+            keys = keys_of(block)
+            keys = keys.take(_hash_order(keys), axis=1)
+            asked = keys.compress(_starts_run(keys), axis=1)
+            yield _parcels(block["block"], asked, part_of(asked, targets))
 
     def answer(parcels: pa.Table, rows: pa.Table) -> pa.Table:
         entries = entries_of(rows)
-        known = pd.Index(fingerprints(entries[:length]))
-        found = np.pad(entries[length:], [(0, 0), (0, 1)])
-        asked = (fingerprints(unpack(parcel.as_py(), length)) for parcel in parcels["content"])
-        packed = [pack(found.take(known.get_indexer(keys), axis=1)) for keys in asked]
+        known, held = fingerprints(entries[:length]), np.pad(entries[length:], [(0, 0), (0, 1)])
+        del entries
+        packed = []
+        for chunk in in_chunks(parcels.combine_chunks().to_batches(), _ASKED_BYTES, ["content"]):
+            asked = [fingerprints(unpack(parcel.as_py(), length)) for parcel in chunk["content"]]
+            places = places_in(known, np.concatenate(asked))
+            ends = np.cumsum([len(keys) for keys in asked])
+            packed += [pack(held.take(own, axis=1)) for own in np.split(places, ends[:-1])]
         answers = pa.array(packed, pa.binary())
         return parcels.select(["block", "shard"]).append_column("content", answers)
 
@@ -196,7 +206,7 @@ def ask_shards(
     def pass_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for relay in each_row(batches):
             asked = [unpack(content, length) for content in relay["contents"]]
-            found = read_answers(np.hstack(asked), relay["answers"], values, shards, hop + 1)
+            found = read_answers(np.hstack(asked), relay["answers"], values, shards)
             parts = np.hsplit(found, np.cumsum([keys.shape[1] for keys in asked])[:-1])
             shard, packed = np.full(len(parts), relay["shard"], np.int32), list(map(pack, parts))
             yield pa.record_batch([relay["senders"], shard, packed], _PARCEL_COLUMNS)
@@ -215,15 +225,14 @@ def with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
     return blocks.join(answers.groupBy("block").agg(parcels.alias(name)), "block", "left")
 
 
-def read_answers(
-    keys: np.ndarray, parcels: list | None, values: int, shards: int, hop: int = 1
-) -> np.ndarray:
+def read_answers(keys: np.ndarray, parcels: list | None, values: int, shards: int) -> np.ndarray:
     """The looked-up values with a row per column and an entry per key; 0 where it was absent."""
-    distinct, numbers = distinct_keys(keys)
-    order, _ = _by_shard(distinct, _targets(shards, hop))
-    sent_at = np.empty_like(order)
-    sent_at[order] = np.arange(len(order))
-    return pooled(parcels or [], values, "<i8").take(sent_at[numbers], axis=1)
+    if len(parcels or []) > shards:
+        raise ValueError("a block gets at most one parcel of answers from each shard")
+    order = _hash_order(keys)
+    sent_at = np.empty(len(order), np.int32)
+    sent_at[order] = np.cumsum(_starts_run(keys.take(order, axis=1)), dtype=np.int32) - 1
+    return pooled(parcels or [], values, "<i8").take(sent_at, axis=1)
 
 
 def _targets(shards: int, hop: int) -> int:
@@ -253,11 +262,29 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
     return prints
 
 
-def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in the order of their first occurrence, and each key's place among them."""
-    numbers, _ = pd.factorize(keys[0] if len(keys) == 1 else fingerprints(keys))
-    firsts = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
-    return keys.take(firsts, axis=1), numbers
+def places_in(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The place of each ``asked`` fingerprint among the ``known`` ones, or -1.
+
+    Whole arrays meet in slots of a hash, which takes half the time of a pandas index. Those that
+    find another fingerprint in their slot meet again under a new hash.
+    """
+    if not len(known) or not len(asked):
+        return np.full(len(asked), -1, np.int32)
+    known, asked, bits = known * _ODD_FACTOR, asked * _ODD_FACTOR, len(known).bit_length()
+    slot, numbers = (known >> (64 - bits)).view(np.int64), np.arange(len(known), dtype=np.int32)
+    owners = np.full(2**bits, -1, np.int32)
+    owners[slot] = numbers
+    ousted = np.flatnonzero(owners.take(slot) != numbers)
+    places = owners.take((asked >> (64 - bits)).view(np.int64))
+    again = np.flatnonzero((known.take(places) != asked) & (places >= 0))
+    places[again] = np.append(ousted, -1).take(places_in(known.take(ousted), asked.take(again)))
+    return places
+
+
+def runs_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each run of equal ones, and the number of each key's run."""
+    starts = _starts_run(keys)
+    return keys.compress(starts, axis=1), np.cumsum(starts) - 1
 
 
 def shard_column(key: Sequence[str], shards: int) -> Column:
@@ -268,25 +295,49 @@ def shard_column(key: Sequence[str], shards: int) -> Column:
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     """Each key's place among so many even parts. A part of fewer is a range of parts of more."""
+    spread = np.multiply(_hashes(keys), parts, dtype=np.int64)
+    spread >>= 32
+    return spread.astype(np.min_scalar_type(parts))
+
+
+def _hashes(keys: np.ndarray) -> np.ndarray:
     columns = keys.astype(np.uint32, copy=False)
-    mixed = sum(column * np.uint32(_weight(place)) for place, column in enumerate(columns))
-    return mixed.astype(np.int64) * parts >> 32
+    return sum(column * np.uint32(_weight(place)) for place, column in enumerate(columns))
 
 
 def _weight(place: int) -> int:
     return pow(_MULTIPLIER, place + 1, 2**31)
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts keys by shard, and where each shard starts in it."""
-    shard = part_of(keys, shards)
-    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-    return order, np.r_[0, np.cumsum(np.bincount(shard))]
+def _hash_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order by hash, in which equal keys form runs and the shards follow each other.
+
+    The rare keys that share a hash may alternate. Such a key has several runs, and each of them is
+    counted or answered like any other.
+    """
+    return _stable_order(_hashes(keys))
+
+
+def _stable_order(numbers: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 32-bit numbers, as a much faster sort of each with its place."""
+    tagged = np.left_shift(numbers, 32, dtype=np.uint64)
+    tagged |= np.arange(len(tagged), dtype=np.uint32)
+    tagged.sort()
+    tagged &= 2**32 - 1
+    return tagged.view(np.int64)
+
+
+def _starts_run(keys: np.ndarray) -> np.ndarray:
+    """Whether each key differs from the one before it."""
+    starts = np.ones(keys.shape[1], bool)
+    np.any(keys[:, 1:] != keys[:, :-1], axis=0, out=starts[1:])
+    return starts
 
 
-def _parcels(block: int, matrix: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-    shards = np.flatnonzero(np.diff(bounds))
-    contents = [pack(matrix[:, bounds[shard] : bounds[shard + 1]]) for shard in shards]
-    sender = np.full(len(shards), block, np.int64)
-    columns = [sender, shards.astype(np.int32), pa.array(contents, pa.binary())]
+def _parcels(block: int, matrix: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
+    """A parcel for each shard, of entries that are sorted by their ``shard``."""
+    starts = np.flatnonzero(_starts_run(shard[None]))
+    contents = [pack(entries) for entries in np.hsplit(matrix, starts)[1:]]
+    sender = np.full(len(starts), block, np.int64)
+    columns = [sender, shard[starts].astype(np.int32), pa.array(contents, pa.binary())]
     return pa.record_batch(columns, _PARCEL_COLUMNS)

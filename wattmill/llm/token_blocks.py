@@ -36,8 +36,8 @@ class Corpus:
     """Stored ``blocks``, the ``vocabulary`` of their ids, and the ``shards`` for their size.
 
     The vocabulary has each training token's ``word_id``, its ``count``, and the two halves of its
-    ``xxhash64``. Commoner tokens have smaller ids. Work on the n-grams is split into ``passes``, so
-    that only a share of them is in a shuffle at a time.
+    ``xxhash64``. Commoner tokens have smaller ids. Scoring is split into ``passes``, so that only a
+    share of the looked-up values is in a shuffle at a time.
     """
 
     blocks: DataFrame
@@ -66,8 +66,10 @@ def encode_corpus(
 
 
 def tokens_of(block: dict) -> np.ndarray:
-    """The stream of a block."""
-    return unpack(block["tokens"], 1)[0]
+    """The stream of a block, which keeps it once it is unpacked."""
+    if "stream" not in block:
+        block["stream"] = unpack(block["tokens"], 1)[0]
+    return block["stream"]
 
 
 def training_tokens_of(block: dict) -> np.ndarray:
